@@ -18,7 +18,7 @@ def price_terms(price: Column | str = "price") -> dict[str, Column]:
     """What one row adds to each of the three sums. A null price adds nothing."""
     amount = cents(price)
     wide = amount.cast("decimal(13,0)")
-    return dict(zip(SUMS, (amount.isNotNull().cast("long"), amount, wide * wide)))
+    return dict(zip(SUMS, (F.isnotnull(price).cast("long"), amount, wide * wide)))
 
 
 def price_sums(price: Column | str = "price") -> list[Column]:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
 _MANTISSA = r"(?:\d++\.?+\d*+|\.\d++)"
-_NUMBER = rf"\A *+[+-]?+{_MANTISSA}(?:[eE][+-]?+0*\d{{1,4}})?+ *+\z"
+_MODEST_EXPONENT = r"[eE][+-]?0*\d{1,4}\s*\z"
 # Zero with any exponent, and anything with a vast negative one: numbers that Spark's cast refuses or labours over.
-_VANISHING = rf"\A *+[+-]?+(?:(?:0++\.?+0*+|\.0++)[eE][+-]?+\d++|{_MANTISSA}[eE]-0*+\d{{5,}}+) *+\z"
+_VANISHING = rf"\A\s*[+-]?(?:(?:0++\.?+0*+|\.0++)[eE][+-]?\d+|{_MANTISSA}[eE]-0*+\d{{5,}})\s*\z"
 
 # Lifts an exact half that floating point left a few bits short, and is too small to move anything else.
 _HALF_GUARD = 1 + 2.0**-50
@@ -29,8 +29,13 @@ def floor_div(value: Column, divisor: Column | int) -> Column:
 def parse_decimal(text: Column | str, kind: DecimalType) -> Column:
     """Read a number with optional sign, exponent and outer spaces; null if it is none or doesn't fit ``kind``."""
     text = as_column(text)
-    return F.coalesce(
-        F.when(text.rlike(_NUMBER), text.try_cast(kind)), F.when(text.rlike(_VANISHING), F.lit(0).cast(kind))
+    has_exponent = text.contains("e") | text.contains("E")
+    return (
+        # The cast would also take the digits of other scripts.
+        F.when(F.length(text) != F.octet_length(text), None)
+        .when(~has_exponent, text.try_cast(kind))
+        .when(text.rlike(_VANISHING), F.lit(0).cast(kind))
+        .when(text.rlike(_MODEST_EXPONENT), text.try_cast(kind))
     )
 
 

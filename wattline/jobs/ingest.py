@@ -86,13 +86,19 @@ def dry_run(backfill: Backfill, prices: DataFrame) -> DataFrame:
     return counts.unionByName(total).select("folder", folder_date("folder").alias("folder_date"), *figures)
 
 
+def list_rejected(parsed: ParsedReports, rejected: Table) -> None:
+    """Record the files that were rejected whole, each with its error, and strike off any that have been mended."""
+    verdicts = parsed.verdicts.withColumn("folder_date", folder_date(top_folder("path")))
+    rejected.upsert(verdicts.where("status != 'ok'"), remove=verdicts)
+
+
 def _load_pass(parsed: ParsedReports, folders: Sequence[str], prices: Table, rejected: Table) -> Iterator[FolderLoad]:
     version = prices.version()
     place = F.array_position(F.lit(list(folders)), top_folder("path"))
     staged, _ = run_together(
         prices.spark,
         lambda: prices.stage(prices.absent(parsed.candidates), part=place),
-        lambda: rejected.upsert(parsed.rejected_files()),
+        lambda: list_rejected(parsed, rejected),
     )
     counts = {row.folder: FolderLoad(*row) for row in parsed.folder_counts(prices.read_folders(staged)).collect()}
     for part, folder in enumerate(folders, start=1):

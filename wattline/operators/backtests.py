@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattline.functions.market_time import market_micros, micros
+from wattline.functions.market_time import market_micros, micros, shift
 from wattline.market import SLOT, SLOTS_PER_WEEK, WEEK
-from wattline.operators.forecasting import outlook, predict
-from wattline.operators.joins import Summary
+from wattline.operators.forecasting import PREDICTIONS, outlook, predict
+from wattline.operators.joins import Summary, narrow_to
 from wattline.operators.seasonal_fit import fit_models, fold_cutoff
 from wattline.operators.series import MIN_BACKTEST_ROWS, extents
 from wattline.runtime import settle
+from wattline.schemas import PRICE_KEY
 
 HOLDOUT_FOLD = 1
 
@@ -63,6 +64,29 @@ def holdout_backtest(series: DataFrame) -> DataFrame:
     return holdout_scores(series, spans, holdout_models(fit_for_holdout(series, spans), spans))
 
 
+def holdout_detail(series: DataFrame) -> DataFrame:
+    """The rows behind ``holdout_backtest``: each scored price ``y`` beside its prediction and band."""
+    spans = settle(extents(series))
+    predicted = holdout_predictions(series, holdout_models(fit_for_holdout(series, spans), spans))
+    return predicted.select("region", "ts", "y", *PREDICTIONS)
+
+
+def forecast_skill(series: DataFrame) -> DataFrame:
+    """The model's holdout error against that of repeating last week, on the rows that both can predict.
+
+    ``skill`` is the share of the naive error that the model removes; negative where the model is the worse.
+    """
+    predicted = settle(holdout_detail(series))
+    a_week_on = series.select("region", shift("ts", WEEK).alias("ts"), F.col("y").alias("naive"))
+    naive = narrow_to(a_week_on, predicted, PRICE_KEY, predicted.count())
+    return (
+        predicted.join(naive.hint("merge"), list(PRICE_KEY))
+        .groupBy("region")
+        .agg(F.count("*").alias("matched_rows"), _mae().alias("model_mae"), F.expr("avg(abs(y - naive)) AS naive_mae"))
+        .withColumn("skill", F.expr("1 - try_divide(model_mae, naive_mae)"))
+    )
+
+
 def rolling_origin_backtest(series: DataFrame, min_train_rows: int = SLOTS_PER_WEEK) -> DataFrame:
     """Error and band coverage for every week of each history, from a model of all that came before that week.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wattline.functions.market_time import market_day, parse_market_time
 from wattline.functions.numbers import parse_decimal
 from wattline.market import MAX_REGION_LENGTH
+from wattline.operators.joins import narrow_to
 from wattline.runtime import spread
 from wattline.schemas import POWER, PRICE, PRICE_FEED, PRICE_KEY, PRICE_ROW
 
@@ -98,9 +99,10 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
 
 
 def new_keys_only(rows: DataFrame, prices: DataFrame) -> DataFrame:
-    """The settled ``rows`` whose key ``prices`` lacks. Only prices within the rows' span of time are shuffled."""
-    span = (rows.select(bound("ts")).scalar() for bound in (F.min, F.max))
-    return rows.join(prices.where(F.col("ts").between(*span)).hint("merge"), list(PRICE_KEY), "left_anti")
+    """The settled ``rows`` whose key ``prices`` lacks. Only prices that come close to matching are shuffled."""
+    [(first, last, count)] = rows.selectExpr("unix_micros(min(ts))", "unix_micros(max(ts))", "count(*)").collect()
+    same_span = prices.where(F.col("ts").between(*(F.timestamp_micros(F.lit(bound or 0)) for bound in (first, last))))
+    return rows.join(narrow_to(same_span, rows, PRICE_KEY, count).hint("merge"), list(PRICE_KEY), "left_anti")
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str] = PRICE_KEY) -> DataFrame:

@@ -17,7 +17,9 @@ BROADCAST_SETTING = "spark.wattline.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 SALTS = 32
 
+# What a value takes in a broadcast hash table, with its share of the table's own structure.
 _BYTES_PER_FIELD = 24
+_BYTES_PER_HASH = 64
 
 
 class Size(NamedTuple):
@@ -29,10 +31,9 @@ class Size(NamedTuple):
 
 def measure(rows: DataFrame) -> Size:
     """Count ``rows`` and weigh them, texts and arrays included. Settle or cache them first."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     width = " + ".join([f"{_BYTES_PER_FIELD * len(rows.columns)}L", *map(_variable_bytes, rows.schema)])
     [(count, size)] = rows.selectExpr("count(*)", f"coalesce(sum({width}), 0)").collect()
-    return Size(count, size < limit)
+    return Size(count, size < _broadcast_limit(rows))
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -41,6 +42,17 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if measure(rows).is_small else rows.hint("merge")
 
 
+def narrow_to(large: DataFrame, rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Drop rows of ``large`` that match none of ``rows`` before any shuffle, if ``rows`` are few enough for that.
+
+    Only hashes of the keys are broadcast, so a stray row may remain and the real join must still follow.
+    """
+    if row_count * _BYTES_PER_HASH >= _broadcast_limit(rows):
+        return large
+    hashes = rows.select(F.xxhash64(*keys).alias("_key_hash"))
+    return large.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
+
+
 class Summary:
     """A table with few rows per key, computed once, that can be joined to facts in which one key is very common."""
 
@@ -62,6 +74,10 @@ class Summary:
         return dealt.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def _variable_bytes(field: StructField) -> str:
     match field.dataType:
         case StringType() | BinaryType():

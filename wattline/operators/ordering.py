@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wattline.functions.market_time import period_number
 from wattline.market import DAY
+from wattline.runtime import settle
 
 
 def running_total(
@@ -53,7 +54,7 @@ def exact_quantile(rows: DataFrame, keys: Sequence[str], value: str, share: floa
     It equals Spark's ``percentile``, which holds all of a group's distinct values in one task's memory.
     ``bucket_width`` only decides how finely the values are spread over tasks.
     """
-    tally = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_copies"))
+    tally = settle(rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_copies")))
     ranked = running_total(tally, keys, [value], F.floor(F.col(value) / bucket_width), F.col("_copies"))
     rank = (F.col("total") - 1) * share
     nearest = ranked.where((F.col("running") > F.floor(rank)) & (F.col("running") - F.col("_copies") <= F.ceil(rank)))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattline.functions.paths import file_name, folder_date, is_report, top_folder
-from wattline.operators.feed import RAW_FIELDS, check_rows, first_per_key, offending_value
+from wattline.operators.feed import RAW_FIELDS, check_rows, offending_value
 from wattline.operators.joins import Summary
 from wattline.operators.quality import day_coverage
 from wattline.runtime import settle
@@ -154,11 +154,6 @@ class ParsedReports:
     verdicts: DataFrame
     candidates: DataFrame
 
-    def rejected_files(self) -> DataFrame:
-        """The files that were rejected whole, each with its error."""
-        rejected = self.verdicts.where("status != 'ok'")
-        return rejected.select(folder_date(top_folder("path")).alias("folder_date"), "path", "status", "error")
-
     def folder_counts(self, inserted: DataFrame) -> DataFrame:
         """Per folder: ``files``, ``rejected_files``, records ``parsed``, and its share of the ``inserted`` rows."""
         files = self.verdicts.select(top_folder("path").alias("folder"), "status", "kept_rows")

@@ -89,6 +89,16 @@ def holdout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.holdout_backtest(_series(spark, data_dir))
 
 
+def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every held-out price that the backtest scores, beside its prediction and band, to see where the model errs."""
+    return backtests.holdout_detail(_series(spark, data_dir))
+
+
+def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each region, how much of the error of repeating last week's prices the model removes."""
+    return backtests.forecast_skill(_series(spark, data_dir))
+
+
 def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven-day backtest repeated week by week, to show how stable error and band coverage are."""
     return backtests.rolling_origin_backtest(_series(spark, data_dir))

@@ -1,6 +1,6 @@
 """Declared schemas of everything that is read or stored. Nothing is inferred from files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
@@ -59,6 +59,12 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*map(column, schema))
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    nulls = (f"cast(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+
+
 REPORT_FILES = record(path=TEXT, modified_at=INSTANT, content=BinaryType())
 
 PRICE_FEED = record(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattline.functions.paths import folder_date, is_report, top_folder
 from wattline.runtime import spread
-from wattline.schemas import REPORT_FILES, conform
+from wattline.schemas import REPORT_FILES, no_rows
 from wattline.sources.storage import Folder
 
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
@@ -52,7 +52,7 @@ class FolderArchive:
     def files(self, folders: Collection[str] = ("",)) -> DataFrame:
         """Every file at any depth below these folders; by default the whole archive."""
         if not folders:
-            return conform(self._spark.range(0), REPORT_FILES)
+            return no_rows(self._spark, REPORT_FILES)
         reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
         return self._relative(reader.load([self._root.pattern(name) for name in folders]))
 

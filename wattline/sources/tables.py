@@ -2,12 +2,13 @@
 
 Spark's Parquet writer can't change several partitions at once, so a write takes two steps. Spark first writes the rows
 to new folders, ``write=<id>/part=<n>/<partition>=<value>``. A small version file then lists the folders that make up
-the table. Readers follow the latest version file, so they never see a stopped write, and no file is ever overwritten.
-A table takes one writer at a time.
+the table. Readers follow the latest version file, so they never see a stopped write, and no file is ever overwritten
+or deleted. A table takes one writer at a time.
 """
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass, field
 from typing import Literal, NamedTuple
@@ -17,13 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattline.functions.market_time import market_day, month_label
+from wattline.operators.joins import narrow_to
 from wattline.runtime import cached
-from wattline.schemas import DATE, TEXT, WHOLE, conform, extended
+from wattline.schemas import DATE, TEXT, WHOLE, conform, extended, no_rows
 from wattline.sources.storage import Folder
 
-# Each partition's regions are hashed into this many groups, so that a region's rows lie together in few files.
-REGION_GROUPS = 8
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -34,10 +33,18 @@ class Layout:
     time: str
     partition: Literal["market_month", "market_date"] = "market_month"
 
+    @property
+    def is_dated(self) -> bool:
+        """Whether the time column is a date and not an instant."""
+        return self.schema[self.time].dataType == DATE
+
+    def day(self) -> Column:
+        """A row's market day."""
+        return F.col(self.time) if self.is_dated else market_day(self.time)
+
     def partition_of(self, day: Column | None = None) -> Column:
-        """The partition of a market day; by default that of the row's own time."""
-        if day is None:
-            day = F.col(self.time) if self.schema[self.time].dataType == DATE else market_day(self.time)
+        """The partition of a market day; by default that of the row's own."""
+        day = self.day() if day is None else day
         return (month_label(day) if self.partition == "market_month" else day.cast("string")).alias(self.partition)
 
 
@@ -56,21 +63,15 @@ class Version:
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
 
+    def folders_of(self, partitions: Collection[str]) -> list[str]:
+        """The folders of these partitions."""
+        return [name for name in self.folders if _partition(name) in partitions]
+
     def has_applied(self, batch: Batch) -> bool:
         """Whether this micro-batch is a replay of one that is already in the table."""
         return self.batches.get(batch.stream, -1) >= batch.number
 
 
-def part_of(folder: str) -> int:
-    """The part of a write that a data folder belongs to."""
-    return int(folder.split("/")[1].removeprefix("part="))
-
-
-def partition_of(folder: str) -> str:
-    """The partition that a data folder belongs to."""
-    return folder.rpartition("=")[2]
-
-
 class Table:
     """A stored table. One that was never written reads as empty, and the first write creates it."""
 
@@ -78,15 +79,16 @@ class Table:
         self.spark = spark
         self.layout = layout
         self.root = Folder(spark, path)
+        self._seen = Version()
 
     def version(self) -> Version:
         """The latest version; number 0 if the table doesn't exist."""
-        name = self.root.last("_versions/*.json")
-        if name is not None:
-            return Version(**json.loads(self.root.read_text(name)))
-        if any(not entry.startswith(("write=", "_", ".")) for entry in self.root.names("*")):
-            raise ValueError(f"{self.root.uri} holds other files; migrate them into a new folder first")
-        return Version()
+        if self._seen.number == 0 or self.root.exists(_version_file(self._seen.number + 1)):
+            if name := self.root.last("_versions/*.json"):
+                self._seen = Version(**json.loads(self.root.read_text(name)))
+            elif any(not entry.startswith(("write=", "_", ".")) for entry in self.root.names("*")):
+                raise ValueError(f"{self.root.uri} holds other files; migrate them into a new folder first")
+        return self._seen
 
     def is_empty(self) -> bool:
         """Whether the table has no rows."""
@@ -94,8 +96,8 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of all partitions, or of those named, with the partition column last."""
-        folders = self.version().folders
-        return self.read_folders(name for name in folders if partitions is None or partition_of(name) in partitions)
+        version = self.version()
+        return self.read_folders(version.folders if partitions is None else version.folders_of(partitions))
 
     def read_added_since(self, earlier: Version) -> DataFrame:
         """The rows that appends have added after an earlier version."""
@@ -105,30 +107,50 @@ class Table:
         """The rows of some data folders, published or not."""
         schema = extended(self.layout.schema, write=TEXT, part=WHOLE, **{self.layout.partition: TEXT})
         paths = [self.root.pattern(name) for name in folders]
-        if paths:
-            rows = self.spark.read.schema(schema).option("basePath", self.root.uri).parquet(*paths)
-        else:
-            rows = conform(self.spark.range(0), schema).limit(0)
-        return rows.drop("write", "part")
+        reader = self.spark.read.schema(schema).option("basePath", self.root.uri)
+        return (reader.parquet(*paths) if paths else no_rows(self.spark, schema)).drop("write", "part")
 
     def partitions_of(self, rows: DataFrame, day: Column | None = None) -> set[str]:
         """The partitions that ``rows`` fall in. There is at most one for each calendar day."""
         return {name for (name,) in rows.select(self.layout.partition_of(day)).distinct().collect()}
 
-    def stage(self, rows: DataFrame, part: Column | None = None) -> list[str]:
+    def stored_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that could agree with one of the settled or cached ``rows`` in the key columns they share.
+
+        Other partitions aren't opened, other times are skipped by Parquet's statistics, and if ``rows`` are few, other
+        keys are dropped in the scan. So a small batch never shuffles a large table.
+        """
+        if self.is_empty():
+            return self.read()
+        time = F.col(self.layout.time)
+        number, back = (F.unix_date, F.date_from_unix_date) if self.layout.is_dated else (F.unix_micros, F.timestamp_micros)
+        spans = rows.groupBy(self.layout.partition_of()).agg(number(F.min(time)), number(F.max(time)), F.count("*"))
+        if not (found := spans.collect()):
+            return self.read(partitions=())
+        partitions, firsts, lasts, counts = zip(*found)
+        stored = self.read(partitions).where(time.between(back(F.lit(min(firsts))), back(F.lit(max(lasts)))))
+        return narrow_to(stored, rows, [key for key in self.layout.keys if key in rows.columns], sum(counts))
+
+    def absent(self, rows: DataFrame) -> DataFrame:
+        """Those of the settled or cached ``rows`` whose key isn't stored."""
+        if self.is_empty():
+            return rows
+        return rows.join(self.stored_near(rows).hint("merge"), list(self.layout.keys), "left_anti")
+
+    def stage(self, rows: DataFrame, part: Column | int = 0) -> list[str]:
         """Write rows to new folders that no reader sees yet. ``part`` separates rows that are published apart."""
         layout, write = self.layout, f"write={uuid.uuid4().hex}"
-        rows = rows.withColumn("part", F.lit(0) if part is None else part)
-        rows = conform(rows, extended(layout.schema, part=WHOLE)).select("*", layout.partition_of())
-        folders = ["part", layout.partition]
-        order = ["region", layout.time] if "region" in rows.columns else list(layout.keys)
+        order = [*(key for key in layout.keys if key != layout.time), layout.time]
         (
-            rows.withColumn("_group", F.pmod(F.xxhash64(order[0]), REGION_GROUPS))
-            # Unlike a repartition, a rebalance lets Spark split a large month over many tasks.
-            .hint("rebalance", *folders, "_group")
-            .drop("_group")
-            .sortWithinPartitions(*folders, *order)
-            .write.partitionBy(*folders)
+            conform(rows.withColumn("part", F.lit(part).cast("long")), extended(layout.schema, part=WHOLE))
+            .withColumn("_day", layout.day())
+            # Unlike a repartition, a rebalance lets Spark split a large day over many tasks and merge small ones.
+            .hint("rebalance", "part", "_day")
+            .select("*", layout.partition_of(F.col("_day")))
+            # Parquet's statistics can then skip other days, and within a day other regions.
+            .sortWithinPartitions("part", layout.partition, "_day", *order)
+            .drop("_day")
+            .write.partitionBy("part", layout.partition)
             .parquet(f"{self.root.uri}/{write}")
         )
         return self.root.names(f"{write}/part=*/{layout.partition}=*")
@@ -140,45 +162,26 @@ class Table:
 
         Raises ``FileExistsError`` if another writer has published since ``base``.
         """
-        kept = [name for name in base.folders if partition_of(name) not in replacing]
-        version = Version(base.number + 1, [*kept, *staged], base.batches | dict([batch] if batch else []))
-        self.root.create_text(f"_versions/{version.number:012d}.json", json.dumps(vars(version)))
+        folders = [*(name for name in base.folders if _partition(name) not in replacing), *staged]
+        if base.number and folders == base.folders and batch is None:
+            return base
+        version = Version(base.number + 1, folders, base.batches | dict([batch] if batch else []))
+        self.root.create_text(_version_file(version.number), json.dumps(vars(version)))
+        self._seen = version
         return version
 
     def create(self) -> None:
         """Create the table empty unless it exists."""
-        if (base := self.version()).number == 0:
-            self.publish(base, [])
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        base = self.version()
-        self.publish(base, self.stage(rows), replacing=set(map(partition_of, base.folders)))
-
-    def absent(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key isn't stored. They are read more than once, so settle or cache them first."""
-        if self.is_empty():
-            return rows
-        return rows.join(self.stored_near(rows).hint("merge"), list(self.layout.keys), "left_anti")
-
-    def stored_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that could share a key with ``rows``: those of the same partitions and span of time."""
-        if self.is_empty():
-            return self.read()
-        time = F.col(self.layout.time)
-        dated = self.layout.schema[self.layout.time].dataType == DATE
-        to_number, to_time = (F.unix_date, F.date_from_unix_date) if dated else (F.unix_micros, F.timestamp_micros)
-        spans = rows.groupBy(self.layout.partition_of()).agg(to_number(F.min(time)), to_number(F.max(time))).collect()
-        if not spans:
-            return self.read(partitions=())
-        partitions, firsts, lasts = zip(*spans)
-        return self.read(partitions).where(time.between(to_time(F.lit(min(firsts))), to_time(F.lit(max(lasts)))))
+        self.publish(self.version(), [])
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be new."""
+        self.publish(self.version(), self.stage(rows))
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
         base = self.version()
-        if (staged := self.stage(rows)) or base.number == 0:
-            self.publish(base, staged)
+        self.publish(base, self.stage(rows), replacing=set(map(_partition, base.folders)))
 
     def insert_absent(self, rows: DataFrame) -> None:
         """Add those of the rows, one per key, whose key isn't stored. Stored rows never change."""
@@ -186,10 +189,10 @@ class Table:
             self.append(rows)
             return
         with cached(rows):
-            self.append(self.absent(rows))
+            self.publish(self.version(), self.stage(self.absent(rows)))
 
     def upsert(self, rows: DataFrame, remove: DataFrame | None = None, batch: Batch | None = None) -> DataFrame:
-        """Store the rows, one per key, each wholly replacing any row of its key; drop the keys in ``remove``.
+        """Store the rows, one per key, in place of any stored row with their key or with a key in ``remove``.
 
         Only the partitions concerned are rewritten, and ``batch`` is recorded in the same step. Returns the rows as
         they were stored.
@@ -197,10 +200,35 @@ class Table:
         base, keys = self.version(), list(self.layout.keys)
         staged = self.stage(rows)
         written = self.read_folders(staged)
-        displaced, touched = written.select(keys), set(map(partition_of, staged))
-        if remove is not None:
+        displaced, touched = written.select(keys), set(map(_partition, staged))
+        if remove is not None and base.folders:
             displaced, touched = displaced.union(remove.select(keys)), touched | self.partitions_of(remove)
-        if overlap := [name for name in base.folders if partition_of(name) in touched]:
+        if overlap := base.folders_of(touched):
             staged += self.stage(self.read_folders(overlap).join(displaced.hint("merge"), keys, "left_anti"))
         self.publish(base, staged, replacing=touched, batch=batch)
         return written
+
+    def compact(self, most_writes: int = 1) -> None:
+        """Rewrite each partition that has gathered more writes than this, as streams make them do."""
+        base = self.version()
+        scattered = {name for name, writes in Counter(map(_partition, base.folders)).items() if writes > most_writes}
+        if scattered:
+            self.publish(base, self.stage(self.read_folders(base.folders_of(scattered))), replacing=scattered)
+
+    def unused_folders(self) -> list[str]:
+        """Folders that were replaced or never published. They can go once no running job reads or writes them."""
+        unused = set(self.root.names("write=*/part=*/*=*")) - set(self.version().folders)
+        return [f"{self.root.uri}/{name}" for name in sorted(unused)]
+
+
+def part_of(folder: str) -> int:
+    """The part of a write that a staged folder belongs to."""
+    return int(folder.split("/")[1].removeprefix("part="))
+
+
+def _partition(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
+
+def _version_file(number: int) -> str:
+    return f"_versions/{number:012d}.json"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattline.functions.market_time import market_day
+from wattline.jobs.ingest import list_rejected
 from wattline.market import DAY, SLOTS_PER_DAY
 from wattline.operators import feed as feed_rows
 from wattline.operators.reports import parse_reports, reports_in_range
@@ -23,7 +24,7 @@ def ingest_reports(files: DataFrame, prices: Table, rejected: Table, start: date
         parsed = parse_reports(decode_sections(spread(landed, "path")))
         run_together(
             landed.sparkSession,
-            lambda: rejected.upsert(parsed.rejected_files()),
+            lambda: list_rejected(parsed, rejected),
             lambda: prices.insert_absent(parsed.candidates),
         )
 
@@ -34,7 +35,9 @@ def insert_prices(feed: DataFrame, prices: Table, quarantine: Table, run: Run) -
     """Insert the first accepted row of each new interval, however late, and quarantine the rows that are refused."""
 
     def write(delivered: DataFrame, _: Batch) -> None:
-        with cached(feed_rows.check_feed(delivered)) as checked:
+        # Only the few refused rows need their raw text, so the cache goes without that of the others.
+        blanked = {name: F.expr(f"if(violation IS NULL, NULL, {name})") for name in feed_rows.RAW_FIELDS.values()}
+        with cached(feed_rows.check_feed(delivered).withColumns(blanked)) as checked:
             prices.insert_absent(feed_rows.first_per_key(feed_rows.accepted(checked), "seq"))
             quarantine.insert_absent(feed_rows.refused(checked))
 
