@@ -25,7 +25,16 @@ from wattline.streaming.runner import Run
 Arguments = argparse.Namespace
 
 SHOWN_ROWS = 100
-STREAMS = ("prices", "completeness", "rolling", "alerts", "spells", "anomalies", "forecasts", "forecast-errors")
+STREAMS = (
+    "spot_prices",
+    "daily_completeness",
+    "rolling_metrics",
+    "spike_alerts",
+    "negative_spells",
+    "live_scores",
+    "price_forecast",
+    "forecast_errors",
+)
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -103,24 +112,23 @@ def _start_stream(warehouse: Warehouse, options: Arguments) -> StreamingQuery:
     def source(name: str):
         return stream_dataset(warehouse.spark, options.data, name, options.files_per_batch)
 
-    run, prices = _run(warehouse, options.name, options), warehouse["spot_prices"]
-    match options.name:
-        case "prices":
-            return loading.insert_prices(source("price_feed"), prices, warehouse["feed_quarantine"], run)
-        case "completeness":
-            return loading.track_completeness(source("price_feed"), warehouse["daily_completeness"], run)
-        case "rolling":
-            return monitoring.maintain_rolling_metrics(source("spot_prices"), warehouse["rolling_metrics"], run)
-        case "alerts":
-            return monitoring.raise_spike_alerts(source("price_feed"), prices.read(), warehouse["spike_alerts"], run)
-        case "spells":
-            return monitoring.track_negative_spells(source("spot_prices"), warehouse["negative_spells"], run)
-        case "anomalies":
-            return monitoring.score_anomalies(source("price_feed"), prices.read(), warehouse["live_scores"], run)
-        case "forecasts":
-            return forecasts.upsert_forecasts(source("forecast_runs"), warehouse["price_forecast"], run)
-    errors = warehouse["forecast_errors"]
-    return forecasts.track_forecast_error(source("forecast_runs"), source("spot_prices"), errors, run)
+    table, run = warehouse[options.table], _run(warehouse, options.table, options)
+    match options.table:
+        case "spot_prices":
+            return loading.insert_prices(source("price_feed"), table, warehouse["feed_quarantine"], run)
+        case "daily_completeness":
+            return loading.track_completeness(source("price_feed"), table, run)
+        case "rolling_metrics":
+            return monitoring.maintain_rolling_metrics(source("spot_prices"), table, run)
+        case "spike_alerts":
+            return monitoring.raise_spike_alerts(source("price_feed"), warehouse["spot_prices"].read(), table, run)
+        case "negative_spells":
+            return monitoring.track_negative_spells(source("spot_prices"), table, run)
+        case "live_scores":
+            return monitoring.score_anomalies(source("price_feed"), warehouse["spot_prices"].read(), table, run)
+        case "price_forecast":
+            return forecasts.upsert_forecasts(source("forecast_runs"), table, run)
+    return forecasts.track_forecast_error(source("forecast_runs"), source("spot_prices"), table, run)
 
 
 def _run(warehouse: Warehouse, name: str, options: Arguments) -> Run:
@@ -179,6 +187,6 @@ def _parser() -> argparse.ArgumentParser:
     command("compact", _compact)
     command("watch", _watch, archive, pace)
     stream = command("stream", _stream, pace)
-    stream.add_argument("name", choices=STREAMS)
+    stream.add_argument("table", choices=STREAMS, help="the table to keep current")
     stream.add_argument("--data", required=True, help="the folder with the input tables")
     return parser
