@@ -15,6 +15,7 @@ def spark() -> SparkSession:
     """A session in a zone with daylight saving, far from the market's, so that any reliance on it shows."""
     settings = {
         "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",

@@ -3,8 +3,9 @@ from datetime import UTC, datetime
 
 import pytest
 
-from tests.support import assert_same, prices, series
+from tests.support import MONDAY, assert_same, frame, prices, series
 from wattline.market import DAY
+from wattline.schemas import PRICE_ANALYTICS, PRICE_FORECAST, PRICE_ROW
 from wattline.sources.database import embedded_database
 
 
@@ -17,16 +18,33 @@ def database(spark):
 def test_every_digit_and_instant_survives(spark, database):
     # The session's clock shows 01:30 at both of these instants.
     summer, winter = (datetime(2026, 11, 1, hour, 30, 0, 7, tzinfo=UTC) for hour in (5, 6))
-    rows = [(summer, "Øst 😀 ", "-99999999.99", "999999999.999", None), (winter, "Øst 😀 ", None, "0.001", 0), (winter, "")]
+    rows = [
+        (summer, "Øst 😀 ", "-99999999.99", "999999999.999", None),
+        (winter, "Øst 😀 ", None, "0.001", 0),
+        (winter, ""),
+    ]
     table = prices(spark, rows).drop("id")
     for _ in range(2):
-        database.write_prices(table, "spot", mode="overwrite")
-        assert_same(database.read_prices(spark, "spot"), table)
+        database.write(table, "spot", PRICE_ROW, mode="overwrite")
+        assert_same(database.read(spark, "spot", PRICE_ROW), table)
 
 
 @pytest.mark.parametrize("zoned_time", [False, True])
 def test_appends_add_rows_and_a_repeated_task_does_not(spark, database, zoned_time):
     database, rows = replace(database, zoned_time=zoned_time), series("A", range(40), step=DAY)
     for part in (rows[:25], rows[25:], rows[25:]):
-        database.write_prices(prices(spark, part), "spot")
-    assert_same(database.read_prices(spark, "spot"), prices(spark, rows).drop("id"))
+        database.write(prices(spark, part), "spot", PRICE_ROW)
+    assert_same(database.read(spark, "spot", PRICE_ROW), prices(spark, rows).drop("id"))
+
+
+@pytest.mark.parametrize(
+    ("schema", "values"),
+    [
+        (PRICE_ANALYTICS, ("-1.0001", 2, 3, 4, True, 5, "-0.000001", False)),
+        (PRICE_FORECAST, ("999999.9999", 0, 1, MONDAY - DAY)),
+    ],
+)
+def test_analytics_and_forecasts_survive_too(spark, database, schema, values):
+    table = frame(spark, schema, [(MONDAY, "A", *values), (MONDAY, "NULLS")])
+    database.write(table, "outputs", schema)
+    assert_same(database.read(spark, "outputs", schema), table)

@@ -36,7 +36,7 @@ def of(table, region: str, order: str):
 def sample_rows(sample_dir):
     return run_sql(
         sample_dir,
-        "SELECT region, (epoch(ts) + 36000) / 86400 AS days, price::DOUBLE AS y FROM spot_prices WHERE price IS NOT NULL",
+        "SELECT region, (epoch(ts) + 36000) / 86400 AS days, price::DOUBLE AS y FROM spot_prices WHERE y IS NOT NULL",
     )
 
 
@@ -61,7 +61,8 @@ def test_fitted_models_stand_at_the_posterior_mode(sample_rows, sample_models):
         assert model["changepoints"] == pytest.approx((days[places] - days[0]) / np.ptp(days))
 
         bends, waves, trend, seasonal = evaluate(model, days, days)
-        residual, sigma, deltas = y / model["y_scale"] - trend * (1 + seasonal), model["sigma"], np.array(model["deltas"])
+        residual = y / model["y_scale"] - trend * (1 + seasonal)
+        sigma, deltas = model["sigma"], np.array(model["deltas"])
         on_trend, on_waves = residual * (1 + seasonal) @ bends / sigma**2, residual * trend @ waves / sigma**2
         assert on_trend[:2] == pytest.approx([model["intercept"] / 25, model["slope"] / 25], abs=0.2)
         assert on_trend[2:][deltas != 0] == pytest.approx(20 * np.sign(deltas[deltas != 0]), abs=0.2)
@@ -72,7 +73,8 @@ def test_fitted_models_stand_at_the_posterior_mode(sample_rows, sample_models):
 
 
 def test_decomposition_and_forecast_evaluate_the_fitted_models(spark, sample_dir, sample_rows, sample_models):
-    parts, future = plans.price_decomposition(spark, sample_dir).toArrow(), plans.forecast_with_band(spark, sample_dir).toArrow()
+    parts = plans.price_decomposition(spark, sample_dir).toArrow()
+    future = plans.forecast_with_band(spark, sample_dir).toArrow()
     for model in sample_models:
         days, y = (of(sample_rows, model["region"], "days")[name].to_numpy() for name in ("days", "y"))
         _, waves, trend, seasonal = evaluate(model, days, days)
@@ -106,7 +108,8 @@ def test_a_planted_signal_is_recovered_even_across_zero(spark):
     rows = planted("UP", 28 * 288) + planted("CROSSING", 28 * 288 + 1, level=-7, noise=0.5)
     future = forecasting.forecast(forecasting.fit_history(history(spark, rows))).toArrow()
     for region, start, level in [("UP", 28 * 288, 80), ("CROSSING", 28 * 288 + 1, -7)]:
-        assert np.abs(of(future, region, "step")["yhat"].to_numpy() - signal(start + np.arange(2016), level)).mean() < 0.5
+        predicted = of(future, region, "step")["yhat"].to_numpy()
+        assert np.abs(predicted - signal(start + np.arange(2016), level)).mean() < 0.5
 
 
 def test_constant_and_very_short_series(spark):
@@ -144,7 +147,8 @@ def test_holdout_counts(spark):
 
 def test_held_out_prices_never_reach_the_model(spark):
     rows = planted("A", 28 * 288)
-    trained = forecasting.forecast(forecasting.fit_history(history(spark, rows[:-2016]))).select(*forecasting.PREDICTIONS)
+    models = forecasting.fit_history(history(spark, rows[:-2016]))
+    trained = forecasting.forecast(models).select(*forecasting.PREDICTIONS)
     tampered = rows[:-2016] + [(ts, region, 9999) for ts, region, *_ in rows[-2016:]]
     assert_same(backtests.holdout_detail(history(spark, tampered)).select(*forecasting.PREDICTIONS), trained)
 
@@ -170,7 +174,11 @@ def test_rolling_folds_equal_separate_fits(spark):
 def test_a_region_fitted_in_chunks_fits_as_in_one_task(spark, configure, joins):
     burst = series("BURST", np.arange(4032) % 7, step=timedelta(minutes=2))
     table = history(spark, planted("HOT", 9000) + planted("COLD", 600) + series("FLAT", [3] * 4100) + burst)
-    queries = backtests.rolling_origin_backtest, backtests.holdout_backtest, lambda rows: forecasting.fit_history(rows).drop("changepoints", "deltas", "betas")
+    queries = (
+        backtests.rolling_origin_backtest,
+        backtests.holdout_backtest,
+        lambda rows: forecasting.fit_history(rows).drop("changepoints", "deltas", "betas"),
+    )
     whole = [query(table).toArrow() for query in queries]
     configure({GROUP_ROWS_SETTING: 700} | joins)
     for query, expected in zip(queries, whole):
@@ -178,7 +186,8 @@ def test_a_region_fitted_in_chunks_fits_as_in_one_task(spark, configure, joins):
 
 
 def test_the_model_beats_the_training_mean_on_the_sample_market(spark, sample_dir, sample_rows):
-    folds = rows_of(plans.rolling_origin_backtest(spark, sample_dir), "region", "fold", "train_rows", "test_rows", "mae")
+    backtest = plans.rolling_origin_backtest(spark, sample_dir)
+    folds = rows_of(backtest, "region", "fold", "train_rows", "test_rows", "mae")
     flat_errors = {}
     for region, fold, train, test, _ in folds:
         y = of(sample_rows, region, "days")["y"].to_numpy()

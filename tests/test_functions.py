@@ -1,4 +1,5 @@
 import random
+import statistics
 from datetime import UTC, date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -9,11 +10,11 @@ from pyspark.sql import functions as F
 from tests import by_hand
 from tests.support import at, frame
 from wattline.functions import market_time, moments, numbers, paths
-from wattline.schemas import INSTANT, METRIC, PRICE, REAL, TEXT, WHOLE, conform, record
+from wattline.schemas import DOUBLE, LONG, METRIC, PRICE, STRING, TIMESTAMP, conform, schema_of
 
 
 def evaluate(spark, kind, values, expression) -> list:
-    rows = frame(spark, record(place=WHOLE, value=kind), enumerate(values)).repartition(2)
+    rows = frame(spark, schema_of(place=LONG, value=kind), enumerate(values)).repartition(2)
     return rows.select("place", expression.alias("result")).toArrow().sort_by("place")["result"].to_pylist()
 
 
@@ -37,8 +38,9 @@ def test_numbers_are_parsed_and_rounded_half_away_from_zero(spark, either_mode):
         "1e-999999999999": "0",
         "99999999.994": "99999999.99",
     }
-    bad = ["99999999.995", "1e8", "1e999999999999", "NaN", "Infinity", "1,204.50", "5 MW", "5d", "0x1", "e5", "٥", "", None]
-    parsed = evaluate(spark, TEXT, [*good, *bad], numbers.parse_decimal("value", PRICE))
+    bad = ["99999999.995", "1e8", "1e999999999999", "NaN", "Infinity"]
+    bad += ["1,204.50", "5 MW", "5d", "0x1", "e5", "٥", "", None]
+    parsed = evaluate(spark, STRING, [*good, *bad], numbers.parse_decimal("value", PRICE))
     assert parsed == [*map(Decimal, good.values()), *[None] * len(bad)]
 
 
@@ -46,14 +48,18 @@ def test_random_texts_parse_as_by_hand(spark):
     draw = random.Random(1)
     texts = ["".join(draw.choices("0001459.eE+- ,", k=draw.randrange(8))) for _ in range(20_000)]
     expected = [by_hand.number(text, 10, 2) for text in texts]
-    assert evaluate(spark, TEXT, texts, numbers.parse_decimal("value", PRICE)) == expected
+    assert evaluate(spark, STRING, texts, numbers.parse_decimal("value", PRICE)) == expected
 
 
 def test_only_real_times_in_the_report_format_are_parsed(spark, either_mode):
-    good = {"2026/05/11 00:05:00": "2026-05-11 00:05", "2026/3/8 2:30:7": "2026-03-08 02:30:07", "2024/2/29 0:0:0": "2024-02-29"}
+    good = {
+        "2026/05/11 00:05:00": "2026-05-11 00:05",
+        "2026/3/8 2:30:7": "2026-03-08 02:30:07",
+        "2024/2/29 0:0:0": "2024-02-29",
+    }
     bad = ["2026/02/30 10:00:00", "2026/05/29 24:00:00", "2026/5/1 1:1:60", "2026-05-29 12:25:00", "2026/05/29 13:30"]
     bad += ["2026/05/11 00:05:00\n", " 2026/05/11 00:05:00", "0000/01/01 00:00:00", "26/5/1 0:0:0", "", None]
-    parsed = evaluate(spark, TEXT, [*good, *bad], market_time.parse_market_time("value"))
+    parsed = evaluate(spark, STRING, [*good, *bad], market_time.parse_market_time("value"))
     assert parsed == [*map(at, good.values()), *[None] * len(bad)]
 
 
@@ -65,30 +71,30 @@ def test_the_calendar_ignores_the_session_zone(spark, configure, zone):
     functions = market_time.market_day, market_time.market_month, market_time.market_hour, market_time.market_weekday
     wall = market_time.wall_time("value")
     parts = F.struct(wall, market_time.instant(wall), *(function("value") for function in functions))
-    assert [tuple(found.values()) for found in evaluate(spark, INSTANT, instants, parts)] == [
+    assert [tuple(found.values()) for found in evaluate(spark, TIMESTAMP, instants, parts)] == [
         (ts.replace(tzinfo=None), ts, ts.date(), f"{ts:%Y-%m}", ts.hour, ts.isoweekday()) for ts in instants
     ]
 
 
 def test_peak_includes_its_opening_and_not_its_closing(spark):
-    instants = [datetime(2026, 5, 9, hour, minute, tzinfo=UTC) for hour, minute in [(20, 55), (21, 0), (11, 55), (12, 0)]]
-    assert evaluate(spark, INSTANT, instants, market_time.is_peak("value")) == [False, True, True, False]
+    instants = [datetime(2026, 5, 9, *clock, tzinfo=UTC) for clock in [(20, 55), (21, 0), (11, 55), (12, 0)]]
+    assert evaluate(spark, TIMESTAMP, instants, market_time.is_peak("value")) == [False, True, True, False]
 
 
 def test_folder_dates(spark, either_mode):
     names = ["A_B_20260511", "_20260511", "20260511", "X_20260231", "X_2026051", "X_202605111", "X_20260511 ", None]
-    assert evaluate(spark, TEXT, names, paths.folder_date("value")) == [date(2026, 5, 11)] * 2 + [None] * 6
+    assert evaluate(spark, STRING, names, paths.folder_date("value")) == [date(2026, 5, 11)] * 2 + [None] * 6
 
 
 def test_halves_that_floating_point_leaves_short_still_round_away(spark):
     values = [1.005, -1.005, 2.675, 1.00499999, 0.0, None]
     expected = [*map(Decimal, ["1.01", "-1.01", "2.68", "1.00", "0"]), None]
-    assert evaluate(spark, REAL, values, numbers.rounded(F.col("value"), PRICE)) == expected
+    assert evaluate(spark, DOUBLE, values, numbers.rounded(F.col("value"), PRICE)) == expected
 
 
 def test_finite_drops_nan_and_infinities(spark):
     values = [1.5, float("nan"), float("inf"), float("-inf"), None]
-    assert evaluate(spark, REAL, values, numbers.finite("value")) == [1.5, None, None, None, None]
+    assert evaluate(spark, DOUBLE, values, numbers.finite("value")) == [1.5, None, None, None, None]
 
 
 def test_means_are_rounded_once(spark):
@@ -98,8 +104,24 @@ def test_means_are_rounded_once(spark):
     assert [mean for (mean,) in sums.select(moments.rounded_mean(METRIC)).collect()] == [*expected, None]
 
 
+@pytest.mark.parametrize(
+    "texts",
+    [
+        ["-20.48", "-0.01", "0", "20.47", "20.48"],
+        ["99999999.99"] * 999 + ["99999999.98"],
+        ["-99999999.99", "99999999.99"] * 500,
+        ["-99999999.99"] * 1000,
+    ],
+)
+def test_the_deviation_is_exact_over_the_whole_range_of_prices(spark, either_mode, texts):
+    sums = frame(spark, schema_of(price=PRICE), zip(texts)).agg(*moments.price_sums())
+    expected = float(statistics.stdev(map(Decimal, texts)))
+    assert sums.select(moments.deviation()).first()[0] == pytest.approx(expected, rel=1e-14, abs=0)
+
+
 def test_a_value_too_large_for_its_column_fails_the_job(spark, either_mode):
-    wide = frame(spark, record(price=PRICE), [("999999.99",), (None,), ("1000000",)])
-    assert conform(wide.limit(2), record(price=METRIC, note=TEXT)).collect() == [(Decimal("999999.99"), None), (None, None)]
+    wide = frame(spark, schema_of(price=PRICE), [("999999.99",), (None,), ("1000000",)])
+    fitting = conform(wide.limit(2), schema_of(price=METRIC, note=STRING))
+    assert fitting.collect() == [(Decimal("999999.99"), None), (None, None)]
     with pytest.raises(PySparkException, match="price does not fit"):
-        conform(wide, record(price=METRIC)).collect()
+        conform(wide, schema_of(price=METRIC)).collect()

@@ -73,7 +73,8 @@ def test_a_week_of_overlapping_runs_from_a_folder_tree(spark, warehouse, tmp_pat
 
     assert sum(load.inserted for load in run(backfill, warehouse)) == 10_135
     prices = warehouse["spot_prices"].read()
-    assert rows_of(prices.where("region = 'A'"), "ts", "price") == [(first + n * SLOT, max(n - 11, 0)) for n in range(2027)]
+    earliest_runs = [(first + n * SLOT, max(n - 11, 0)) for n in range(2027)]
+    assert rows_of(prices.where("region = 'A'"), "ts", "price") == earliest_runs
     assert rows_of(fully_loaded_days(prices, 5), "market_day") == [(date(2026, 5, day),) for day in range(12, 18)]
     gaps = validate(prices, str(tmp_path / "reports")).summary.where("check_name = 'missing_intervals'")
     assert rows_of(gaps, "status", "findings", "missing_slots", "table_rows") == [("WARN", 10, 1385, 10_135)]
@@ -107,9 +108,13 @@ def test_the_folder_name_decides_and_not_the_whole_path(spark, warehouse):
 
 
 def test_a_damaged_file_is_listed_and_loaded_once_mended(spark, warehouse):
-    contents = {"X_20260511/a.csv": report(solution(), solution("never")), "X_20260511/b.csv": report(solution(region="B"))}
+    contents = {
+        "X_20260511/a.csv": report(solution(), solution("never")),
+        "X_20260511/b.csv": report(solution(region="B")),
+    }
     assert run(backfill_of(spark, contents), warehouse) == [("X_20260511", 2, 1, 1, 1)]
-    assert rows_of(warehouse["rejected_files"].read(), "path", "error") == [("X_20260511/a.csv", "record 3: bad ts: never")]
+    listed = rows_of(warehouse["rejected_files"].read(), "path", "error")
+    assert listed == [("X_20260511/a.csv", "record 3: bad ts: never")]
 
     mended = contents | {"X_20260511/a.csv": report(solution())}
     assert run(backfill_of(spark, mended), warehouse) == [("X_20260511", 2, 0, 2, 1)]

@@ -2,6 +2,7 @@ import logging
 from collections import Counter
 from datetime import timedelta
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -16,7 +17,7 @@ from wattline.jobs.exports import export_series, read_series
 from wattline.jobs.forecast import forecast_and_store
 from wattline.jobs.ingest import Backfill
 from wattline.jobs.migrate import MigrationError, migrate, read_old_table
-from wattline.jobs.refresh import DailyRefresh, run_with_retries
+from wattline.jobs.refresh import DailyRefresh, read_attempts, run_with_retries
 from wattline.jobs.validate import validate
 from wattline.market import DAY, SLOT
 from wattline.operators.reports import BlockedLoadError
@@ -51,7 +52,8 @@ def test_a_clean_table_is_graded_ok(spark, tmp_path):
 
 def test_the_analytics_table_holds_all_three_kinds_of_metric(spark, sample_dir):
     table = metrics.build_price_analytics(spark, sample_dir).toArrow()
-    for statement in (streams.STREAM_ROLLING_METRICS_SQL, f"SELECT * EXCLUDE market_month FROM ({metrics.PEAK_PERIOD_AVERAGE_SQL})"):
+    peak_means = f"SELECT * EXCLUDE market_month FROM ({metrics.PEAK_PERIOD_AVERAGE_SQL})"
+    for statement in (streams.STREAM_ROLLING_METRICS_SQL, peak_means):
         expected = run_sql(sample_dir, statement)
         assert rows_of(table, *expected.column_names) == rows_of(expected)
     flags = anomalies.flag_anomalies(spark, sample_dir).drop("raw_score")
@@ -86,14 +88,16 @@ def test_a_new_forecast_replaces_only_its_own_horizon(spark, warehouse):
 
 def test_a_runaway_forecast_is_held_at_the_column_limit(spark, warehouse):
     forecasts = warehouse["price_forecast"]
-    forecast_and_store(prices(spark, series("A", [0, 5000]) + series("ONE", [1])), forecasts, warehouse["forecast_backtests"])
+    rows = series("A", [0, 5000]) + series("ONE", [1])
+    forecast_and_store(prices(spark, rows), forecasts, warehouse["forecast_backtests"])
     assert forecasts.read().selectExpr("count(yhat)", "max(yhat)").first() == (2016, Decimal("999999.9999"))
 
 
 def test_empty_input_is_reported_and_writes_no_table(spark, warehouse, caplog):
     with caplog.at_level(logging.WARNING, "wattline"):
         assert build_analytics(prices(spark, []), warehouse["price_analytics"]) == (0, 0, 0)
-        assert forecast_and_store(prices(spark, []), warehouse["price_forecast"], warehouse["forecast_backtests"]).isEmpty()
+        tables = warehouse["price_forecast"], warehouse["forecast_backtests"]
+        assert forecast_and_store(prices(spark, []), *tables).isEmpty()
     assert len(caplog.records) == 2 and not Path(warehouse.root).exists()
 
 
@@ -105,7 +109,9 @@ def refreshed(tiny_dir, tmp_path_factory) -> tuple[str, dict, set]:
     _, origins = by_hand.load(files, table, by_hand.pending(files, table, regions))
     rows = [(*key, *values, number) for number, (key, values) in enumerate(table.items())]
     data_dir = support.write_data_dir(tmp_path_factory.mktemp("refreshed"), spot_prices=rows)
-    ends = run_sql(data_dir, "SELECT region, max(ts) AS ts FROM spot_prices WHERE price NOT NULL GROUP BY 1 HAVING count(*) > 1")
+    ends = run_sql(
+        data_dir, "SELECT region, max(ts) AS ts FROM spot_prices WHERE price NOT NULL GROUP BY 1 HAVING count(*) > 1"
+    )
     keys = {(end + step * SLOT, region) for region, end in rows_of(ends) for step in range(1, 2017)}
     return data_dir, origins, keys
 
@@ -115,7 +121,8 @@ def test_the_daily_run_feeds_every_stage_from_the_loaded_table(spark, tiny_dir,
     keys = new_keys | set(rows_of(run_sql(tiny_dir, "SELECT ds, region FROM price_forecast")))
     checks = run_sql(
         data_dir,
-        f"""SELECT region, sum(row_count)::INT AS n, count(*) FILTER (row_count NOT IN (0, 288)) AS days, sum(spikes)::INT AS s
+        f"""SELECT region, sum(row_count)::INT AS n, count(*) FILTER (row_count NOT IN (0, 288)) AS days,
+                   sum(spikes)::INT AS spiked
             FROM ({quality.DAILY_QUALITY_SCORECARD_SQL}) GROUP BY region""",
     )
     last_means = {region: mean for region, _, mean, _ in rows_of(run_sql(data_dir, streams.STREAM_ROLLING_METRICS_SQL))}
@@ -147,21 +154,28 @@ def test_a_third_failure_ends_the_run():
     attempts = []
     with pytest.raises(ZeroDivisionError):
         run_with_retries({"a": list, "b": lambda: 1 / 0, "c": list}, delay=timedelta(0), on_attempt=attempts.append)
-    assert attempts == [("a", 1, "success"), ("b", 1, "failed"), ("b", 2, "failed"), ("b", 3, "failed")]
+    assert attempts == [
+        ("a", 1, "success", None),
+        *(("b", number, "failed", "ZeroDivisionError: division by zero") for number in (1, 2, 3)),
+    ]
 
 
 def test_a_failed_load_stops_the_later_stages(spark, warehouse):
     archive = TableArchive(support.files(spark, {"X_20260511/a.csv": report(solution(rrp=""))}))
     with pytest.raises(BlockedLoadError):
         DailyRefresh(warehouse, Backfill(archive, *BACKFILL_DAYS, 5)).run(retries=0)
-    assert not Path(warehouse.root).exists()
+    assert [entry.name for entry in Path(warehouse.root).iterdir()] == ["refresh_attempts"]
+    [(run_ts, ended_at, *outcome)] = rows_of(read_attempts(warehouse))
+    assert run_ts < ended_at
+    assert outcome == ["ingest", 1, "failed", "BlockedLoadError: X_20260511/a.csv, record 2: bad price: "]
 
 
 def test_migration_adds_supply_only_where_absent_and_can_be_repeated(spark, warehouse, tmp_path):
     rows, old = [(at("2019-12-31 23:55"), "a ", None, 1, 7), (at("2031-01-01"), "A", 2, None, 7)], str(tmp_path / "old")
     prices(spark, rows[:1]).drop("available_gen").write.parquet(old)
     prices(spark, rows[1:]).write.parquet(old, mode="append")
-    for source in (lambda: read_old_table(spark, old), lambda: read_old_table(spark, old), warehouse["spot_prices"].read):
+    old_table = partial(read_old_table, spark, old)
+    for source in (old_table, old_table, warehouse["spot_prices"].read):
         migrate(source(), warehouse)
         stored = rows_of(warehouse["spot_prices"].read(), *PRICE_ROW.names, "market_month")
         assert stored == [(*rows[0][:4], None, "2019-12"), (*rows[1], "2031-01")]

@@ -18,7 +18,7 @@ TICK = timedelta(microseconds=1)
 
 
 def test_a_row_exactly_a_week_old_is_outside_the_frame(spark):
-    rows = [(MONDAY, "A", 10), (MONDAY + WEEK - SLOT, "A", 20), (MONDAY + WEEK, "A", 40), (MONDAY + 2 * WEEK, "A", None)]
+    rows = [(MONDAY, "A", 10), (MONDAY + WEEK - SLOT, "A", 20), (MONDAY + WEEK, "A", 40), (MONDAY + 2 * WEEK, "A")]
     metrics = rows_of(rolling.with_rolling_metrics(prices(spark, rows)), "ts", "rolling_7d_avg", "rolling_7d_vol")
     assert [row[1:] for row in metrics] == [(10, None), (15, Decimal("7.0711")), (30, Decimal("14.1421")), (None, None)]
 
@@ -41,20 +41,25 @@ def test_volatility_returns_to_exactly_zero_after_an_extreme_price(spark):
 def test_frames_are_right_on_every_boundary(spark, frame, points):
     """Rows lie on, just before and just after the edges of slices, around the cut at the epoch."""
     epoch = datetime(1970, 1, 1, tzinfo=UTC)
-    rows = [(epoch + edge * frame / rolling.LANES + off * TICK, region, price) for (region, edge, off), price in points.items()]
+    rows = [
+        (epoch + edge * frame / rolling.LANES + off * TICK, region, price)
+        for (region, edge, off), price in points.items()
+    ]
     found = rows_of(rolling.rolling_metrics(prices(spark, rows), frame))
     assert len(found) == len(rows)
     for region, ts, count, mean, volatility in found:
-        inside = [price for when, where, price in rows if where == region and ts - frame < when <= ts and price is not None]
+        framed = (price for when, where, price in rows if where == region and ts - frame < when <= ts)
+        inside = [price for price in framed if price is not None]
         assert count == len(inside)
         assert mean == (pytest.approx(float(statistics.mean(inside)), rel=1e-12) if inside else None)
         assert volatility == (pytest.approx(float(statistics.stdev(inside)), rel=1e-12) if count > 1 else None)
 
 
 def test_a_late_row_restates_just_the_week_after_it(spark):
-    stored = series("A", [10] * 30, step=DAY) + series("SAME", [10] * 30, step=DAY) + [(MONDAY + 11 * DAY, "NULL", None)]
+    stored = series("A", [10] * 30, step=DAY) + series("SAME", [10] * 30, step=DAY) + [(MONDAY + 11 * DAY, "NULL")]
     late = MONDAY + 10 * DAY - TICK
-    changes = rolling.restatements(prices(spark, stored), prices(spark, [(late, "A", 18), (late, "SAME", 10), (late, "NULL", 4)]))
+    added = [(late, "A", 18), (late, "SAME", 10), (late, "NULL", 4)]
+    changes = rolling.restatements(prices(spark, stored), prices(spark, added))
     assert rows_of(changes) == [
         ("A", late, "inserted", None, 11),
         *(("A", MONDAY + day * DAY, "restated", 10, 11) for day in range(10, 17)),
@@ -75,7 +80,8 @@ def test_sketched_quantiles_stand_near_their_rank(spark, sample_dir):
         if price is not None:
             groups[region, f"{ts.astimezone(MARKET_ZONE):%Y-%m}"].append(price)
     found = rows_of(approx_price_quantiles(spark, sample_dir))
-    assert [row[:3] for row in found] == [(*group, pct) for group in sorted(groups) for pct in (1, 5, 25, 50, 75, 95, 99)]
+    percents = (1, 5, 25, 50, 75, 95, 99)
+    assert [row[:3] for row in found] == [(*group, pct) for group in sorted(groups) for pct in percents]
     for region, month, pct, count, price in found:
         ordered, slack = sorted(groups[region, month]), 0.001 * count + 1
         assert count == len(ordered) and price in ordered
@@ -84,10 +90,12 @@ def test_sketched_quantiles_stand_near_their_rank(spark, sample_dir):
 
 def test_busy_intervals_weigh_more(spark):
     rows = [(MONDAY + n * SLOT, "A", *row) for n, row in enumerate([(100, 3600), (20, 1200), (999, 0), (None, 1200)])]
-    assert rows_of(market_value.demand_weighted_prices(prices(spark, rows))) == [("A", MONDAY.date(), 2, 400, 32_000, 80, 60)]
+    weighted = market_value.demand_weighted_prices(prices(spark, rows))
+    assert rows_of(weighted) == [("A", MONDAY.date(), 2, 400, 32_000, 80, 60)]
 
 
 def test_supply_margins_round_down_to_their_band(spark):
-    rows = [(MONDAY + n * SLOT, "A", 1, 1000, supply) for n, supply in enumerate([10, 999.999, 1000, 1099.999, 1100, 9000])]
+    supplies = [10, 999.999, 1000, 1099.999, 1100, 9000]
+    rows = [(MONDAY + n * SLOT, "A", 1, 1000, supply) for n, supply in enumerate(supplies)]
     bands = market_value.prices_by_supply_margin(prices(spark, rows))
     assert rows_of(bands, "margin_pct", "intervals") == [(-10, 2), (0, 2), (10, 1), (100, 1)]

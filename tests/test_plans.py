@@ -22,6 +22,12 @@ def awkward_dir(tmp_path_factory) -> str:
     def noisy(count: int) -> list:
         return [draw.choice([None, 0, 900.0, -400.0] + [draw.uniform(-10, 90)] * 70) for _ in range(count)]
 
+    def demand() -> int | None:
+        return draw.choice([None, 0] + [draw.randrange(900, 1100)] * 30)
+
+    def slot_text() -> str:
+        return f"2026/5/{draw.choice([17, 30, 31])} 9:{5 * draw.randrange(6)}:0"
+
     rows = [
         *series("A", noisy(4200), at("2026-05-15 20:00")),
         *series("a", noisy(400), at("2026-02-27 23:00"), 5 * HOUR),
@@ -29,6 +35,8 @@ def awkward_dir(tmp_path_factory) -> str:
         *series("", noisy(30), MONDAY, WEEK),
         *series("ØST", noisy(600), at("2026-03-08 00:00")),
         *series("OLD", noisy(200), at("1969-12-25 00:00"), 2 * HOUR),
+        *series("UP", [10] * 30 + [900]),
+        *series("DOWN", [10] * 30 + [-900]),
         *series("FLAT", [40] * 50),
         *series("ZERO", [0] * 3),
         *series("ONE", [12.5]),
@@ -36,14 +44,14 @@ def awkward_dir(tmp_path_factory) -> str:
         *series("NONE", [None] * 4),
     ]
     spot = [
-        (ts, region, price, draw.choice([None, 0] + [draw.randrange(900, 1100)] * 30), draw.choice([None, 950, 2500]), n)
+        (ts, region, price, demand(), draw.choice([None, 950, 2500]), n)
         for n, (ts, region, price, _) in enumerate(rows)
-        if region != "A" or draw.random() > 0.01
+        if region != "A" or ts.day == 23 or draw.random() > 0.01
     ]
     raw = [
         feed_row(
             seq,
-            draw.choice([f"2026/5/{draw.choice([17, 30, 31])} 9:{5 * draw.randrange(6)}:0"] * 9 + ["2026/02/30 1:0:0", None]),
+            draw.choice([slot_text()] * 9 + ["2026/02/30 1:0:0", None]),
             draw.choice(["A", "A", "A", "a", "", "FLAT", "NEW", "ELEVENCHARS", None]),
             draw.choice([f"{draw.uniform(-900, 900):.3f}"] * 9 + ["1.5e2", " 7 ", "NaN", "", None, "99999999.995"]),
             draw.choice(["1000", "+999.9995", "0"] * 4 + ["1 MW", None]),
@@ -53,7 +61,10 @@ def awkward_dir(tmp_path_factory) -> str:
         for seq in range(600)
     ]
     slots = [(region, at("2026-05-29 12:00") + step * 7 * SLOT) for region in ("A", "GONE") for step in range(60)]
-    stored = [(ts, region, *(draw.choice([None] + [v] * 5) for v in (40, 0, 80)), at("2026-05-29")) for region, ts in slots]
+    stored = [
+        (ts, region, *(draw.choice([None] + [value] * 5) for value in (40, 0, 80)), at("2026-05-29"))
+        for region, ts in slots
+    ]
     values = [None, float("nan"), float("inf"), 1.00005, -2.00015, 40.123456, 55.0]
     runs = [
         (at("2026-05-28") + day * DAY, region, ts.replace(tzinfo=None), *draw.choices(values, k=3))
@@ -103,9 +114,10 @@ def test_sample_market(spark, sample_dir, name):
 @pytest.mark.parametrize("name", QUERIES)
 def test_awkward_rows_without_any_broadcast(spark, configure, awkward_dir, name):
     configure(support.NO_BROADCASTS)
-    assert check(spark, name, awkward_dir) > 0 or name == "coincident_spikes"
+    assert check(spark, name, awkward_dir) > 0
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables(spark, empty_dir, name):
-    assert check(spark, name, empty_dir) == {"validate_prices": 1, "load_audit": 1, "daily_refresh_retry": 5}.get(name, 0)
+    rows_that_remain = {"validate_prices": 1, "load_audit": 1, "daily_refresh_retry": 5}
+    assert check(spark, name, empty_dir) == rows_that_remain.get(name, 0)

@@ -9,7 +9,7 @@ from wattline.operators import quality, spikes
 
 
 def test_days_count_from_market_midnight_and_an_empty_day_is_not_reported(spark):
-    rows = series("A", [1] * 287) + series("A", [None] * 288, MONDAY + 2 * DAY) + series("A", [1] * 288, MONDAY + 3 * DAY)
+    rows = series("A", [1] * 287) + series("A", [None] * 288 + [1] * 288, MONDAY + 2 * DAY)
     table = prices(spark, [*rows, (at("2026-05-07 12:01"), "A", 1)])
     assert rows_of(quality.missing_intervals(quality.daily_interval_counts(table))) == [
         (date(2026, 5, 4), "A", 287, 1),
@@ -28,7 +28,9 @@ def test_gaps_are_found_wherever_they_fall_in_a_bitmap(spark):
     holes = {f"{start}+{length}": range(start, start + length) for start in range(1, 66) for length in (1, 63, 64, 129)}
     rows = [(MONDAY + n * SLOT, region) for region, hole in holes.items() for n in range(330) if n not in hole]
     off_grid = [(MONDAY + hole[0] * SLOT + timedelta(microseconds=1), region) for region, hole in holes.items()]
-    expected = [(region, MONDAY + hole[0] * SLOT, MONDAY + hole[-1] * SLOT, len(hole)) for region, hole in holes.items()]
+    expected = [
+        (region, MONDAY + hole[0] * SLOT, MONDAY + hole[-1] * SLOT, len(hole)) for region, hole in holes.items()
+    ]
     assert rows_of(quality.missing_slot_runs(prices(spark, rows + off_grid))) == sorted(expected)
 
 
@@ -41,11 +43,13 @@ def test_spells_run_through_midnights_and_break_just_beyond_five_minutes(spark):
     start = at("2026-05-04 23:55")
     end, lone = start + 599 * SLOT, start + 600 * SLOT + timedelta(microseconds=1)
     rows = [*series("A", [-1] * 600, start), (start + timedelta(minutes=1), "A", 50), (lone, "A", -7)]
-    assert rows_of(quality.negative_spells(prices(spark, rows))) == [("A", start, end, 600, -1), ("A", lone, lone, 1, -7)]
+    spells = rows_of(quality.negative_spells(prices(spark, rows)))
+    assert spells == [("A", start, end, 600, -1), ("A", lone, lone, 1, -7)]
 
 
 def test_z_scores_are_rounded_before_they_are_tested(spark):
-    rows = series("3.0029", [0] * 9 + [9, 100]) + series("3.0055", [0] * 9 + [8, 100]) + series("7.875", [0] * 63 + [-1])
+    rows = series("3.0029", [0] * 9 + [9, 100]) + series("3.0055", [0] * 9 + [8, 100])
+    rows += series("7.875", [0] * 63 + [-1])
     rows += series("FLAT", [5] * 20) + series("ONE", [5]) + series("NONE", [None])
     assert rows_of(spikes.price_spikes(prices(spark, rows)), "region", "z_score") == [
         ("3.0055", Decimal("3.01")),

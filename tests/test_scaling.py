@@ -10,7 +10,7 @@ from tests.support import NO_BROADCASTS, physical_plan, rows_of
 from wattline import runtime
 from wattline.operators import quality, rolling, spikes
 from wattline.operators.joins import BROADCAST_SETTING, Summary
-from wattline.operators.ordering import exact_quantile, number_series
+from wattline.operators.ordering import exact_quantile, number_series, overall_quantile
 from wattline.plans import archive, forecasting
 from wattline.plans import quality as quality_plans
 
@@ -18,13 +18,18 @@ from wattline.plans import quality as quality_plans
 @pytest.fixture(params=[300, 20], ids=["long", "dense"])
 def one_hot_region(request, spark, configure):
     """One region with all the rows, five minutes or twenty seconds apart, in a session that merges no partitions."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "64"} | NO_BROADCASTS)
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "64"})
+    configure(NO_BROADCASTS)
     return spark.range(150_000).selectExpr(
-        f"timestamp_seconds(1780000000 + id * {request.param}) AS ts", "'HOT' AS region", "cast(id % 40 - 1 AS decimal(10,2)) AS price"
+        f"timestamp_seconds(1780000000 + id * {request.param}) AS ts",
+        "'HOT' AS region",
+        "cast(id % 40 - 1 AS decimal(10,2)) AS price",
     )
 
 
-@pytest.mark.parametrize("operator", [rolling.rolling_metrics, number_series, spikes.with_z_scores, quality.negative_spells])
+@pytest.mark.parametrize(
+    "operator", [rolling.rolling_metrics, number_series, spikes.with_z_scores, quality.negative_spells]
+)
 def test_a_hot_region_is_spread_over_many_tasks(one_hot_region, operator):
     sizes = operator(one_hot_region).rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
     assert max(sizes) < 0.15 * sum(sizes)
@@ -34,7 +39,8 @@ def test_a_summary_is_broadcast_only_while_its_bytes_fit(spark, configure):
     facts = spark.range(100).selectExpr("string(id % 10) AS region", "id AS ts")
     configure({BROADCAST_SETTING: 10_000})
     for width, broadcast in [(10, True), (10_000, False)]:
-        joined = Summary(spark.range(5).selectExpr("string(id) AS region", f"repeat('x', {width}) AS note")).attach_to(facts, "left")
+        notes = spark.range(5).selectExpr("string(id) AS region", f"repeat('x', {width}) AS note")
+        joined = Summary(notes).attach_to(facts, "left")
         assert joined.selectExpr("count(*)", "count(note)").first() == (100, 50)
         assert ("BroadcastHashJoin" in physical_plan(joined)) == broadcast
 
@@ -42,10 +48,19 @@ def test_a_summary_is_broadcast_only_while_its_bytes_fit(spark, configure):
 @pytest.mark.parametrize("share", [0, 0.05, 0.5, 1])
 def test_the_distributed_quantile_is_exact(spark, share):
     random = np.random.default_rng(2)
-    groups = {"one": [4.0], "two": [-1.0, 9.0], "ties": random.integers(0, 4, 501) / 1, "spread": random.normal(size=1000)}
-    rows = [(name, float(value)) for name, values in groups.items() for value in values] + [("ties", None), ("none", None)]
+    groups = {"one": [4], "two": [-1, 9], "ties": random.integers(0, 4, 501), "spread": random.normal(size=1000)}
+    rows = [(name, float(value)) for name, values in groups.items() for value in values]
+    rows += [("ties", None), ("none", None)]
     found = exact_quantile(spark.createDataFrame(rows, "name string, value double"), ["name"], "value", share, 0.25)
-    assert dict(rows_of(found)) == pytest.approx({name: np.quantile(values, share) for name, values in groups.items()}, rel=1e-14)
+    expected = {name: np.quantile(values, share) for name, values in groups.items()}
+    assert dict(rows_of(found)) == pytest.approx(expected, rel=1e-14)
+
+
+@pytest.mark.parametrize("sampled", ["id % 3 = 0", "id < 100", "id > 2000"], ids=["fair", "too low", "too high"])
+def test_the_overall_quantile_is_exact_whatever_the_sample(spark, sampled):
+    rows = spark.range(4000).selectExpr("id", "sqrt(id) AS value")
+    found = overall_quantile(rows, "value", 0.05, 0.25, sample=rows.where(sampled))
+    assert found == pytest.approx(np.quantile(np.sqrt(np.arange(4000)), 0.05), rel=1e-14)
 
 
 @pytest.mark.parametrize(
@@ -62,9 +77,9 @@ def test_filters_and_columns_reach_the_scan(spark, tiny_dir, query, expected):
     assert expected in physical_plan(query(spark, tiny_dir))
 
 
-def test_settled_rows_lie_in_the_shared_folder(spark):
-    settled = runtime.settle(spark.range(3).select(F.rand()))
-    stored_at = settled._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+def test_checkpointed_rows_lie_in_the_shared_folder(spark):
+    rows = runtime.checkpointed(spark.range(3).select(F.rand()))
+    stored_at = rows._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
     assert runtime.shared_folder(spark) in stored_at
     assert runtime.scratch_folder(spark, "x").startswith(runtime.shared_folder(spark))
 

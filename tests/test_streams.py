@@ -1,6 +1,7 @@
 """Every stream, fed in several deliveries with restarts and crashes between them, must end as if fed at once."""
 
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -94,7 +95,8 @@ def assert_holds(rows, data_dir: str, statement: str) -> None:
 def test_prices_and_quarantine(landing, warehouse, tiny_dir, live_feed, history):
     prices, quarantine = warehouse["spot_prices"], warehouse["feed_quarantine"]
     prices.append(history)
-    landing.replay(lambda: loading.insert_prices(landing.stream("price_feed"), prices, quarantine, landing.run), 2, price_feed=live_feed)
+    start = partial(loading.insert_prices, landing.stream("price_feed"), prices, quarantine, landing.run)
+    landing.replay(start, commits_per_batch=2, price_feed=live_feed)
     assert_holds(prices.read().where("seq IS NOT NULL"), tiny_dir, plans.STREAM_INSERT_PRICES_SQL)
     assert_same(prices.read().where("seq IS NULL").select(history.columns), history)
     whole_rows = f"SELECT DISTINCT * FROM price_feed JOIN ({feed_plans.FEED_VIOLATIONS_SQL}) USING (seq)"
@@ -103,13 +105,15 @@ def test_prices_and_quarantine(landing, warehouse, tiny_dir, live_feed, history)
 
 def test_completeness(landing, warehouse, tiny_dir):
     counts, rows = warehouse["daily_completeness"], shuffled(tiny_dir, "price_feed")
-    landing.replay(lambda: loading.track_completeness(landing.stream("price_feed"), counts, landing.run), price_feed=rows)
+    start = partial(loading.track_completeness, landing.stream("price_feed"), counts, landing.run)
+    landing.replay(start, price_feed=rows)
     assert_holds(counts.read(), tiny_dir, plans.STREAM_DAILY_COMPLETENESS_SQL)
 
 
 def test_rolling_metrics(landing, warehouse, tiny_dir):
     metrics, rows = warehouse["rolling_metrics"], shuffled(tiny_dir, "spot_prices")
-    landing.replay(lambda: monitoring.maintain_rolling_metrics(landing.stream("spot_prices"), metrics, landing.run), spot_prices=rows)
+    start = partial(monitoring.maintain_rolling_metrics, landing.stream("spot_prices"), metrics, landing.run)
+    landing.replay(start, spot_prices=rows)
     assert_holds(metrics.read(), tiny_dir, plans.STREAM_ROLLING_METRICS_SQL)
 
 
@@ -126,13 +130,15 @@ def test_a_late_price_rewrites_only_the_days_it_affects(landing, warehouse):
 
 def test_spike_alerts(landing, warehouse, tiny_dir, live_feed, history):
     alerts = warehouse["spike_alerts"]
-    landing.replay(lambda: monitoring.raise_spike_alerts(landing.stream("price_feed"), history, alerts, landing.run), 2, price_feed=live_feed)
+    start = partial(monitoring.raise_spike_alerts, landing.stream("price_feed"), history, alerts, landing.run)
+    landing.replay(start, commits_per_batch=2, price_feed=live_feed)
     assert_holds(alerts.read(), tiny_dir, plans.STREAM_SPIKE_ALERTS_SQL)
 
 
 def test_negative_spells(landing, warehouse, sample_dir):
     spells, rows = warehouse["negative_spells"], shuffled(sample_dir, "spot_prices")
-    landing.replay(lambda: monitoring.track_negative_spells(landing.stream("spot_prices"), spells, landing.run), spot_prices=rows)
+    start = partial(monitoring.track_negative_spells, landing.stream("spot_prices"), spells, landing.run)
+    landing.replay(start, spot_prices=rows)
     assert_holds(spells.read(), sample_dir, plans.STREAM_NEGATIVE_SPELLS_SQL)
 
 
@@ -150,24 +156,38 @@ def test_anomaly_scores_keep_the_first_model_after_a_restart(spark, landing, war
     scores, histories = warehouse["live_scores"], iter([history])
 
     def start():
-        return monitoring.score_anomalies(landing.stream("price_feed"), next(histories, history.limit(9)), scores, landing.run)
+        known = next(histories, history.limit(9))
+        return monitoring.score_anomalies(landing.stream("price_feed"), known, scores, landing.run)
 
     landing.replay(start, price_feed=live_feed)
-    expected = learn_model(history).flag(feed_plans.dedupe_first_wins(spark, tiny_dir)).select(scores.layout.schema.names)
+    first_rows = feed_plans.dedupe_first_wins(spark, tiny_dir)
+    expected = learn_model(history).flag(first_rows).select(scores.layout.schema.names)
     assert_same(scores.read().select(expected.columns), expected, tolerance=0)
     assert_same(plans.stream_anomaly_scoring(spark, tiny_dir), expected, tolerance=0)
 
 
+def test_rows_wait_for_a_history_to_be_scored_by(landing, warehouse, live_feed, history):
+    scores = warehouse["live_scores"]
+    landing.deliver("price_feed", live_feed)
+    start = partial(monitoring.score_anomalies, landing.stream("price_feed"), scores=scores, run=landing.run)
+    with pytest.raises(StreamingQueryException, match="no row with both price and demand"):
+        start(history.limit(0)).awaitTermination()
+    start(history).awaitTermination()
+    assert scores.read().where("anomaly_score IS NOT NULL").count() == scores.read().count() > 0
+
+
 def test_latest_forecasts(landing, warehouse, tiny_dir):
     latest, rows = warehouse["price_forecast"], shuffled(tiny_dir, "forecast_runs")
-    landing.replay(lambda: forecasts.upsert_forecasts(landing.stream("forecast_runs"), latest, landing.run), forecast_runs=rows)
+    start = partial(forecasts.upsert_forecasts, landing.stream("forecast_runs"), latest, landing.run)
+    landing.replay(start, forecast_runs=rows)
     assert_holds(latest.read(), tiny_dir, plans.STREAM_FORECAST_UPSERT_SQL)
 
 
 def test_forecast_errors(landing, warehouse, tiny_dir):
     errors, names = warehouse["forecast_errors"], ("forecast_runs", "spot_prices")
     tables = {name: shuffled(tiny_dir, name) for name in names}
-    landing.replay(lambda: forecasts.track_forecast_error(*map(landing.stream, names), errors, landing.run), 3, **tables)
+    start = partial(forecasts.track_forecast_error, *map(landing.stream, names), errors, landing.run)
+    landing.replay(start, commits_per_batch=3, **tables)
     assert_holds(errors.read(), tiny_dir, plans.STREAM_FORECAST_ERROR_SQL)
 
 
@@ -175,7 +195,8 @@ def test_reports_from_a_file_table(spark, landing, warehouse, tiny_dir, history)
     tables = warehouse["spot_prices"], warehouse["rejected_files"]
     tables[0].append(history)
     files = pq.read_table(f"{tiny_dir}/report_files.parquet").sort_by("path")
-    landing.replay(lambda: loading.ingest_reports(landing.stream("report_files"), *tables, *BACKFILL_DAYS, landing.run), 2, report_files=files)
+    start = partial(loading.ingest_reports, landing.stream("report_files"), *tables, *BACKFILL_DAYS, landing.run)
+    landing.replay(start, commits_per_batch=2, report_files=files)
     at_once = plans.stream_ingest_reports(spark, tiny_dir)
     assert_same(tables[0].read().where("path IS NOT NULL").select(at_once.columns), at_once)
 
@@ -190,5 +211,8 @@ def test_reports_landing_in_a_folder_tree(spark, landing, warehouse, tmp_path):
     for delivery in deliveries:
         files = FolderArchive(spark, support.write_tree(tmp_path / "raw", delivery)).stream()
         loading.ingest_reports(files, prices, rejected, *BACKFILL_DAYS, landing.run).awaitTermination()
-    assert rows_of(prices.read(), "region", "price", "path") == [("A", 1, "X_20260511/b (2).csv"), ("B", 10, "X_20260511/a.csv")]
+    assert rows_of(prices.read(), "region", "price", "path") == [
+        ("A", 1, "X_20260511/b (2).csv"),
+        ("B", 10, "X_20260511/a.csv"),
+    ]
     assert rows_of(rejected.read(), "path", "status") == [("X_20260512/a.zip", "unreadable")]

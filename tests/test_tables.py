@@ -1,8 +1,11 @@
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.support import NO_BROADCASTS, at, prices, rows_of, series
+from wattline.market import HOUR, MARKET_ZONE
 from wattline.sources.tables import Batch, Table
 from wattline.sources.warehouse import PRICES
 
@@ -32,6 +35,17 @@ def test_months_turn_at_market_midnight_and_are_read_alone(table):
     assert all("market_month=2026-05" in path for path in table.read(["2026-05"]).inputFiles())
 
 
+@pytest.mark.parametrize("part", [None, "length(region)"])
+def test_files_are_sorted_by_day_region_and_time(spark, tmp_path, part):
+    rows = [row for region in "BCA" for row in reversed(series(region, range(60), MAY, HOUR))]
+    Table(spark, str(tmp_path), PRICES).stage(prices(spark, rows), part and F.expr(part))
+    written = [pq.ParquetFile(path).read().to_pylist() for path in tmp_path.rglob("*.parquet")]
+    assert sum(map(len, written)) == len(rows)
+    for stored in written:
+        keys = [(row["ts"].astimezone(MARKET_ZONE).day, row["region"], row["ts"]) for row in stored]
+        assert keys == sorted(keys)
+
+
 @pytest.mark.parametrize("settings", [{}, NO_BROADCASTS])
 def test_inserts_never_change_a_stored_row_or_another_month(spark, configure, table, settings):
     configure(settings)

@@ -16,7 +16,9 @@ from wattline.jobs.migrate import migrate, read_old_table
 from wattline.jobs.refresh import RETRIES, RETRY_DELAY, DailyRefresh
 from wattline.jobs.validate import validate
 from wattline.runtime import build_session
+from wattline.schemas import PRICE_ANALYTICS, PRICE_FORECAST, PRICE_ROW, SPOT_PRICES
 from wattline.sources.archive import FolderArchive, TableArchive
+from wattline.sources.database import Database
 from wattline.sources.datasets import SCHEMAS, stream_dataset
 from wattline.sources.warehouse import LAYOUTS, Warehouse
 from wattline.streaming import forecasts, loading, monitoring
@@ -25,6 +27,7 @@ from wattline.streaming.runner import Run
 Arguments = argparse.Namespace
 
 SHOWN_ROWS = 100
+PUBLISHED = {"spot_prices": PRICE_ROW, "price_analytics": PRICE_ANALYTICS, "price_forecast": PRICE_FORECAST}
 STREAMS = (
     "spot_prices",
     "daily_completeness",
@@ -78,8 +81,16 @@ def _refresh(warehouse: Warehouse, options: Arguments) -> None:
 
 
 def _migrate(warehouse: Warehouse, options: Arguments) -> None:
-    """Make an existing Parquet price table the warehouse's."""
-    migrate(read_old_table(warehouse.spark, options.source), warehouse)
+    """Make an existing price table, in Parquet or in a database, the warehouse's."""
+    if options.url:
+        migrate(_database(options).read(warehouse.spark, options.source, SPOT_PRICES), warehouse)
+    else:
+        migrate(read_old_table(warehouse.spark, options.source), warehouse)
+
+
+def _publish(warehouse: Warehouse, options: Arguments) -> None:
+    """Copy a stored table to the table of the same name in a relational database."""
+    _database(options).write(warehouse[options.table].read(), options.table, PUBLISHED[options.table], options.mode)
 
 
 def _export(warehouse: Warehouse, options: Arguments) -> None:
@@ -143,6 +154,10 @@ def _backfill(spark: SparkSession, options: Arguments) -> Backfill:
     return Backfill(archive, options.start, options.end, options.region_count)
 
 
+def _database(options: Arguments) -> Database:
+    return Database(options.url, connections=options.connections, zoned_time=options.zoned_time)
+
+
 def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
@@ -172,6 +187,9 @@ def _parser() -> argparse.ArgumentParser:
     pace = argparse.ArgumentParser(add_help=False)
     pace.add_argument("--every", type=_seconds, metavar="SECONDS", help="keep running; by default stop when caught up")
     pace.add_argument("--files-per-batch", type=int, help="the most files to take in one micro-batch")
+    jdbc = argparse.ArgumentParser(add_help=False)
+    jdbc.add_argument("--connections", type=int, default=Database.connections, help="the most to open at once")
+    jdbc.add_argument("--zoned-time", action="store_true", help="the database's timestamps carry a zone")
 
     command("ingest", _ingest, backfill).add_argument("--dry-run", action="store_true", help="only show the counts")
     command("validate", _validate)
@@ -181,8 +199,14 @@ def _parser() -> argparse.ArgumentParser:
     forecast.add_argument("--run-time", type=_instant, help="the run's time in ISO form; by default now")
     refresh = command("refresh", _refresh, backfill)
     refresh.add_argument("--retries", type=int, default=RETRIES, help="further tries at a failed task")
-    refresh.add_argument("--retry-delay", type=_seconds, default=RETRY_DELAY, metavar="SECONDS", help="the pause before")
-    command("migrate", _migrate).add_argument("--source", required=True, help="the existing Parquet table")
+    refresh.add_argument("--retry-delay", type=_seconds, default=RETRY_DELAY, help="the seconds to wait before each")
+    migration = command("migrate", _migrate, jdbc)
+    migration.add_argument("--source", required=True, help="the table's Parquet folder, or with --url its name")
+    migration.add_argument("--url", help="the JDBC address of the database that holds it")
+    publish = command("publish", _publish, jdbc)
+    publish.add_argument("table", choices=PUBLISHED, help="the table to copy")
+    publish.add_argument("--url", required=True, help="the JDBC address of the database")
+    publish.add_argument("--mode", required=True, choices=["append", "overwrite"], help="what to do if it exists")
     command("export", _export).add_argument("--target", required=True, help="a folder that doesn't exist yet")
     command("compact", _compact)
     command("watch", _watch, archive, pace)

@@ -1,8 +1,11 @@
-"""Mean, deviation and z-score of prices from three exact sums.
+"""Mean, deviation and z-score of prices from exact sums.
 
 The sums are the number of prices, their total and the total of their squares, all in whole cents. They can be added
 and subtracted in any order, so partial results merge freely, equal prices give a deviation of exactly 0, and no figure
 depends on how the rows were partitioned. The functions here read them from columns with the names in ``SUMS``.
+
+A square may not fit 64 bits, and wide decimals cost several times as much per row. So it is kept in two parts, as
+``squares_high * 2048^2 + squares_low``. They have room for billions of prices of a million dollars each.
 """
 
 from pyspark.sql import Column
@@ -11,18 +14,21 @@ from pyspark.sql.types import DecimalType
 
 from wattline.functions.numbers import cents, from_units
 
-SUMS = ("priced_rows", "cents_total", "cents_squared")
+SUMS = ("priced_rows", "cents_total", "squares_high", "squares_low")
+
+_LOW_BITS = 11
+_HIGH_WEIGHT = 4**_LOW_BITS
 
 
 def price_terms(price: Column | str = "price") -> dict[str, Column]:
-    """What one row adds to each of the three sums. A null price adds nothing."""
+    """What one row adds to each of the sums. A null price adds nothing."""
     amount = cents(price)
-    wide = amount.cast("decimal(13,0)")
-    return dict(zip(SUMS, (F.isnotnull(price).cast("long"), amount, wide * wide)))
+    high, low = F.shiftright(amount, _LOW_BITS), amount.bitwiseAND(2**_LOW_BITS - 1)
+    return dict(zip(SUMS, (F.isnotnull(price).cast("long"), amount, high * high, low * (2 * amount - low))))
 
 
 def price_sums(price: Column | str = "price") -> list[Column]:
-    """The three sums as aggregates."""
+    """The sums as aggregates."""
     return [F.sum(term).alias(name) for name, term in price_terms(price).items()]
 
 
@@ -41,7 +47,8 @@ def rounded_mean(kind: DecimalType, total: str = "cents_total", count: str = "pr
 
 def deviation() -> Column:
     """The sample standard deviation of the prices; null with fewer than two."""
-    scatter = "double(priced_rows * cents_squared - cast(cents_total AS decimal(19,0)) * cents_total)"
+    fits_long = f"priced_rows * ({_HIGH_WEIGHT}D * squares_high + abs(squares_low)) < 9e18"
+    scatter = f"if({fits_long}, {_scatter('bigint')}, {_scatter('decimal(19,0)')})"
     return F.expr(f"sqrt(try_divide({scatter}, double(priced_rows) * (priced_rows - 1))) / 100")
 
 
@@ -49,3 +56,9 @@ def z_score(price: Column | str, spread: Column) -> Column:
     """How many times ``spread`` a price lies above the mean; null if ``spread`` is 0 or null."""
     count = F.col("priced_rows").cast("double")
     return F.try_divide(count * cents(price) - F.col("cents_total"), count * 100 * spread)
+
+
+def _scatter(exact_type: str) -> str:
+    """SQL for the count times the sum of squares, less the squared total, worked out in a type that loses nothing."""
+    squares = f"cast(squares_high AS {exact_type}) * {_HIGH_WEIGHT} + squares_low"
+    return f"double(priced_rows * ({squares}) - cast(cents_total AS {exact_type}) * cents_total)"

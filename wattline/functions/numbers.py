@@ -54,7 +54,7 @@ def checked_cast(name: str, kind: DataType) -> Column:
 
 def cents(price: Column | str) -> Column:
     """A two-place price as a whole number, which sums exactly and in any order."""
-    return (as_column(price) * 100).cast("long")
+    return F.rint(as_column(price).cast("double") * 100).cast("long")
 
 
 def rounded(value: Column, kind: DecimalType) -> Column:

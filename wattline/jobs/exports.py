@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from wattline.operators.reports import column_profile, file_verdicts, header_position, price_records
 from wattline.operators.series import numbered_in_wall_time, price_series
-from wattline.runtime import run_together, settle
-from wattline.schemas import REAL, TEXT, WALL_TIME, WHOLE, record
+from wattline.runtime import checkpointed, run_concurrently
+from wattline.schemas import DOUBLE, LONG, STRING, TIMESTAMP_NTZ, schema_of
 from wattline.sources.reports import decode_sections
 
 SERIES_BUCKETS = 16
 SOURCE_COLUMNS = ("source_path", "source_record")
 
-_SERIES = record(region=TEXT, ds=WALL_TIME, y=REAL, row_no=WHOLE, region_bucket=WHOLE)
+_SERIES = schema_of(region=STRING, ds=TIMESTAMP_NTZ, y=DOUBLE, row_no=LONG, region_bucket=LONG)
 _TABLES_AT_ONCE = 4
 _LONGEST_PLAIN_NAME = 100
 
@@ -49,8 +49,8 @@ def read_series(spark: SparkSession, path: str, region: str | None = None, bucke
 
 
 def check_report_files(files: DataFrame, quarantine_path: str) -> DataFrame:
-    """Judge every report without loading it, list those that aren't ``ok`` with their error, and return all verdicts."""
-    verdicts = settle(file_verdicts(price_records(decode_sections(files))))
+    """Judge every report without loading it, list the faulty ones with their error, and return all verdicts."""
+    verdicts = checkpointed(file_verdicts(price_records(decode_sections(files))))
     verdicts.where("status != 'ok'").select("path", "status", "error").hint("rebalance").write.parquet(quarantine_path)
     return verdicts
 
@@ -61,11 +61,11 @@ def split_tables(files: DataFrame, path: str) -> DataFrame:
     A table has a text column for every name in any of its headers, after the ``SOURCE_COLUMNS``.
     """
     spark = files.sparkSession
-    sections = settle(decode_sections(files).where("size(records) > 0"))
-    profile = settle(column_profile(sections))
+    sections = checkpointed(decode_sections(files).where("size(records) > 0"))
+    profile = checkpointed(column_profile(sections))
     schemas = profile.groupBy("table_name").agg(F.sort_array(F.collect_list("column_name")))
     for tables in batched(schemas.toLocalIterator(), _TABLES_AT_ONCE):
-        run_together(spark, *(partial(_write_table, sections, table, columns, path) for table, columns in tables))
+        run_concurrently(spark, *(partial(_write_table, sections, table, columns, path) for table, columns in tables))
     return profile
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wattline.operators.backtests import fit_for_holdout, holdout_models, holdout_scores
 from wattline.operators.forecasting import forecast_table_rows
 from wattline.operators.series import extents, price_series
-from wattline.runtime import run_together, settle
+from wattline.runtime import checkpointed
 from wattline.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -32,12 +32,12 @@ def forecast_and_store(
     """
     run_ts = run_ts or datetime.now(UTC)
     series = price_series(prices, regions)
-    spans = settle(extents(series))
+    spans = checkpointed(extents(series))
     if spans.isEmpty():
         log.warning("There are no prices to forecast from, so nothing was written")
         return backtests.read(partitions=())
 
-    models = settle(fit_for_holdout(series, spans, also=(_ALL_HISTORY,)))
+    models = checkpointed(fit_for_holdout(series, spans, also=(_ALL_HISTORY,)))
     scores = holdout_scores(series, spans, holdout_models(models, spans))
     recorded = backtests.upsert(scores.withColumn("run_ts", F.lit(run_ts)))
     forecasts.upsert(forecast_table_rows(models.where(f"fold = {_ALL_HISTORY} AND n > 1"), run_ts))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wattline.functions.paths import folder_date, top_folder
 from wattline.operators.feed import new_keys_only
 from wattline.operators.reports import ParsedReports, parse_reports, pending_folders
-from wattline.runtime import run_together, settle
+from wattline.runtime import checkpointed, run_concurrently
 from wattline.sources.archive import Archive
 from wattline.sources.reports import decode_sections
 from wattline.sources.tables import Table, part_of
@@ -80,7 +80,7 @@ def load_folders(
 def dry_run(backfill: Backfill, prices: DataFrame) -> DataFrame:
     """What ``ingest`` would report for each folder, with its date, and a ``TOTAL`` row. No table is changed."""
     parsed = backfill.parse(backfill.pending(prices))
-    counts = settle(parsed.folder_counts(new_keys_only(parsed.candidates, prices)))
+    counts = checkpointed(parsed.folder_counts(new_keys_only(parsed.candidates, prices)))
     figures = FolderLoad._fields[1:]
     total = counts.selectExpr("'TOTAL' AS folder", *(f"coalesce(sum({name}), 0) AS {name}" for name in figures))
     return counts.unionByName(total).select("folder", folder_date("folder").alias("folder_date"), *figures)
@@ -95,7 +95,7 @@ def list_rejected(parsed: ParsedReports, rejected: Table) -> None:
 def _load_pass(parsed: ParsedReports, folders: Sequence[str], prices: Table, rejected: Table) -> Iterator[FolderLoad]:
     version = prices.version()
     place = F.array_position(F.lit(list(folders)), top_folder("path"))
-    staged, _ = run_together(
+    staged, _ = run_concurrently(
         prices.spark,
         lambda: prices.stage(prices.absent(parsed.candidates), part=place),
         lambda: list_rejected(parsed, rejected),

@@ -4,8 +4,10 @@ Tasks hand data on only through the warehouse's tables, and each can be repeated
 therefore simply tried again on whatever it left stored.
 """
 
+import json
 import logging
 import time
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
@@ -19,6 +21,7 @@ from wattline.jobs.analytics import build_analytics
 from wattline.jobs.forecast import forecast_and_store
 from wattline.jobs.ingest import Backfill, ingest
 from wattline.jobs.validate import ValidationReport, validate
+from wattline.sources.storage import Folder
 from wattline.sources.tables import Version
 from wattline.sources.warehouse import Warehouse
 
@@ -27,13 +30,16 @@ log = logging.getLogger(__name__)
 RETRIES = 2
 RETRY_DELAY = timedelta(minutes=5)
 
+_ATTEMPTS = "refresh_attempts"
+
 
 class Attempt(NamedTuple):
-    """One try at a task, counted from 1, which ended as ``success`` or ``failed``."""
+    """One try at a task, counted from 1, which ended as ``success``, or as ``failed`` with an ``error``."""
 
     task: str
     attempt: int
     status: str
+    error: str | None = None
 
 
 def run_with_retries(
@@ -49,7 +55,7 @@ def run_with_retries(
                 task()
             except Exception as error:
                 log.warning("Attempt %d at %s failed: %s", number, name, error)
-                on_attempt(Attempt(name, number, "failed"))
+                on_attempt(Attempt(name, number, "failed", f"{type(error).__name__}: {error}"))
                 if number > retries:
                     raise
                 time.sleep(delay.total_seconds())
@@ -94,10 +100,16 @@ class DailyRefresh:
         return {"ingest": self.load, "validate": self.check, "analytics_forecast": in_turn(self.analyse, self.forecast)}
 
     def run(self, retries: int = RETRIES, delay: timedelta = RETRY_DELAY) -> DataFrame:
-        """Run all tasks and return the ``overview``. Findings never stop the run, but a task that keeps failing does."""
-        run_with_retries(self.tasks(), retries, delay)
+        """Run all tasks and return the ``overview``. Findings never stop the run; a task that keeps failing does."""
+        run_with_retries(self.tasks(), retries, delay, self.record)
         return self.overview()
 
+    def record(self, attempt: Attempt) -> None:
+        """Keep an outcome for ``read_attempts``. It takes no Spark job, so it works even while those are failing."""
+        entry = {"run_ts": self.run_ts.isoformat(), "ended_at": datetime.now(UTC).isoformat(), **attempt._asdict()}
+        folder = Folder(self.warehouse.spark, self.warehouse.path(_ATTEMPTS))
+        folder.create_text(f"{uuid.uuid4().hex}.json", json.dumps(entry))
+
     def overview(self) -> DataFrame:
         """What each output holds for each region after the run, as read back from the stored tables."""
         tables, this_run = self.warehouse, F.col("run_ts") == self.run_ts
@@ -128,6 +140,13 @@ class DailyRefresh:
         return self.warehouse["spot_prices"].read()
 
 
+def read_attempts(warehouse: Warehouse) -> DataFrame:
+    """How every attempt of every daily run on this warehouse ended."""
+    columns = "run_ts timestamp, ended_at timestamp, task string, attempt int, status string, error string"
+    folder = Folder(warehouse.spark, warehouse.path(_ATTEMPTS))
+    return warehouse.spark.read.json(folder.pattern(), columns, pathGlobFilter="*.json")
+
+
 def in_turn(*steps: Callable[[], object]) -> Callable[[], None]:
     """One task made of several steps."""
 

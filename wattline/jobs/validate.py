@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.operators import quality, spikes
-from wattline.runtime import run_together, settle
+from wattline.runtime import checkpointed, run_concurrently
 
 log = logging.getLogger(__name__)
 
@@ -43,8 +43,8 @@ def validate(prices: DataFrame, reports_dir: str, run_ts: datetime | None = None
     spark, run_ts = prices.sparkSession, run_ts or datetime.now(UTC)
     path = f"{reports_dir}/{run_ts.astimezone(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
 
-    daily = settle(quality.daily_tallies(prices))
-    found = settle(spikes.price_spikes(prices, spikes.baselines_from_sums(daily)))
+    daily = checkpointed(quality.daily_tallies(prices))
+    found = checkpointed(spikes.price_spikes(prices, spikes.baselines_from_sums(daily)))
     details = {
         "null_prices": quality.null_prices(daily).sortWithinPartitions("region"),
         "missing_intervals": quality.missing_intervals(daily).sortWithinPartitions("market_day", "region"),
@@ -54,7 +54,7 @@ def validate(prices: DataFrame, reports_dir: str, run_ts: datetime | None = None
     }
     count_rows = daily.selectExpr("coalesce(sum(row_count), 0)").collect
     writes = (partial(_write, rows, f"{path}/{name}") for name, rows in details.items())
-    [(table_rows,)], *written = run_together(spark, count_rows, *writes)
+    [(table_rows,)], *written = run_concurrently(spark, count_rows, *writes)
 
     if table_rows:
         sections = dict(zip(details, written))
@@ -62,7 +62,11 @@ def validate(prices: DataFrame, reports_dir: str, run_ts: datetime | None = None
     else:
         log.warning("The price table is empty, so there was nothing to check")
         grades = spark.range(1).selectExpr(
-            "'empty_table' AS check_name", "'WARN' AS status", "0L AS findings", "0L AS regions", "bigint(NULL) AS missing_slots"
+            "'empty_table' AS check_name",
+            "'WARN' AS status",
+            "0L AS findings",
+            "0L AS regions",
+            "bigint(NULL) AS missing_slots",
         )
     stamped = grades.withColumns({"table_rows": F.lit(table_rows).cast("long"), "run_ts": F.lit(run_ts)})
     summary = _write(stamped.coalesce(1), f"{path}/summary")

@@ -9,7 +9,7 @@ from wattline.operators.forecasting import PREDICTIONS, outlook, predict
 from wattline.operators.joins import Summary, narrow_to
 from wattline.operators.seasonal_fit import fit_models, fold_cutoff
 from wattline.operators.series import MIN_BACKTEST_ROWS, extents
-from wattline.runtime import settle
+from wattline.runtime import checkpointed
 from wattline.schemas import PRICE_KEY
 
 HOLDOUT_FOLD = 1
@@ -37,7 +37,8 @@ def holdout_predictions(series: DataFrame, models: Summary) -> DataFrame:
     """
     step = micros(SLOT)
     rows = models.attach_to(series.withColumn("at", market_micros("ts")))
-    return predict(rows.where(f"n > 1 AND at - last_at BETWEEN 1 AND holdout_rows * {step} AND (at - last_at) % {step} = 0"))
+    is_predicted = f"n > 1 AND at - last_at BETWEEN 1 AND holdout_rows * {step} AND (at - last_at) % {step} = 0"
+    return predict(rows.where(is_predicted))
 
 
 def holdout_scores(series: DataFrame, spans: DataFrame, models: Summary) -> DataFrame:
@@ -60,13 +61,13 @@ def holdout_scores(series: DataFrame, spans: DataFrame, models: Summary) -> Data
 
 def holdout_backtest(series: DataFrame) -> DataFrame:
     """Fit each region without its last week and measure the error on that week."""
-    spans = settle(extents(series))
+    spans = checkpointed(extents(series))
     return holdout_scores(series, spans, holdout_models(fit_for_holdout(series, spans), spans))
 
 
 def holdout_detail(series: DataFrame) -> DataFrame:
     """The rows behind ``holdout_backtest``: each scored price ``y`` beside its prediction and band."""
-    spans = settle(extents(series))
+    spans = checkpointed(extents(series))
     predicted = holdout_predictions(series, holdout_models(fit_for_holdout(series, spans), spans))
     return predicted.select("region", "ts", "y", *PREDICTIONS)
 
@@ -76,7 +77,7 @@ def forecast_skill(series: DataFrame) -> DataFrame:
 
     ``skill`` is the share of the naive error that the model removes; negative where the model is the worse.
     """
-    predicted = settle(holdout_detail(series))
+    predicted = checkpointed(holdout_detail(series))
     a_week_on = series.select("region", shift("ts", WEEK).alias("ts"), F.col("y").alias("naive"))
     naive = narrow_to(a_week_on, predicted, PRICE_KEY, predicted.count())
     return (
@@ -107,7 +108,7 @@ def rolling_origin_backtest(series: DataFrame, min_train_rows: int = SLOTS_PER_W
         spans.attach_to(models.rows, salt_by="fold")
         .join(errors, ["region", "fold"], "left")
         .withColumn("cutoff", fold_cutoff())
-        .selectExpr("region", "fold", "cutoff", "n AS train_rows", "coalesce(tested, 0) AS test_rows", "mae", "coverage")
+        .selectExpr(*models.keys, "cutoff", "n AS train_rows", "coalesce(tested, 0) AS test_rows", "mae", "coverage")
     )
 
 

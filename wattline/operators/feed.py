@@ -13,7 +13,7 @@ from wattline.functions.market_time import market_day, parse_market_time
 from wattline.functions.numbers import parse_decimal
 from wattline.market import MAX_REGION_LENGTH
 from wattline.operators.joins import narrow_to
-from wattline.runtime import spread
+from wattline.runtime import with_enough_splits
 from wattline.schemas import POWER, PRICE, PRICE_FEED, PRICE_KEY, PRICE_ROW
 
 # The raw field behind each column of the price table, in the order in which they are checked.
@@ -64,7 +64,7 @@ def offending_value() -> Column:
 
 def check_feed(feed: DataFrame) -> DataFrame:
     """``check_rows`` for the feed's normal-run rows."""
-    return check_rows(spread(feed, "seq").where(is_normal_run()))
+    return check_rows(with_enough_splits(feed, "seq").where(is_normal_run()))
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -98,8 +98,18 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     return first_per_key(accepted_rows(feed), "seq")
 
 
+def condense(checked: DataFrame) -> DataFrame:
+    """Of checked feed rows, keep the first accepted one per key and each refused one, in a single aggregate.
+
+    The result is far smaller than the feed, so it is the thing to cache for both ``accepted`` and ``refused``.
+    """
+    raw = F.when(F.isnotnull("violation"), F.struct(*PRICE_FEED.names, "violation")).alias("raw")
+    kept = first_per_key(checked.select("seq", *PRICE_ROW.names, raw), "seq", [*PRICE_KEY, "raw"])
+    return kept.withColumn("raw", F.col("raw").dropFields("seq")).select("seq", *PRICE_ROW.names, "raw.*")
+
+
 def new_keys_only(rows: DataFrame, prices: DataFrame) -> DataFrame:
-    """The settled ``rows`` whose key ``prices`` lacks. Only prices that come close to matching are shuffled."""
+    """The checkpointed ``rows`` whose key ``prices`` lacks. Only prices that come close to matching are shuffled."""
     [(first, last, count)] = rows.selectExpr("unix_micros(min(ts))", "unix_micros(max(ts))", "count(*)").collect()
     same_span = prices.where(F.col("ts").between(*(F.timestamp_micros(F.lit(bound or 0)) for bound in (first, last))))
     return rows.join(narrow_to(same_span, rows, PRICE_KEY, count).hint("merge"), list(PRICE_KEY), "left_anti")
@@ -112,7 +122,7 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str] = PRICE_KEY) -> DataFrame
 
 def repeated_deliveries(feed: DataFrame) -> DataFrame:
     """Every ``(ts, region)`` with more than one normal-run row, whether or not its numbers are usable."""
-    keyed = spread(feed, "seq").where(is_normal_run() & F.col("regionid").isNotNull()).select(
+    keyed = with_enough_splits(feed, "seq").where(is_normal_run() & F.col("regionid").isNotNull()).select(
         F.explode(F.array(parse_market_time("interval_datetime"))).alias("ts"), F.col("regionid").alias("region"), "seq"
     )
     return (

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
 
-from wattline.runtime import settle
+from wattline.runtime import checkpointed
 
 BROADCAST_SETTING = "spark.wattline.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -30,7 +30,7 @@ class Size(NamedTuple):
 
 
 def measure(rows: DataFrame) -> Size:
-    """Count ``rows`` and weigh them, texts and arrays included. Settle or cache them first."""
+    """Count ``rows`` and weigh them, texts and arrays included. Checkpoint or cache them first."""
     width = " + ".join([f"{_BYTES_PER_FIELD * len(rows.columns)}L", *map(_variable_bytes, rows.schema)])
     [(count, size)] = rows.selectExpr("count(*)", f"coalesce(sum({width}), 0)").collect()
     return Size(count, size < _broadcast_limit(rows))
@@ -38,7 +38,7 @@ def measure(rows: DataFrame) -> Size:
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Prepare the smaller side of a join: broadcast if it fits, else a sort-merge join, which can spill."""
-    rows = settle(rows)
+    rows = checkpointed(rows)
     return F.broadcast(rows) if measure(rows).is_small else rows.hint("merge")
 
 
@@ -57,7 +57,7 @@ class Summary:
     """A table with few rows per key, computed once, that can be joined to facts in which one key is very common."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str] = ("region",)):
-        self.rows = settle(rows)
+        self.rows = checkpointed(rows)
         self.keys = list(keys)
         self.row_count, self.is_small = measure(self.rows)
 

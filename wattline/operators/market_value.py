@@ -40,7 +40,8 @@ def prices_by_supply_margin(prices: DataFrame, step: int = MARGIN_STEP) -> DataF
     ``step``. All shortfalls share the band below 0, and all margins from 100% up share that of 100.
     """
     spare = F.col("available_gen") - F.col("demand")
-    band = F.when(spare < 0, -step).otherwise(F.least(F.call_function("div", 100 * spare, step * F.col("demand")) * step, F.lit(100)))
+    percent = F.call_function("div", 100 * spare, step * F.col("demand")) * step
+    band = F.when(spare < 0, -step).otherwise(F.least(percent, F.lit(100)))
     return (
         with_z_scores(prices)
         .where("price IS NOT NULL AND available_gen IS NOT NULL AND demand > 0")

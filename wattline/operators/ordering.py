@@ -4,6 +4,7 @@ A window over a whole group would sort it in one task. Here a group is cut into
 are only sorted within a bucket, and each bucket learns what came before it from a small table of bucket totals.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wattline.functions.market_time import period_number
 from wattline.market import DAY
-from wattline.runtime import settle
+from wattline.runtime import checkpointed
 
 
 def running_total(
@@ -54,9 +55,27 @@ def exact_quantile(rows: DataFrame, keys: Sequence[str], value: str, share: floa
     It equals Spark's ``percentile``, which holds all of a group's distinct values in one task's memory.
     ``bucket_width`` only decides how finely the values are spread over tasks.
     """
-    tally = settle(rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_copies")))
+    tally = checkpointed(rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_copies")))
     ranked = running_total(tally, keys, [value], F.floor(F.col(value) / bucket_width), F.col("_copies"))
     rank = (F.col("total") - 1) * share
     nearest = ranked.where((F.col("running") > F.floor(rank)) & (F.col("running") - F.col("_copies") <= F.ceil(rank)))
     below, above = F.min(value), F.max(value)
     return nearest.groupBy(*keys).agg((below + F.max(rank - F.floor(rank)) * (above - below)).alias("quantile"))
+
+
+def overall_quantile(rows: DataFrame, value: str, share: float, bucket_width: float, sample: DataFrame) -> float:
+    """The exact quantile of a column of finite values, found with the help of a small random ``sample`` of them.
+
+    The sample tells in what stretch the quantile lies, to six standard errors. Values outside it matter only by their
+    number, so they are lumped together before the shuffle. Should the sample mislead, all values are ranked instead.
+    """
+
+    def quantile_of(values: Column) -> float:
+        [(found,)] = exact_quantile(rows.select(values.alias(value)), [], value, share, bucket_width).collect()
+        return found
+
+    margin = 6 * math.sqrt(share * (1 - share) / sample.count())
+    low, high = sample.select(F.percentile(value, [max(share - margin, 0.0), min(share + margin, 1.0)])).first()[0]
+    own = F.col(value)
+    quantile = quantile_of(F.when(own < low, -math.inf).when(own > high, math.inf).otherwise(own))
+    return quantile if math.isfinite(quantile) else quantile_of(own)

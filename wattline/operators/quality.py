@@ -47,7 +47,7 @@ def day_coverage(
 ) -> DataFrame:
     """Per market day: its ``regions``, the fewest rows of any, all its rows, and whether it ``is_loaded``.
 
-    A day is loaded when it has exactly ``region_count`` regions, whatever their names, each with ``slots`` rows or more.
+    A loaded day has exactly ``region_count`` regions, whatever their names, each with ``slots`` rows or more.
     """
     if between is not None:
         first, last = (datetime.combine(day, time(), MARKET_ZONE) for day in between)

@@ -14,13 +14,13 @@ from wattline.operators.anomalies import SCORE_BUCKET, as_points, complete_cases
 from wattline.operators.isolation_trees import FEATURES, NODES, ForestSettings, Scorer, grow
 from wattline.operators.joins import Summary
 from wattline.operators.ordering import exact_quantile
-from wattline.runtime import group_rows_limit, settle
-from wattline.schemas import POWER, PRICE, REAL, TEXT, WHOLE, extended, record
+from wattline.runtime import checkpointed, group_rows_limit
+from wattline.schemas import DOUBLE, LONG, POWER, PRICE, STRING, extended, schema_of
 
 MIN_ROWS = 2
 
 # Times pass through the tasks as microseconds, since Arrow would label a timestamp with the session's zone.
-_ROW = record(region=TEXT, ts=WHOLE, price=PRICE, demand=POWER)
+_ROW = schema_of(region=STRING, ts=LONG, price=PRICE, demand=POWER)
 _VALUES = tuple(f"{name}_value" for name in FEATURES)
 
 
@@ -51,7 +51,7 @@ def _score_whole(rows: DataFrame, settings: ForestSettings) -> DataFrame:
         cutoff = np.quantile(scores, settings.contamination) if len(scores) else None
         return scored.append_column("quantile", pa.repeat(pa.scalar(cutoff, pa.float64()), scored.num_rows))
 
-    return rows.groupBy("region").applyInArrow(learn_and_score, extended(_ROW, raw_score=REAL, quantile=REAL))
+    return rows.groupBy("region").applyInArrow(learn_and_score, extended(_ROW, raw_score=DOUBLE, quantile=DOUBLE))
 
 
 def _score_in_shards(rows: DataFrame, large: Summary, settings: ForestSettings) -> DataFrame:
@@ -62,13 +62,13 @@ def _score_in_shards(rows: DataFrame, large: Summary, settings: ForestSettings)
     complete = complete_cases(rows)
     populations = Summary(complete.groupBy("region").agg(F.count("*").alias("population")))
     samples = populations.attach_to(complete).where(may_be_drawn(F.col("population"), settings))
-    forests = samples.groupBy("region").applyInArrow(learn, extended(from_arrow_schema(NODES), region=TEXT))
+    forests = samples.groupBy("region").applyInArrow(learn, extended(from_arrow_schema(NODES), region=STRING))
 
     shards = large.rows.selectExpr("region", "explode(sequence(0, shards - 1)) AS shard").repartition("region", "shard")
     copies = Summary(forests).attach_to(shards, salt_by="shard")
     dealt = rows.withColumn("shard", F.pmod("draw", "shards")).groupBy("region", "shard")
-    scored = dealt.cogroup(copies.groupBy("region", "shard")).applyInArrow(_score, extended(_ROW, raw_score=REAL))
-    scored = settle(scored)
+    scored = dealt.cogroup(copies.groupBy("region", "shard")).applyInArrow(_score, extended(_ROW, raw_score=DOUBLE))
+    scored = checkpointed(scored)
     cutoffs = exact_quantile(scored, ["region"], "raw_score", settings.contamination, SCORE_BUCKET)
     return Summary(cutoffs).attach_to(scored, "left")
 
@@ -76,7 +76,7 @@ def _score_in_shards(rows: DataFrame, large: Summary, settings: ForestSettings)
 def _learn(sample: pa.Table, population: int, settings: ForestSettings) -> pa.Table:
     """A region's nodes, in the features' own units.
 
-    A threshold is uniform between a node's extremes, so standardizing would move it with the points and change no score.
+    A threshold is uniform between a node's extremes, so standardizing would move it along and change no score.
     """
     if population < MIN_ROWS:
         return NODES.empty_table()

@@ -11,7 +11,7 @@ from wattline.functions.paths import file_name, folder_date, is_report, top_fold
 from wattline.operators.feed import RAW_FIELDS, check_rows, offending_value
 from wattline.operators.joins import Summary
 from wattline.operators.quality import day_coverage
-from wattline.runtime import settle
+from wattline.runtime import checkpointed
 from wattline.schemas import PRICE_KEY, PRICE_ROW
 from wattline.sources.reports import FIRST_COLUMN
 
@@ -175,8 +175,8 @@ def parse_reports(sections: DataFrame) -> ParsedReports:
     A damaged file is rejected whole, good records included. Among the rest the first record by folder name, file name
     and place in the file wins. Raises ``BlockedLoadError`` if an otherwise sound file holds a value that doesn't fit.
     """
-    records = settle(price_records(sections))
-    verdicts = settle(file_verdicts(records))
+    records = checkpointed(price_records(sections))
+    verdicts = checkpointed(file_verdicts(records))
     if blocking := verdicts.where("status = 'blocking'").orderBy("path").first():
         raise BlockedLoadError(f"{blocking.path}, {blocking.error}")
     rejected = Summary(verdicts.where("status != 'ok'").select("path"), ["path"])
@@ -184,7 +184,7 @@ def parse_reports(sections: DataFrame) -> ParsedReports:
     order = F.struct(F.substring_index("path", "/", 1), file_name("path"), "record_no")
     values = [*(name for name in PRICE_ROW.names if name not in PRICE_KEY), "path"]
     first = sound.groupBy(*PRICE_KEY).agg(F.min_by(F.struct(*values), order).alias("first"))
-    return ParsedReports(verdicts, settle(first.select(*PRICE_KEY, "first.*")))
+    return ParsedReports(verdicts, checkpointed(first.select(*PRICE_KEY, "first.*")))
 
 
 def _bind(sections: DataFrame, fields: Sequence[str], unpack) -> DataFrame:

@@ -19,20 +19,20 @@ from wattline.market import WEEK
 from wattline.operators.joins import Summary
 from wattline.operators.ordering import running_total
 from wattline.operators.seasonal_solver import MICROS_PER_DAY, Segments, solve, summarise
-from wattline.runtime import group_rows_limit, settle
+from wattline.runtime import checkpointed, group_rows_limit
 
-_REALS = pa.list_(pa.float64())
+_DOUBLES = pa.list_(pa.float64())
 _FIT = {"region": pa.string(), "fold": pa.int32()}
 _MODELS = pa.schema(
     _FIT
     | dict.fromkeys(["n", "first_at", "last_at"], pa.int64())
-    | {"y_scale": pa.float64(), "changepoints": _REALS, "intercept": pa.float64(), "slope": pa.float64()}
-    | {"deltas": _REALS, "betas": _REALS, "sigma": pa.float64(), "rmse": pa.float64()}
+    | {"y_scale": pa.float64(), "changepoints": _DOUBLES, "intercept": pa.float64(), "slope": pa.float64()}
+    | {"deltas": _DOUBLES, "betas": _DOUBLES, "sigma": pa.float64(), "rmse": pa.float64()}
 )
 _SEGMENTS = pa.schema(
     _FIT
     | dict.fromkeys(["segment", "first_at", "last_at"], pa.int64())
-    | {"low": pa.float64(), "high": pa.float64(), "gram": _REALS}
+    | {"low": pa.float64(), "high": pa.float64(), "gram": _DOUBLES}
 )
 
 
@@ -44,7 +44,7 @@ def fold_cutoff() -> Column:
 def fit_models(series: DataFrame, extents: DataFrame, folds: Column, min_rows: int = 2) -> DataFrame:
     """One model per region and fold that has ``min_rows`` training rows or more.
 
-    ``extents`` are the settled extents of the series, and ``folds`` gives the array of folds to fit for each of them.
+    ``extents`` are the checkpointed extents of the series, and ``folds`` gives the array of folds to fit for each.
     A model has its number of rows ``n``, their span from ``first_at`` to ``last_at`` in microseconds on the market
     clock, and its coefficients.
     """
@@ -58,7 +58,8 @@ def fit_models(series: DataFrame, extents: DataFrame, folds: Column, min_rows: i
         return _fit_whole(rows, fits, min_rows)
     large = Summary(extents.where(oversized).select("region", market_micros("first_ts").alias("origin")))
     whole = _fit_whole(large.attach_to(rows, "left_anti", "at"), fits.where(~oversized), min_rows)
-    return whole.unionByName(_fit_in_chunks(large.attach_to(rows, "inner", "at"), fits.where(oversized), min_rows, limit))
+    chunked = _fit_in_chunks(large.attach_to(rows, "inner", "at"), fits.where(oversized), min_rows, limit)
+    return whole.unionByName(chunked)
 
 
 def _fit_whole(rows: DataFrame, fits: DataFrame, min_rows: int) -> DataFrame:
@@ -94,7 +95,7 @@ def _fit_in_chunks(rows: DataFrame, fits: DataFrame, min_rows: int, chunk_rows:
     is_row = F.isnull("fold")
     mixed = rows.unionByName(fits.drop("row_count"), allowMissingColumns=True)
     day = floor_div(F.col("at"), MICROS_PER_DAY)
-    numbered = settle(running_total(mixed, ["region"], ["at", "fold"], day, is_row.cast("long")))
+    numbered = checkpointed(running_total(mixed, ["region"], ["at", "fold"], day, is_row.cast("long")))
     last_chunk = f"(running - 1) div {chunk_rows}"
     chunks = numbered.where(is_row).selectExpr("region", f"{last_chunk} AS chunk", "at", "y", "origin")
     wanted = numbered.where(~is_row & (F.col("running") >= min_rows)).selectExpr(

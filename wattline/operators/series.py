@@ -5,8 +5,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattline.functions.market_time import market_micros, shift, wall_time
-from wattline.market import SLOTS_PER_WEEK, WEEK
+from wattline.functions.market_time import market_micros, micros, shift, wall_time
+from wattline.market import SLOT, SLOTS_PER_WEEK, WEEK
 from wattline.operators.joins import Summary
 from wattline.operators.ordering import number_series
 from wattline.operators.seasonal_solver import HARMONICS, MAX_CHANGEPOINTS, MICROS_PER_DAY
@@ -69,16 +69,25 @@ def seasonal_features(series: DataFrame) -> DataFrame:
     # Changepoint j stands at place round(j * reach / changes), so a row's place tells how many it has passed.
     changes = f"least({MAX_CHANGEPOINTS}, reach)"
     passed = f"least({changes}, ((2 * row_no - 1) * {changes} - 1) div (2 * reach))"
-    waves = ", ".join(f"cast(bigint(rint({wave} * 10000)) AS decimal(5,0)) * 0.0001" for _, wave in wave_terms("at"))
+    placed = spans.attach_to(number_series(series)).withColumn("reach", F.expr("4 * row_count div 5 - 1"))
+    return _with_rounded_waves(placed).selectExpr(
+        "region",
+        "ts",
+        "(unix_micros(ts) - unix_micros(first_ts)) / (unix_micros(last_ts) - unix_micros(first_ts)) AS t",
+        "coalesce(try_divide(y, largest), 0) AS y_scaled",
+        f"int(if(reach > 0, {passed}, 0)) AS trend_segment",
+        "waves",
+    )
+
+
+def _with_rounded_waves(rows: DataFrame) -> DataFrame:
+    """Add ``waves`` to four places. They repeat weekly, so rows on the grid look theirs up among the 2,016 slots."""
+    terms = (f"cast(bigint(rint({wave} * 10000)) AS decimal(5,0)) * 0.0001" for _, wave in wave_terms("phase"))
+    waves = F.expr(f"cast(array({', '.join(terms)}) AS array<decimal(5,4)>)")
+    slots = rows.sparkSession.range(0, micros(WEEK), micros(SLOT), 1).toDF("phase").withColumn("waves", waves)
     return (
-        spans.attach_to(number_series(series))
-        .withColumns({"at": market_micros("ts"), "reach": F.expr("4 * row_count div 5 - 1")})
-        .selectExpr(
-            "region",
-            "ts",
-            "(unix_micros(ts) - unix_micros(first_ts)) / (unix_micros(last_ts) - unix_micros(first_ts)) AS t",
-            "coalesce(try_divide(y, largest), 0) AS y_scaled",
-            f"int(if(reach > 0, {passed}, 0)) AS trend_segment",
-            f"cast(array({waves}) AS array<decimal(5,4)>) AS waves",
-        )
+        rows.withColumn("phase", F.pmod(market_micros("ts"), micros(WEEK)))
+        .join(F.broadcast(slots), "phase", "left")
+        .withColumn("waves", F.coalesce("waves", waves))
+        .drop("phase")
     )

@@ -7,7 +7,7 @@ from wattline.operators import anomalies
 from wattline.operators.regional_anomalies import flag_by_region
 from wattline.operators.spikes import keep_spikes, with_z_scores
 from wattline.plans import inputs
-from wattline.runtime import run_together
+from wattline.runtime import run_concurrently
 
 _ROW = ("region", "ts", "price", "demand")
 
@@ -28,7 +28,8 @@ FROM spot_prices WHERE price IS NOT NULL AND demand IS NOT NULL
 def isolation_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market-wide forest as a table of its nodes."""
     prices = inputs.prices(spark, data_dir)
-    return anomalies.forest_nodes(prices, anomalies.learn_scaling(prices))
+    scaling = anomalies.learn_scaling(prices)
+    return anomalies.forest_nodes(anomalies.sample_pool(prices, scaling), scaling)
 
 
 def flag_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,7 @@ def regional_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_spike_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every z-score spike, whether the market-wide forest flags it too."""
     prices = inputs.prices(spark, data_dir).select(*_ROW)
-    model, spikes = run_together(
+    model, spikes = run_concurrently(
         spark, lambda: anomalies.learn_model(prices), lambda: keep_spikes(with_z_scores(prices))
     )
     return model.flag(spikes).select("region", "ts", "price", "z_score", "anomaly_score", "is_anomaly")

@@ -8,7 +8,7 @@ from wattline.jobs.ingest import dry_run, ingest
 from wattline.operators import reports
 from wattline.plans import inputs
 from wattline.plans.sql_parts import LOCAL_PRICES
-from wattline.runtime import scratch_folder, spread
+from wattline.runtime import scratch_folder, with_enough_splits
 from wattline.schemas import PRICE_ROW
 from wattline.sources.datasets import read_dataset
 from wattline.sources.reports import decode_records, decode_sections
@@ -100,4 +100,4 @@ def ingest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_dataset(spark, data_dir, "report_files"), "path")
+    return with_enough_splits(read_dataset(spark, data_dir, "report_files"), "path")

@@ -71,6 +71,20 @@ def price_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.decompose(history, forecasting.fit_history(history))
 
 
+def future_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,016 intervals that the next forecast of each region will fill, as an outside model needs them."""
+    return forecasting.forecast_slots(_series(spark, data_dir))
+
+
+FUTURE_GRID_SQL = f"""
+WITH {_SERIES}, steps AS (
+    SELECT region, max(ds) AS last_ds, unnest(generate_series(1, 2016))::INTEGER AS step
+    FROM series GROUP BY region HAVING count(*) > 1
+)
+SELECT region, step, last_ds + step * INTERVAL 5 MINUTE AS ds FROM steps
+"""
+
+
 def forecast_with_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's next 2,016 five-minute prices, with their trend, seasonal effect and 95% band."""
     return forecasting.forecast(forecasting.fit_history(_series(spark, data_dir)))

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wattline.jobs.ingest import Backfill
-from wattline.runtime import run_together, scratch_folder
+from wattline.runtime import run_concurrently, scratch_folder
 from wattline.sources.archive import TableArchive
 from wattline.sources.datasets import read_dataset
 from wattline.sources.warehouse import Warehouse
@@ -40,5 +40,6 @@ def scratch_warehouse(spark: SparkSession, data_dir: str, *copied: str) -> Wareh
     """A new warehouse that starts with a copy of the named input tables."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     if copied:
-        run_together(spark, *(partial(warehouse[name].append, read_dataset(spark, data_dir, name)) for name in copied))
+        copies = (partial(warehouse[name].append, read_dataset(spark, data_dir, name)) for name in copied)
+        run_concurrently(spark, *copies)
     return warehouse

@@ -32,7 +32,7 @@ SUPPLY_MARGIN_PRICES_SQL = f"""
 WITH {SPIKES}
 SELECT region,
        if(available_gen < demand, -10,
-          least(((available_gen - demand) * 10000)::BIGINT // (demand * 1000)::BIGINT * 10, 100))::INTEGER AS margin_pct,
+          least(((available_gen - demand) * 10000)::BIGINT // (demand * 1000)::BIGINT * 10, 100))::INT AS margin_pct,
        count(*) AS intervals, {exact_mean("price", 12, 4)} AS avg_price, max(price) AS max_price,
        count(z_score) AS spikes
 FROM spot_prices LEFT JOIN spikes USING (region, ts, price)

@@ -13,7 +13,7 @@ from wattline.operators import profiles, rolling
 from wattline.operators.feed import first_deliveries, new_keys_only
 from wattline.plans import inputs
 from wattline.plans.sql_parts import CHECKED_FEED, LOCAL_PRICES, TRAILING_WEEK, exact_mean
-from wattline.runtime import scratch_folder, settle
+from wattline.runtime import checkpointed, scratch_folder
 from wattline.schemas import PRICE_ANALYTICS, extended
 from wattline.sources.tables import Table
 from wattline.sources.warehouse import ANALYTICS
@@ -49,8 +49,8 @@ FROM spot_prices WINDOW week AS {TRAILING_WEEK} QUALIFY abs(z_score) > 3
 def late_row_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Just the rolling means that the feed's new and late rows would insert or change."""
     prices = inputs.prices(spark, data_dir)
-    delivered = settle(first_deliveries(inputs.feed(spark, data_dir)).select("ts", "region", "price"))
-    return rolling.restatements(prices, settle(new_keys_only(delivered, prices)))
+    delivered = checkpointed(first_deliveries(inputs.feed(spark, data_dir)).select("ts", "region", "price"))
+    return rolling.restatements(prices, checkpointed(new_keys_only(delivered, prices)))
 
 
 LATE_ROW_RESTATEMENT_SQL = f"""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattline.jobs.ingest import ingest, load_folders
 from wattline.jobs.refresh import Attempt, DailyRefresh, in_turn, run_with_retries
 from wattline.plans import inputs
-from wattline.runtime import run_together
+from wattline.runtime import run_concurrently
 
 STOP_AFTER_FOLDER = "PUBLIC_RUNS_20260530"
 
@@ -47,8 +47,10 @@ def daily_refresh_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh, rows = _refresh(spark, data_dir), []
 
     def record(attempt: Attempt) -> None:
+        refresh.record(attempt)
         tables = (refresh.warehouse[name].read() for name in ("spot_prices", "price_analytics", "price_forecast"))
-        rows.append((*attempt, *run_together(spark, *(table.count for table in tables))))
+        sizes = run_concurrently(spark, *(table.count for table in tables))
+        rows.append((attempt.task, attempt.attempt, attempt.status, *sizes))
 
     faulty = {
         "ingest": in_turn(refresh.load, _fail_once()),

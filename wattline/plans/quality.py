@@ -75,6 +75,22 @@ FROM spot_prices WHERE price < 0 GROUP BY region
 """
 
 
+def negative_price_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unbroken spell of prices below zero in the stored history, with its length and lowest price."""
+    return quality.negative_spells(inputs.prices(spark, data_dir))
+
+
+NEGATIVE_PRICE_SPELLS_SQL = """
+WITH marked AS (
+    SELECT *, epoch(ts) - lag(epoch(ts)) OVER (PARTITION BY region ORDER BY ts) > 300 AS opens
+    FROM spot_prices WHERE price < 0
+)
+SELECT region, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS intervals, min(price) AS min_price
+FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY region ORDER BY ts) AS spell FROM marked)
+GROUP BY region, spell
+"""
+
+
 def daily_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All four data checks side by side for every region and day, including days without data."""
     return quality.daily_scorecard(inputs.prices(spark, data_dir))

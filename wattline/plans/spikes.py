@@ -7,7 +7,7 @@ from wattline.functions.numbers import rounded
 from wattline.operators import spikes
 from wattline.plans import inputs
 from wattline.plans.sql_parts import SPIKES
-from wattline.runtime import settle
+from wattline.runtime import checkpointed
 
 
 def region_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ PRICE_SPIKES_SQL = f"WITH {SPIKES} SELECT * FROM spikes"
 
 def top_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 largest spikes of the whole market, and how many more there are."""
-    return spikes.top_spikes(settle(price_spikes(spark, data_dir)))
+    return spikes.top_spikes(checkpointed(price_spikes(spark, data_dir)))
 
 
 TOP_SPIKES_SQL = f"""

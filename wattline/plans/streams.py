@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattline.plans import inputs
+from wattline.plans.quality import NEGATIVE_PRICE_SPELLS_SQL
 from wattline.plans.sql_parts import CHECKED_FEED, LATEST_FORECASTS, MATCHED_RUNS, TRAILING_WEEK, exact_mean, wall_time
 from wattline.runtime import scratch_folder
 from wattline.schemas import PRICE_ROW
@@ -85,15 +86,7 @@ def stream_negative_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rows(spells)
 
 
-STREAM_NEGATIVE_SPELLS_SQL = """
-WITH marked AS (
-    SELECT *, epoch(ts) - lag(epoch(ts)) OVER (PARTITION BY region ORDER BY ts) > 300 AS opens
-    FROM spot_prices WHERE price < 0
-)
-SELECT region, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS intervals, min(price) AS min_price
-FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY region ORDER BY ts) AS spell FROM marked)
-GROUP BY region, spell
-"""
+STREAM_NEGATIVE_SPELLS_SQL = NEGATIVE_PRICE_SPELLS_SQL
 
 
 def stream_anomaly_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,7 +60,7 @@ def group_rows_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
@@ -78,7 +78,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(rows: DataFrame, *columns: str) -> DataFrame:
+def with_enough_splits(rows: DataFrame, *columns: str) -> DataFrame:
     """Hash a scan over all cores if it has too few splits to keep half of them busy.
 
     Use it in front of costly per-row work. A large input has splits enough and is returned as it is.
@@ -89,7 +89,7 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(cores, *columns)
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+def run_concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at once, so that small ones don't leave the cluster idle in turn."""
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

@@ -19,26 +19,26 @@ from pyspark.sql.types import (
 
 from wattline.functions.numbers import checked_cast
 
-INSTANT = TimestampType()
-WALL_TIME = TimestampNTZType()
+TIMESTAMP = TimestampType()
+TIMESTAMP_NTZ = TimestampNTZType()
 DATE = DateType()
-TEXT = StringType()
-WHOLE = LongType()
-REAL = DoubleType()
-FLAG = BooleanType()
+STRING = StringType()
+LONG = LongType()
+DOUBLE = DoubleType()
+BOOLEAN = BooleanType()
 PRICE = DecimalType(10, 2)
 POWER = DecimalType(12, 3)
 METRIC = DecimalType(10, 4)
 
 
-def record(**fields: DataType) -> StructType:
+def schema_of(**fields: DataType) -> StructType:
     """A schema of nullable columns, in the order given."""
     return StructType([StructField(name, kind) for name, kind in fields.items()])
 
 
 def extended(schema: StructType, **fields: DataType) -> StructType:
     """A copy of ``schema`` with further columns at the end."""
-    return StructType(schema.fields + record(**fields).fields)
+    return StructType(schema.fields + schema_of(**fields).fields)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -65,38 +65,42 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
 
-REPORT_FILES = record(path=TEXT, modified_at=INSTANT, content=BinaryType())
+REPORT_FILES = schema_of(path=STRING, modified_at=TIMESTAMP, content=BinaryType())
 
-PRICE_FEED = record(
-    seq=WHOLE,
-    received_at=INSTANT,
-    intervention=TEXT,
-    interval_datetime=TEXT,
-    regionid=TEXT,
-    rrp=TEXT,
-    totaldemand=TEXT,
-    availablegeneration=TEXT,
+PRICE_FEED = schema_of(
+    seq=LONG,
+    received_at=TIMESTAMP,
+    intervention=STRING,
+    interval_datetime=STRING,
+    regionid=STRING,
+    rrp=STRING,
+    totaldemand=STRING,
+    availablegeneration=STRING,
 )
 
 PRICE_KEY = ("ts", "region")
-PRICE_ROW = record(ts=INSTANT, region=TEXT, price=PRICE, demand=POWER, available_gen=POWER)
-SPOT_PRICES = extended(PRICE_ROW, id=WHOLE)
+PRICE_ROW = schema_of(ts=TIMESTAMP, region=STRING, price=PRICE, demand=POWER, available_gen=POWER)
+SPOT_PRICES = extended(PRICE_ROW, id=LONG)
 
-MARKET_REGIONS = record(region=TEXT, region_name=TEXT)
+MARKET_REGIONS = schema_of(region=STRING, region_name=STRING)
 
-PRICE_ANALYTICS = record(
-    ts=INSTANT,
-    region=TEXT,
+PRICE_ANALYTICS = schema_of(
+    ts=TIMESTAMP,
+    region=STRING,
     price=METRIC,
     demand=DecimalType(12, 4),
     rolling_7d_avg=METRIC,
     rolling_7d_vol=METRIC,
-    is_peak=FLAG,
+    is_peak=BOOLEAN,
     peak_period_avg=METRIC,
     anomaly_score=DecimalType(10, 6),
-    is_anomaly=FLAG,
+    is_anomaly=BOOLEAN,
 )
 
 FORECAST_KEY = ("ds", "region")
-PRICE_FORECAST = record(ds=INSTANT, region=TEXT, yhat=METRIC, yhat_lower=METRIC, yhat_upper=METRIC, run_ts=INSTANT)
-FORECAST_RUNS = record(run_ts=INSTANT, region=TEXT, ds=WALL_TIME, yhat=REAL, yhat_lower=REAL, yhat_upper=REAL)
+PRICE_FORECAST = schema_of(
+    ds=TIMESTAMP, region=STRING, yhat=METRIC, yhat_lower=METRIC, yhat_upper=METRIC, run_ts=TIMESTAMP
+)
+FORECAST_RUNS = schema_of(
+    run_ts=TIMESTAMP, region=STRING, ds=TIMESTAMP_NTZ, yhat=DOUBLE, yhat_lower=DOUBLE, yhat_upper=DOUBLE
+)

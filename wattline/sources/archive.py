@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.functions.paths import folder_date, is_report, top_folder
-from wattline.runtime import spread
+from wattline.runtime import with_enough_splits
 from wattline.schemas import REPORT_FILES, no_rows
 from wattline.sources.storage import Folder
 
@@ -39,11 +39,11 @@ class TableArchive:
             return self._files.limit(0)
         # Parquet can skip row groups by a range of paths, though not by folder name. "0" is the character after "/".
         bounds = F.col("path").between(min(f"{name}/" for name in folders), max(f"{name}0" for name in folders))
-        return spread(_reports_in(self._files.where(bounds), folders), "path")
+        return with_enough_splits(_reports_in(self._files.where(bounds), folders), "path")
 
 
 class FolderArchive:
-    """An archive on a file system. As in all Spark scans, empty files and names starting with ``_`` or ``.`` are unseen."""
+    """An archive on a file system. Like all Spark scans it skips empty files and names starting with _ or a dot."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark

@@ -1,4 +1,4 @@
-"""The price table in a relational database, over JDBC."""
+"""The price, analytics and forecast tables in a relational database, over JDBC."""
 
 import uuid
 from collections.abc import Iterator
@@ -9,12 +9,13 @@ from typing import Literal
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StructType
 
 from wattline.runtime import is_local
-from wattline.schemas import PRICE_ROW, conform
+from wattline.schemas import STRING, TIMESTAMP, conform
 
 # Wider than a region code may be, because files enforce no length and the database mustn't cut one off.
-COLUMN_TYPES = "region VARCHAR(4000), price DECIMAL(10,2), demand DECIMAL(12,3), available_gen DECIMAL(12,3)"
+TEXT_TYPE = "varchar(4000)"
 ROWS_PER_TRIP = 10_000
 
 
@@ -22,7 +23,7 @@ ROWS_PER_TRIP = 10_000
 class Database:
     """A database that every executor can reach at ``url``, with JDBC ``properties`` such as the user's name.
 
-    Set ``zoned_time`` for one whose timestamps carry a zone, such as PostgreSQL. Elsewhere ``ts`` is stored as
+    Set ``zoned_time`` for one whose timestamps carry a zone, such as PostgreSQL. Elsewhere instants are stored as
     microseconds since the epoch, since a plain timestamp passes through the local zone and loses an hour each autumn.
     """
 
@@ -31,35 +32,39 @@ class Database:
     connections: int = 8
     zoned_time: bool = False
 
-    def write_prices(self, prices: DataFrame, table: str, mode: Literal["append", "overwrite"] = "append") -> None:
-        """Add rows to a table or replace it, creating it with declared column types if it is absent."""
-        rows = conform(prices, PRICE_ROW)
-        if not self.zoned_time:
-            rows = rows.withColumn("ts", F.unix_micros("ts"))
+    def write(
+        self, rows: DataFrame, table: str, schema: StructType, mode: Literal["append", "overwrite"] = "append"
+    ) -> None:
+        """Add rows to a table or replace it. One that is absent is created with the column types of ``schema``."""
         (
-            rows.write.format("jdbc")
-            .options(url=self.url, dbtable=table, **self.properties)
-            .options(createTableColumnTypes=COLUMN_TYPES, batchsize=ROWS_PER_TRIP, numPartitions=self.connections)
+            conform(rows, schema)
+            .withColumns({name: F.unix_micros(name) for name in self._stored_as_micros(schema)})
+            .write.format("jdbc")
+            .options(url=self.url, dbtable=table, createTableColumnTypes=_column_types(schema))
+            .options(batchsize=ROWS_PER_TRIP, numPartitions=self.connections)
+            .options(**self.properties)
             .save(mode=mode)
         )
 
-    def read_prices(self, spark: SparkSession, table: str) -> DataFrame:
-        """Read a table over several connections, each taking a stretch of time.
+    def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+        """Read a table over several connections, each taking a stretch of its first time column.
 
         A task that was lost just after its commit is run again and inserts its rows twice. Such exact copies are
         dropped here.
         """
-        [(first, last)] = self._reader(spark).load(query=f'SELECT MIN("ts") AS lo, MAX("ts") AS hi FROM {table}').collect()
-        reader = self._reader(spark).option("fetchsize", ROWS_PER_TRIP)
-        if first != last:
-            reader = reader.options(partitionColumn="ts", lowerBound=first, upperBound=last, numPartitions=self.connections)
-        rows = reader.load(dbtable=table)
-        if not self.zoned_time:
-            rows = rows.withColumn("ts", F.timestamp_micros("ts"))
-        return conform(rows, PRICE_ROW).distinct()
+        time = _instants(schema)[0]
+        span = f'SELECT MIN("{time}") AS earliest, MAX("{time}") AS latest FROM {table}'
+        [(first, last)] = self._reader(spark).load(query=span).collect()
+        stretches = {"partitionColumn": time, "lowerBound": first, "upperBound": last} if first != last else {}
+        rows = self._reader(spark).load(dbtable=table, numPartitions=self.connections, **stretches)
+        rows = rows.withColumns({name: F.timestamp_micros(name) for name in self._stored_as_micros(schema)})
+        return conform(rows, schema).distinct()
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
-        return spark.read.format("jdbc").options(url=self.url, **self.properties)
+        return spark.read.format("jdbc").options(url=self.url, fetchsize=ROWS_PER_TRIP).options(**self.properties)
+
+    def _stored_as_micros(self, schema: StructType) -> list[str]:
+        return [] if self.zoned_time else _instants(schema)
 
 
 @contextmanager
@@ -76,3 +81,15 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
         # Derby reports even a successful drop as an exception.
         with suppress(Py4JJavaError):
             java.sql.DriverManager.getConnection(f"{url};drop=true")
+
+
+def _instants(schema: StructType) -> list[str]:
+    return [column.name for column in schema if column.dataType == TIMESTAMP]
+
+
+def _column_types(schema: StructType) -> str:
+    return ", ".join(
+        f"{column.name} {TEXT_TYPE if column.dataType == STRING else column.dataType.simpleString()}"
+        for column in schema
+        if column.dataType == STRING or isinstance(column.dataType, DecimalType)
+    )

@@ -14,8 +14,6 @@ _FILE = "anomaly_model.json"
 
 def save_anomaly_model(spark: SparkSession, model: AnomalyModel, path: str) -> None:
     """Store the scaling, forest and cut-off in a folder that holds no model yet."""
-    if model.cutoff is None:
-        raise ValueError("The history has no row with both price and demand to learn from")
     content = {"scaling": vars(model.scaling), "cutoff": model.cutoff, "nodes": model.nodes.to_pydict()}
     Folder(spark, path).create_text(_FILE, json.dumps(content))
 

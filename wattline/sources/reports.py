@@ -19,17 +19,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from wattline.functions.paths import is_report
-from wattline.schemas import TEXT, WHOLE, record
+from wattline.schemas import LONG, STRING, schema_of
 
 FIRST_COLUMN = 4
 
-RECORDS = record(path=TEXT, record_no=WHOLE, fields=ArrayType(TEXT))
-SECTIONS = record(
-    path=TEXT,
-    table_name=TEXT,
-    header=ArrayType(TEXT),
-    records=ArrayType(record(record_no=WHOLE, fields=ArrayType(TEXT))),
-    error=TEXT,
+RECORDS = schema_of(path=STRING, record_no=LONG, fields=ArrayType(STRING))
+SECTIONS = schema_of(
+    path=STRING,
+    table_name=STRING,
+    header=ArrayType(STRING),
+    records=ArrayType(schema_of(record_no=LONG, fields=ArrayType(STRING))),
+    error=STRING,
 )
 
 SECTION_RECORDS = 1000

@@ -15,12 +15,12 @@ from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from wattline.functions.market_time import market_day, month_label
 from wattline.operators.joins import narrow_to
 from wattline.runtime import cached
-from wattline.schemas import DATE, TEXT, WHOLE, conform, extended, no_rows
+from wattline.schemas import DATE, LONG, STRING, conform, extended, no_rows
 from wattline.sources.storage import Folder
 
 
@@ -38,6 +38,17 @@ class Layout:
         """Whether the time column is a date and not an instant."""
         return self.schema[self.time].dataType == DATE
 
+    @property
+    def order(self) -> list[str]:
+        """How the rows of one day are sorted in a file."""
+        return [*(key for key in self.keys if key != self.time), self.time]
+
+    @property
+    def parquet_options(self) -> dict[str, bool]:
+        """Measured values and serial numbers rarely repeat, so building dictionaries of them is wasted work."""
+        numbers = (column.name for column in self.schema if isinstance(column.dataType, NumericType))
+        return {f"parquet.enable.dictionary#{name}": False for name in numbers}
+
     def day(self) -> Column:
         """A row's market day."""
         return F.col(self.time) if self.is_dated else market_day(self.time)
@@ -105,7 +116,7 @@ class Table:
 
     def read_folders(self, folders: Iterable[str]) -> DataFrame:
         """The rows of some data folders, published or not."""
-        schema = extended(self.layout.schema, write=TEXT, part=WHOLE, **{self.layout.partition: TEXT})
+        schema = extended(self.layout.schema, write=STRING, part=LONG, **{self.layout.partition: STRING})
         paths = [self.root.pattern(name) for name in folders]
         reader = self.spark.read.schema(schema).option("basePath", self.root.uri)
         return (reader.parquet(*paths) if paths else no_rows(self.spark, schema)).drop("write", "part")
@@ -115,43 +126,50 @@ class Table:
         return {name for (name,) in rows.select(self.layout.partition_of(day)).distinct().collect()}
 
     def stored_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that could agree with one of the settled or cached ``rows`` in the key columns they share.
+        """The stored rows that could agree with one of ``rows`` in the key columns they share. Cache ``rows`` first.
 
         Other partitions aren't opened, other times are skipped by Parquet's statistics, and if ``rows`` are few, other
         keys are dropped in the scan. So a small batch never shuffles a large table.
         """
         if self.is_empty():
             return self.read()
-        time = F.col(self.layout.time)
-        number, back = (F.unix_date, F.date_from_unix_date) if self.layout.is_dated else (F.unix_micros, F.timestamp_micros)
-        spans = rows.groupBy(self.layout.partition_of()).agg(number(F.min(time)), number(F.max(time)), F.count("*"))
+        layout, time = self.layout, F.col(self.layout.time)
+        # Times are collected as plain numbers, which no time zone can bend.
+        to_number = F.unix_date if layout.is_dated else F.unix_micros
+        to_time = F.date_from_unix_date if layout.is_dated else F.timestamp_micros
+        spans = rows.groupBy(layout.partition_of()).agg(to_number(F.min(time)), to_number(F.max(time)), F.count("*"))
         if not (found := spans.collect()):
             return self.read(partitions=())
         partitions, firsts, lasts, counts = zip(*found)
-        stored = self.read(partitions).where(time.between(back(F.lit(min(firsts))), back(F.lit(max(lasts)))))
-        return narrow_to(stored, rows, [key for key in self.layout.keys if key in rows.columns], sum(counts))
+        stored = self.read(partitions).where(time.between(to_time(F.lit(min(firsts))), to_time(F.lit(max(lasts)))))
+        return narrow_to(stored, rows, [key for key in layout.keys if key in rows.columns], sum(counts))
 
     def absent(self, rows: DataFrame) -> DataFrame:
-        """Those of the settled or cached ``rows`` whose key isn't stored."""
+        """Those of the checkpointed or cached ``rows`` whose key isn't stored."""
         if self.is_empty():
             return rows
         return rows.join(self.stored_near(rows).hint("merge"), list(self.layout.keys), "left_anti")
 
-    def stage(self, rows: DataFrame, part: Column | int = 0) -> list[str]:
-        """Write rows to new folders that no reader sees yet. ``part`` separates rows that are published apart."""
+    def stage(self, rows: DataFrame, part: Column | None = None) -> list[str]:
+        """Write rows to new folders that no reader sees yet. ``part`` numbers rows that are to be published apart."""
         layout, write = self.layout, f"write={uuid.uuid4().hex}"
-        order = [*(key for key in layout.keys if key != layout.time), layout.time]
+        if part is None:
+            # Given a constant to partition by, Spark would replace the sort below with one by month alone.
+            rows, target, parts = conform(rows, layout.schema), f"{write}/part=0", []
+        else:
+            rows = conform(rows.withColumn("part", part), extended(layout.schema, part=LONG))
+            target, parts = write, ["part"]
         (
-            conform(rows.withColumn("part", F.lit(part).cast("long")), extended(layout.schema, part=WHOLE))
-            .withColumn("_day", layout.day())
+            rows.withColumn("_day", layout.day())
             # Unlike a repartition, a rebalance lets Spark split a large day over many tasks and merge small ones.
-            .hint("rebalance", "part", "_day")
+            .hint("rebalance", *parts, "_day")
             .select("*", layout.partition_of(F.col("_day")))
             # Parquet's statistics can then skip other days, and within a day other regions.
-            .sortWithinPartitions("part", layout.partition, "_day", *order)
+            .sortWithinPartitions(*parts, layout.partition, "_day", *layout.order)
             .drop("_day")
-            .write.partitionBy("part", layout.partition)
-            .parquet(f"{self.root.uri}/{write}")
+            .write.partitionBy(*parts, layout.partition)
+            .options(**layout.parquet_options)
+            .parquet(f"{self.root.uri}/{target}")
         )
         return self.root.names(f"{write}/part=*/{layout.partition}=*")
 

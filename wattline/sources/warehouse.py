@@ -5,67 +5,83 @@ from pyspark.sql.types import DecimalType
 
 from wattline import schemas
 from wattline.schemas import (
+    BOOLEAN,
     DATE,
-    FLAG,
+    DOUBLE,
     FORECAST_KEY,
-    INSTANT,
+    LONG,
     POWER,
     PRICE,
     PRICE_KEY,
-    REAL,
-    TEXT,
-    WHOLE,
+    STRING,
+    TIMESTAMP,
     extended,
-    record,
+    schema_of,
 )
 from wattline.sources.tables import Layout, Table
 
 # A stored price names its origin: the id it had in an older table, its place in the feed, or its report file.
-PRICES = Layout(extended(schemas.SPOT_PRICES, seq=WHOLE, path=TEXT), PRICE_KEY, "ts")
-ANALYTICS = Layout(schemas.PRICE_ANALYTICS, PRICE_KEY, "ts")
-FORECASTS = Layout(schemas.PRICE_FORECAST, FORECAST_KEY, "ds")
+PRICES = Layout(extended(schemas.SPOT_PRICES, seq=LONG, path=STRING), keys=PRICE_KEY, time="ts")
+ANALYTICS = Layout(schemas.PRICE_ANALYTICS, keys=PRICE_KEY, time="ts")
+FORECASTS = Layout(schemas.PRICE_FORECAST, keys=FORECAST_KEY, time="ds")
 BACKTESTS = Layout(
-    record(
-        run_ts=INSTANT, region=TEXT, skipped=FLAG, train_rows=WHOLE, holdout_rows=WHOLE, matched_rows=WHOLE, mae=REAL
+    schema_of(
+        run_ts=TIMESTAMP,
+        region=STRING,
+        skipped=BOOLEAN,
+        train_rows=LONG,
+        holdout_rows=LONG,
+        matched_rows=LONG,
+        mae=DOUBLE,
     ),
-    ("run_ts", "region"),
-    "run_ts",
+    keys=("run_ts", "region"),
+    time="run_ts",
+)
+REJECTED_FILES = Layout(
+    schema_of(folder_date=DATE, path=STRING, status=STRING, error=STRING), keys=("path",), time="folder_date"
+)
+FEED_QUARANTINE = Layout(
+    extended(schemas.PRICE_FEED, violation=STRING, bad_value=STRING), keys=("seq",), time="received_at"
 )
-REJECTED_FILES = Layout(record(folder_date=DATE, path=TEXT, status=TEXT, error=TEXT), ("path",), "folder_date")
-FEED_QUARANTINE = Layout(extended(schemas.PRICE_FEED, violation=TEXT, bad_value=TEXT), ("seq",), "received_at")
 
 # Tables that a stream rewrites in every micro-batch are cut by day where they are large, to keep each rewrite small.
 ROLLING_METRICS = Layout(
-    record(region=TEXT, ts=INSTANT, price=PRICE, rolling_7d_avg=DecimalType(12, 4), rolling_7d_vol=DecimalType(13, 4)),
-    PRICE_KEY,
-    "ts",
-    "market_date",
+    schema_of(
+        region=STRING, ts=TIMESTAMP, price=PRICE, rolling_7d_avg=DecimalType(12, 4), rolling_7d_vol=DecimalType(13, 4)
+    ),
+    keys=PRICE_KEY,
+    time="ts",
+    partition="market_date",
 )
 COMPLETENESS = Layout(
-    record(market_day=DATE, region=TEXT, intervals=WHOLE, missing=WHOLE, is_complete=FLAG),
-    ("market_day", "region"),
-    "market_day",
+    schema_of(market_day=DATE, region=STRING, intervals=LONG, missing=LONG, is_complete=BOOLEAN),
+    keys=("market_day", "region"),
+    time="market_day",
 )
 SPIKE_ALERTS = Layout(
-    record(ts=INSTANT, region=TEXT, seq=WHOLE, price=PRICE, z_score=DecimalType(18, 2)), PRICE_KEY, "ts"
+    schema_of(ts=TIMESTAMP, region=STRING, seq=LONG, price=PRICE, z_score=DecimalType(18, 2)), keys=PRICE_KEY, time="ts"
 )
 LIVE_SCORES = Layout(
-    record(ts=INSTANT, region=TEXT, price=PRICE, demand=POWER, anomaly_score=REAL, is_anomaly=FLAG), PRICE_KEY, "ts"
+    schema_of(ts=TIMESTAMP, region=STRING, price=PRICE, demand=POWER, anomaly_score=DOUBLE, is_anomaly=BOOLEAN),
+    keys=PRICE_KEY,
+    time="ts",
 )
 NEGATIVE_SPELLS = Layout(
-    record(region=TEXT, start_ts=INSTANT, end_ts=INSTANT, intervals=WHOLE, min_price=PRICE),
-    ("region", "start_ts"),
-    "start_ts",
+    schema_of(region=STRING, start_ts=TIMESTAMP, end_ts=TIMESTAMP, intervals=LONG, min_price=PRICE),
+    keys=("region", "start_ts"),
+    time="start_ts",
 )
 FORECAST_ERRORS = Layout(
-    record(region=TEXT, run_ts=INSTANT, matched_rows=WHOLE, mae=REAL, last_ts=INSTANT, error_total=REAL),
-    ("region", "run_ts"),
-    "run_ts",
+    schema_of(region=STRING, run_ts=TIMESTAMP, matched_rows=LONG, mae=DOUBLE, last_ts=TIMESTAMP, error_total=DOUBLE),
+    keys=("region", "run_ts"),
+    time="run_ts",
 )
 
 # What a stream has seen so far, so that it can recognise a repeat or find a partner after any delay.
-SEEN_PRICES = Layout(record(ts=INSTANT, region=TEXT, price=PRICE), PRICE_KEY, "ts")
-SEEN_FORECASTS = Layout(record(ts=INSTANT, region=TEXT, run_ts=INSTANT, yhat=REAL), (*PRICE_KEY, "run_ts"), "ts")
+SEEN_PRICES = Layout(schema_of(ts=TIMESTAMP, region=STRING, price=PRICE), keys=PRICE_KEY, time="ts")
+SEEN_FORECASTS = Layout(
+    schema_of(ts=TIMESTAMP, region=STRING, run_ts=TIMESTAMP, yhat=DOUBLE), keys=(*PRICE_KEY, "run_ts"), time="ts"
+)
 
 LAYOUTS = {
     "spot_prices": PRICES,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattline.operators.forecast_review import actual_prices, latest_forecasts, usable_predictions, with_actuals
-from wattline.runtime import cached, run_together
+from wattline.runtime import cached, run_concurrently
 from wattline.schemas import FORECAST_KEY
 from wattline.sources.tables import Batch, Table
 from wattline.sources.warehouse import SEEN_FORECASTS, SEEN_PRICES
@@ -42,7 +42,9 @@ def track_forecast_error(runs: DataFrame, prices: DataFrame, errors: Table, run:
                 waiting = seen_forecasts.stored_near(priced).select(predicted.columns)
                 pairs = with_actuals(new_forecasts, all_prices).unionByName(with_actuals(waiting, new_prices))
                 _add_errors(pairs, errors, batch)
-            run_together(spark, lambda: seen_forecasts.append(new_forecasts), lambda: seen_prices.append(new_prices))
+            run_concurrently(
+                spark, lambda: seen_forecasts.append(new_forecasts), lambda: seen_prices.append(new_prices)
+            )
 
     return run.start(usable_predictions(runs).unionByName(actual_prices(prices), allowMissingColumns=True), write)
 

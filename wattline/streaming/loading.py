@@ -11,18 +11,20 @@ from wattline.jobs.ingest import list_rejected
 from wattline.market import DAY, SLOTS_PER_DAY
 from wattline.operators import feed as feed_rows
 from wattline.operators.reports import parse_reports, reports_in_range
-from wattline.runtime import cached, run_together, spread
+from wattline.runtime import cached, run_concurrently, with_enough_splits
 from wattline.sources.reports import decode_sections
 from wattline.sources.tables import Batch, Table
 from wattline.streaming.runner import Run
 
 
-def ingest_reports(files: DataFrame, prices: Table, rejected: Table, start: date, end: date, run: Run) -> StreamingQuery:
+def ingest_reports(
+    files: DataFrame, prices: Table, rejected: Table, start: date, end: date, run: Run
+) -> StreamingQuery:
     """Load report files as they land, by the rules of the batch load, except that no folder is skipped as complete."""
 
     def write(landed: DataFrame, _: Batch) -> None:
-        parsed = parse_reports(decode_sections(spread(landed, "path")))
-        run_together(
+        parsed = parse_reports(decode_sections(with_enough_splits(landed, "path")))
+        run_concurrently(
             landed.sparkSession,
             lambda: list_rejected(parsed, rejected),
             lambda: prices.insert_absent(parsed.candidates),
@@ -35,11 +37,9 @@ def insert_prices(feed: DataFrame, prices: Table, quarantine: Table, run: Run) -
     """Insert the first accepted row of each new interval, however late, and quarantine the rows that are refused."""
 
     def write(delivered: DataFrame, _: Batch) -> None:
-        # Only the few refused rows need their raw text, so the cache goes without that of the others.
-        blanked = {name: F.expr(f"if(violation IS NULL, NULL, {name})") for name in feed_rows.RAW_FIELDS.values()}
-        with cached(feed_rows.check_feed(delivered).withColumns(blanked)) as checked:
-            prices.insert_absent(feed_rows.first_per_key(feed_rows.accepted(checked), "seq"))
-            quarantine.insert_absent(feed_rows.refused(checked))
+        with cached(feed_rows.condense(feed_rows.check_feed(delivered))) as rows:
+            prices.insert_absent(feed_rows.accepted(rows))
+            quarantine.insert_absent(feed_rows.refused(rows))
 
     return run.start(feed, write)
 

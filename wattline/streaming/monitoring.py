@@ -79,13 +79,18 @@ def score_anomalies(feed: DataFrame, history: DataFrame, scores: Table, run: Run
     """Score the first accepted row of each interval with a forest that is learned from ``history`` once.
 
     The model is kept with the checkpoint, so a restart scores with the same one whatever has become of the history.
+    If the history offers nothing to learn from, the stream fails at its first row rather than leave that unscored.
     """
     spark, model_dir = feed.sparkSession, run.memory("model")
     if (model := load_anomaly_model(spark, model_dir)) is None:
         model = learn_model(history)
-        save_anomaly_model(spark, model, model_dir)
+        if model.is_learned:
+            save_anomaly_model(spark, model, model_dir)
 
     def write(delivered: DataFrame, _: Batch) -> None:
-        scores.insert_absent(model.flag(first_deliveries(delivered)))
+        rows = first_deliveries(delivered)
+        if not model.is_learned and not rows.isEmpty():
+            raise ValueError("The history has no row with both price and demand to learn from")
+        scores.insert_absent(model.flag(rows))
 
     return run.start(feed, write)
