@@ -17,7 +17,7 @@ from wattline.operators.anomalies import learn_model
 from wattline.plans import feed as feed_plans
 from wattline.plans import streams as plans
 from wattline.plans.inputs import BACKFILL_DAYS
-from wattline.schemas import SPOT_PRICES
+from wattline.schemas import PRICE_FEED, SPOT_PRICES
 from wattline.sources.archive import FolderArchive
 from wattline.sources.datasets import SCHEMAS, read_dataset, stream_dataset
 from wattline.sources.tables import Table
@@ -110,6 +110,15 @@ def test_completeness(landing, warehouse, tiny_dir):
     assert_holds(counts.read(), tiny_dir, plans.STREAM_DAILY_COMPLETENESS_SQL)
 
 
+def test_every_slot_of_a_day_and_every_time_between_counts_once(landing, warehouse):
+    counts, grid = warehouse["daily_completeness"], [MONDAY + slot * SLOT for slot in range(289)]
+    for times in (grid[:200] + [MONDAY + SLOT / 5], grid[100:] + [MONDAY + SLOT / 5, MONDAY + SLOT / 300]):
+        rows = [support.feed_row(seq, f"{ts:%Y/%m/%d %H:%M:%S}") for seq, ts in enumerate(times)]
+        landing.deliver("price_feed", support.arrow_table(PRICE_FEED, rows))
+        loading.track_completeness(landing.stream("price_feed"), counts, landing.run).awaitTermination()
+    assert rows_of(counts.read(), "intervals", "missing", "is_complete") == [(1, 287, False), (290, -2, True)]
+
+
 def test_rolling_metrics(landing, warehouse, tiny_dir):
     metrics, rows = warehouse["rolling_metrics"], shuffled(tiny_dir, "spot_prices")
     start = partial(monitoring.maintain_rolling_metrics, landing.stream("spot_prices"), metrics, landing.run)

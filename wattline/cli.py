@@ -14,7 +14,7 @@ from wattline.jobs.forecast import forecast_and_store
 from wattline.jobs.ingest import Backfill, dry_run, ingest
 from wattline.jobs.migrate import migrate, read_old_table
 from wattline.jobs.refresh import RETRIES, RETRY_DELAY, DailyRefresh
-from wattline.jobs.validate import validate
+from wattline.jobs.validate import SECTIONS, validate
 from wattline.runtime import build_session
 from wattline.schemas import PRICE_ANALYTICS, PRICE_FORECAST, PRICE_ROW, SPOT_PRICES
 from wattline.sources.archive import FolderArchive, TableArchive
@@ -59,7 +59,11 @@ def _ingest(warehouse: Warehouse, options: Arguments) -> None:
 
 def _validate(warehouse: Warehouse, _: Arguments) -> None:
     """Check the price table and write a graded report."""
-    validate(warehouse["spot_prices"].read(), warehouse.path("validation_reports")).summary.show(truncate=False)
+    report = validate(warehouse["spot_prices"].read(), warehouse.path("validation_reports"))
+    report.summary.show(truncate=False)
+    for name in SECTIONS:
+        print(name)
+        report.section(name).show(SHOWN_ROWS, truncate=False)
 
 
 def _analytics(warehouse: Warehouse, _: Arguments) -> None:

@@ -21,6 +21,14 @@ CHECKS = {
     "price_spikes": ("WARN", "OK", "sum(spikes)"),
     "negative_prices": ("INFO", "INFO", "sum(occurrences)"),
 }
+# The sections that hold the details, each with the order to read it in.
+SECTIONS = {
+    "null_prices": ["region"],
+    "missing_intervals": ["market_day", "region"],
+    "price_spikes": ["region"],
+    "top_spikes": ["spike_rank"],
+    "negative_prices": ["min_price", "region"],
+}
 
 
 @dataclass(frozen=True)
@@ -31,8 +39,8 @@ class ValidationReport:
     summary: DataFrame
 
     def section(self, name: str) -> DataFrame:
-        """The details of one of ``CHECKS``, or ``top_spikes``. The report of an empty table has them all, empty."""
-        return self.summary.sparkSession.read.parquet(f"{self.path}/{name}")
+        """One of the ``SECTIONS``, in order. The report of an empty table has them all, empty."""
+        return self.summary.sparkSession.read.parquet(f"{self.path}/{name}").orderBy(SECTIONS[name])
 
 
 def validate(prices: DataFrame, reports_dir: str, run_ts: datetime | None = None) -> ValidationReport:
@@ -46,11 +54,11 @@ def validate(prices: DataFrame, reports_dir: str, run_ts: datetime | None = None
     daily = checkpointed(quality.daily_tallies(prices))
     found = checkpointed(spikes.price_spikes(prices, spikes.baselines_from_sums(daily)))
     details = {
-        "null_prices": quality.null_prices(daily).sortWithinPartitions("region"),
-        "missing_intervals": quality.missing_intervals(daily).sortWithinPartitions("market_day", "region"),
+        "null_prices": quality.null_prices(daily),
+        "missing_intervals": quality.missing_intervals(daily),
         "price_spikes": found.groupBy("region").agg(F.count("*").alias("spikes")),
         "top_spikes": spikes.top_spikes(found),
-        "negative_prices": quality.negative_prices(daily).sortWithinPartitions("min_price"),
+        "negative_prices": quality.negative_prices(daily),
     }
     count_rows = daily.selectExpr("coalesce(sum(row_count), 0)").collect
     writes = (partial(_write, rows, f"{path}/{name}") for name, rows in details.items())

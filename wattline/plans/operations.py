@@ -30,7 +30,7 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     pending = backfill.pending(prices.read())
     commits_before_stop = sum(folder <= STOP_AFTER_FOLDER for folder in pending)
     stopped = list(islice(load_folders(backfill, pending, prices, rejected), commits_before_stop))
-    resumed = ingest(backfill, prices, rejected)
+    resumed = ingest(backfill, warehouse["spot_prices"], warehouse["rejected_files"])
     rows = [
         (attempt, load.folder, load.parsed, load.inserted)
         for attempt, loads in enumerate([stopped, resumed], start=1)

@@ -2,8 +2,8 @@
 
 A report is CSV with records of varying width, alone or as the first member of a zip. Field 0 is the record type, ``I``
 for a header and ``D`` for data, field 2 names the logical table, and columns start at field 4. Spark's CSV reader can
-neither unzip nor tell an empty field from an absent one, so files are split into records here, a file to a task's row
-and in bounded batches. Everything after that is done with Spark's own expressions.
+neither unzip nor tell an empty field from an absent one, so files are split into records here, in batches of bounded
+size. Everything after that is done with Spark's own expressions.
 """
 
 import csv
@@ -12,6 +12,7 @@ import re
 import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,6 +33,8 @@ SECTIONS = schema_of(
     error=STRING,
 )
 
+# What a task holds of a report at a time, however far the report unzips.
+UNZIPPED_BYTES = 4 << 20
 SECTION_RECORDS = 1000
 _BATCH_RECORDS = 5000
 
@@ -80,18 +83,18 @@ def _map_reports(
 
 
 def _record_rows(path: str, content: bytes) -> Iterator[tuple]:
-    text, error = _report_text(path, content)
+    report, error = _open_report(path, content)
     if error:
         yield path, 0, None
-    for number, fields in _numbered_records(text):
+    for number, fields in _numbered_records(report):
         yield path, number, fields
 
 
 def _section_rows(path: str, content: bytes) -> Iterator[tuple]:
-    text, error = _report_text(path, content)
+    report, error = _open_report(path, content)
     yield path, None, None, [], error
     current: dict[str, tuple[list, list]] = {}
-    for number, fields in _numbered_records(text):
+    for number, fields in _numbered_records(report):
         match fields:
             case ["D", _, table, *_] if table in current:
                 header, records = current[table]
@@ -107,26 +110,42 @@ def _section_rows(path: str, content: bytes) -> Iterator[tuple]:
         yield path, table, *section, None
 
 
-def _report_text(path: str, content: bytes) -> tuple[str, str | None]:
-    """A file's text, or no text and the reason why it can't be read."""
-    if path.lower().endswith(".zip"):
-        try:
-            with zipfile.ZipFile(io.BytesIO(content)) as packed:
-                if not packed.filelist:
-                    return "", "the zip has no member"
-                content = packed.read(packed.filelist[0])
-        except MemoryError:
-            raise
-        except Exception as damage:
-            # Each compression method reports damage with an error type of its own.
-            return "", f"{type(damage).__name__}: {damage}"
-    return content.decode("utf-8", "replace"), None
+def _open_report(path: str, content: bytes) -> tuple[BinaryIO, str | None]:
+    """A stream of a file's report, or an empty one and the reason why it can't be read."""
+    if not path.lower().endswith(".zip"):
+        return io.BytesIO(content), None
+    try:
+        return _first_member(zipfile.ZipFile(io.BytesIO(content))), None
+    except MemoryError:
+        raise
+    except Exception as damage:
+        # Each compression method reports damage with an error type of its own.
+        return io.BytesIO(), f"{type(damage).__name__}: {damage}"
+
+
+def _first_member(packed: zipfile.ZipFile) -> BinaryIO:
+    if not packed.filelist:
+        raise zipfile.BadZipFile("the zip has no member")
+    with packed.open(packed.filelist[0]) as member:
+        if len(whole := member.read(UNZIPPED_BYTES)) < UNZIPPED_BYTES:
+            return io.BytesIO(whole)
+        # A wrong checksum shows only at the end, so a member too large to hold is read through once before it is used.
+        while member.read(UNZIPPED_BYTES):
+            pass
+    return packed.open(packed.filelist[0])
+
+
+def _numbered_records(report: BinaryIO) -> Iterator[tuple[int, list[str]]]:
+    hidden = 0
+
+    def lines() -> Iterator[str]:
+        nonlocal hidden
+        for line in io.TextIOWrapper(report, "utf-8", errors="replace", newline="\n"):
+            if "\r" in line:
+                line, count = _LONE_CR.subn(_HIDDEN_CR, line)
+                hidden += count
+            yield line
 
-
-def _numbered_records(text: str) -> Iterator[tuple[int, list[str]]]:
     csv.field_size_limit(sys.maxsize)
-    text, hidden = _LONE_CR.subn(_HIDDEN_CR, text)
-    records = filter(None, csv.reader(io.StringIO(text, newline="")))
-    if hidden:
-        records = ([field.replace(_HIDDEN_CR, "\r") for field in fields] for fields in records)
-    return enumerate(records, start=1)
+    for number, fields in enumerate(filter(None, csv.reader(lines())), start=1):
+        yield number, [field.replace(_HIDDEN_CR, "\r") for field in fields] if hidden else fields

@@ -23,7 +23,6 @@ from wattline.sources.tables import Layout, Table
 # A stored price names its origin: the id it had in an older table, its place in the feed, or its report file.
 PRICES = Layout(extended(schemas.SPOT_PRICES, seq=LONG, path=STRING), keys=PRICE_KEY, time="ts")
 ANALYTICS = Layout(schemas.PRICE_ANALYTICS, keys=PRICE_KEY, time="ts")
-FORECASTS = Layout(schemas.PRICE_FORECAST, keys=FORECAST_KEY, time="ds")
 BACKTESTS = Layout(
     schema_of(
         run_ts=TIMESTAMP,
@@ -44,7 +43,8 @@ FEED_QUARANTINE = Layout(
     extended(schemas.PRICE_FEED, violation=STRING, bad_value=STRING), keys=("seq",), time="received_at"
 )
 
-# Tables that a stream rewrites in every micro-batch are cut by day where they are large, to keep each rewrite small.
+# An upsert rewrites whole partitions, so large tables of which it changes only a week or so are cut by day.
+FORECASTS = Layout(schemas.PRICE_FORECAST, keys=FORECAST_KEY, time="ds", partition="market_date")
 ROLLING_METRICS = Layout(
     schema_of(
         region=STRING, ts=TIMESTAMP, price=PRICE, rolling_7d_avg=DecimalType(12, 4), rolling_7d_vol=DecimalType(13, 4)
@@ -53,6 +53,7 @@ ROLLING_METRICS = Layout(
     time="ts",
     partition="market_date",
 )
+
 COMPLETENESS = Layout(
     schema_of(market_day=DATE, region=STRING, intervals=LONG, missing=LONG, is_complete=BOOLEAN),
     keys=("market_day", "region"),

@@ -4,4 +4,7 @@ No row is ever too late for them, so none uses a watermark. What they must remem
 time-partitioned tables and not in the state store, where it would pile up for ever; a micro-batch reads only the
 stretch of time that it touches. Every job can be stopped and started again on its checkpoint without losing or
 repeating rows.
+
+Where the first row of a key wins, that is the first by ``seq`` or path within the earliest micro-batch that has the
+key. How the input is cut into batches then doesn't matter, as long as its files land in that order.
 """

@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattline.functions.market_time import market_day
+from wattline.functions.market_time import market_day, market_micros, micros
+from wattline.functions.numbers import floor_div
 from wattline.jobs.ingest import list_rejected
-from wattline.market import DAY, SLOTS_PER_DAY
+from wattline.market import DAY, SLOT, SLOTS_PER_DAY
 from wattline.operators import feed as feed_rows
 from wattline.operators.reports import parse_reports, reports_in_range
 from wattline.runtime import cached, run_concurrently, with_enough_splits
@@ -47,13 +48,22 @@ def insert_prices(feed: DataFrame, prices: Table, quarantine: Table, run: Run) -
 def track_completeness(feed: DataFrame, counts: Table, run: Run, slots: int = SLOTS_PER_DAY) -> StreamingQuery:
     """Keep each region's number of distinct intervals per market day.
 
-    The state is one row per region and day: the set of its seconds that were quoted, 288 as a rule and 86,400 at most.
+    The state is one small row per region and day: a bit for each of its slots, and any seconds quoted off the grid.
     """
-    second = F.pmod(F.unix_seconds("ts"), int(DAY.total_seconds())).cast("int")
     days = (
         feed_rows.accepted_rows(feed)
         .groupBy(market_day("ts").alias("market_day"), "region")
-        .agg(F.size(F.collect_set(second)).cast("long").alias("intervals"))
+        .agg(_distinct_times_of_day("ts").alias("intervals"))
         .selectExpr("*", f"{slots} - intervals AS missing", f"intervals >= {slots} AS is_complete")
     )
     return run.start(days, lambda changed, _: counts.upsert(changed), mode="update")
+
+
+def _distinct_times_of_day(ts: str) -> Column:
+    """An exact distinct count, which streams don't offer, for whole-second times that all lie in one day."""
+    since_midnight = F.pmod(market_micros(ts), micros(DAY))
+    on_grid, slot = since_midnight % micros(SLOT) == 0, floor_div(since_midnight, micros(SLOT)).cast("int")
+    bit = F.call_function("shiftleft", on_grid.cast("long"), slot % 64)
+    words = (F.when(slot.between(first, first + 63), bit).otherwise(0) for first in range(0, SLOTS_PER_DAY, 64))
+    off_grid = F.size(F.collect_set(F.when(~on_grid, since_midnight)))
+    return sum((F.bit_count(F.bit_or(word)) for word in words), off_grid).cast("long")
