@@ -4,8 +4,10 @@ import importlib
 import inspect
 import io
 import pkgutil
+import re
 import zipfile
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -153,6 +155,13 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_generated_method(result: DataFrame) -> int:
+    """The bytecode size of the largest method that Spark generated to compute a result."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("codegen")
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", printed.getvalue())), default=0)
+
+
 def _sorted(table: pa.Table, floats_last: bool = True) -> pa.Table:
     fields = [field for field in table.schema if not pa.types.is_nested(field.type)]
     fields.sort(key=lambda field: floats_last and pa.types.is_floating(field.type))

@@ -12,6 +12,8 @@ from wattline.market import DAY, HOUR, SLOT, WEEK
 QUERIES = support.ready_made_queries()
 WITH_SQL = [name for name, (_, statement) in QUERIES.items() if statement]
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
+# The JVM never compiles a method of more bytes than this, and interprets it many times slower.
+JIT_LIMIT = 8000
 
 
 @pytest.fixture(scope="module")
@@ -101,6 +103,7 @@ def check(spark, name: str, data_dir: str) -> int:
     result = query(spark, data_dir)
     assert not [step for step in UNSCALABLE if step in support.physical_plan(result)]
     rows = result.toArrow()
+    assert support.largest_generated_method(result) < JIT_LIMIT
     if statement:
         support.assert_same(rows, support.run_sql(data_dir, statement))
     return rows.num_rows

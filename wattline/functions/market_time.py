@@ -5,10 +5,12 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattline.functions.numbers import as_column, floor_div
+from wattline.functions.columns import as_column
+from wattline.functions.numbers import floor_div
 from wattline.market import DAY, HOUR, PEAK_HOURS, UTC_OFFSET
 
 _WALL_TIME_AT_EPOCH = f"TIMESTAMP_NTZ '{datetime(1970, 1, 1) + UTC_OFFSET}'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 _REPORT_TIME = r"\A(?!0000)\d{4}/\d\d?/\d\d? \d\d?:\d\d?:\d\d?\z"
 
 
@@ -35,19 +37,20 @@ def shift(ts: Column | str, step: timedelta, times: Column | int = 1) -> Column:
 
 def wall_time(ts: Column | str) -> Column:
     """An instant as the market's clock shows it, without a zone."""
-    return F.expr(_WALL_TIME_AT_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(ts)
+    return F.expr(_WALL_TIME_AT_EPOCH) + F.expr(_MICROSECOND) * F.unix_micros(ts)
 
 
 def instant(wall: Column | str) -> Column:
     """The instant at which the market's clock shows a wall time."""
-    return F.timestamp_seconds((as_column(wall) - F.expr(_WALL_TIME_AT_EPOCH)).cast("decimal(18,6)"))
+    since_epoch = as_column(wall) - F.expr(_WALL_TIME_AT_EPOCH)
+    return F.timestamp_micros(F.call_function("div", since_epoch, F.expr(_MICROSECOND)))
 
 
 def parse_market_time(text: Column | str) -> Column:
     """Read ``Y/M/D H:M:S`` in market time, padded or not; null unless it is a real time in just that form."""
     text = as_column(text)
     wall = F.replace(text, F.lit("/"), F.lit("-")).try_cast("timestamp_ntz")
-    return F.when(text.rlike(_REPORT_TIME), F.timestamp_seconds((wall - F.expr(_WALL_TIME_AT_EPOCH)).cast("long")))
+    return F.when(text.rlike(_REPORT_TIME), instant(wall))
 
 
 def market_day(ts: Column | str) -> Column:

@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
+from wattline.functions.columns import as_column
+
 _MANTISSA = r"(?:\d++\.?+\d*+|\.\d++)"
 _MODEST_EXPONENT = r"[eE][+-]?0*\d{1,4}\s*\z"
 # Zero with any exponent, and anything with a vast negative one: numbers that Spark's cast refuses or labours over.
@@ -15,11 +17,6 @@ _VANISHING = rf"\A\s*[+-]?(?:(?:0++\.?+0*+|\.0++)[eE][+-]?\d+|{_MANTISSA}[eE]-0*
 _HALF_GUARD = 1 + 2.0**-50
 
 
-def as_column(value: Column | str) -> Column:
-    """Accept a column or its name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
 def floor_div(value: Column, divisor: Column | int) -> Column:
     """Whole-number division by a positive divisor, rounding down even below zero."""
     by = F.lit(divisor)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattline.functions.numbers import as_column
+from wattline.functions.columns import as_column
 
 
 def file_name(path: Column | str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wattline.functions.market_time import market_micros, micros, shift
 from wattline.market import SLOT, SLOTS_PER_WEEK, WEEK
 from wattline.operators.forecasting import PREDICTIONS, outlook, predict
-from wattline.operators.joins import Summary, narrow_to
+from wattline.operators.joins import Summary, prices_near
 from wattline.operators.seasonal_fit import fit_models, fold_cutoff
 from wattline.operators.series import MIN_BACKTEST_ROWS, extents
 from wattline.runtime import checkpointed
@@ -79,9 +79,8 @@ def forecast_skill(series: DataFrame) -> DataFrame:
     """
     predicted = checkpointed(holdout_detail(series))
     a_week_on = series.select("region", shift("ts", WEEK).alias("ts"), F.col("y").alias("naive"))
-    naive = narrow_to(a_week_on, predicted, PRICE_KEY, predicted.count())
     return (
-        predicted.join(naive.hint("merge"), list(PRICE_KEY))
+        predicted.join(prices_near(a_week_on, predicted).hint("merge"), list(PRICE_KEY))
         .groupBy("region")
         .agg(F.count("*").alias("matched_rows"), _mae().alias("model_mae"), F.expr("avg(abs(y - naive)) AS naive_mae"))
         .withColumn("skill", F.expr("1 - try_divide(model_mae, naive_mae)"))

@@ -9,11 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattline.functions.columns import computed_once
 from wattline.functions.market_time import market_day, parse_market_time
 from wattline.functions.numbers import parse_decimal
 from wattline.market import MAX_REGION_LENGTH
-from wattline.operators.joins import narrow_to
-from wattline.runtime import with_enough_splits
+from wattline.operators.joins import prices_near
+from wattline.runtime import checkpointed, with_enough_splits
 from wattline.schemas import POWER, PRICE, PRICE_FEED, PRICE_KEY, PRICE_ROW
 
 # The raw field behind each column of the price table, in the order in which they are checked.
@@ -45,15 +46,14 @@ def is_normal_run() -> Column:
 
 def check_rows(raw: DataFrame) -> DataFrame:
     """Add the typed price columns and ``violation``, the first of them that the price table would refuse."""
-    typed = F.struct(
-        parse_market_time("interval_datetime").alias("ts"),
-        F.col("regionid").alias("region"),
-        parse_decimal("rrp", PRICE).alias("price"),
-        parse_decimal("totaldemand", POWER).alias("demand"),
-        parse_decimal("availablegeneration", POWER).alias("available_gen"),
+    typed = computed_once(
+        ts=parse_market_time("interval_datetime"),
+        region=F.col("regionid"),
+        price=parse_decimal("rrp", PRICE),
+        demand=parse_decimal("totaldemand", POWER),
+        available_gen=parse_decimal("availablegeneration", POWER),
     )
-    # Filters can't be pushed through a generator, so each text is parsed once and not again in every later condition.
-    return raw.select("*", F.inline(F.array(typed))).withColumn("violation", F.expr(_FIRST_VIOLATION))
+    return raw.select("*", typed).withColumn("violation", F.expr(_FIRST_VIOLATION))
 
 
 def offending_value() -> Column:
@@ -110,9 +110,7 @@ def condense(checked: DataFrame) -> DataFrame:
 
 def new_keys_only(rows: DataFrame, prices: DataFrame) -> DataFrame:
     """The checkpointed ``rows`` whose key ``prices`` lacks. Only prices that come close to matching are shuffled."""
-    [(first, last, count)] = rows.selectExpr("unix_micros(min(ts))", "unix_micros(max(ts))", "count(*)").collect()
-    same_span = prices.where(F.col("ts").between(*(F.timestamp_micros(F.lit(bound or 0)) for bound in (first, last))))
-    return rows.join(narrow_to(same_span, rows, PRICE_KEY, count).hint("merge"), list(PRICE_KEY), "left_anti")
+    return rows.join(prices_near(prices, rows).hint("merge"), list(PRICE_KEY), "left_anti")
 
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str] = PRICE_KEY) -> DataFrame:
@@ -122,9 +120,8 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str] = PRICE_KEY) -> DataFrame
 
 def repeated_deliveries(feed: DataFrame) -> DataFrame:
     """Every ``(ts, region)`` with more than one normal-run row, whether or not its numbers are usable."""
-    keyed = with_enough_splits(feed, "seq").where(is_normal_run() & F.col("regionid").isNotNull()).select(
-        F.explode(F.array(parse_market_time("interval_datetime"))).alias("ts"), F.col("regionid").alias("region"), "seq"
-    )
+    usable = with_enough_splits(feed, "seq").where(is_normal_run() & F.col("regionid").isNotNull())
+    keyed = usable.select("seq", computed_once(ts=parse_market_time("interval_datetime"), region=F.col("regionid")))
     return (
         keyed.where("ts IS NOT NULL")
         .groupBy(*PRICE_KEY)
@@ -138,10 +135,10 @@ def repeated_deliveries(feed: DataFrame) -> DataFrame:
     )
 
 
-def price_revisions(accepted: DataFrame) -> DataFrame:
+def price_revisions(quotes: DataFrame) -> DataFrame:
     """First against latest price of every interval that was quoted more than once."""
     return (
-        accepted.groupBy(*PRICE_KEY)
+        quotes.groupBy(*PRICE_KEY)
         .agg(
             F.count_distinct("seq").alias("versions"),
             F.min_by("price", "seq").alias("first_price"),
@@ -154,12 +151,12 @@ def price_revisions(accepted: DataFrame) -> DataFrame:
     )
 
 
-def ignored_corrections(accepted: DataFrame, prices: DataFrame) -> DataFrame:
+def ignored_corrections(quotes: DataFrame, prices: DataFrame) -> DataFrame:
     """Stored rows whose price is missing or differs from the latest quote of their interval."""
-    latest = last_per_key(accepted.selectExpr(*PRICE_KEY, "seq", "price AS feed_price"), "seq")
-    stored = prices.selectExpr(*PRICE_KEY, "price AS stored_price")
+    latest = checkpointed(last_per_key(quotes.selectExpr(*PRICE_KEY, "seq", "price AS feed_price"), "seq"))
+    stored = prices_near(prices.selectExpr(*PRICE_KEY, "price AS stored_price"), latest)
     return (
-        stored.join(latest.hint("shuffle_hash"), list(PRICE_KEY))
+        stored.join(latest.hint("merge"), list(PRICE_KEY))
         .where("stored_price IS DISTINCT FROM feed_price")
         .selectExpr(*PRICE_KEY, "seq", "stored_price", "feed_price", "feed_price - stored_price AS difference")
     )

@@ -1,4 +1,4 @@
-"""Joins of a large table to a summary of it.
+"""Joins of a large table to a summary of it, or to a batch of rows.
 
 Summaries grow with the number of regions, so none is taken to be small: each is computed once and measured, and is
 broadcast only if it fits. ``spark.wattline.broadcastBytes`` sets the limit.
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
 
 from wattline.runtime import checkpointed
+from wattline.schemas import PRICE_KEY
 
 BROADCAST_SETTING = "spark.wattline.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -53,6 +54,17 @@ def narrow_to(large: DataFrame, rows: DataFrame, keys: Sequence[str], row_count:
     return large.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
 
 
+def prices_near(prices: DataFrame, rows: DataFrame) -> DataFrame:
+    """The prices that could share their ``ts`` and region with one of ``rows``.
+
+    Other times are skipped in the scan, so years of history aren't shuffled to meet a week of rows. ``rows`` are read
+    more than once: pass a scan or checkpoint them.
+    """
+    [(first, last, count)] = rows.selectExpr("unix_micros(min(ts))", "unix_micros(max(ts))", "count(*)").collect()
+    same_span = prices.where(F.col("ts").between(*(F.timestamp_micros(F.lit(bound or 0)) for bound in (first, last))))
+    return narrow_to(same_span, rows, PRICE_KEY, count)
+
+
 class Summary:
     """A table with few rows per key, computed once, that can be joined to facts in which one key is very common."""
 

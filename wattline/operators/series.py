@@ -82,8 +82,9 @@ def seasonal_features(series: DataFrame) -> DataFrame:
 
 def _with_rounded_waves(rows: DataFrame) -> DataFrame:
     """Add ``waves`` to four places. They repeat weekly, so rows on the grid look theirs up among the 2,016 slots."""
-    terms = (f"cast(bigint(rint({wave} * 10000)) AS decimal(5,0)) * 0.0001" for _, wave in wave_terms("phase"))
-    waves = F.expr(f"cast(array({', '.join(terms)}) AS array<decimal(5,4)>)")
+    exact = ", ".join(wave for _, wave in wave_terms("phase"))
+    to_four_places = "cast(cast(bigint(rint(wave * 10000)) AS decimal(5,0)) * 0.0001 AS decimal(5,4))"
+    waves = F.expr(f"transform(array({exact}), wave -> {to_four_places})")
     slots = rows.sparkSession.range(0, micros(WEEK), micros(SLOT), 1).toDF("phase").withColumn("waves", waves)
     return (
         rows.withColumn("phase", F.pmod(market_micros("ts"), micros(WEEK)))

@@ -10,6 +10,7 @@ from wattline.jobs.ingest import ingest, load_folders
 from wattline.jobs.refresh import Attempt, DailyRefresh, in_turn, run_with_retries
 from wattline.plans import inputs
 from wattline.runtime import run_concurrently
+from wattline.schemas import few_rows
 
 STOP_AFTER_FOLDER = "PUBLIC_RUNS_20260530"
 
@@ -36,7 +37,7 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         for attempt, loads in enumerate([stopped, resumed], start=1)
         for load in loads
     ]
-    return spark.createDataFrame(rows, "attempt int, folder string, parsed long, inserted long")
+    return few_rows(spark, rows, "attempt int, folder string, parsed long, inserted long")
 
 
 def daily_refresh_retry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +58,8 @@ def daily_refresh_retry(spark: SparkSession, data_dir: str) -> DataFrame:
         "analytics_forecast": in_turn(refresh.analyse, _fail_once(), refresh.forecast),
     }
     run_with_retries(refresh.tasks() | faulty, delay=timedelta(0), on_attempt=record)
-    schema = "task string, attempt int, status string, spot_rows long, analytics_rows long, forecast_rows long"
-    return spark.createDataFrame(rows, schema)
+    columns = "task string, attempt int, status string, spot_rows long, analytics_rows long, forecast_rows long"
+    return few_rows(spark, rows, columns)
 
 
 def _refresh(spark: SparkSession, data_dir: str) -> DailyRefresh:

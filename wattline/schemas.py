@@ -1,7 +1,11 @@
 """Declared schemas of everything that is read or stored. Nothing is inferred from files."""
 
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (
     BinaryType,
     BooleanType,
@@ -65,6 +69,13 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
 
+def few_rows(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """A handful of rows with these DDL columns. Going through Arrow spares Spark from starting Python workers."""
+    schema = StructType.fromDDL(columns)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
+
+
 REPORT_FILES = schema_of(path=STRING, modified_at=TIMESTAMP, content=BinaryType())
 
 PRICE_FEED = schema_of(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattline.functions.paths import folder_date, is_report, top_folder
 from wattline.runtime import with_enough_splits
-from wattline.schemas import REPORT_FILES, no_rows
+from wattline.schemas import REPORT_FILES, few_rows, no_rows
 from wattline.sources.storage import Folder
 
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
@@ -64,7 +64,7 @@ class FolderArchive:
         return self._relative(reader.load(self._root.pattern()))
 
     def listing(self, start: date, end: date) -> DataFrame:
-        names = self._spark.createDataFrame([(name,) for name in self._root.subfolders()], "folder string")
+        names = few_rows(self._spark, [(name,) for name in self._root.subfolders()], "folder string")
         dated = names.where(folder_date("folder").between(start, end))
         return self.files([name for (name,) in dated.collect()]).select("path")
 

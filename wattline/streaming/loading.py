@@ -1,13 +1,13 @@
 """Streams that add to the price table, and one that tracks how complete each day is."""
 
+import math
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattline.functions.market_time import market_day, market_micros, micros
-from wattline.functions.numbers import floor_div
 from wattline.jobs.ingest import list_rejected
 from wattline.market import DAY, SLOT, SLOTS_PER_DAY
 from wattline.operators import feed as feed_rows
@@ -50,20 +50,21 @@ def track_completeness(feed: DataFrame, counts: Table, run: Run, slots: int = SL
 
     The state is one small row per region and day: a bit for each of its slots, and any seconds quoted off the grid.
     """
-    days = (
-        feed_rows.accepted_rows(feed)
-        .groupBy(market_day("ts").alias("market_day"), "region")
-        .agg(_distinct_times_of_day("ts").alias("intervals"))
-        .selectExpr("*", f"{slots} - intervals AS missing", f"intervals >= {slots} AS is_complete")
+    days = _distinct_intervals(feed_rows.accepted_rows(feed))
+    graded = days.selectExpr("*", f"{slots} - intervals AS missing", f"intervals >= {slots} AS is_complete")
+    return run.start(graded, lambda changed, _: counts.upsert(changed), mode="update")
+
+
+def _distinct_intervals(rows: DataFrame) -> DataFrame:
+    """An exact count of the distinct times per day and region, which Spark doesn't offer for streams."""
+    slot, words = micros(SLOT), range(math.ceil(SLOTS_PER_DAY / 64))
+    marked = rows.withColumn("at", F.pmod(market_micros("ts"), micros(DAY))).selectExpr(
+        "ts",
+        "region",
+        f"at div {64 * slot} AS word",
+        f"if(at % {slot} = 0, shiftleft(1L, int(at div {slot} % 64)), 0) AS bit",
+        f"if(at % {slot} = 0, NULL, at) AS off_grid",
     )
-    return run.start(days, lambda changed, _: counts.upsert(changed), mode="update")
-
-
-def _distinct_times_of_day(ts: str) -> Column:
-    """An exact distinct count, which streams don't offer, for whole-second times that all lie in one day."""
-    since_midnight = F.pmod(market_micros(ts), micros(DAY))
-    on_grid, slot = since_midnight % micros(SLOT) == 0, floor_div(since_midnight, micros(SLOT)).cast("int")
-    bit = F.call_function("shiftleft", on_grid.cast("long"), slot % 64)
-    words = (F.when(slot.between(first, first + 63), bit).otherwise(0) for first in range(0, SLOTS_PER_DAY, 64))
-    off_grid = F.size(F.collect_set(F.when(~on_grid, since_midnight)))
-    return sum((F.bit_count(F.bit_or(word)) for word in words), off_grid).cast("long")
+    on_grid = " + ".join(f"bit_count(bit_or(if(word = {word}, bit, 0)))" for word in words)
+    days = marked.groupBy(market_day("ts").alias("market_day"), "region")
+    return days.agg(F.expr(f"bigint({on_grid} + size(collect_set(off_grid))) AS intervals"))
