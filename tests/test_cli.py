@@ -33,6 +33,8 @@ def test_the_stages_one_by_one(run, warehouse, archive, tmp_path):
     run("export", "--target", str(tmp_path / "series"))
     sizes = [warehouse[name].read().count() for name in ("spot_prices", "price_analytics", "price_forecast")]
     assert sizes == [6, 6, 2016]
+    run("forecast", "--region", "B", "--days", "1")
+    assert warehouse["price_forecast"].read().where("region = 'B'").count() == 288
 
 
 def test_migrate_watch_refresh_and_compact(run, warehouse, archive, tiny_dir):

@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 
 from tests import by_hand, support
 from tests.support import MONDAY, assert_same, at, prices, report, rows_of, run_sql, series, solution
+from wattline.functions.market_time import wall_time
 from wattline.jobs.analytics import build_analytics
 from wattline.jobs.exports import export_series, read_series
 from wattline.jobs.forecast import forecast_and_store
@@ -182,9 +183,13 @@ def test_migration_adds_supply_only_where_absent_and_can_be_repeated(spark, ware
     assert warehouse["price_analytics"].version().number == warehouse["price_forecast"].version().number == 1
 
 
-def test_migration_refuses_a_repeated_key_or_a_missing_column(spark, warehouse):
+def test_migration_refuses_an_unsound_key_or_a_missing_column(spark, warehouse):
     with pytest.raises(MigrationError, match="has 2 rows"):
         migrate(prices(spark, [(MONDAY, "A", 1), (MONDAY, "A", 2)]), warehouse)
+    with pytest.raises(MigrationError, match="lacks its ts"):
+        migrate(prices(spark, [(None, "A", 1)]), warehouse)
+    with pytest.raises(MigrationError, match="not timestamp_ntz"):
+        migrate(prices(spark, [(MONDAY, "A", 1)]).withColumn("ts", wall_time("ts")), warehouse)
     with pytest.raises(MigrationError, match="no demand"):
         migrate(prices(spark, [(MONDAY, "A", 1)]).drop("demand"), warehouse)
     assert not Path(warehouse.root).exists()

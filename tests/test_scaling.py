@@ -11,7 +11,7 @@ from wattline import runtime
 from wattline.operators import quality, rolling, spikes
 from wattline.operators.joins import BROADCAST_SETTING, Summary
 from wattline.operators.ordering import exact_quantile, number_series, overall_quantile
-from wattline.plans import archive, forecasting
+from wattline.plans import archive, forecast_review, forecasting
 from wattline.plans import quality as quality_plans
 
 
@@ -59,7 +59,8 @@ def test_the_distributed_quantile_is_exact(spark, share):
 @pytest.mark.parametrize("sampled", ["id % 3 = 0", "id < 100", "id > 2000"], ids=["fair", "too low", "too high"])
 def test_the_overall_quantile_is_exact_whatever_the_sample(spark, sampled):
     rows = spark.range(4000).selectExpr("id", "sqrt(id) AS value")
-    found = overall_quantile(rows, "value", 0.05, 0.25, sample=rows.where(sampled))
+    sample = rows.where(sampled)
+    found = overall_quantile(rows, "value", 0.05, 0.25, sample, sample.count())
     assert found == pytest.approx(np.quantile(np.sqrt(np.arange(4000)), 0.05), rel=1e-14)
 
 
@@ -70,10 +71,12 @@ def test_the_overall_quantile_is_exact_whatever_the_sample(spark, sampled):
         (quality_plans.null_prices, "PushedFilters: [IsNull(price)]"),
         (quality_plans.missing_intervals, "ReadSchema: struct<ts:timestamp,region:string>"),
         (forecasting.seasonal_model_fit, "ReadSchema: struct<ts:timestamp,region:string,price:decimal(10,2)>"),
+        (forecast_review.forecast_accuracy, "GreaterThanOrEqual(ts,2026-05-2"),
         (archive.pending_folders, "ReadSchema: struct<path:string>"),
     ],
 )
-def test_filters_and_columns_reach_the_scan(spark, tiny_dir, query, expected):
+def test_filters_and_columns_reach_the_scan(spark, configure, tiny_dir, query, expected):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
     assert expected in physical_plan(query(spark, tiny_dir))
 
 

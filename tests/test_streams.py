@@ -1,5 +1,6 @@
 """Every stream, fed in several deliveries with restarts and crashes between them, must end as if fed at once."""
 
+import os
 from collections.abc import Callable
 from functools import partial
 from pathlib import Path
@@ -151,6 +152,16 @@ def test_negative_spells(landing, warehouse, sample_dir):
     assert_holds(spells.read(), sample_dir, plans.STREAM_NEGATIVE_SPELLS_SQL)
 
 
+def test_a_file_that_lands_with_an_old_date_is_still_read(landing, warehouse):
+    spells = warehouse["negative_spells"]
+    for number, (region, age) in enumerate([("A", 0 * DAY), ("B", 90 * DAY)], start=1):
+        landing.deliver("spot_prices", support.arrow_table(SPOT_PRICES, series(region, [-1])))
+        landed = landing.root / "spot_prices.parquet" / f"{number}.parquet"
+        os.utime(landed, (0, landed.stat().st_mtime - age.total_seconds()))
+        monitoring.track_negative_spells(landing.stream("spot_prices"), spells, landing.run).awaitTermination()
+    assert rows_of(spells.read(), "region") == [("A",), ("B",)]
+
+
 def test_a_late_row_joins_spells_across_a_month_end(landing, warehouse):
     spells, start = warehouse["negative_spells"], support.at("2026-04-30 23:50")
     rows = series("A", [-1, -2, -9, -3, -4], start)

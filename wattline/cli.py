@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattline.jobs.analytics import build_analytics
 from wattline.jobs.exports import export_series
-from wattline.jobs.forecast import forecast_and_store
+from wattline.jobs.forecast import FORECAST_DAYS, forecast_and_store
 from wattline.jobs.ingest import Backfill, dry_run, ingest
 from wattline.jobs.migrate import migrate, read_old_table
 from wattline.jobs.refresh import RETRIES, RETRY_DELAY, DailyRefresh
@@ -72,9 +72,9 @@ def _analytics(warehouse: Warehouse, _: Arguments) -> None:
 
 
 def _forecast(warehouse: Warehouse, options: Arguments) -> None:
-    """Backtest each region's model and store its forecast for the next seven days."""
-    tables = warehouse["price_forecast"], warehouse["forecast_backtests"]
-    errors = forecast_and_store(warehouse["spot_prices"].read(), *tables, options.region, options.run_time)
+    """Backtest each region's model and store its forecast for the coming days."""
+    tables = warehouse["spot_prices"].read(), warehouse["price_forecast"], warehouse["forecast_backtests"]
+    errors = forecast_and_store(*tables, options.region, options.run_time, options.days)
     errors.orderBy("region").show(SHOWN_ROWS, truncate=False)
 
 
@@ -200,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
     command("analytics", _analytics)
     forecast = command("forecast", _forecast)
     forecast.add_argument("--region", action="append", help="a region to forecast; repeatable, by default all")
+    forecast.add_argument("--days", type=int, default=FORECAST_DAYS, help="how far ahead (default %(default)s)")
     forecast.add_argument("--run-time", type=_instant, help="the run's time in ISO form; by default now")
     refresh = command("refresh", _refresh, backfill)
     refresh.add_argument("--retries", type=int, default=RETRIES, help="further tries at a failed task")

@@ -7,14 +7,17 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattline.market import SLOTS_PER_DAY
 from wattline.operators.backtests import fit_for_holdout, holdout_models, holdout_scores
 from wattline.operators.forecasting import forecast_table_rows
 from wattline.operators.series import extents, price_series
-from wattline.runtime import checkpointed
+from wattline.runtime import checkpointed, run_concurrently
 from wattline.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+FORECAST_DAYS = 7
+
 _ALL_HISTORY = 0
 
 
@@ -24,6 +27,7 @@ def forecast_and_store(
     backtests: Table,
     regions: Collection[str] | None = None,
     run_ts: datetime | None = None,
+    days: int = FORECAST_DAYS,
 ) -> DataFrame:
     """Forecast these regions, or all, and return this run's rows of ``backtests``: each region's holdout error.
 
@@ -38,8 +42,15 @@ def forecast_and_store(
         return backtests.read(partitions=())
 
     models = checkpointed(fit_for_holdout(series, spans, also=(_ALL_HISTORY,)))
-    scores = holdout_scores(series, spans, holdout_models(models, spans))
-    recorded = backtests.upsert(scores.withColumn("run_ts", F.lit(run_ts)))
-    forecasts.upsert(forecast_table_rows(models.where(f"fold = {_ALL_HISTORY} AND n > 1"), run_ts))
+
+    def store_errors() -> DataFrame:
+        scores = holdout_scores(series, spans, holdout_models(models, spans))
+        return backtests.upsert(scores.withColumn("run_ts", F.lit(run_ts)))
+
+    def store_forecast() -> None:
+        final_models = models.where(f"fold = {_ALL_HISTORY} AND n > 1")
+        forecasts.upsert(forecast_table_rows(final_models, run_ts, steps=days * SLOTS_PER_DAY))
+
+    recorded, _ = run_concurrently(prices.sparkSession, store_errors, store_forecast)
     log.info("Stored the forecast of %s; each region's holdout error is in %s", run_ts, backtests.root.uri)
     return recorded

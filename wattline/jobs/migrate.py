@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wattline.operators.feed import repeated_keys
-from wattline.schemas import PRICE_ROW
+from wattline.schemas import PRICE_ROW, TIMESTAMP
 from wattline.sources.warehouse import Warehouse
 
 OPTIONAL_COLUMNS = {"available_gen"}
@@ -21,10 +21,14 @@ def read_old_table(spark: SparkSession, path: str) -> DataFrame:
 def migrate(old: DataFrame, warehouse: Warehouse) -> None:
     """Make ``old`` the warehouse's price table, and create the analytics and forecast tables if they are absent.
 
-    Raises ``MigrationError``, before anything is written, if a required column is missing or a key repeats.
+    Raises ``MigrationError``, before anything is written, if a required column is missing or a key is null or repeats.
     """
     if missing := set(PRICE_ROW.names) - OPTIONAL_COLUMNS - set(old.columns):
         raise MigrationError(f"The table has no {', '.join(sorted(missing))}")
+    if old.schema["ts"].dataType != TIMESTAMP:
+        raise MigrationError(f"ts must be an instant, not {old.schema['ts'].dataType.simpleString()}")
+    if not old.where("ts IS NULL OR region IS NULL").isEmpty():
+        raise MigrationError("A row lacks its ts or region")
     if repeated := repeated_keys(old).first():
         raise MigrationError(f"Region {repeated.region!r} has {repeated.row_count} rows at {repeated.ts}")
     warehouse["spot_prices"].overwrite(old)

@@ -63,7 +63,9 @@ def exact_quantile(rows: DataFrame, keys: Sequence[str], value: str, share: floa
     return nearest.groupBy(*keys).agg((below + F.max(rank - F.floor(rank)) * (above - below)).alias("quantile"))
 
 
-def overall_quantile(rows: DataFrame, value: str, share: float, bucket_width: float, sample: DataFrame) -> float:
+def overall_quantile(
+    rows: DataFrame, value: str, share: float, bucket_width: float, sample: DataFrame, sample_size: int
+) -> float:
     """The exact quantile of a column of finite values, found with the help of a small random ``sample`` of them.
 
     The sample tells in what stretch the quantile lies, to six standard errors. Values outside it matter only by their
@@ -71,10 +73,11 @@ def overall_quantile(rows: DataFrame, value: str, share: float, bucket_width: fl
     """
 
     def quantile_of(values: Column) -> float:
-        [(found,)] = exact_quantile(rows.select(values.alias(value)), [], value, share, bucket_width).collect()
-        return found
+        one_group = rows.select(F.lit(0).alias("_group"), values.alias(value))
+        [found] = exact_quantile(one_group, ["_group"], value, share, bucket_width).collect()
+        return found["quantile"]
 
-    margin = 6 * math.sqrt(share * (1 - share) / sample.count())
+    margin = 6 * math.sqrt(share * (1 - share) / sample_size)
     low, high = sample.select(F.percentile(value, [max(share - margin, 0.0), min(share + margin, 1.0)])).first()[0]
     own = F.col(value)
     quantile = quantile_of(F.when(own < low, -math.inf).when(own > high, math.inf).otherwise(own))

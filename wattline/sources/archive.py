@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wattline.functions.paths import folder_date, is_report, top_folder
 from wattline.runtime import with_enough_splits
 from wattline.schemas import REPORT_FILES, few_rows, no_rows
+from wattline.sources.datasets import file_stream
 from wattline.sources.storage import Folder
 
 _BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
@@ -58,10 +59,8 @@ class FolderArchive:
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """Every file as a stream, in the order of landing."""
-        reader = self._spark.readStream.format("binaryFile").schema(_BINARY_FILES).option("recursiveFileLookup", True)
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._relative(reader.load(self._root.pattern()))
+        reader = file_stream(self._spark, files_per_batch).format("binaryFile").schema(_BINARY_FILES)
+        return self._relative(reader.option("recursiveFileLookup", True).load(self._root.pattern()))
 
     def listing(self, start: date, end: date) -> DataFrame:
         names = few_rows(self._spark, [(name,) for name in self._root.subfolders()], "folder string")
