@@ -5,7 +5,7 @@ are only sorted within a bucket, and each bucket learns what came before it from
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,24 +14,33 @@ from wattline.functions.market_time import period_number
 from wattline.market import DAY
 from wattline.runtime import checkpointed
 
+# Figures of a whole group by name: each an aggregate that can be applied in stages, such as ``min``, and its input.
+GroupFigures = Mapping[str, tuple[Callable[[Column | str], Column], Column | str]]
+
 
 def running_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], bucket: Column, weight: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    bucket: Column,
+    weight: Column,
+    figures: GroupFigures | None = None,
 ) -> DataFrame:
-    """Add ``running``, the weight of a group's rows up to and including each row, and the group's ``total``.
+    """Add ``running``, the weight of a group's rows up to and including each row, its ``total`` and any ``figures``.
 
     ``bucket`` must never fall as ``order`` rises.
     """
     rows = rows.withColumn("_bucket", bucket)
+    figures = {"total": (F.sum, weight), **(figures or {})}
     place = [*keys, "_bucket"]
     group = Window.partitionBy(*keys)
     offsets = (
         rows.groupBy(*place)
-        .agg(F.sum(weight).alias("_weight"))
+        .agg(*(combine(source).alias(name) for name, (combine, source) in figures.items()))
         .select(
             *place,
-            (F.sum("_weight").over(group.orderBy("_bucket")) - F.col("_weight")).alias("_before"),
-            F.sum("_weight").over(group).alias("total"),
+            (F.sum("total").over(group.orderBy("_bucket")) - F.col("total")).alias("_before"),
+            *(combine(name).over(group).alias(name) for name, (combine, _) in figures.items()),
         )
     )
     within = Window.partitionBy(*place).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -43,9 +52,9 @@ def running_total(
     )
 
 
-def number_series(rows: DataFrame) -> DataFrame:
-    """Add ``row_no``, each row's place in its region by time from 1, and the region's ``row_count``."""
-    numbered = running_total(rows, ["region"], ["ts"], period_number("ts", DAY), F.lit(1))
+def number_series(rows: DataFrame, figures: GroupFigures | None = None) -> DataFrame:
+    """Add ``row_no``, each row's place in its region by time from 1, and the region's ``row_count`` and ``figures``."""
+    numbered = running_total(rows, ["region"], ["ts"], period_number("ts", DAY), F.lit(1), figures)
     return numbered.withColumnsRenamed({"running": "row_no", "total": "row_count"})
 
 

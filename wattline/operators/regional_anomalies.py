@@ -10,7 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wattline.operators.anomalies import SCORE_BUCKET, as_points, complete_cases, draw, may_be_drawn, with_flags
+from wattline.operators.anomalies import (
+    SCORE_BUCKET,
+    as_points,
+    complete_cases,
+    draw,
+    is_complete,
+    may_be_drawn,
+    with_flags,
+)
 from wattline.operators.isolation_trees import FEATURES, NODES, ForestSettings, Scorer, grow
 from wattline.operators.joins import Summary
 from wattline.operators.ordering import exact_quantile
@@ -32,7 +40,9 @@ def flag_by_region(prices: DataFrame, settings: ForestSettings = ForestSettings(
     values = (F.col(name).cast("double").alias(label) for name, label in zip(FEATURES, _VALUES))
     rows = prices.select(*_ROW.names, draw(settings), *values).withColumn("ts", F.unix_micros("ts"))
     limit = group_rows_limit(prices.sparkSession)
-    sizes = prices.groupBy("region").agg(F.ceil(F.count("*") / limit).alias("shards"))
+    sizes = prices.groupBy("region").agg(
+        F.ceil(F.count("*") / limit).alias("shards"), F.count_if(is_complete()).alias("population")
+    )
     large = Summary(sizes.where("shards > 1"))
     if large.row_count:
         scored = _score_whole(large.attach_to(rows, "left_anti"), settings)
@@ -59,9 +69,7 @@ def _score_in_shards(rows: DataFrame, large: Summary, settings: ForestSettings)
         nodes = _learn(sample, sample["population"][0].as_py(), settings)
         return nodes.append_column("region", pa.repeat(key[0], nodes.num_rows))
 
-    complete = complete_cases(rows)
-    populations = Summary(complete.groupBy("region").agg(F.count("*").alias("population")))
-    samples = populations.attach_to(complete).where(may_be_drawn(F.col("population"), settings))
+    samples = complete_cases(rows).where(may_be_drawn(F.col("population"), settings))
     forests = samples.groupBy("region").applyInArrow(learn, extended(from_arrow_schema(NODES), region=STRING))
 
     shards = large.rows.selectExpr("region", "explode(sequence(0, shards - 1)) AS shard").repartition("region", "shard")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattline.functions.market_time import market_micros, micros, shift, wall_time
 from wattline.market import SLOT, SLOTS_PER_WEEK, WEEK
 from wattline.operators.joins import Summary
-from wattline.operators.ordering import number_series
+from wattline.operators.ordering import GroupFigures, number_series
 from wattline.operators.seasonal_solver import HARMONICS, MAX_CHANGEPOINTS, MICROS_PER_DAY
 
 MIN_BACKTEST_ROWS = 2 * SLOTS_PER_WEEK
@@ -23,12 +23,8 @@ def price_series(prices: DataFrame, regions: Collection[str] | None = None) -> D
 
 def extents(series: DataFrame) -> DataFrame:
     """Each region's ``row_count``, ``first_ts``, ``last_ts`` and ``largest`` price magnitude."""
-    return series.groupBy("region").agg(
-        F.count("*").alias("row_count"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.max(F.abs("y")).alias("largest"),
-    )
+    figures = (combine(source).alias(name) for name, (combine, source) in _span_figures().items())
+    return series.groupBy("region").agg(F.count("*").alias("row_count"), *figures)
 
 
 def describe_extents(series: DataFrame, min_rows: int = MIN_BACKTEST_ROWS) -> DataFrame:
@@ -65,11 +61,11 @@ def wave_terms(at: str) -> list[tuple[str, str]]:
 
 def seasonal_features(series: DataFrame) -> DataFrame:
     """The model's inputs for each row of a series of two or more: scaled time and price, trend segment and waves."""
-    spans = Summary(extents(series).where("row_count > 1").drop("row_count"))
+    numbered = number_series(series, _span_figures()).where("row_count > 1")
     # Changepoint j stands at place round(j * reach / changes), so a row's place tells how many it has passed.
     changes = f"least({MAX_CHANGEPOINTS}, reach)"
     passed = f"least({changes}, ((2 * row_no - 1) * {changes} - 1) div (2 * reach))"
-    placed = spans.attach_to(number_series(series)).withColumn("reach", F.expr("4 * row_count div 5 - 1"))
+    placed = numbered.withColumn("reach", F.expr("4 * row_count div 5 - 1"))
     return _with_rounded_waves(placed).selectExpr(
         "region",
         "ts",
@@ -80,6 +76,10 @@ def seasonal_features(series: DataFrame) -> DataFrame:
     )
 
 
+def _span_figures() -> GroupFigures:
+    return {"first_ts": (F.min, "ts"), "last_ts": (F.max, "ts"), "largest": (F.max, F.abs("y"))}
+
+
 def _with_rounded_waves(rows: DataFrame) -> DataFrame:
     """Add ``waves`` to four places. They repeat weekly, so rows on the grid look theirs up among the 2,016 slots."""
     exact = ", ".join(wave for _, wave in wave_terms("phase"))
