@@ -12,9 +12,12 @@ pytest.register_assert_rewrite("tests.support")
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A session in a zone with daylight saving, far from the market's, so that any reliance on it shows."""
+    """A session in a zone with daylight saving, far from the market's, so that any reliance on it shows.
+
+    As on a cluster, a failed task is tried again.
+    """
     settings = {
-        "spark.master": "local[*]",
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",

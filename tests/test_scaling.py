@@ -4,15 +4,20 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import NO_BROADCASTS, physical_plan, rows_of
+from tests.support import MONDAY, NO_BROADCASTS, assert_same, physical_plan, rows_of
 from wattline import runtime
+from wattline.jobs.analytics import build_analytics
+from wattline.jobs.forecast import forecast_and_store
 from wattline.operators import quality, rolling, spikes
 from wattline.operators.joins import BROADCAST_SETTING, Summary
 from wattline.operators.ordering import exact_quantile, number_series, overall_quantile
 from wattline.plans import archive, forecast_review, forecasting
 from wattline.plans import quality as quality_plans
+from wattline.sources.datasets import read_dataset
+from wattline.sources.warehouse import Warehouse
 
 
 @pytest.fixture(params=[300, 20], ids=["long", "dense"])
@@ -87,6 +92,21 @@ def test_checkpointed_rows_lie_in_the_shared_folder(spark):
     assert runtime.scratch_folder(spark, "x").startswith(runtime.shared_folder(spark))
 
 
+def test_jobs_store_the_same_rows_when_every_scan_task_is_lost_once(spark, tiny_dir, tmp_path):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up loss of a task")
+
+    history = read_dataset(spark, tiny_dir, "spot_prices")
+    calm, troubled = (Warehouse(spark, str(tmp_path / name)) for name in ("calm", "troubled"))
+    for warehouse, prices in [(calm, history), (troubled, history.mapInArrow(fail_at_first, history.schema))]:
+        build_analytics(prices, warehouse["price_analytics"])
+        forecast_and_store(prices, warehouse["price_forecast"], warehouse["forecast_backtests"], run_ts=MONDAY)
+    for name in ("price_analytics", "price_forecast", "forecast_backtests"):
+        assert_same(troubled[name].read(), calm[name].read())
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

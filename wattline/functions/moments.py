@@ -5,7 +5,7 @@ and subtracted in any order, so partial results merge freely, equal prices give
 depends on how the rows were partitioned. The functions here read them from columns with the names in ``SUMS``.
 
 A square may not fit 64 bits, and wide decimals cost several times as much per row. So it is kept in two parts, as
-``squares_high * 2048^2 + squares_low``. They have room for billions of prices of a million dollars each.
+``squares_high * 2^22 + squares_low``. They have room for billions of prices of a million dollars each.
 """
 
 from pyspark.sql import Column
@@ -16,20 +16,20 @@ from wattline.functions.numbers import cents, from_units
 
 SUMS = ("priced_rows", "cents_total", "squares_high", "squares_low")
 
-_LOW_BITS = 11
-_HIGH_WEIGHT = 4**_LOW_BITS
+_LOW_BITS = 22
 
 
-def price_terms(price: Column | str = "price") -> dict[str, Column]:
-    """What one row adds to each of the sums. A null price adds nothing."""
-    amount = cents(price)
-    high, low = F.shiftright(amount, _LOW_BITS), amount.bitwiseAND(2**_LOW_BITS - 1)
-    return dict(zip(SUMS, (F.isnotnull(price).cast("long"), amount, high * high, low * (2 * amount - low))))
+def terms(amount: Column) -> dict[str, Column]:
+    """What a price of so many cents adds to each of the sums. A null adds nothing."""
+    # With amount = head * 2^22 + tail, its square is head * amount * 2^22 + tail * amount, and both products fit.
+    head, rest = F.shiftright(amount, _LOW_BITS), _low_bits(amount) * amount
+    squares = head * amount + F.shiftright(rest, _LOW_BITS), _low_bits(rest)
+    return dict(zip(SUMS, (amount.isNotNull().cast("long"), amount, *squares)))
 
 
 def price_sums(price: Column | str = "price") -> list[Column]:
     """The sums as aggregates."""
-    return [F.sum(term).alias(name) for name, term in price_terms(price).items()]
+    return [F.sum(term).alias(name) for name, term in terms(cents(price)).items()]
 
 
 def mean() -> Column:
@@ -47,7 +47,7 @@ def rounded_mean(kind: DecimalType, total: str = "cents_total", count: str = "pr
 
 def deviation() -> Column:
     """The sample standard deviation of the prices; null with fewer than two."""
-    fits_long = f"priced_rows * ({_HIGH_WEIGHT}D * squares_high + abs(squares_low)) < 9e18"
+    fits_long = f"priced_rows * ({2**_LOW_BITS}D * squares_high + squares_low) < 9e18"
     scatter = f"if({fits_long}, {_scatter('bigint')}, {_scatter('decimal(19,0)')})"
     return F.expr(f"sqrt(try_divide({scatter}, double(priced_rows) * (priced_rows - 1))) / 100")
 
@@ -58,7 +58,11 @@ def z_score(price: Column | str, spread: Column) -> Column:
     return F.try_divide(count * cents(price) - F.col("cents_total"), count * 100 * spread)
 
 
+def _low_bits(value: Column) -> Column:
+    return value.bitwiseAND(2**_LOW_BITS - 1)
+
+
 def _scatter(exact_type: str) -> str:
     """SQL for the count times the sum of squares, less the squared total, worked out in a type that loses nothing."""
-    squares = f"cast(squares_high AS {exact_type}) * {_HIGH_WEIGHT} + squares_low"
+    squares = f"cast(squares_high AS {exact_type}) * {2**_LOW_BITS} + squares_low"
     return f"double(priced_rows * ({squares}) - cast(cents_total AS {exact_type}) * cents_total)"

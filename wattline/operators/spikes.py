@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from wattline.functions import moments
-from wattline.functions.numbers import rounded
+from wattline.functions.numbers import cents, rounded
 from wattline.operators.joins import Summary
 from wattline.operators.runs import chain_rows
 
@@ -40,7 +40,7 @@ def region_price_stats(prices: DataFrame) -> DataFrame:
 
 def baselines(prices: DataFrame) -> Summary:
     """Each region's mean and deviation, ready to score prices against."""
-    return baselines_from_sums(prices.withColumns(moments.price_terms()))
+    return baselines_from_sums(prices.withColumns(moments.terms(cents("price"))))
 
 
 def baselines_from_sums(partial_sums: DataFrame) -> Summary:
