@@ -1,9 +1,7 @@
 """Builders of small inputs, and comparisons of results. All market data built here is made up for the tests."""
 
-import importlib
 import inspect
 import io
-import pkgutil
 import re
 import zipfile
 from collections.abc import Callable, Iterable, Sequence
@@ -140,15 +138,10 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, to
 
 def ready_made_queries() -> dict[str, tuple[Callable, str | None]]:
     """Every query of ``wattline.plans`` by name, with its SQL statement if it has one."""
-    found = {}
-    for entry in pkgutil.iter_modules(plans.__path__):
-        if entry.name in ("inputs", "sql_parts"):
-            continue
-        module = importlib.import_module(f"{plans.__name__}.{entry.name}")
-        for name, query in inspect.getmembers(module, inspect.isfunction):
-            if query.__module__ == module.__name__ and not name.startswith("_"):
-                found[name] = query, getattr(module, f"{name.upper()}_SQL", None)
-    return found
+    return {
+        name: (query, getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+        for name, query in plans.catalog().items()
+    }
 
 
 def physical_plan(result: DataFrame) -> str:

@@ -3,6 +3,7 @@ import pytest
 from tests import support
 from tests.support import assert_same, report, solution
 from wattline.cli import STREAMS, main
+from wattline.plans.spikes import TOP_SPIKES_SQL
 from wattline.schemas import PRICE_ROW
 from wattline.sources.database import embedded_database
 
@@ -58,6 +59,15 @@ def test_prices_go_to_a_database_and_come_back(spark, run, warehouse):
     assert_same(warehouse["spot_prices"].read().select(rows.columns), rows)
 
 
+def test_a_ready_made_query_is_listed_shown_and_written(spark, tiny_dir, tmp_path, capsys):
+    main(["queries"])
+    assert "top_spikes: The 50 largest spikes" in capsys.readouterr().out
+    main(["query", "top_spikes", "--data", tiny_dir], spark)
+    assert "|spike_rank|" in capsys.readouterr().out
+    main(["query", "top_spikes", "--data", tiny_dir, "--target", str(tmp_path / "top")], spark)
+    assert_same(spark.read.parquet(str(tmp_path / "top")), support.run_sql(tiny_dir, TOP_SPIKES_SQL))
+
+
 @pytest.mark.parametrize("table", STREAMS)
 def test_each_stream_fills_its_table(run, warehouse, tiny_dir, table):
     run("migrate", "--source", f"{tiny_dir}/spot_prices.parquet")

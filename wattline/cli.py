@@ -8,6 +8,7 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wattline import plans
 from wattline.jobs.analytics import build_analytics
 from wattline.jobs.exports import export_series
 from wattline.jobs.forecast import FORECAST_DAYS, forecast_and_store
@@ -45,7 +46,28 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("wattline").setLevel(logging.INFO)
-    options.action(Warehouse(spark or build_session(f"wattline {options.command}"), options.warehouse), options)
+    if options.command == "queries":
+        _list_queries()
+        return
+    spark = spark or build_session(f"wattline {options.command}")
+    if options.command == "query":
+        _query(spark, options)
+    else:
+        options.action(Warehouse(spark, options.warehouse), options)
+
+
+def _list_queries() -> None:
+    """List the ready-made queries with what each returns."""
+    print("\n".join(f"{name}: {query.__doc__.splitlines()[0]}" for name, query in plans.catalog().items()))
+
+
+def _query(spark: SparkSession, options: Arguments) -> None:
+    """Run a ready-made query on a folder of input tables."""
+    result = plans.catalog()[options.name](spark, options.data)
+    if options.target:
+        result.write.parquet(options.target)
+    else:
+        result.show(SHOWN_ROWS, truncate=False)
 
 
 def _ingest(warehouse: Warehouse, options: Arguments) -> None:
@@ -218,4 +240,10 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, pace)
     stream.add_argument("table", choices=STREAMS, help="the table to keep current")
     stream.add_argument("--data", required=True, help="the folder with the input tables")
+
+    commands.add_parser("queries", help=_list_queries.__doc__)
+    query = commands.add_parser("query", help=_query.__doc__, description=_query.__doc__)
+    query.add_argument("name", choices=plans.catalog(), metavar="name", help="a name from the queries command")
+    query.add_argument("--data", required=True, help="the folder with the input tables")
+    query.add_argument("--target", help="a new folder for the whole result; by default its first rows are shown")
     return parser

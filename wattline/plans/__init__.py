@@ -4,3 +4,23 @@ The folder holds the tables of ``sources.datasets`` and is never written to: a q
 new folder below ``spark.checkpoint.dir``. Where SQL can state a query's result, a ``*_SQL`` constant beside it does so
 for DuckDB, in the plainest way and without regard to scale. The tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+_HELPER_MODULES = ("inputs", "sql_parts")
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made query by name: the public functions of this package's modules."""
+    names = (entry.name for entry in pkgutil.iter_modules(__path__) if entry.name not in _HELPER_MODULES)
+    return {
+        name: query
+        for module in (importlib.import_module(f"{__name__}.{name}") for name in names)
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

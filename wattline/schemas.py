@@ -76,8 +76,10 @@ def few_rows(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFr
     return spark.createDataFrame(table, schema)
 
 
+# The raw archive packed into a table: each file's path below the archive's root, when it landed, and its bytes.
 REPORT_FILES = schema_of(path=STRING, modified_at=TIMESTAMP, content=BinaryType())
 
+# Price records as delivered live, still text. ``seq`` is the order of delivery; rows that share one are copies.
 PRICE_FEED = schema_of(
     seq=LONG,
     received_at=TIMESTAMP,
@@ -89,12 +91,15 @@ PRICE_FEED = schema_of(
     availablegeneration=STRING,
 )
 
+# One row per interval and region: the price in $/MWh, and demand and available supply in MW.
 PRICE_KEY = ("ts", "region")
 PRICE_ROW = schema_of(ts=TIMESTAMP, region=STRING, price=PRICE, demand=POWER, available_gen=POWER)
 SPOT_PRICES = extended(PRICE_ROW, id=LONG)
 
+# The configured regions. A fully loaded day has as many.
 MARKET_REGIONS = schema_of(region=STRING, region_name=STRING)
 
+# One row for each price row, with its trailing week, its month's peak or off-peak mean, and its anomaly score.
 PRICE_ANALYTICS = schema_of(
     ts=TIMESTAMP,
     region=STRING,
@@ -108,10 +113,12 @@ PRICE_ANALYTICS = schema_of(
     is_anomaly=BOOLEAN,
 )
 
+# For each interval ``ds`` and region, the prediction and 95% band that were stored last, and their run.
 FORECAST_KEY = ("ds", "region")
 PRICE_FORECAST = schema_of(
     ds=TIMESTAMP, region=STRING, yhat=METRIC, yhat_lower=METRIC, yhat_upper=METRIC, run_ts=TIMESTAMP
 )
+# Unrounded output of any model, with ``ds`` in market wall time. The horizons of runs may overlap.
 FORECAST_RUNS = schema_of(
     run_ts=TIMESTAMP, region=STRING, ds=TIMESTAMP_NTZ, yhat=DOUBLE, yhat_lower=DOUBLE, yhat_upper=DOUBLE
 )
