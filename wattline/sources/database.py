@@ -18,6 +18,9 @@ from wattline.schemas import STRING, TIMESTAMP, conform
 TEXT_TYPE = "varchar(4000)"
 ROWS_PER_TRIP = 10_000
 
+# Derby takes rows twice as fast from writers that lock the table in turn as from writers that vie for its last page.
+_EMBEDDED_SETTINGS = {"derby.storage.rowLocking": "false", "derby.locks.waitTimeout": "-1"}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -75,12 +78,21 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     java, url = spark.sparkContext._jvm.java, f"jdbc:derby:memory:wattline_{uuid.uuid4().hex}"
     # Derby would otherwise leave a log file in the working directory.
     java.lang.System.getProperties().putIfAbsent("derby.stream.error.method", "java.io.Writer.nullWriter")
+    settings = java.sql.DriverManager.getConnection(f"{url};create=true").createStatement()
+
+    def close(how: str) -> None:
+        # Derby reports even success as an exception.
+        with suppress(Py4JJavaError):
+            java.sql.DriverManager.getConnection(f"{url};{how}=true")
+
     try:
-        yield Database(f"{url};create=true")
+        for name, value in _EMBEDDED_SETTINGS.items():
+            settings.execute(f"CALL SYSCS_UTIL.SYSCS_SET_DATABASE_PROPERTY('{name}', '{value}')")
+        # The settings take hold when the next connection starts the database again.
+        close("shutdown")
+        yield Database(url)
     finally:
-        # Derby reports even a successful drop as an exception.
-        with suppress(Py4JJavaError):
-            java.sql.DriverManager.getConnection(f"{url};drop=true")
+        close("drop")
 
 
 def _instants(schema: StructType) -> list[str]:
