@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import MONDAY, NO_BROADCASTS, assert_same, physical_plan, rows_of
 from wattline import runtime
 from wattline.jobs.analytics import build_analytics
+from wattline.jobs.exports import export_series, read_series
 from wattline.jobs.forecast import forecast_and_store
 from wattline.operators import quality, rolling, spikes
 from wattline.operators.joins import BROADCAST_SETTING, Summary
@@ -40,6 +42,14 @@ def test_a_hot_region_is_spread_over_many_tasks(one_hot_region, operator):
     assert max(sizes) < 0.15 * sum(sizes)
 
 
+def test_a_hot_region_is_exported_by_many_tasks(spark, configure, one_hot_region, tmp_path):
+    configure({runtime.GROUP_ROWS_SETTING: 2000})
+    export_series(one_hot_region, str(tmp_path / "series"))
+    sizes = [pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")]
+    assert sum(sizes) == 150_000 and max(sizes) < 0.15 * sum(sizes)
+    assert read_series(spark, str(tmp_path / "series"), "HOT").toArrow()["row_no"].to_pylist() == [*range(1, 150_001)]
+
+
 def test_a_summary_is_broadcast_only_while_its_bytes_fit(spark, configure):
     facts = spark.range(100).selectExpr("string(id % 10) AS region", "id AS ts")
     configure({BROADCAST_SETTING: 10_000})

@@ -58,6 +58,13 @@ def test_inserts_never_change_a_stored_row_or_another_month(spark, configure, ta
     assert table.read(["2026-04"]).inputFiles() == april
 
 
+def test_a_small_batch_meets_only_its_own_keys_of_the_stored_rows(spark, table):
+    table.append(prices(spark, series("C", range(500), MAY)))
+    near = table.stored_near(prices(spark, [(MAY, "B"), (MAY + 9 * HOUR, "C"), (MAY + HOUR, "NEW")]))
+    assert rows_of(near, "ts", "region") == [(MAY, "B"), (MAY + 9 * HOUR, "C")]
+    assert all("market_month=2026-05" in path for path in near.inputFiles())
+
+
 def test_upserts_replace_even_with_null_and_can_be_repeated(spark, table):
     april = table.read(["2026-04"]).inputFiles()
     for _ in range(2):
