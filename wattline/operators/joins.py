@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField, StructType
 
 from wattline.runtime import checkpointed
 from wattline.schemas import PRICE_KEY
@@ -98,4 +98,6 @@ def _variable_bytes(field: StructField) -> str:
             return f"coalesce(8L * array_size(`{field.name}`), 0)"
         case AtomicType():
             return "0"
+        case StructType(fields=fields) if all(isinstance(part.dataType, NumericType) for part in fields):
+            return str(_BYTES_PER_FIELD * len(fields))
     raise TypeError(f"Cannot measure column {field.name} of type {field.dataType.simpleString()}")
