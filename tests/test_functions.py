@@ -51,6 +51,11 @@ def test_random_texts_parse_as_by_hand(spark):
     assert evaluate(spark, STRING, texts, numbers.parse_decimal("value", PRICE)) == expected
 
 
+def test_only_spaces_may_pad_a_number(spark):
+    texts = [" 1 ", "\t1.5", "1.5\n", "\x001", "1\x7f", "\r1e0", "0e99999\x0b"]
+    assert evaluate(spark, STRING, texts, numbers.parse_decimal("value", PRICE)) == [1] + [None] * 6
+
+
 def test_only_real_times_in_the_report_format_are_parsed(spark, either_mode):
     good = {
         "2026/05/11 00:05:00": "2026-05-11 00:05",

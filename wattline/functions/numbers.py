@@ -28,8 +28,8 @@ def parse_decimal(text: Column | str, kind: DecimalType) -> Column:
     text = as_column(text)
     has_exponent = text.contains("e") | text.contains("E")
     return (
-        # The cast would also take the digits of other scripts.
-        F.when(F.length(text) != F.octet_length(text), None)
+        # The cast would also take the digits of other scripts, and strip control characters like spaces.
+        F.when(text.rlike("[^ -~]"), None)
         .when(~has_exponent, text.try_cast(kind))
         .when(text.rlike(_VANISHING), F.lit(0).cast(kind))
         .when(text.rlike(_MODEST_EXPONENT), text.try_cast(kind))
