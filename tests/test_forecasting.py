@@ -7,7 +7,7 @@ import pytest
 from tests import by_hand
 from tests.support import MONDAY, NO_BROADCASTS, assert_same, prices, rows_of, run_sql, series
 from wattline.market import DAY, SLOT, WEEK
-from wattline.operators import backtests, forecasting
+from wattline.operators import backtests, forecasting, seasonal_solver
 from wattline.operators.series import price_series
 from wattline.plans import forecasting as plans
 from wattline.runtime import GROUP_ROWS_SETTING
@@ -72,6 +72,20 @@ def test_fitted_models_stand_at_the_posterior_mode(sample_rows, sample_models):
         assert model["rmse"] == pytest.approx(model["y_scale"] * np.sqrt(np.mean(residual**2)))
 
 
+def test_a_level_that_steps_through_zero_is_fitted_to_convergence():
+    at = np.arange(4032) * 300_000_000
+    y = np.where(np.arange(4032) < 2000, 50, -50) + signal(np.arange(4032), 20) - 20
+    [segments] = seasonal_solver.summarise(at, y + np.random.default_rng(0).normal(size=4032), 0, 0, [4032])
+    assert seasonal_solver.solve(segments)["converged"]
+
+
+def test_a_fit_that_is_stopped_early_is_marked_and_reported(spark, monkeypatch, caplog):
+    monkeypatch.setattr(seasonal_solver, "_MAX_STEPS", 1)
+    models = forecasting.fit_history(history(spark, planted("SLOW", 600) + series("FLAT", [5] * 9)))
+    assert rows_of(models, "region", "converged") == [("FLAT", True), ("SLOW", False)]
+    assert "1 fits had not converged" in caplog.text and "SLOW" in caplog.text
+
+
 def test_decomposition_and_forecast_evaluate_the_fitted_models(spark, sample_dir, sample_rows, sample_models):
     parts = plans.price_decomposition(spark, sample_dir).toArrow()
     future = plans.forecast_with_band(spark, sample_dir).toArrow()

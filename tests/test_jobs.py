@@ -1,7 +1,6 @@
 import logging
 from collections import Counter
 from datetime import timedelta
-from decimal import Decimal
 from functools import partial
 from pathlib import Path
 
@@ -11,6 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tests import by_hand, support
+from tests.events import recorded
 from tests.support import MONDAY, assert_same, at, prices, report, rows_of, run_sql, series, solution
 from wattline.functions.market_time import wall_time
 from wattline.jobs.analytics import build_analytics
@@ -75,6 +75,13 @@ def test_analytics_are_upserted_and_an_overflow_changes_nothing(spark, warehouse
     assert rows_of(table.read(), "ts", "rolling_7d_avg", "is_anomaly") == stored
 
 
+def test_a_first_analytics_run_makes_five_passes_over_the_prices(spark, warehouse, sample_dir):
+    history = read_dataset(spark, sample_dir, "spot_prices")
+    with recorded(spark) as work:
+        run = build_analytics(history, warehouse["price_analytics"])
+    assert run.rows == history.count() and work.rows_read // run.rows <= 5
+
+
 def test_a_new_forecast_replaces_only_its_own_horizon(spark, warehouse):
     tables = warehouse["price_forecast"], warehouse["forecast_backtests"]
     forecast_and_store(prices(spark, series("A", [7] * 2) + series("B", [7] * 2)), *tables, run_ts=RUN_TS + DAY)
@@ -87,11 +94,13 @@ def test_a_new_forecast_replaces_only_its_own_horizon(spark, warehouse):
     ]
 
 
-def test_a_runaway_forecast_is_held_at_the_column_limit(spark, warehouse):
-    forecasts = warehouse["price_forecast"]
-    rows = series("A", [0, 5000]) + series("ONE", [1])
-    forecast_and_store(prices(spark, rows), forecasts, warehouse["forecast_backtests"])
-    assert forecasts.read().selectExpr("count(yhat)", "max(yhat)").first() == (2016, Decimal("999999.9999"))
+def test_a_runaway_forecast_fails_the_job_by_name_and_stores_nothing(spark, warehouse):
+    tables = warehouse["price_forecast"], warehouse["forecast_backtests"]
+    forecast_and_store(prices(spark, series("CALM", [7] * 2)), *tables, run_ts=RUN_TS)
+    before = [rows_of(table.read()) for table in tables]
+    with pytest.raises((PySparkException, Py4JJavaError), match="of region 'WILD' does not fit"):
+        forecast_and_store(prices(spark, series("CALM", [9] * 2) + series("WILD", [0, 5000])), *tables)
+    assert [rows_of(table.read()) for table in tables] == before
 
 
 def test_empty_input_is_reported_and_writes_no_table(spark, warehouse, caplog):
@@ -180,7 +189,7 @@ def test_migration_adds_supply_only_where_absent_and_can_be_repeated(spark, ware
         migrate(source(), warehouse)
         stored = rows_of(warehouse["spot_prices"].read(), *PRICE_ROW.names, "market_month")
         assert stored == [(*rows[0][:4], None, "2019-12"), (*rows[1], "2031-01")]
-    assert warehouse["price_analytics"].version().number == warehouse["price_forecast"].version().number == 1
+    assert all(Path(warehouse.path(name)).is_dir() for name in ("price_analytics", "price_forecast"))
 
 
 def test_migration_refuses_an_unsound_key_or_a_missing_column(spark, warehouse):

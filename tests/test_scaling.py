@@ -1,5 +1,6 @@
 """The properties that let the jobs run on a large cluster: checked broadcasts, split hot keys and shared scratch."""
 
+from collections import Counter
 from types import SimpleNamespace
 
 import numpy as np
@@ -8,14 +9,17 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from tests.events import recorded
 from tests.support import MONDAY, NO_BROADCASTS, assert_same, physical_plan, rows_of
 from wattline import runtime
 from wattline.jobs.analytics import build_analytics
 from wattline.jobs.exports import export_series, read_series
 from wattline.jobs.forecast import forecast_and_store
 from wattline.operators import quality, rolling, spikes
+from wattline.operators.forecasting import forecast_slots
 from wattline.operators.joins import BROADCAST_SETTING, Summary
 from wattline.operators.ordering import exact_quantile, number_series, overall_quantile
+from wattline.operators.series import price_series
 from wattline.plans import archive, forecast_review, forecasting
 from wattline.plans import quality as quality_plans
 from wattline.sources.datasets import read_dataset
@@ -42,14 +46,34 @@ def test_a_hot_region_is_spread_over_many_tasks(one_hot_region, operator):
     assert max(sizes) < 0.15 * sum(sizes)
 
 
-def test_a_hot_region_is_exported_by_many_tasks(spark, configure, one_hot_region, tmp_path):
-    configure({runtime.GROUP_ROWS_SETTING: 2000})
+def test_a_hot_region_is_exported_by_many_tasks(spark, one_hot_region, tmp_path):
     export_series(one_hot_region, str(tmp_path / "series"))
     sizes = [pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")]
     assert sum(sizes) == 150_000 and max(sizes) < 0.15 * sum(sizes)
     assert read_series(spark, str(tmp_path / "series"), "HOT").toArrow()["row_no"].to_pylist() == [*range(1, 150_001)]
 
 
+@pytest.fixture
+def many_regions(spark):
+    columns = "timestamp_seconds(1780000000 + id div 4000 * 300) ts", "string(id % 4000) region", "id % 40 price"
+    return spark.range(80_000).selectExpr(*columns)
+
+
+def test_an_ordinary_region_is_exported_to_one_or_two_files(configure, many_regions, tmp_path):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "64"})
+    export_series(many_regions, str(tmp_path / "series"), buckets=2)
+    files = [sorted(set(pq.ParquetFile(path).read()["region"].to_pylist())) for path in tmp_path.rglob("*=0/*.parquet")]
+    regions = {region for held in files for region in held}
+    spanning = Counter(region for held in files for region in regions if held[0] <= region <= held[-1])
+    assert len(files) > 20 and max(spanning.values()) <= 2
+
+
+def test_the_future_grid_of_many_regions_is_made_by_all_cores(spark, many_regions):
+    tasks = forecast_slots(price_series(many_regions), steps=100).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in tasks.collect()]
+    assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) < 1.5 * 400_000 / len(sizes)
+
+
 def test_a_summary_is_broadcast_only_while_its_bytes_fit(spark, configure):
     facts = spark.range(100).selectExpr("string(id % 10) AS region", "id AS ts")
     configure({BROADCAST_SETTING: 10_000})
@@ -90,9 +114,10 @@ def test_the_overall_quantile_is_exact_whatever_the_sample(spark, sampled):
         (archive.pending_folders, "ReadSchema: struct<path:string>"),
     ],
 )
-def test_filters_and_columns_reach_the_scan(spark, configure, tiny_dir, query, expected):
-    configure({"spark.sql.maxMetadataStringLength": 1000})
-    assert expected in physical_plan(query(spark, tiny_dir))
+def test_filters_and_columns_reach_the_scan(spark, tiny_dir, query, expected):
+    with recorded(spark) as work:
+        query(spark, tiny_dir).toArrow()
+    assert work.ran(expected)
 
 
 def test_checkpointed_rows_lie_in_the_shared_folder(spark):

@@ -12,13 +12,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import support
+from tests.events import recorded
 from tests.support import MONDAY, assert_same, report, rows_of, run_sql, series, solution
 from wattline.market import DAY, SLOT
 from wattline.operators.anomalies import learn_model
 from wattline.plans import feed as feed_plans
 from wattline.plans import streams as plans
 from wattline.plans.inputs import BACKFILL_DAYS
-from wattline.schemas import PRICE_FEED, SPOT_PRICES
+from wattline.schemas import PRICE_FEED, REPORT_FILES, SPOT_PRICES
 from wattline.sources.archive import FolderArchive
 from wattline.sources.datasets import SCHEMAS, read_dataset, stream_dataset
 from wattline.sources.tables import Table
@@ -109,6 +110,7 @@ def test_completeness(landing, warehouse, tiny_dir):
     start = partial(loading.track_completeness, landing.stream("price_feed"), counts, landing.run)
     landing.replay(start, price_feed=rows)
     assert_holds(counts.read(), tiny_dir, plans.STREAM_DAILY_COMPLETENESS_SQL)
+    assert not list(landing.root.rglob("state"))
 
 
 def test_every_slot_of_a_day_and_every_time_between_counts_once(landing, warehouse):
@@ -127,15 +129,18 @@ def test_rolling_metrics(landing, warehouse, tiny_dir):
     assert_holds(metrics.read(), tiny_dir, plans.STREAM_ROLLING_METRICS_SQL)
 
 
-def test_a_late_price_rewrites_only_the_days_it_affects(landing, warehouse):
+def test_a_late_price_rewrites_only_the_days_it_affects_in_its_own_bucket(landing, warehouse):
     metrics, rows = warehouse["rolling_metrics"], series("A", [0] * 10 + [70] + [0] * 19, step=DAY)
-    versions = []
-    for delivery in (rows[:10] + rows[11:], rows[9:11]):
+    others = [row for number in range(160) for row in series(f"R{number}", [1] * 8, MONDAY + 10 * DAY, DAY)]
+    for delivery in (rows[:10] + rows[11:] + others, rows[9:11]):
+        before = metrics.files()
         landing.deliver("spot_prices", support.arrow_table(SPOT_PRICES, delivery))
         monitoring.maintain_rolling_metrics(landing.stream("spot_prices"), metrics, landing.run).awaitTermination()
-        versions.append(set(metrics.version().folders))
-    assert [mean for _, mean in rows_of(metrics.read(), "ts", "rolling_7d_avg")] == [0] * 10 + [10] * 7 + [0] * 13
-    assert len(versions[1] - versions[0]) == 8
+    means = rows_of(metrics.read().where("region = 'A'"), "ts", "rolling_7d_avg")
+    assert [mean for _, mean in means] == [0] * 10 + [10] * 7 + [0] * 13
+    assert metrics.read().count() == len(rows + others)
+    rewritten = rows_of(metrics.read_added_since(before), "region_bucket", "market_date")
+    assert len(dict(rewritten)) == 1 and len(set(rewritten)) == 8 and len(rewritten) < len(others) / 8
 
 
 def test_spike_alerts(landing, warehouse, tiny_dir, live_feed, history):
@@ -167,9 +172,11 @@ def test_a_late_row_joins_spells_across_a_month_end(landing, warehouse):
     rows = series("A", [-1, -2, -9, -3, -4], start)
     for delivery, count in [(rows[:2] + rows[3:], 2), (series("A", [5], MONDAY), 2), (rows[2:3], 1)]:
         landing.deliver("spot_prices", support.arrow_table(SPOT_PRICES, delivery))
-        monitoring.track_negative_spells(landing.stream("spot_prices"), spells, landing.run).awaitTermination()
+        with recorded(landing.spark) as work:
+            monitoring.track_negative_spells(landing.stream("spot_prices"), spells, landing.run).awaitTermination()
         assert spells.read().count() == count
-    assert rows_of(spells.read()) == [("A", start, start + 4 * SLOT, 5, -9, "2026-04")]
+    assert rows_of(spells.read().drop("batch")) == [("A", start, start + 4 * SLOT, 5, -9, "2026-04")]
+    assert work.ran("GreaterThanOrEqual(end_ts,2026-04-30")
 
 
 def test_anomaly_scores_keep_the_first_model_after_a_restart(spark, landing, warehouse, tiny_dir, live_feed, history):
@@ -227,12 +234,42 @@ def test_reports_landing_in_a_folder_tree(spark, landing, warehouse, tmp_path):
     deliveries = [
         {"X_20260511/b (2).csv": report(solution(rrp="1")), "X_20260601/a.csv": report(solution(region="JUNE"))},
         {"X_20260511/a.csv": report(solution(rrp="2"), solution(region="B")), "X_20260512/a.zip": b"no zip"},
+        {"X_20260513/.a.csv": report(solution(region="C", rrp="3")), "X_20260513/b.csv": report(solution(region="C"))},
+        {"X_20260513/_d.csv": report(solution(region="D"))},
+        {"X_20260513/empty.zip": b""},
     ]
     for delivery in deliveries:
-        files = FolderArchive(spark, support.write_tree(tmp_path / "raw", delivery)).stream()
-        loading.ingest_reports(files, prices, rejected, *BACKFILL_DAYS, landing.run).awaitTermination()
+        archive = FolderArchive(spark, support.write_tree(tmp_path / "raw", delivery))
+        loading.watch_archive(archive, prices, rejected, *BACKFILL_DAYS, landing.run)
     assert rows_of(prices.read(), "region", "price", "path") == [
         ("A", 1, "X_20260511/b (2).csv"),
         ("B", 10, "X_20260511/a.csv"),
+        ("C", 3, "X_20260513/.a.csv"),
+        ("D", 10, "X_20260513/_d.csv"),
+    ]
+    assert rows_of(rejected.read(), "path", "status") == [
+        ("X_20260512/a.zip", "unreadable"),
+        ("X_20260513/empty.zip", "unreadable"),
     ]
-    assert rows_of(rejected.read(), "path", "status") == [("X_20260512/a.zip", "unreadable")]
+
+
+@pytest.mark.parametrize("stream", ["reports", "prices", "alerts", "scores"])
+def test_the_first_row_of_a_backlog_wins_even_if_its_file_is_the_newest(spark, landing, warehouse, stream):
+    for seq, price in [(1, "100"), (2, "200")]:
+        landing.deliver("price_feed", support.arrow_table(PRICE_FEED, [support.feed_row(seq, rrp=price)]))
+        file = (f"X_20260511/{seq}.csv", MONDAY, report(solution(rrp=price)))
+        landing.deliver("report_files", support.arrow_table(REPORT_FILES, [file]))
+    for landed in landing.root.glob("*.parquet/*.parquet"):
+        os.utime(landed, (0, landed.stat().st_mtime - 3600 * int(landed.stem)))
+
+    feed, history, run = landing.stream("price_feed"), support.prices(spark, series("A", range(9))), landing.run
+    table = warehouse[{"alerts": "spike_alerts", "scores": "live_scores"}.get(stream, "spot_prices")]
+    files, rejected = landing.stream("report_files"), warehouse["rejected_files"]
+    start = {
+        "reports": lambda: loading.ingest_reports(files, table, rejected, *BACKFILL_DAYS, run),
+        "prices": lambda: loading.insert_prices(feed, table, warehouse["feed_quarantine"], run),
+        "alerts": lambda: monitoring.raise_spike_alerts(feed, history, table, run),
+        "scores": lambda: monitoring.score_anomalies(feed, history, table, run),
+    }
+    start[stream]().awaitTermination()
+    assert rows_of(table.read(), "price") == [(100,)]

@@ -1,12 +1,17 @@
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import NO_BROADCASTS, at, prices, rows_of, series
+from tests.events import recorded
+from tests.support import NO_BROADCASTS, assert_same, at, prices, rows_of, series
 from wattline.market import HOUR, MARKET_ZONE
-from wattline.sources.tables import Batch, Table
+from wattline.sources import tables
+from wattline.sources.storage import Folder
+from wattline.sources.tables import Table
 from wattline.sources.warehouse import PRICES
 
 APRIL, MAY, JUNE = at("2026-04-30 23:55"), at("2026-05-01 00:00"), at("2026-06-01 00:00")
@@ -23,10 +28,15 @@ def content(table: Table) -> list[tuple]:
     return rows_of(Table(table.spark, table.root.uri, table.layout).read(), "ts", "region", "price")
 
 
+def files_on_disk(table: Table) -> list[str]:
+    root = Path(table.root.uri.removeprefix("file:"))
+    return sorted(str(path.relative_to(root)) for path in root.rglob("*.parquet"))
+
+
 def test_an_absent_table_reads_as_empty_with_all_columns(spark, table, tmp_path):
     absent = Table(spark, str(tmp_path / "absent"), PRICES)
     assert absent.read().dtypes == table.read().dtypes
-    assert absent.read().count() == absent.version().number == 0
+    assert absent.read().count() == 0 and absent.is_empty()
     assert not (tmp_path / "absent").exists()
 
 
@@ -38,8 +48,8 @@ def test_months_turn_at_market_midnight_and_are_read_alone(table):
 @pytest.mark.parametrize("part", [None, "length(region)"])
 def test_files_are_sorted_by_day_region_and_time(spark, tmp_path, part):
     rows = [row for region in "BCA" for row in reversed(series(region, range(60), MAY, HOUR))]
-    Table(spark, str(tmp_path), PRICES).stage(prices(spark, rows), part and F.expr(part))
-    written = [pq.ParquetFile(path).read().to_pylist() for path in tmp_path.rglob("*.parquet")]
+    with Table(spark, str(tmp_path), PRICES).staged(prices(spark, rows), part and F.expr(part)):
+        written = [pq.ParquetFile(path).read().to_pylist() for path in tmp_path.rglob("*.parquet")]
     assert sum(map(len, written)) == len(rows)
     for stored in written:
         keys = [(row["ts"].astimezone(MARKET_ZONE).day, row["region"], row["ts"]) for row in stored]
@@ -51,10 +61,10 @@ def test_inserts_never_change_a_stored_row_or_another_month(spark, configure, ta
     configure(settings)
     april, batch = table.read(["2026-04"]).inputFiles(), prices(spark, [(MAY, "A", 9), (MAY, "a", 9), (JUNE, "A", 9)])
     table.insert_absent(batch)
-    version = table.version()
+    files = table.files()
     table.insert_absent(batch)
     assert content(table) == [(APRIL, "A", 1), (MAY, "A", None), (MAY, "B", 3), (MAY, "a", 9), (JUNE, "A", 9)]
-    assert table.version() == version
+    assert table.files() == files
     assert table.read(["2026-04"]).inputFiles() == april
 
 
@@ -92,32 +102,47 @@ def test_a_write_that_fails_or_stops_leaves_the_table_as_it_was(spark, table, mo
         patch.setattr(Table, "publish", lambda *_, **__: 1 / 0)
         table.upsert(rows)
     assert content(table) == before
-    assert len(table.unused_folders()) == 3
+    assert files_on_disk(table) == table.files()
     table.upsert(rows)
     assert content(table) == [(APRIL, "A", 7), (MAY, "A", 7), (MAY, "B", 3)]
 
 
-def test_a_second_writer_is_noticed(spark, table):
-    base, staged = table.version(), table.stage(prices(spark, [(JUNE, "A", 1)]))
-    Table(spark, table.root.uri, PRICES).append(prices(spark, [(JUNE, "A", 2)]))
+@pytest.mark.parametrize("moves", range(6))
+def test_a_write_that_stops_after_its_marker_is_finished_by_the_next_reader(spark, table, monkeypatch, moves):
+    move, allowed = Folder.move, iter(range(moves, -1, -1))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Folder, "move", lambda *arguments: 1 / next(allowed) and move(*arguments))
+        table.upsert(prices(spark, [(APRIL, "A", 7), (MAY, "A", 7)]))
+    assert content(table) == [(APRIL, "A", 7), (MAY, "A", 7), (MAY, "B", 3)]
+
+
+def test_a_second_writer_cannot_take_over_a_pending_commit(table):
+    table.root.create_text(tables.MARKER, "first")
     with pytest.raises(FileExistsError):
-        table.publish(base, staged)
-    assert rows_of(table.read(["2026-06"]), "price") == [(2,)]
+        table.root.create_text(tables.MARKER, "second")
+
 
+def test_after_many_writes_the_folder_is_plain_parquet_and_has_not_grown(spark, table):
+    for price in range(3):
+        table.upsert(prices(spark, [(APRIL, "A", price), (MAY, "A", price), (MAY, "B", price)]))
+        assert files_on_disk(table) == table.files() and len(table.files()) == 2
+    assert_same(spark.read.parquet(table.root.pattern()), table.read())
 
-def test_batches_are_remembered_per_stream_through_other_writes(spark, table):
-    table.upsert(prices(spark, []), batch=Batch("one", 3))
+
+def test_files_of_an_earlier_run_are_set_aside_and_not_deleted(spark, table, monkeypatch):
+    earlier = table.files()
+    monkeypatch.setattr(tables, "_written_in_this_run", set())
     table.append(prices(spark, [(JUNE, "A", 1)]))
-    seen = [table.version().has_applied(Batch(*batch)) for batch in [("one", 3), ("one", 4), ("other", 0)]]
-    assert seen == [True, False, False]
+    table.overwrite(prices(spark, [(MAY, "C", 5)]))
+    assert rows_of(spark.read.parquet(table.root.pattern()), "region") == [("C",)]
+    assert [name.split("/", 2)[2] for name in files_on_disk(table) if name.startswith(tables.REPLACED)] == earlier
 
 
-def test_compaction_keeps_every_row(spark, table):
-    table.append(prices(spark, series("C", range(10), MAY)))
-    before = content(table)
-    table.compact()
-    assert content(table) == before
-    assert (len(table.version().folders), len(table.unused_folders())) == (2, 2)
+def test_an_upsert_reads_only_the_keys_of_a_month_that_it_wholly_replaces(spark, table):
+    with recorded(spark) as work:
+        table.upsert(prices(spark, [(MAY, "A", 7), (MAY, "B", 7)]))
+    assert work.ran("ReadSchema: struct<ts:timestamp,region:string>")
+    assert not work.ran("ReadSchema: struct<ts:timestamp,region:string,")
 
 
 def test_a_folder_of_other_files_is_not_mistaken_for_an_empty_table(spark, tmp_path):

@@ -9,10 +9,9 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.functions.numbers import floor_div
 from wattline.operators.reports import column_profile, file_verdicts, header_position, price_records
 from wattline.operators.series import numbered_in_wall_time, price_series
-from wattline.runtime import checkpointed, group_rows_limit, run_concurrently
+from wattline.runtime import checkpointed, run_concurrently
 from wattline.schemas import DOUBLE, LONG, STRING, TIMESTAMP_NTZ, schema_of
 from wattline.sources.reports import decode_sections
 
@@ -28,15 +27,13 @@ def export_series(prices: DataFrame, path: str, buckets: int = SERIES_BUCKETS) -
     """Write every region's training series so that one region can be read alone.
 
     A folder per region would mean millions of small files. Regions are instead hashed into ``buckets`` folders, and
-    each file is sorted by region and time so that Parquet's statistics skip the bucket's other regions. A very long
-    series is written in stretches, by several tasks.
+    each file holds one range of regions and times, so that Parquet's statistics skip the bucket's other files. A very
+    long series spans several ranges, and so several tasks.
     """
     (
         numbered_in_wall_time(price_series(prices))
         .withColumn("region_bucket", _bucket(F.col("region"), buckets))
-        .withColumn("_stretch", floor_div(F.col("row_no"), group_rows_limit(prices.sparkSession)))
-        .hint("rebalance", "region_bucket", "_stretch")
-        .drop("_stretch")
+        .repartitionByRange("region_bucket", "region", "ds")
         .sortWithinPartitions("region_bucket", "region", "ds")
         .write.partitionBy("region_bucket")
         .parquet(path)

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from wattline.market import SLOTS_PER_DAY
 from wattline.operators.backtests import fit_for_holdout, holdout_models, holdout_scores
 from wattline.operators.forecasting import forecast_table_rows
+from wattline.operators.seasonal_fit import report_unconverged
 from wattline.operators.series import extents, price_series
 from wattline.runtime import checkpointed, run_concurrently
+from wattline.schemas import conform, no_rows
 from wattline.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -32,25 +34,26 @@ def forecast_and_store(
     """Forecast these regions, or all, and return this run's rows of ``backtests``: each region's holdout error.
 
     A region that is too short for a backtest is still forecast if it has two prices. Without any prices, report that
-    and write nothing.
+    and write nothing. A forecast that doesn't fit its column fails the job before either table changes.
     """
-    run_ts = run_ts or datetime.now(UTC)
+    spark, run_ts = prices.sparkSession, run_ts or datetime.now(UTC)
     series = price_series(prices, regions)
     spans = checkpointed(extents(series))
     if spans.isEmpty():
         log.warning("There are no prices to forecast from, so nothing was written")
-        return backtests.read(partitions=())
+        return no_rows(spark, backtests.layout.schema)
 
     models = checkpointed(fit_for_holdout(series, spans, also=(_ALL_HISTORY,)))
 
-    def store_errors() -> DataFrame:
+    def score_holdouts() -> DataFrame:
         scores = holdout_scores(series, spans, holdout_models(models, spans))
-        return backtests.upsert(scores.withColumn("run_ts", F.lit(run_ts)))
+        return checkpointed(scores.withColumn("run_ts", F.lit(run_ts)))
 
     def store_forecast() -> None:
         final_models = models.where(f"fold = {_ALL_HISTORY} AND n > 1")
         forecasts.upsert(forecast_table_rows(final_models, run_ts, steps=days * SLOTS_PER_DAY))
 
-    recorded, _ = run_concurrently(prices.sparkSession, store_errors, store_forecast)
+    scores, *_ = run_concurrently(spark, score_holdouts, store_forecast, lambda: report_unconverged(models))
+    backtests.upsert(scores)
     log.info("Stored the forecast of %s; each region's holdout error is in %s", run_ts, backtests.root.uri)
-    return recorded
+    return conform(scores, backtests.layout.schema)

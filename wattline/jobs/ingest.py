@@ -8,7 +8,6 @@ import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
-from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -20,13 +19,10 @@ from wattline.operators.reports import ParsedReports, parse_reports, pending_fol
 from wattline.runtime import checkpointed, run_concurrently
 from wattline.sources.archive import Archive
 from wattline.sources.reports import decode_sections
-from wattline.sources.tables import Table, part_of
+from wattline.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-# Folders are parsed and written together, for parallelism. This bounds the work that a crash can lose.
-FOLDERS_PER_PASS = 64
-
 
 @dataclass(frozen=True)
 class Backfill:
@@ -62,19 +58,30 @@ def ingest(backfill: Backfill, prices: Table, rejected: Table) -> list[FolderLoa
     """Load all pending folders and say what each contributed.
 
     Damaged files are listed in ``rejected`` and skipped. A value that doesn't fit the price table raises
-    ``BlockedLoadError`` before anything of its pass is written.
+    ``BlockedLoadError`` before anything is written.
     """
     loads = list(load_folders(backfill, backfill.pending(prices.read()), prices, rejected))
     log.info("Loaded %d folders with %d new rows", len(loads), sum(load.inserted for load in loads))
     return loads
 
 
-def load_folders(
-    backfill: Backfill, folders: Sequence[str], prices: Table, rejected: Table, per_pass: int = FOLDERS_PER_PASS
-) -> Iterator[FolderLoad]:
-    """Commit folders one by one and yield each when it is in. Those not yet asked for leave no row in the table."""
-    for some in batched(folders, per_pass):
-        yield from _load_pass(backfill.parse(some), some, prices, rejected)
+def load_folders(backfill: Backfill, folders: Sequence[str], prices: Table, rejected: Table) -> Iterator[FolderLoad]:
+    """Commit folders one by one and yield each when it is in. Those not yet asked for leave no row in the table.
+
+    All of them are parsed, judged and staged together before the first commit.
+    """
+    if not folders:
+        return
+    parsed, place = backfill.parse(folders), F.array_position(F.lit(list(folders)), top_folder("path"))
+    with prices.staged(prices.absent(parsed.candidates), part=place) as staged:
+        count_rows = parsed.folder_counts(prices.read_staged(staged)).collect
+        counts, _ = run_concurrently(prices.spark, count_rows, lambda: list_rejected(parsed, rejected))
+        loads = {row.folder: FolderLoad(*row) for row in counts}
+        for part, folder in enumerate(folders, start=1):
+            if loads[folder].inserted:
+                prices.publish(f"{staged}/part={part}")
+            log.info("%s: %d files, %d rejected, %d rows parsed, %d inserted", *loads[folder])
+            yield loads[folder]
 
 
 def dry_run(backfill: Backfill, prices: DataFrame) -> DataFrame:
@@ -90,19 +97,3 @@ def list_rejected(parsed: ParsedReports, rejected: Table) -> None:
     """Record the files that were rejected whole, each with its error, and strike off any that have been mended."""
     verdicts = parsed.verdicts.withColumn("folder_date", folder_date(top_folder("path")))
     rejected.upsert(verdicts.where("status != 'ok'"), remove=verdicts)
-
-
-def _load_pass(parsed: ParsedReports, folders: Sequence[str], prices: Table, rejected: Table) -> Iterator[FolderLoad]:
-    version = prices.version()
-    place = F.array_position(F.lit(list(folders)), top_folder("path"))
-    staged, _ = run_concurrently(
-        prices.spark,
-        lambda: prices.stage(prices.absent(parsed.candidates), part=place),
-        lambda: list_rejected(parsed, rejected),
-    )
-    counts = {row.folder: FolderLoad(*row) for row in parsed.folder_counts(prices.read_folders(staged)).collect()}
-    for part, folder in enumerate(folders, start=1):
-        if own := [name for name in staged if part_of(name) == part]:
-            version = prices.publish(version, own)
-        log.info("%s: %d files, %d rejected, %d rows parsed, %d inserted", *counts[folder])
-        yield counts[folder]

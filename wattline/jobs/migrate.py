@@ -32,5 +32,5 @@ def migrate(old: DataFrame, warehouse: Warehouse) -> None:
     if repeated := repeated_keys(old).first():
         raise MigrationError(f"Region {repeated.region!r} has {repeated.row_count} rows at {repeated.ts}")
     warehouse["spot_prices"].overwrite(old)
-    warehouse["price_analytics"].create()
-    warehouse["price_forecast"].create()
+    warehouse["price_analytics"].root.create()
+    warehouse["price_forecast"].root.create()

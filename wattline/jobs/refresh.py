@@ -22,7 +22,6 @@ from wattline.jobs.forecast import forecast_and_store
 from wattline.jobs.ingest import Backfill, ingest
 from wattline.jobs.validate import ValidationReport, validate
 from wattline.sources.storage import Folder
-from wattline.sources.tables import Version
 from wattline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -73,10 +72,10 @@ class DailyRefresh:
     backfill: Backfill
     run_ts: datetime = field(default_factory=lambda: datetime.now(UTC))
     report: ValidationReport | None = field(default=None, init=False)
-    _prices_before: Version = field(init=False)
+    _prices_before: list[str] = field(init=False)
 
     def __post_init__(self) -> None:
-        self._prices_before = self.warehouse["spot_prices"].version()
+        self._prices_before = self.warehouse["spot_prices"].files()
 
     def load(self) -> None:
         """Add the pending folders to the price table."""

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattline.functions.paths import file_name, folder_date, is_report, top_folder
-from wattline.operators.feed import RAW_FIELDS, check_rows, offending_value
+from wattline.operators.feed import RAW_FIELDS, check_rows, first_per_key, new_keys_only, offending_value
 from wattline.operators.joins import Summary
+from wattline.operators.ordering import running_total
 from wattline.operators.quality import day_coverage
 from wattline.runtime import checkpointed
 from wattline.schemas import PRICE_KEY, PRICE_ROW
@@ -21,6 +22,10 @@ PRICE_FIELDS = ("intervention", *RAW_FIELDS.values())
 # From worst to mildest. The first two cost only the file; a blocking file stops the load.
 FAULTS = ("unreadable", "malformed", "blocking")
 
+# Records name their file by 96 bits of hash, which unlike the path have a small fixed width.
+_FILE_HASHES = {"path_xxhash": F.xxhash64, "path_murmur": F.hash}
+_FILE_KEY = tuple(_FILE_HASHES)
+
 
 def describe_paths(files: DataFrame, start: date, end: date) -> DataFrame:
     """Add ``folder``, ``file_name``, ``folder_date`` and the ``status`` of each file for a backfill of this range."""
@@ -124,18 +129,18 @@ def price_records(sections: DataFrame) -> DataFrame:
     )
 
 
-def file_verdicts(records: DataFrame) -> DataFrame:
+def file_verdicts(records: DataFrame, file_key: Sequence[str] = ("path",)) -> DataFrame:
     """Per file: its worst fault as ``status`` or else ``ok``, the first such ``error``, and its ``kept_rows``."""
     severity = F.array_position(F.lit(list(FAULTS)), F.col("fault"))
     problem = F.when(F.isnotnull("fault"), F.struct(severity.alias("severity"), "record_no", "fault", "error"))
     return (
         # Sound records collapse into one row per file by hashing. Only what is left is sorted to find the worst.
-        records.groupBy("path", problem.alias("problem"))
+        records.groupBy(*file_key, F.col("path").alias("name"), problem.alias("problem"))
         .agg(F.count("record_no").alias("kept_rows"))
-        .groupBy("path")
-        .agg(F.min("problem").alias("worst"), F.sum("kept_rows").alias("kept_rows"))
+        .groupBy(*file_key)
+        .agg(F.max("name").alias("name"), F.min("problem").alias("worst"), F.sum("kept_rows").alias("kept_rows"))
         .selectExpr(
-            "path",
+            "name AS path",
             "coalesce(worst.fault, 'ok') AS status",
             "if(worst.fault IN ('unreadable', 'malformed'), 0, kept_rows) AS kept_rows",
             "worst.error AS error",
@@ -175,16 +180,57 @@ def parse_reports(sections: DataFrame) -> ParsedReports:
     A damaged file is rejected whole, good records included. Among the rest the first record by folder name, file name
     and place in the file wins. Raises ``BlockedLoadError`` if an otherwise sound file holds a value that doesn't fit.
     """
-    records = checkpointed(price_records(sections))
-    verdicts = checkpointed(file_verdicts(records))
+    records, verdicts = _judged(sections)
     if blocking := verdicts.where("status = 'blocking'").orderBy("path").first():
         raise BlockedLoadError(f"{blocking.path}, {blocking.error}")
-    rejected = Summary(verdicts.where("status != 'ok'").select("path"), ["path"])
-    sound = rejected.attach_to(records.where("record_no IS NOT NULL"), "left_anti", salt_by="record_no")
-    order = F.struct(F.substring_index("path", "/", 1), file_name("path"), "record_no")
-    values = [*(name for name in PRICE_ROW.names if name not in PRICE_KEY), "path"]
-    first = sound.groupBy(*PRICE_KEY).agg(F.min_by(F.struct(*values), order).alias("first"))
-    return ParsedReports(verdicts, checkpointed(first.select(*PRICE_KEY, "first.*")))
+    files = _numbered(verdicts.where("status = 'ok'").select("path"), F.substring_index("path", "/", 1))
+    first = first_per_key(_placed(records, files).select(*PRICE_ROW.names, *_FILE_KEY, "place"), "place")
+    return ParsedReports(verdicts, checkpointed(files.attach_to(first).select(*PRICE_ROW.names, "path")))
+
+
+def unloaded_intervals(
+    sections: DataFrame, prices: DataFrame, pending: Sequence[str], start: date, end: date
+) -> DataFrame:
+    """The intervals of sound reports that are neither stored nor in a sound report of a ``pending`` folder.
+
+    Each comes with the values and ``path`` of its first record by path, the ``reason`` why a backfill from ``start`` to
+    ``end`` passes that file over, and the number of ``files`` that hold it.
+    """
+    records, verdicts = _judged(sections)
+    described = describe_paths(verdicts.where("status = 'ok'").select("path"), start, end).select(
+        "path",
+        F.expr("if(status = 'in_range', 'day_skipped', status) AS reason"),
+        F.col("folder").isin(list(pending)).eqNullSafe(True).alias("is_pending"),
+    )
+    files = _numbered(described, F.regexp_extract("path", "^[^/]*/?", 0))
+    firsts = (F.min_by(name, "place").alias(name) for name in (*PRICE_ROW.names, *_FILE_KEY) if name not in PRICE_KEY)
+    held = (F.count_distinct("file_no").alias("files"), F.bool_or("is_pending").alias("will_load"))
+    intervals = _placed(records, files).groupBy(*PRICE_KEY).agg(*firsts, *held)
+    unloaded = new_keys_only(checkpointed(intervals.where(~F.col("will_load"))), prices)
+    return files.attach_to(unloaded).select(*PRICE_ROW.names, "path", "reason", "files")
+
+
+def _file_key() -> dict[str, Column]:
+    return {name: hashed("path") for name, hashed in _FILE_HASHES.items()}
+
+
+def _judged(sections: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``price_records`` by file key, with the path only on a file's own row, and the ``file_verdicts``."""
+    keyed = price_records(sections).withColumns(_file_key())
+    records = checkpointed(keyed.withColumn("path", F.when(F.isnull("record_no"), F.col("path"))))
+    return records, checkpointed(file_verdicts(records, _FILE_KEY))
+
+
+def _numbered(files: DataFrame, group: Column) -> Summary:
+    """The files by key, with a ``file_no`` that follows their ``group`` and within it their path."""
+    numbered = running_total(files.withColumn("archive", F.lit(0)), ["archive"], ["path"], group, F.lit(1))
+    return Summary(numbered.selectExpr(*files.columns, "running AS file_no").withColumns(_file_key()), _FILE_KEY)
+
+
+def _placed(records: DataFrame, files: Summary) -> DataFrame:
+    """The records of the numbered files, with one number as their ``place``, so that choosing needs no sort."""
+    own = files.attach_to(records.where("record_no IS NOT NULL").drop("path"), salt_by="record_no")
+    return own.withColumn("place", F.shiftleft("file_no", 32) + F.col("record_no"))
 
 
 def _bind(sections: DataFrame, fields: Sequence[str], unpack) -> DataFrame:

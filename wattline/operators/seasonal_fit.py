@@ -5,6 +5,8 @@ chunk is summarised on its own, Spark adds the summaries up, and only their sum
 arithmetic, in ``seasonal_solver``.
 """
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -21,13 +23,16 @@ from wattline.operators.ordering import running_total
 from wattline.operators.seasonal_solver import MICROS_PER_DAY, Segments, solve, summarise
 from wattline.runtime import checkpointed, group_rows_limit
 
+log = logging.getLogger(__name__)
+
+_REGIONS_NAMED = 20
 _DOUBLES = pa.list_(pa.float64())
 _FIT = {"region": pa.string(), "fold": pa.int32()}
 _MODELS = pa.schema(
     _FIT
     | dict.fromkeys(["n", "first_at", "last_at"], pa.int64())
     | {"y_scale": pa.float64(), "changepoints": _DOUBLES, "intercept": pa.float64(), "slope": pa.float64()}
-    | {"deltas": _DOUBLES, "betas": _DOUBLES, "sigma": pa.float64(), "rmse": pa.float64()}
+    | {"deltas": _DOUBLES, "betas": _DOUBLES, "sigma": pa.float64(), "rmse": pa.float64(), "converged": pa.bool_()}
 )
 _SEGMENTS = pa.schema(
     _FIT
@@ -46,7 +51,7 @@ def fit_models(series: DataFrame, extents: DataFrame, folds: Column, min_rows: i
 
     ``extents`` are the checkpointed extents of the series, and ``folds`` gives the array of folds to fit for each.
     A model has its number of rows ``n``, their span from ``first_at`` to ``last_at`` in microseconds on the market
-    clock, and its coefficients.
+    clock, its coefficients, and whether the search for them ``converged``.
     """
     limit = group_rows_limit(series.sparkSession)
     rows = series.select("region", market_micros("ts").alias("at"), "y")
@@ -62,6 +67,14 @@ def fit_models(series: DataFrame, extents: DataFrame, folds: Column, min_rows: i
     return whole.unionByName(chunked)
 
 
+def report_unconverged(models: DataFrame) -> None:
+    """Warn if any of the checkpointed models didn't converge."""
+    unsettled = models.where(~F.col("converged"))
+    if count := unsettled.count():
+        regions = sorted({region for (region,) in unsettled.select("region").take(_REGIONS_NAMED)})
+        log.warning("%d fits had not converged when they were stopped, among them those of %s", count, regions)
+
+
 def _fit_whole(rows: DataFrame, fits: DataFrame, min_rows: int) -> DataFrame:
     def fit_region(region_rows: pa.Table, cutoffs: pa.Table) -> pa.Table:
         at, y = _in_time_order(region_rows)

@@ -27,7 +27,10 @@ NOISE_PRIOR = 0.5
 
 # A series with no more rows than parameters can be fitted exactly, which would leave the priors no weight at all.
 _LEAST_NOISE = 1e-5
-_MAX_STEPS = 200
+# A fit has converged once a step gains less than this per row, which is about the relative change of its error.
+_RELATIVE_TOLERANCE = 1e-10
+# Only a guard against a search that never ends. A fit that meets it is marked as not converged.
+_MAX_STEPS = 10_000
 _TOLERANCE = 1e-6
 
 
@@ -96,10 +99,10 @@ def solve(segments: Segments) -> dict:
     changepoints = (segments.first_at[1:] - first_at) / span
 
     if low == high:
-        mode, error = np.append(low / y_scale, np.zeros(1 + len(changepoints) + WAVES)), 0.0
+        mode, error, converged = np.append(low / y_scale, np.zeros(1 + len(changepoints) + WAVES)), 0.0, True
     else:
         units = np.repeat([1, MICROS_PER_DAY / span, 1 / y_scale], [width, width, 1])
-        mode, error = _Posterior(gram * np.outer(units, units), changepoints, size).mode()
+        mode, error, converged = _Posterior(gram * np.outer(units, units), changepoints, size).mode()
     return {
         "n": size,
         "first_at": first_at,
@@ -112,6 +115,7 @@ def solve(segments: Segments) -> dict:
         "betas": mode[-WAVES:],
         "sigma": math.sqrt(_best_variance(error, size)),
         "rmse": y_scale * math.sqrt(error / size),
+        "converged": converged,
     }
 
 
@@ -129,8 +133,8 @@ class _Posterior:
         self.ridge = np.repeat([LINE_PRIOR**-2, 0, WAVE_PRIOR**-2], [2, changes, WAVES])
         self.lasso = np.repeat([0, 1 / CHANGE_PRIOR, 0], [2, changes, WAVES])
 
-    def mode(self) -> tuple[np.ndarray, float]:
-        """The most probable parameters and their squared error, by Gauss-Newton steps from a flat line."""
+    def mode(self) -> tuple[np.ndarray, float, bool]:
+        """The most probable parameters, their squared error, and whether Gauss-Newton steps have converged on them."""
         point = np.zeros(len(self.ridge))
         point[0] = self.gram[:, 0, -1].sum() / self.size
         cost, error = self._cost(point)
@@ -140,11 +144,11 @@ class _Posterior:
                 if (trial := self._cost(point + share * step))[0] < cost:
                     break
             else:
-                break
+                return point, error, True
             gain, point, (cost, error) = cost - trial[0], point + share * step, trial
-            if gain < _TOLERANCE:
-                break
-        return point, error
+            if gain < _RELATIVE_TOLERANCE * self.size:
+                return point, error, True
+        return point, error, False
 
     def _factors(self, point: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each piece's line, the seasonal weights, and the weights of a Gram row that give its negated residual."""

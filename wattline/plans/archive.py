@@ -99,5 +99,12 @@ def ingest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.read().select(PRICE_ROW.names)
 
 
+def reconcile_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The intervals that some sound report holds but that the backfill would still leave unloaded, and why."""
+    prices, sections = inputs.prices(spark, data_dir), decode_sections(_files(spark, data_dir))
+    pending = inputs.backfill(spark, data_dir).pending(prices)
+    return reports.unloaded_intervals(sections, prices, pending, *inputs.BACKFILL_DAYS)
+
+
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_enough_splits(read_dataset(spark, data_dir, "report_files"), "path")

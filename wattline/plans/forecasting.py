@@ -62,7 +62,7 @@ FROM placed LEFT JOIN changepoints USING (region, place) WHERE n > 1
 
 def seasonal_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of each region's model: a piecewise-linear trend times daily and weekly seasonality."""
-    return forecasting.fit_history(_series(spark, data_dir)).drop("first_at", "last_at")
+    return forecasting.fit_history(_series(spark, data_dir)).drop("first_at", "last_at", "converged")
 
 
 def price_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:

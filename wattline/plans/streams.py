@@ -37,7 +37,7 @@ def stream_daily_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track how many of each day's 288 intervals the feed has delivered for every region."""
     counts = inputs.scratch_warehouse(spark, data_dir)["daily_completeness"]
     loading.track_completeness(stream_dataset(spark, data_dir, "price_feed"), counts, _run(spark)).awaitTermination()
-    return _rows(counts)
+    return _rows(counts).drop("slots", "off_grid")
 
 
 STREAM_DAILY_COMPLETENESS_SQL = f"""
@@ -83,7 +83,7 @@ def stream_negative_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each region's spells of negative prices as prices arrive, merging spells that a late row joins."""
     spells = inputs.scratch_warehouse(spark, data_dir)["negative_spells"]
     monitoring.track_negative_spells(_live_prices(spark, data_dir), spells, _run(spark)).awaitTermination()
-    return _rows(spells)
+    return _rows(spells).drop("batch")
 
 
 STREAM_NEGATIVE_SPELLS_SQL = NEGATIVE_PRICE_SPELLS_SQL
@@ -112,7 +112,7 @@ def stream_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
     errors = inputs.scratch_warehouse(spark, data_dir)["forecast_errors"]
     runs = stream_dataset(spark, data_dir, "forecast_runs")
     forecasts.track_forecast_error(runs, _live_prices(spark, data_dir), errors, _run(spark)).awaitTermination()
-    return _rows(errors).drop("error_total")
+    return _rows(errors).drop("error_total", "batch")
 
 
 STREAM_FORECAST_ERROR_SQL = f"""

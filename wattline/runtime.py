@@ -56,7 +56,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def group_rows_limit(spark: SparkSession) -> int:
-    """The most rows of one region that a task may model or export in one piece. Larger regions are split."""
+    """The most rows of one region that a task may model in one piece. Larger regions are split."""
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 

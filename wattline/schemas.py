@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     BooleanType,
     DataType,
@@ -28,6 +29,7 @@ TIMESTAMP_NTZ = TimestampNTZType()
 DATE = DateType()
 STRING = StringType()
 LONG = LongType()
+LONGS = ArrayType(LONG)
 DOUBLE = DoubleType()
 BOOLEAN = BooleanType()
 PRICE = DecimalType(10, 2)
@@ -113,6 +115,19 @@ PRICE_ANALYTICS = schema_of(
     is_anomaly=BOOLEAN,
 )
 
+# A region's prices over a half hour, a day or a month. The five prices are null if none of its rows has one.
+PRICE_BARS = schema_of(
+    region=STRING,
+    period_start=TIMESTAMP,
+    row_count=LONG,
+    priced_rows=LONG,
+    open_price=PRICE,
+    close_price=PRICE,
+    low_price=PRICE,
+    high_price=PRICE,
+    avg_price=DecimalType(12, 4),
+)
+
 # For each interval ``ds`` and region, the prediction and 95% band that were stored last, and their run.
 FORECAST_KEY = ("ds", "region")
 PRICE_FORECAST = schema_of(

@@ -1,10 +1,15 @@
 """The raw archive: one folder per day of zipped or plain report files, as a folder tree or as a table of files."""
 
-from collections.abc import Collection
+import calendar
+import re
+from collections.abc import Callable, Collection, Iterator
 from datetime import date
 from typing import Protocol
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.functions.paths import folder_date, is_report, top_folder
@@ -44,31 +49,49 @@ class TableArchive:
 
 
 class FolderArchive:
-    """An archive on a file system. Like all Spark scans it skips empty files and names starting with _ or a dot."""
+    """An archive on a file system.
+
+    Spark's scans pass over empty files and names that start with ``_`` or a dot. Those are found by listing the folders
+    and added. Executors read them through PyArrow, which must then know the file system too.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._root = Folder(spark, root)
 
-    def files(self, folders: Collection[str] = ("",)) -> DataFrame:
-        """Every file at any depth below these folders; by default the whole archive."""
-        if not folders:
-            return no_rows(self._spark, REPORT_FILES)
-        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return self._relative(reader.load([self._root.pattern(name) for name in folders]))
-
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """Every file as a stream, in the order of landing."""
-        reader = file_stream(self._spark, files_per_batch).format("binaryFile").schema(_BINARY_FILES)
-        return self._relative(reader.option("recursiveFileLookup", True).load(self._root.pattern()))
+    def folders(self, start: date, end: date) -> list[str]:
+        """The folders dated in this range."""
+        names = few_rows(self._spark, [(name,) for name in self._root.subfolders()], "folder string")
+        return [name for (name,) in names.where(folder_date("folder").between(start, end)).collect()]
 
     def listing(self, start: date, end: date) -> DataFrame:
-        names = few_rows(self._spark, [(name,) for name in self._root.subfolders()], "folder string")
-        dated = names.where(folder_date("folder").between(start, end))
-        return self.files([name for (name,) in dated.collect()]).select("path")
+        return self.reports(self.folders(start, end)).select("path")
 
     def reports(self, folders: Collection[str]) -> DataFrame:
-        return _reports_in(self.files(folders), folders)
+        return self._scan(folders).union(self.overlooked(folders))
+
+    def overlooked(self, folders: Collection[str]) -> DataFrame:
+        """The report files of these folders that a scan or a ``stream`` doesn't return."""
+        paths = [(path,) for name in folders for path in self._root.entries(name)]
+        listed = few_rows(self._spark, paths, "path string").where(is_report("path"))
+        unseen = listed.join(self._scan(folders).select("path"), "path", "left_anti")
+        found = [(path, *facts) for (path,) in unseen.collect() if (facts := self._root.facts(path))]
+        if not found:
+            return no_rows(self._spark, REPORT_FILES)
+        files = few_rows(self._spark, found, "path string, size long, modified_at timestamp")
+        content = _content_reader(self._root.uri)(F.when(F.col("size") > 0, F.col("path")))
+        return files.select("path", "modified_at", content.alias("content"))
+
+    def stream(self, start: date, end: date) -> DataFrame:
+        """The files of the folders dated in this range, as they land. No other folder is listed."""
+        reader = file_stream(self._spark).format("binaryFile").schema(_BINARY_FILES).option("recursiveFileLookup", True)
+        return self._relative(reader.load(f"{self._root.pattern()}*_{{{','.join(_date_patterns(start, end))}}}"))
+
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self._spark, REPORT_FILES)
+        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return _reports_in(self._relative(reader.load([self._root.pattern(name) for name in folders])), folders)
 
     def _relative(self, files: DataFrame) -> DataFrame:
         return files.select(
@@ -78,5 +101,33 @@ class FolderArchive:
         )
 
 
+def _content_reader(root: str) -> Callable[[Column], Column]:
+    """A function from paths below ``root`` to the files' bytes, which are empty for a null."""
+    uri = quote(re.sub(r"^s3[an]:", "s3:", root), safe="/:@")
+
+    @F.arrow_udf("binary")
+    def read_files(paths: pa.Array) -> pa.Array:
+        def read(path: str) -> bytes:
+            files, folder = FileSystem.from_uri(uri)
+            with files.open_input_file(f"{folder}/{path}") as file:
+                return file.read()
+
+        return pa.array([read(path) if path else b"" for path in paths.to_pylist()], pa.binary())
+
+    return read_files
+
+
+def _date_patterns(start: date, end: date) -> Iterator[str]:
+    """Wildcards for the dates of a range as YYYYMMDD: one for each whole year, whole month and remaining day."""
+    day = start.toordinal()
+    while day <= end.toordinal():
+        first = date.fromordinal(day)
+        month_end = first.replace(day=calendar.monthrange(first.year, first.month)[1])
+        spans = [(4, date(first.year, 1, 1), date(first.year, 12, 31)), (6, first.replace(day=1), month_end)]
+        digits, last = next(((n, last) for n, opens, last in spans if opens == first and last <= end), (8, first))
+        yield first.isoformat().replace("-", "")[:digits].ljust(8, "?")
+        day = last.toordinal() + 1
+
+
 def _reports_in(files: DataFrame, folders: Collection[str]) -> DataFrame:
     return files.where(top_folder("path").isin(list(folders)) & is_report("path"))

@@ -14,6 +14,10 @@ SCHEMAS = {
     "forecast_runs": schemas.FORECAST_RUNS,
 }
 
+# Of these the first row by path or ``seq`` is kept for good. Spark cuts a backlog by the files' times, which would
+# then decide in their place.
+FIRST_WINS = ("report_files", "price_feed")
+
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one input table with its declared schema."""
@@ -21,9 +25,13 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_dataset(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read one input table in place as a stream: the files it has now, oldest first, and any that land later."""
+    """Read one input table in place as a stream: the files it has now, oldest first, and any that land later.
+
+    ``files_per_batch`` doesn't apply to the ``FIRST_WINS`` tables, whose backlog is always one micro-batch.
+    """
+    reader = file_stream(spark, None if name in FIRST_WINS else files_per_batch)
     # The file source insists on a folder unless its path is a pattern. The braces make one that matches either.
-    return file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:

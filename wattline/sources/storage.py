@@ -2,15 +2,27 @@
 
 import re
 import uuid
+from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class FileFacts(NamedTuple):
+    """A file's size in bytes, and when it was last changed."""
+
+    size: int
+    modified_at: datetime
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store. Names and patterns are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        java = spark.sparkContext._jvm
+        self._hadoop_path = getattr(java, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(java, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._as_sequence = getattr(java, "scala.Predef").genericWrapArray
         root = self._hadoop_path(path)
         self._files = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.uri = self._files.makeQualified(root).toString().rstrip("/")
@@ -21,12 +33,11 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The entries that match a wildcard pattern, in order."""
-        return [self._relative(entry) for entry in self._glob(pattern)]
+        return self._relative(self._files.globStatus(self._hadoop_path(self.pattern() + pattern)))
 
-    def last(self, pattern: str) -> str | None:
-        """The greatest name that matches a wildcard pattern."""
-        entries = self._glob(pattern)
-        return self._relative(entries[-1]) if len(entries) else None
+    def entries(self, name: str) -> list[str]:
+        """Everything directly inside a subfolder."""
+        return self._relative(self._files.listStatus(self._path(name)))
 
     def subfolders(self) -> list[str]:
         """The folders directly inside this one."""
@@ -37,6 +48,12 @@ class Folder:
         """Whether there is a file or folder of this name."""
         return self._files.exists(self._path(name))
 
+    def facts(self, name: str) -> FileFacts | None:
+        """What the file system knows of a file; None for a folder."""
+        entry = self._files.getFileStatus(self._path(name))
+        modified_at = datetime.fromtimestamp(entry.getModificationTime() / 1000, UTC)
+        return FileFacts(entry.getLen(), modified_at) if entry.isFile() else None
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._path(name))
@@ -45,6 +62,10 @@ class Folder:
         finally:
             stream.close()
 
+    def create(self) -> None:
+        """Make this folder unless it exists."""
+        self._files.mkdirs(self._path(""))
+
     def create_text(self, name: str, text: str) -> None:
         """Make a small file appear whole, or raise ``FileExistsError`` if the name is taken."""
         target, draft = self._path(name), self._path(f"{name}.{uuid.uuid4().hex}.draft")
@@ -58,11 +79,22 @@ class Folder:
         if not self._files.rename(draft, target):
             raise FileExistsError(f"{self.uri}/{name}")
 
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file, unless it has been moved already."""
+        source, target = self._path(name), self._path(new_name)
+        if self._files.exists(source):
+            self._files.mkdirs(target.getParent())
+            if not self._files.rename(source, target) and self._files.exists(source):
+                raise OSError(f"Cannot move {self.uri}/{name} to {new_name}")
+
+    def discard(self, name: str) -> None:
+        """Delete a file or folder. Only for those that this run has made itself."""
+        self._files.delete(self._path(name), True)
+
     def _path(self, name: str):
         return self._hadoop_path(f"{self.uri}/{name}")
 
-    def _glob(self, pattern: str):
-        return self._files.globStatus(self._hadoop_path(self.pattern() + pattern)) or []
-
-    def _relative(self, entry) -> str:
-        return entry.getPath().toString().removeprefix(f"{self.uri}/")
+    def _relative(self, entries) -> list[str]:
+        # Joined in the JVM, a listing of any length costs three calls, and not as many for each entry.
+        paths = self._as_sequence(self._paths_of(entries)).mkString("\0").split("\0") if entries else []
+        return [path.removeprefix(f"{self.uri}/") for path in paths]

@@ -1,17 +1,19 @@
-"""Keyed, time-partitioned Parquet tables whose writes take effect wholly or not at all.
+"""Keyed tables kept as plain Parquet in ``market_month=`` or ``market_date=`` folders, which any tool can read.
 
-Spark's Parquet writer can't change several partitions at once, so a write takes two steps. Spark first writes the rows
-to new folders, ``write=<id>/part=<n>/<partition>=<value>``. A small version file then lists the folders that make up
-the table. Readers follow the latest version file, so they never see a stopped write, and no file is ever overwritten
-or deleted. A table takes one writer at a time.
+Spark's writer can't change several partitions at once. So Spark writes new rows to a staging folder, one marker file
+names the files that come and go, and they are then renamed into place. A write that stops before its marker changes
+nothing; one that stops after it is finished by whoever opens the table next. A table takes one writer at a time.
+
+A replaced file is deleted only if this run wrote it. Those of earlier runs are kept in ``_replaced``, which no reader
+looks at.
 """
 
 import json
 import uuid
-from collections import Counter
-from collections.abc import Collection, Iterable
-from dataclasses import dataclass, field
-from typing import Literal, NamedTuple
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,15 +25,24 @@ from wattline.runtime import cached
 from wattline.schemas import DATE, LONG, STRING, conform, extended, no_rows
 from wattline.sources.storage import Folder
 
+MARKER, STAGING, REPLACED = "_pending.json", "_staging", "_replaced"
+REGION_BUCKET = "region_bucket"
+
+_written_in_this_run: set[str] = set()
+
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, its unique key, and the time column whose market month or day partitions it."""
+    """A table's columns, its unique key, and the time column whose market month or day partitions it.
+
+    With ``region_buckets`` each month or day is cut further, by a hash of the region.
+    """
 
     schema: StructType
     keys: tuple[str, ...]
     time: str
     partition: Literal["market_month", "market_date"] = "market_month"
+    region_buckets: int | None = None
 
     @property
     def is_dated(self) -> bool:
@@ -43,6 +54,11 @@ class Layout:
         """How the rows of one day are sorted in a file."""
         return [*(key for key in self.keys if key != self.time), self.time]
 
+    @property
+    def folder_columns(self) -> list[str]:
+        """The columns that name a partition's folders."""
+        return [self.partition, REGION_BUCKET] if self.region_buckets else [self.partition]
+
     @property
     def parquet_options(self) -> dict[str, bool]:
         """Measured values and serial numbers rarely repeat, so building dictionaries of them is wasted work."""
@@ -53,34 +69,18 @@ class Layout:
         """A row's market day."""
         return F.col(self.time) if self.is_dated else market_day(self.time)
 
-    def partition_of(self, day: Column | None = None) -> Column:
-        """The partition of a market day; by default that of the row's own."""
-        day = self.day() if day is None else day
-        return (month_label(day) if self.partition == "market_month" else day.cast("string")).alias(self.partition)
-
-
-class Batch(NamedTuple):
-    """Names one micro-batch of one streaming query."""
-
-    stream: str
-    number: int
-
-
-@dataclass(frozen=True)
-class Version:
-    """The folders that make up a table, and the last micro-batch that each stream has written to it."""
-
-    number: int = 0
-    folders: list[str] = field(default_factory=list)
-    batches: dict[str, int] = field(default_factory=dict)
+    def folder_values(self, day: Column) -> list[Column]:
+        """The ``folder_columns`` of a row on this market day."""
+        period = month_label(day) if self.partition == "market_month" else day.cast("string")
+        return [period, F.pmod(F.xxhash64("region"), self.region_buckets)] if self.region_buckets else [period]
 
-    def folders_of(self, partitions: Collection[str]) -> list[str]:
-        """The folders of these partitions."""
-        return [name for name in self.folders if _partition(name) in partitions]
+    def partition_of(self, day: Column | None = None) -> Column:
+        """A row's partition on a market day, by default its own, as the folder's path after the first ``=``."""
+        return F.concat_ws(f"/{REGION_BUCKET}=", *self.folder_values(self.day() if day is None else day))
 
-    def has_applied(self, batch: Batch) -> bool:
-        """Whether this micro-batch is a replay of one that is already in the table."""
-        return self.batches.get(batch.stream, -1) >= batch.number
+    def file_pattern(self, partition: str | None = None) -> str:
+        """Wildcards for the files of one partition, or of all."""
+        return f"{self.partition}={partition or '/'.join('*' * len(self.folder_columns))}/*.parquet"
 
 
 class Table:
@@ -90,39 +90,31 @@ class Table:
         self.spark = spark
         self.layout = layout
         self.root = Folder(spark, path)
-        self._seen = Version()
 
-    def version(self) -> Version:
-        """The latest version; number 0 if the table doesn't exist."""
-        if self._seen.number == 0 or self.root.exists(_version_file(self._seen.number + 1)):
-            if name := self.root.last("_versions/*.json"):
-                self._seen = Version(**json.loads(self.root.read_text(name)))
-            elif any(not entry.startswith(("write=", "_", ".")) for entry in self.root.names("*")):
-                raise ValueError(f"{self.root.uri} holds other files; migrate them into a new folder first")
-        return self._seen
+    def files(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The data files of all partitions, or of those named."""
+        entries = self.root.names("*")
+        if any(not entry.startswith((f"{self.layout.partition}=", "_", ".")) for entry in entries):
+            raise ValueError(f"{self.root.uri} holds other files; migrate them into a new folder first")
+        if MARKER in entries:
+            self._finish(**json.loads(self.root.read_text(MARKER)))
+        patterns = [self.layout.file_pattern()] if partitions is None else map(self.layout.file_pattern, partitions)
+        return [name for pattern in patterns for name in self.root.names(pattern)]
 
     def is_empty(self) -> bool:
         """Whether the table has no rows."""
-        return not self.version().folders
+        return not self.files()
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of all partitions, or of those named, with the partition column last."""
-        version = self.version()
-        return self.read_folders(version.folders if partitions is None else version.folders_of(partitions))
+        """The rows of all partitions, or of those named, with the ``folder_columns`` last."""
+        return self._scan("", {"" if partitions is None else _folder(name) for name in self.files(partitions)})
 
-    def read_added_since(self, earlier: Version) -> DataFrame:
-        """The rows that appends have added after an earlier version."""
-        return self.read_folders(set(self.version().folders) - set(earlier.folders))
-
-    def read_folders(self, folders: Iterable[str]) -> DataFrame:
-        """The rows of some data folders, published or not."""
-        schema = extended(self.layout.schema, write=STRING, part=LONG, **{self.layout.partition: STRING})
-        paths = [self.root.pattern(name) for name in folders]
-        reader = self.spark.read.schema(schema).option("basePath", self.root.uri)
-        return (reader.parquet(*paths) if paths else no_rows(self.spark, schema)).drop("write", "part")
+    def read_added_since(self, earlier_files: Iterable[str]) -> DataFrame:
+        """The rows that appends have added since the table had these ``files``."""
+        return self._scan("", set(self.files()) - set(earlier_files))
 
     def partitions_of(self, rows: DataFrame, day: Column | None = None) -> set[str]:
-        """The partitions that ``rows`` fall in. There is at most one for each calendar day."""
+        """The partitions that ``rows`` fall in. Their number is bounded by the calendar."""
         return {name for (name,) in rows.select(self.layout.partition_of(day)).distinct().collect()}
 
     def stored_near(self, rows: DataFrame) -> DataFrame:
@@ -150,56 +142,66 @@ class Table:
             return rows
         return rows.join(self.stored_near(rows).hint("merge"), list(self.layout.keys), "left_anti")
 
-    def stage(self, rows: DataFrame, part: Column | None = None) -> list[str]:
-        """Write rows to new folders that no reader sees yet. ``part`` numbers rows that are to be published apart."""
-        layout, write = self.layout, f"write={uuid.uuid4().hex}"
-        if part is None:
-            # Given a constant to partition by, Spark would replace the sort below with one by month alone.
-            rows, target, parts = conform(rows, layout.schema), f"{write}/part=0", []
-        else:
-            rows = conform(rows.withColumn("part", part), extended(layout.schema, part=LONG))
-            target, parts = write, ["part"]
-        (
-            rows.withColumn("_day", layout.day())
-            # Unlike a repartition, a rebalance lets Spark split a large day over many tasks and merge small ones.
-            .hint("rebalance", *parts, "_day")
-            .select("*", layout.partition_of(F.col("_day")))
-            # Parquet's statistics can then skip other days, and within a day other regions.
-            .sortWithinPartitions(*parts, layout.partition, "_day", *layout.order)
-            .drop("_day")
-            .write.partitionBy(*parts, layout.partition)
-            .options(**layout.parquet_options)
-            .parquet(f"{self.root.uri}/{target}")
-        )
-        return self.root.names(f"{write}/part=*/{layout.partition}=*")
-
-    def publish(
-        self, base: Version, staged: Iterable[str], replacing: Collection[str] = (), batch: Batch | None = None
-    ) -> Version:
-        """Add staged folders to ``base`` in one step, in place of the partitions in ``replacing``.
-
-        Raises ``FileExistsError`` if another writer has published since ``base``.
+    @contextmanager
+    def staged(self, rows: DataFrame, part: Column | None = None) -> Iterator[str]:
+        """Write rows to a new folder that no reader sees, and that lasts as long as the block.
+
+        ``part`` numbers rows that are to be published apart; each number gets a subfolder ``part=<n>``.
         """
-        folders = [*(name for name in base.folders if _partition(name) not in replacing), *staged]
-        if base.number and folders == base.folders and batch is None:
-            return base
-        version = Version(base.number + 1, folders, base.batches | dict([batch] if batch else []))
-        self.root.create_text(_version_file(version.number), json.dumps(vars(version)))
-        self._seen = version
-        return version
-
-    def create(self) -> None:
-        """Create the table empty unless it exists."""
-        self.publish(self.version(), [])
+        layout, folder = self.layout, f"{STAGING}/{uuid.uuid4().hex}"
+        parts = {} if part is None else {"part": part}
+        try:
+            (
+                conform(rows.withColumns(parts), extended(layout.schema, **dict.fromkeys(parts, LONG)))
+                .withColumn("_day", layout.day())
+                .withColumns(dict(zip(layout.folder_columns[1:], layout.folder_values(F.col("_day"))[1:])))
+                # Unlike a repartition, a rebalance lets Spark split a large day over many tasks and merge small ones.
+                .hint("rebalance", *parts, "_day", *layout.folder_columns[1:])
+                .withColumn(layout.partition, layout.folder_values(F.col("_day"))[0])
+                # Parquet's statistics can then skip other days, and within a day other regions.
+                .sortWithinPartitions(*parts, *layout.folder_columns, "_day", *layout.order)
+                .drop("_day")
+                .write.partitionBy(*parts, *layout.folder_columns)
+                .options(**layout.parquet_options)
+                .parquet(f"{self.root.uri}/{folder}")
+            )
+            yield folder
+        finally:
+            if not self.root.exists(MARKER):
+                self.root.discard(folder)
+
+    def read_staged(self, folder: str) -> DataFrame:
+        """The rows of a staging folder that haven't been published yet."""
+        return self._scan(folder, [folder])
+
+    def publish(self, *staged: str, replacing: Collection[str] | None = ()) -> None:
+        """Add staged rows in one step, in place of the partitions in ``replacing``, or with None of all."""
+        replaced = self.files(replacing)
+        added = {
+            f"{folder}/{name}": f"{_folder(name)}/{uuid.uuid4().hex}.parquet"
+            for folder in staged
+            for name in self._staged_files(folder)
+        }
+        if not added and not replaced:
+            return
+        commit = {"added": added, "replaced": replaced, "aside": f"{REPLACED}/{uuid.uuid4().hex}"}
+        self.root.create_text(MARKER, json.dumps(commit))
+        self._finish(**commit)
+        own = [name for name in replaced if self.root.pattern(name) in _written_in_this_run]
+        for name in own if own != replaced else [""]:
+            self.root.discard(f"{commit['aside']}/{name}")
+        _written_in_this_run.difference_update(map(self.root.pattern, own))
+        _written_in_this_run.update(map(self.root.pattern, added.values()))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be new."""
-        self.publish(self.version(), self.stage(rows))
+        with self.staged(rows) as new:
+            self.publish(new)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        base = self.version()
-        self.publish(base, self.stage(rows), replacing=set(map(_partition, base.folders)))
+        with self.staged(rows) as new:
+            self.publish(new, replacing=None)
 
     def insert_absent(self, rows: DataFrame) -> None:
         """Add those of the rows, one per key, whose key isn't stored. Stored rows never change."""
@@ -207,46 +209,49 @@ class Table:
             self.append(rows)
             return
         with cached(rows):
-            self.publish(self.version(), self.stage(self.absent(rows)))
+            self.append(self.absent(rows))
 
-    def upsert(self, rows: DataFrame, remove: DataFrame | None = None, batch: Batch | None = None) -> DataFrame:
+    def upsert(self, rows: DataFrame, remove: DataFrame | None = None) -> None:
         """Store the rows, one per key, in place of any stored row with their key or with a key in ``remove``.
 
-        Only the partitions concerned are rewritten, and ``batch`` is recorded in the same step. Returns the rows as
-        they were stored.
+        Only the partitions concerned are rewritten. Which of their rows stay is found from the key columns alone, and
+        whole rows are read only where some do.
         """
-        base, keys = self.version(), list(self.layout.keys)
-        staged = self.stage(rows)
-        written = self.read_folders(staged)
-        displaced, touched = written.select(keys), set(map(_partition, staged))
-        if remove is not None and base.folders:
-            displaced, touched = displaced.union(remove.select(keys)), touched | self.partitions_of(remove)
-        if overlap := base.folders_of(touched):
-            staged += self.stage(self.read_folders(overlap).join(displaced.hint("merge"), keys, "left_anti"))
-        self.publish(base, staged, replacing=touched, batch=batch)
-        return written
-
-    def compact(self, most_writes: int = 1) -> None:
-        """Rewrite each partition that has gathered more writes than this, as streams make them do."""
-        base = self.version()
-        scattered = {name for name, writes in Counter(map(_partition, base.folders)).items() if writes > most_writes}
-        if scattered:
-            self.publish(base, self.stage(self.read_folders(base.folders_of(scattered))), replacing=scattered)
-
-    def unused_folders(self) -> list[str]:
-        """Folders that were replaced or never published. They can go once no running job reads or writes them."""
-        unused = set(self.root.names("write=*/part=*/*=*")) - set(self.version().folders)
-        return [f"{self.root.uri}/{name}" for name in sorted(unused)]
-
-
-def part_of(folder: str) -> int:
-    """The part of a write that a staged folder belongs to."""
-    return int(folder.split("/")[1].removeprefix("part="))
-
-
-def _partition(folder: str) -> str:
-    return folder.rpartition("=")[2]
-
-
-def _version_file(number: int) -> str:
-    return f"_versions/{number:012d}.json"
+        keys = list(self.layout.keys)
+        with self.staged(rows) as new:
+            touched = {_folder(name).partition("=")[2] for name in self._staged_files(new)}
+            if remove is not None and not self.is_empty():
+                touched |= self.partitions_of(remove)
+            if not self.files(touched):
+                self.publish(new)
+                return
+            displaced = self.read_staged(new).select(keys)
+            displaced = displaced if remove is None else displaced.union(remove.select(keys))
+            stored_keys = self.read(touched).select(self.layout.order)
+            with (
+                cached(stored_keys.join(displaced.hint("merge"), keys, "left_anti")) as staying,
+                self.staged(self.stored_near(staying).join(staying.hint("merge"), keys, "left_semi")) as kept,
+            ):
+                self.publish(new, kept, replacing=touched)
+
+    def _finish(self, added: dict[str, str], replaced: list[str], aside: str) -> None:
+        """Carry out the commit that the marker describes. File names are unique, so repeating a step does nothing."""
+        for name in replaced:
+            self.root.move(name, f"{aside}/{name}")
+        for staged_name, name in added.items():
+            self.root.move(staged_name, name)
+        self.root.move(MARKER, f"{aside}/{MARKER}")
+
+    def _staged_files(self, folder: str) -> list[str]:
+        return [name.removeprefix(f"{folder}/") for name in self.root.names(f"{folder}/{self.layout.file_pattern()}")]
+
+    def _scan(self, base: str, names: Collection[str]) -> DataFrame:
+        schema = extended(self.layout.schema, **dict.fromkeys(self.layout.folder_columns, STRING))
+        if not names:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root.uri}/{base}")
+        return reader.parquet(*map(self.root.pattern, sorted(names))).select(schema.names)
+
+
+def _folder(file: str) -> str:
+    return file.rpartition("/")[0]

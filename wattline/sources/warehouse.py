@@ -10,6 +10,7 @@ from wattline.schemas import (
     DOUBLE,
     FORECAST_KEY,
     LONG,
+    LONGS,
     POWER,
     PRICE,
     PRICE_KEY,
@@ -52,10 +53,16 @@ ROLLING_METRICS = Layout(
     keys=PRICE_KEY,
     time="ts",
     partition="market_date",
+    region_buckets=16,
 )
 
+BARS = Layout(schemas.PRICE_BARS, keys=("region", "period_start"), time="period_start")
+
+# With the counts goes what they count: a bit for each slot, and the times of day that were quoted off the grid.
 COMPLETENESS = Layout(
-    schema_of(market_day=DATE, region=STRING, intervals=LONG, missing=LONG, is_complete=BOOLEAN),
+    schema_of(
+        market_day=DATE, region=STRING, intervals=LONG, missing=LONG, is_complete=BOOLEAN, slots=LONGS, off_grid=LONGS
+    ),
     keys=("market_day", "region"),
     time="market_day",
 )
@@ -67,19 +74,30 @@ LIVE_SCORES = Layout(
     keys=PRICE_KEY,
     time="ts",
 )
+
+# These rows are sums, so each names the micro-batch that changed it last, which a replay then doesn't add again.
 NEGATIVE_SPELLS = Layout(
-    schema_of(region=STRING, start_ts=TIMESTAMP, end_ts=TIMESTAMP, intervals=LONG, min_price=PRICE),
+    schema_of(region=STRING, start_ts=TIMESTAMP, end_ts=TIMESTAMP, intervals=LONG, min_price=PRICE, batch=STRING),
     keys=("region", "start_ts"),
     time="start_ts",
 )
 FORECAST_ERRORS = Layout(
-    schema_of(region=STRING, run_ts=TIMESTAMP, matched_rows=LONG, mae=DOUBLE, last_ts=TIMESTAMP, error_total=DOUBLE),
+    schema_of(
+        region=STRING,
+        run_ts=TIMESTAMP,
+        matched_rows=LONG,
+        mae=DOUBLE,
+        last_ts=TIMESTAMP,
+        error_total=DOUBLE,
+        batch=STRING,
+    ),
     keys=("region", "run_ts"),
     time="run_ts",
 )
 
 # What a stream has seen so far, so that it can recognise a repeat or find a partner after any delay.
 SEEN_PRICES = Layout(schema_of(ts=TIMESTAMP, region=STRING, price=PRICE), keys=PRICE_KEY, time="ts")
+SEEN_FILES = Layout(schema_of(folder_date=DATE, path=STRING), keys=("path",), time="folder_date")
 SEEN_FORECASTS = Layout(
     schema_of(ts=TIMESTAMP, region=STRING, run_ts=TIMESTAMP, yhat=DOUBLE), keys=(*PRICE_KEY, "run_ts"), time="ts"
 )
@@ -97,6 +115,9 @@ LAYOUTS = {
     "live_scores": LIVE_SCORES,
     "negative_spells": NEGATIVE_SPELLS,
     "forecast_errors": FORECAST_ERRORS,
+    "half_hour_bars": BARS,
+    "day_bars": BARS,
+    "month_bars": BARS,
 }
 
 

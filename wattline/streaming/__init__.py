@@ -6,5 +6,5 @@ stretch of time that it touches. Every job can be stopped and started again on i
 repeating rows.
 
 Where the first row of a key wins, that is the first by ``seq`` or path within the earliest micro-batch that has the
-key. How the input is cut into batches then doesn't matter, as long as its files land in that order.
+key. Those inputs are never cut within a backlog, so a row loses its place only by landing after its key was stored.
 """

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wattline.operators.forecast_review import actual_prices, latest_forecasts, usable_predictions, with_actuals
 from wattline.runtime import cached, run_concurrently
 from wattline.schemas import FORECAST_KEY
-from wattline.sources.tables import Batch, Table
+from wattline.sources.tables import Table
 from wattline.sources.warehouse import SEEN_FORECASTS, SEEN_PRICES
 from wattline.streaming.runner import Run
 
@@ -15,7 +15,7 @@ from wattline.streaming.runner import Run
 def upsert_forecasts(runs: DataFrame, forecasts: Table, run: Run) -> StreamingQuery:
     """Keep the forecast of the latest run for each interval. An older run that comes late only fills in gaps."""
 
-    def write(arrived: DataFrame, _: Batch) -> None:
+    def write(arrived: DataFrame, _: str) -> None:
         with cached(latest_forecasts(arrived)) as latest:
             stored = forecasts.stored_near(latest).selectExpr(*FORECAST_KEY, "run_ts AS stored_run")
             compared = latest.join(stored.hint("merge"), list(FORECAST_KEY), "left")
@@ -30,18 +30,17 @@ def track_forecast_error(runs: DataFrame, prices: DataFrame, errors: Table, run:
     seen_forecasts = Table(spark, run.memory("forecasts"), SEEN_FORECASTS)
     seen_prices = Table(spark, run.memory("prices"), SEEN_PRICES)
 
-    def write(arrived: DataFrame, batch: Batch) -> None:
+    def write(arrived: DataFrame, batch: str) -> None:
         with (
             cached(arrived.where("run_ts IS NOT NULL").select(SEEN_FORECASTS.schema.names).distinct()) as predicted,
             cached(arrived.where("run_ts IS NULL").select(SEEN_PRICES.schema.names)) as priced,
         ):
             new_forecasts, new_prices = seen_forecasts.absent(predicted), seen_prices.absent(priced)
             # The errors go first and are marked with the batch, so a replay only completes what has been seen.
-            if not errors.version().has_applied(batch):
-                all_prices = new_prices.unionByName(seen_prices.stored_near(predicted).select(priced.columns))
-                waiting = seen_forecasts.stored_near(priced).select(predicted.columns)
-                pairs = with_actuals(new_forecasts, all_prices).unionByName(with_actuals(waiting, new_prices))
-                _add_errors(pairs, errors, batch)
+            all_prices = new_prices.unionByName(seen_prices.stored_near(predicted).select(priced.columns))
+            waiting = seen_forecasts.stored_near(priced).select(predicted.columns)
+            pairs = with_actuals(new_forecasts, all_prices).unionByName(with_actuals(waiting, new_prices))
+            _add_errors(pairs, errors, batch)
             run_concurrently(
                 spark, lambda: seen_forecasts.append(new_forecasts), lambda: seen_prices.append(new_prices)
             )
@@ -49,13 +48,16 @@ def track_forecast_error(runs: DataFrame, prices: DataFrame, errors: Table, run:
     return run.start(usable_predictions(runs).unionByName(actual_prices(prices), allowMissingColumns=True), write)
 
 
-def _add_errors(pairs: DataFrame, errors: Table, batch: Batch) -> None:
+def _add_errors(pairs: DataFrame, errors: Table, batch: str) -> None:
     keys = list(errors.layout.keys)
     terms = pairs.selectExpr(*keys, "1L AS matched_rows", "abs(yhat - price) AS error_total", "ts AS last_ts")
-    with cached(_totals(terms, keys)) as added:
-        stored = errors.stored_near(added).join(added, keys, "left_semi").select(added.columns)
-        totals = _totals(added.union(stored), keys)
-        errors.upsert(totals.withColumn("mae", F.expr("error_total / matched_rows")), batch=batch)
+    with (
+        cached(_totals(terms, keys)) as added,
+        cached(errors.stored_near(added).join(added, keys, "left_semi")) as stored,
+    ):
+        if stored.where(F.col("batch") == batch).isEmpty():
+            totals = _totals(added.union(stored.select(added.columns)), keys)
+            errors.upsert(totals.withColumns({"mae": F.expr("error_total / matched_rows"), "batch": F.lit(batch)}))
 
 
 def _totals(rows: DataFrame, keys: list[str]) -> DataFrame:

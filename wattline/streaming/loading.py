@@ -12,9 +12,11 @@ from wattline.jobs.ingest import list_rejected
 from wattline.market import DAY, SLOT, SLOTS_PER_DAY
 from wattline.operators import feed as feed_rows
 from wattline.operators.reports import parse_reports, reports_in_range
-from wattline.runtime import cached, run_concurrently, with_enough_splits
+from wattline.runtime import cached, checkpointed, run_concurrently, with_enough_splits
+from wattline.sources.archive import FolderArchive
 from wattline.sources.reports import decode_sections
-from wattline.sources.tables import Batch, Table
+from wattline.sources.tables import Table
+from wattline.sources.warehouse import SEEN_FILES
 from wattline.streaming.runner import Run
 
 
@@ -22,22 +24,32 @@ def ingest_reports(
     files: DataFrame, prices: Table, rejected: Table, start: date, end: date, run: Run
 ) -> StreamingQuery:
     """Load report files as they land, by the rules of the batch load, except that no folder is skipped as complete."""
+    return run.start(_in_range(files, start, end), lambda landed, _: _load_reports(landed, prices, rejected))
 
-    def write(landed: DataFrame, _: Batch) -> None:
-        parsed = parse_reports(decode_sections(with_enough_splits(landed, "path")))
-        run_concurrently(
-            landed.sparkSession,
-            lambda: list_rejected(parsed, rejected),
-            lambda: prices.insert_absent(parsed.candidates),
-        )
 
-    return run.start(reports_in_range(files, start, end).select("path", "content"), write)
+def watch_archive(archive: FolderArchive, prices: Table, rejected: Table, start: date, end: date, run: Run) -> None:
+    """``ingest_reports`` from a folder tree, until the stream ends.
+
+    Files that Spark's file source overlooks start no micro-batch. They join the next one, or are loaded at the end.
+    """
+    seen = Table(prices.spark, run.memory("overlooked"), SEEN_FILES)
+
+    def write(landed: DataFrame | None = None, _: str = "") -> None:
+        found = reports_in_range(archive.overlooked(archive.folders(start, end)), start, end)
+        fresh = checkpointed(seen.absent(found))
+        files = fresh.select("path", "content")
+        if landed is not None or not files.isEmpty():
+            _load_reports(files if landed is None else landed.union(files), prices, rejected)
+            seen.append(fresh)
+
+    run.start(_in_range(archive.stream(start, end), start, end), write).awaitTermination()
+    write()
 
 
 def insert_prices(feed: DataFrame, prices: Table, quarantine: Table, run: Run) -> StreamingQuery:
     """Insert the first accepted row of each new interval, however late, and quarantine the rows that are refused."""
 
-    def write(delivered: DataFrame, _: Batch) -> None:
+    def write(delivered: DataFrame, _: str) -> None:
         with cached(feed_rows.condense(feed_rows.check_feed(delivered))) as rows:
             prices.insert_absent(feed_rows.accepted(rows))
             quarantine.insert_absent(feed_rows.refused(rows))
@@ -48,15 +60,39 @@ def insert_prices(feed: DataFrame, prices: Table, quarantine: Table, run: Run) -
 def track_completeness(feed: DataFrame, counts: Table, run: Run, slots: int = SLOTS_PER_DAY) -> StreamingQuery:
     """Keep each region's number of distinct intervals per market day.
 
-    The state is one small row per region and day: a bit for each of its slots, and any seconds quoted off the grid.
+    The table is the stream's only memory: each row keeps the intervals that it counts, and a micro-batch merges just
+    the days that it touches. Merging an interval twice changes nothing.
     """
-    days = _distinct_intervals(feed_rows.accepted_rows(feed))
-    graded = days.selectExpr("*", f"{slots} - intervals AS missing", f"intervals >= {slots} AS is_complete")
-    return run.start(graded, lambda changed, _: counts.upsert(changed), mode="update")
+    keys, marks = list(counts.layout.keys), ["slots", "off_grid"]
+
+    def write(delivered: DataFrame, _: str) -> None:
+        with cached(_marked_days(feed_rows.accepted_rows(delivered))) as new:
+            stored = counts.stored_near(new).select(*keys, F.struct(*marks).alias("stored"))
+            merged = new.join(stored.hint("merge"), keys, "left").selectExpr(
+                *keys,
+                "coalesce(zip_with(slots, stored.slots, (ours, theirs) -> ours | theirs), slots) AS slots",
+                "coalesce(array_union(off_grid, stored.off_grid), off_grid) AS off_grid",
+            )
+            intervals = F.expr("aggregate(slots, bigint(size(off_grid)), (count, word) -> count + bit_count(word))")
+            graded = {"intervals": intervals, "missing": slots - intervals, "is_complete": intervals >= slots}
+            counts.upsert(merged.withColumns(graded))
+
+    return run.start(feed, write)
 
 
-def _distinct_intervals(rows: DataFrame) -> DataFrame:
-    """An exact count of the distinct times per day and region, which Spark doesn't offer for streams."""
+def _in_range(files: DataFrame, start: date, end: date) -> DataFrame:
+    return reports_in_range(files, start, end).select("path", "content")
+
+
+def _load_reports(files: DataFrame, prices: Table, rejected: Table) -> None:
+    parsed = parse_reports(decode_sections(with_enough_splits(files, "path")))
+    run_concurrently(
+        files.sparkSession, lambda: list_rejected(parsed, rejected), lambda: prices.insert_absent(parsed.candidates)
+    )
+
+
+def _marked_days(rows: DataFrame) -> DataFrame:
+    """Per day and region: a bit for each of the ``slots`` that has a row, and the times of day ``off_grid``."""
     slot, words = micros(SLOT), range(math.ceil(SLOTS_PER_DAY / 64))
     marked = rows.withColumn("at", F.pmod(market_micros("ts"), micros(DAY))).selectExpr(
         "ts",
@@ -65,6 +101,7 @@ def _distinct_intervals(rows: DataFrame) -> DataFrame:
         f"if(at % {slot} = 0, shiftleft(1L, int(at div {slot} % 64)), 0) AS bit",
         f"if(at % {slot} = 0, NULL, at) AS off_grid",
     )
-    on_grid = " + ".join(f"bit_count(bit_or(if(word = {word}, bit, 0)))" for word in words)
-    days = marked.groupBy(market_day("ts").alias("market_day"), "region")
-    return days.agg(F.expr(f"bigint({on_grid} + size(collect_set(off_grid))) AS intervals"))
+    return marked.groupBy(market_day("ts").alias("market_day"), "region").agg(
+        F.array(*(F.expr(f"bit_or(if(word = {word}, bit, 0))") for word in words)).alias("slots"),
+        F.collect_set("off_grid").alias("off_grid"),
+    )

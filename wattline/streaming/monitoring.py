@@ -15,7 +15,7 @@ from wattline.operators.rolling import days_in_reach, with_rolling_metrics
 from wattline.operators.runs import merge_spans
 from wattline.runtime import cached
 from wattline.sources.models import load_anomaly_model, save_anomaly_model
-from wattline.sources.tables import Batch, Table
+from wattline.sources.tables import Table
 from wattline.sources.warehouse import SEEN_PRICES
 from wattline.streaming.runner import Run
 
@@ -23,11 +23,12 @@ from wattline.streaming.runner import Run
 def maintain_rolling_metrics(prices: DataFrame, metrics: Table, run: Run) -> StreamingQuery:
     """Keep every row's rolling mean and volatility, restating the week after each late row.
 
-    The table holds the prices too, so it is the stream's only memory. A row that it already has is ignored.
+    The table holds the prices too, so it is the stream's only memory. A row that it already has is ignored, and a late
+    one rewrites only the days that it affects, in its region's bucket.
     """
     columns = ["region", "ts", "price"]
 
-    def write(arrived: DataFrame, _: Batch) -> None:
+    def write(arrived: DataFrame, _: str) -> None:
         if metrics.is_empty():
             metrics.upsert(with_rolling_metrics(arrived))
             return
@@ -46,7 +47,7 @@ def raise_spike_alerts(feed: DataFrame, history: DataFrame, alerts: Table, run:
     baselines = spikes.baselines(history)
     judged = Table(feed.sparkSession, run.memory("judged"), SEEN_PRICES)
 
-    def write(delivered: DataFrame, _: Batch) -> None:
+    def write(delivered: DataFrame, _: str) -> None:
         with cached(first_deliveries(delivered)) as first, cached(judged.absent(first)) as fresh:
             # Alerts go first: if the job stops in between, the rows are judged again and their alerts are recognised.
             alerts.insert_absent(spikes.keep_spikes(spikes.with_z_scores(fresh, baselines), kind=spikes.WIDE_Z_SCORE))
@@ -58,19 +59,14 @@ def raise_spike_alerts(feed: DataFrame, history: DataFrame, alerts: Table, run:
 def track_negative_spells(prices: DataFrame, spells: Table, run: Run) -> StreamingQuery:
     """Keep the current spells of negative prices. A late row may extend or join spells, whose old forms then vanish."""
 
-    def write(negative: DataFrame, batch: Batch) -> None:
-        if spells.version().has_applied(batch):
-            return
+    def write(negative: DataFrame, batch: str) -> None:
         if spells.is_empty():
-            spells.upsert(negative_spells(negative), batch=batch)
+            spells.append(negative_spells(negative).withColumn("batch", F.lit(batch)))
             return
-        with cached(negative_spells(negative)) as new:
-            reach = new.groupBy("region").agg(
-                shift(F.min("start_ts"), SLOT, -1).alias("earliest"), shift(F.max("end_ts"), SLOT).alias("latest")
-            )
-            stored = Summary(reach).attach_to(spells.read(), salt_by="start_ts")
-            with cached(stored.where("end_ts >= earliest AND start_ts <= latest").select(new.columns)) as near:
-                spells.upsert(merge_spans(new.union(near), ["region"], SPELL_MEASURES), remove=near, batch=batch)
+        with cached(negative_spells(negative)) as new, cached(_spells_touching(new, spells.read())) as near:
+            if near.where(F.col("batch") == batch).isEmpty():
+                merged = merge_spans(new.union(near.select(new.columns)), ["region"], SPELL_MEASURES)
+                spells.upsert(merged.withColumn("batch", F.lit(batch)), remove=near)
 
     return run.start(prices.where("price < 0").select("region", "ts", "price"), write)
 
@@ -87,10 +83,23 @@ def score_anomalies(feed: DataFrame, history: DataFrame, scores: Table, run: Run
         if model.is_learned:
             save_anomaly_model(spark, model, model_dir)
 
-    def write(delivered: DataFrame, _: Batch) -> None:
+    def write(delivered: DataFrame, _: str) -> None:
         rows = first_deliveries(delivered)
         if not model.is_learned and not rows.isEmpty():
             raise ValueError("The history has no row with both price and demand to learn from")
         scores.insert_absent(model.flag(rows))
 
     return run.start(feed, write)
+
+
+def _spells_touching(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored spells within a slot of the time that a region's new ones span. Other times are skipped in the scan."""
+    reach = Summary(
+        new.groupBy("region").agg(
+            shift(F.min("start_ts"), SLOT, -1).alias("earliest"), shift(F.max("end_ts"), SLOT).alias("latest")
+        )
+    )
+    bounds = reach.rows.selectExpr("unix_micros(min(earliest))", "unix_micros(max(latest))").first()
+    earliest, latest = (F.timestamp_micros(F.lit(bound or 0)) for bound in bounds)
+    recent = stored.where((F.col("end_ts") >= earliest) & (F.col("start_ts") <= latest))
+    return reach.attach_to(recent, salt_by="start_ts").where("end_ts >= earliest AND start_ts <= latest")

@@ -7,8 +7,6 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wattline.sources.tables import Batch
-
 
 @dataclass(frozen=True)
 class Run:
@@ -20,16 +18,16 @@ class Run:
     checkpoint: str
     every: timedelta | None = None
 
-    def start(self, rows: DataFrame, write: Callable[[DataFrame, Batch], None], mode: str = "append") -> StreamingQuery:
-        """Pass each micro-batch to ``write``. After a stop, the last one may be passed again under the same name."""
+    def start(self, rows: DataFrame, write: Callable[[DataFrame, str], None]) -> StreamingQuery:
+        """Pass each micro-batch to ``write`` with a name of its own. After a stop, the last may be passed again."""
 
         def write_batch(batch: DataFrame, number: int) -> None:
             # The query's id lives in its checkpoint, so it changes exactly when the batch numbers start over.
             stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            write(batch, Batch(stream or self.checkpoint, number))
+            write(batch, f"{stream or self.checkpoint}:{number}")
 
         pace = {"processingTime": f"{self.every.total_seconds():f} seconds"} if self.every else {"availableNow": True}
-        writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{self.checkpoint}/progress")
+        writer = rows.writeStream.option("checkpointLocation", f"{self.checkpoint}/progress")
         return writer.foreachBatch(write_batch).trigger(**pace).start()
 
     def memory(self, name: str) -> str:
