@@ -1,23 +1,35 @@
-"""The price, analytics and forecast tables in a relational database, over JDBC."""
+"""The price, analytics and forecast tables in a relational database, over JDBC.
+
+Spark's tasks commit one by one, and a task that is run again inserts its rows again. So they only ever fill a staging
+table, and the database moves the rows from there to their table in one transaction.
+"""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 from typing import Literal
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
-from wattline.runtime import is_local
+from wattline.runtime import checkpointed, is_local
 from wattline.schemas import STRING, TIMESTAMP, conform
 
+URL_SETTING = "spark.wattline.databaseUrl"
+CONNECTIONS_SETTING = "spark.wattline.databaseConnections"
+ZONED_TIME_SETTING = "spark.wattline.databaseZonedTime"
+
 # Wider than a region code may be, because files enforce no length and the database mustn't cut one off.
 TEXT_TYPE = "varchar(4000)"
+TEXT_KEY_TYPE = "varchar(64)"
 ROWS_PER_TRIP = 10_000
 
+Mode = Literal["append", "overwrite", "insert_absent", "upsert"]
+
+_ROW_NUMBER = "staged_row"
 # Derby takes rows twice as fast from writers that lock the table in turn as from writers that vie for its last page.
 _EMBEDDED_SETTINGS = {"derby.storage.rowLocking": "false", "derby.locks.waitTimeout": "-1"}
 
@@ -36,32 +48,79 @@ class Database:
     zoned_time: bool = False
 
     def write(
-        self, rows: DataFrame, table: str, schema: StructType, mode: Literal["append", "overwrite"] = "append"
+        self, rows: DataFrame, table: str, schema: StructType, mode: Mode = "append", keys: Sequence[str] = ()
     ) -> None:
-        """Add rows to a table or replace it. One that is absent is created with the column types of ``schema``."""
-        (
-            conform(rows, schema)
-            .withColumns({name: F.unix_micros(name) for name in self._stored_as_micros(schema)})
-            .write.format("jdbc")
-            .options(url=self.url, dbtable=table, createTableColumnTypes=_column_types(schema))
-            .options(batchsize=ROWS_PER_TRIP, numPartitions=self.connections)
-            .options(**self.properties)
-            .save(mode=mode)
-        )
-
-    def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-        """Read a table over several connections, each taking a stretch of its first time column.
+        """Write rows to a table wholly or not at all. One that is absent is created with the types of ``schema``.
 
-        A task that was lost just after its commit is run again and inserts its rows twice. Such exact copies are
-        dropped here.
+        ``insert_absent`` leaves a stored row of the same ``keys`` as it is, and ``upsert`` replaces it; both take one
+        row per key. The keys become a new table's primary key. Databases tend to ignore case or trailing spaces when
+        they compare, so a text takes part in it through a further column ``<name>_key`` that spells its bytes.
         """
+        if mode in ("insert_absent", "upsert") and not keys:
+            raise ValueError(f"Mode {mode} needs keys")
+        spelled = {f"{name}_key": _spelled(name) for name in keys if schema[name].dataType == STRING}
+        primary_key = [*(name for name in keys if schema[name].dataType != STRING), *spelled]
+        micros = {name: F.unix_micros(name) for name in self._stored_as_micros(schema)}
+        rows = conform(rows, schema).withColumns(micros | spelled)
+        types = _declared_types(schema) | dict.fromkeys(spelled, TEXT_KEY_TYPE)
+
+        with closing(self._connect(rows.sparkSession)) as connection:
+            session = _Session(connection)
+            with self._staged(session, rows, table, types) as staging:
+                same_key = " AND ".join(f'{table}."{name}" = staged."{name}"' for name in primary_key)
+                columns = _listed(rows.columns)
+                steps = [f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging.rows} staged"]
+                if not session.has_table(table):
+                    types = session.column_types(staging.table) | types
+                    steps.insert(0, _table_definition(table, {name: types[name] for name in rows.columns}, primary_key))
+                elif mode == "overwrite":
+                    steps.insert(0, f"DELETE FROM {table}")
+                elif mode == "insert_absent":
+                    steps[0] += f" WHERE NOT EXISTS (SELECT 1 FROM {table} WHERE {same_key})"
+                elif mode == "upsert":
+                    session.run(f"CREATE INDEX by_key_{uuid.uuid4().hex} ON {staging.table} ({_listed(primary_key)})")
+                    matching = f"SELECT 1 FROM {staging.table} staged WHERE {same_key}"
+                    steps.insert(0, f"DELETE FROM {table} WHERE EXISTS ({matching})")
+                session.run(*steps)
+
+    def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+        """Read every row of a table over several connections, each taking a stretch of its first time column."""
         time = _instants(schema)[0]
         span = f'SELECT MIN("{time}") AS earliest, MAX("{time}") AS latest FROM {table}'
         [(first, last)] = self._reader(spark).load(query=span).collect()
         stretches = {"partitionColumn": time, "lowerBound": first, "upperBound": last} if first != last else {}
         rows = self._reader(spark).load(dbtable=table, numPartitions=self.connections, **stretches)
         rows = rows.withColumns({name: F.timestamp_micros(name) for name in self._stored_as_micros(schema)})
-        return conform(rows, schema).distinct()
+        return conform(rows, schema)
+
+    @contextmanager
+    def _staged(self, session: "_Session", rows: DataFrame, table: str, types: dict[str, str]) -> Iterator["_Staging"]:
+        """Fill a new table for the length of a block. Rows are numbered first, to tell a retry from a true copy."""
+        numbered = checkpointed(rows.withColumn(_ROW_NUMBER, F.monotonically_increasing_id()))
+        staging = f"{table}_{uuid.uuid4().hex[:12]}"
+        try:
+            self._fill(numbered, staging, types)
+            has_retries = session.row_count(staging) != numbered.count()
+            yield _Staging(staging, f"(SELECT DISTINCT * FROM {staging})" if has_retries else staging)
+        finally:
+            if session.has_table(staging):
+                session.run(f"DROP TABLE {staging}")
+
+    def _fill(self, rows: DataFrame, table: str, types: dict[str, str]) -> None:
+        (
+            rows.write.format("jdbc")
+            .options(url=self.url, dbtable=table, createTableColumnTypes=", ".join(map(" ".join, types.items())))
+            .options(batchsize=ROWS_PER_TRIP, numPartitions=self.connections)
+            .options(**self.properties)
+            .save(mode="append")
+        )
+
+    def _connect(self, spark: SparkSession):
+        java = spark.sparkContext._jvm
+        # Spark's own way of connecting also finds the JDBC classes that were given with --jars.
+        settings = java.PythonUtils.toScalaMap(self.properties)
+        options = java.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(self.url, "unused", settings)
+        return java.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.format("jdbc").options(url=self.url, fetchsize=ROWS_PER_TRIP).options(**self.properties)
@@ -70,6 +129,20 @@ class Database:
         return [] if self.zoned_time else _instants(schema)
 
 
+@contextmanager
+def configured_database(spark: SparkSession) -> Iterator[Database]:
+    """The database that the session's settings describe. A local session that names none gets an embedded one."""
+    options = {
+        "connections": int(spark.conf.get(CONNECTIONS_SETTING, str(Database.connections))),
+        "zoned_time": spark.conf.get(ZONED_TIME_SETTING, "false").lower() == "true",
+    }
+    if url := spark.conf.get(URL_SETTING, None):
+        yield Database(url, **options)
+    else:
+        with embedded_database(spark) as embedded:
+            yield Database(embedded.url, **options)
+
+
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """A new in-memory Derby database for the length of a block. It opens no port, so it serves local sessions only."""
@@ -95,13 +168,74 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
         close("drop")
 
 
+@dataclass(frozen=True)
+class _Staging:
+    """A staging table, and SQL for its rows without those that a retried task inserted again."""
+
+    table: str
+    rows: str
+
+
+class _Session:
+    """The few statements that are sent over the application's own JDBC connection. No rows pass through it."""
+
+    def __init__(self, connection):
+        self._connection = connection
+
+    def run(self, *statements: str) -> None:
+        """Execute statements as one transaction."""
+        self._connection.setAutoCommit(False)
+        try:
+            with closing(self._connection.createStatement()) as sender:
+                for statement in statements:
+                    sender.executeUpdate(statement)
+            self._connection.commit()
+        except BaseException:
+            self._connection.rollback()
+            raise
+        finally:
+            self._connection.setAutoCommit(True)
+
+    def has_table(self, table: str) -> bool:
+        with suppress(Py4JJavaError):
+            return bool(self.column_types(table))
+        return False
+
+    def column_types(self, table: str) -> dict[str, str]:
+        with closing(self._connection.createStatement()) as sender:
+            columns = sender.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
+            places = range(1, columns.getColumnCount() + 1)
+            return {columns.getColumnName(place): columns.getColumnTypeName(place) for place in places}
+
+    def row_count(self, table: str) -> int:
+        with closing(self._connection.createStatement()) as sender:
+            result = sender.executeQuery(f"SELECT COUNT(*) FROM {table}")
+            result.next()
+            return result.getLong(1)
+
+
 def _instants(schema: StructType) -> list[str]:
     return [column.name for column in schema if column.dataType == TIMESTAMP]
 
 
-def _column_types(schema: StructType) -> str:
-    return ", ".join(
-        f"{column.name} {TEXT_TYPE if column.dataType == STRING else column.dataType.simpleString()}"
+def _declared_types(schema: StructType) -> dict[str, str]:
+    return {
+        column.name: TEXT_TYPE if column.dataType == STRING else column.dataType.simpleString()
         for column in schema
         if column.dataType == STRING or isinstance(column.dataType, DecimalType)
-    )
+    }
+
+
+def _spelled(text: str) -> Column:
+    return F.when(F.octet_length(text).between(1, 31), F.hex(text)).otherwise(F.sha2(text, 256))
+
+
+def _listed(columns: Sequence[str]) -> str:
+    return ", ".join(f'"{name}"' for name in columns)
+
+
+def _table_definition(table: str, types: dict[str, str], primary_key: Sequence[str]) -> str:
+    parts = [f'"{name}" {kind}{" NOT NULL" if name in primary_key else ""}' for name, kind in types.items()]
+    if primary_key:
+        parts.append(f"PRIMARY KEY ({_listed(primary_key)})")
+    return f"CREATE TABLE {table} ({', '.join(parts)})"
