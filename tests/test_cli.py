@@ -3,6 +3,7 @@ import pytest
 from tests import support
 from tests.support import assert_same, report, solution
 from wattline.cli import STREAMS, main
+from wattline.jobs.migrate import MigrationError
 from wattline.plans.spikes import TOP_SPIKES_SQL
 from wattline.schemas import PRICE_ROW
 from wattline.sources.database import embedded_database
@@ -26,8 +27,10 @@ def archive(tmp_path) -> list[str]:
 
 
 def test_the_stages_one_by_one(run, warehouse, archive, tmp_path):
-    assert "TOTAL" in run("ingest", *archive, "--dry-run") and warehouse["spot_prices"].is_empty()
-    run("ingest", *archive)
+    assert "TOTAL" in run("ingest", *archive, "--region-count", "2", "--dry-run") and warehouse["spot_prices"].is_empty()
+    run("ingest", *archive, "--region-count", "2")
+    run("rollup")
+    assert support.rows_of(warehouse["day_bars"].read(), "open_price", "close_price") == [(5, 15)] * 2
     assert "missing_intervals|WARN" in run("validate")
     run("analytics")
     run("forecast", "--region", "A", "--run-time", "2026-05-11T06:00")
@@ -43,22 +46,43 @@ def test_migrate_watch_refresh_and_compact(run, warehouse, archive, tiny_dir):
     migrated = warehouse["spot_prices"].read().count()
     run("watch", *archive)
     assert warehouse["spot_prices"].read().count() == migrated + 6
-    assert "HUB1" in run("refresh", "--archive", f"{tiny_dir}/report_files.parquet", "--packed", *MAY, "--retries", "0")
-    loaded = warehouse["spot_prices"].read().count()
-    assert "market_month=2026-05" in run("compact")
+    packed = ["--archive", f"{tiny_dir}/report_files.parquet", "--packed", *MAY]
+    assert "HUB1" in run("refresh", *packed, "--regions", f"{tiny_dir}/market_regions.parquet", "--retries", "0")
+    loaded, files = warehouse["spot_prices"].read().count(), warehouse["spot_prices"].files()
+    run("compact", "spot_prices")
     assert warehouse["spot_prices"].read().count() == loaded > migrated + 6
+    assert len(warehouse["spot_prices"].files()) < len(files)
+
+
+def test_a_complete_day_is_judged_by_the_configured_regions(spark, run, warehouse, archive, tmp_path):
+    data_dir = support.write_data_dir(tmp_path / "data", market_regions=[("A", None)])
+    regions = ["--regions", f"{data_dir}/market_regions.parquet"]
+    warehouse["spot_prices"].append(support.prices(spark, support.series("TRIAL", [1] * 288, support.at("2026-05-11"))))
+    assert "RUNS_20260511" not in run("ingest", *archive, *regions, "--dry-run")
+    findings = run("audit", *regions, "--start", "2026-05-11", "--end", "2026-05-11").replace(" ", "")
+    assert "|A|absent|0|" in findings and "|TRIAL|unlisted|288|" in findings and "|false|true|" in findings
+    with pytest.raises(SystemExit):
+        run("ingest", *archive)
 
 
 def test_prices_go_to_a_database_and_come_back(spark, run, warehouse):
     rows = support.prices(spark, support.series("A", [1, None, 3])).select(PRICE_ROW.names)
     warehouse["spot_prices"].append(rows)
     with embedded_database(spark) as database:
-        run("publish", "spot_prices", "--url", database.url, "--mode", "overwrite")
+        run("publish", "--url", database.url)
+        run("publish", "--url", database.url, "--table", "spot_prices")
         warehouse["spot_prices"].overwrite(rows.limit(0))
         run("migrate", "--source", "spot_prices", "--url", database.url)
     assert_same(warehouse["spot_prices"].read().select(rows.columns), rows)
 
 
+def test_a_database_table_with_exact_copies_is_not_migrated(spark, run):
+    with embedded_database(spark) as database:
+        database.write(support.prices(spark, support.series("A", [1]) * 2), "doubled", PRICE_ROW)
+        with pytest.raises(MigrationError, match="has 2 rows"):
+            run("migrate", "--source", "doubled", "--url", database.url)
+
+
 def test_a_ready_made_query_is_listed_shown_and_written(spark, tiny_dir, tmp_path, capsys):
     main(["queries"])
     assert "top_spikes: The 50 largest spikes" in capsys.readouterr().out

@@ -6,8 +6,10 @@ from datetime import timedelta
 import pytest
 
 from tests import support
+from tests.events import recorded
 from tests.support import MONDAY, at, feed_row, report, series, solution, zipped
 from wattline.market import DAY, HOUR, SLOT, WEEK
+from wattline.runtime import checkpointed
 
 QUERIES = support.ready_made_queries()
 WITH_SQL = [name for name, (_, statement) in QUERIES.items() if statement]
@@ -42,7 +44,7 @@ def awkward_dir(tmp_path_factory) -> str:
         *series("FLAT", [40] * 50),
         *series("ZERO", [0] * 3),
         *series("ONE", [12.5]),
-        *series("TWO", [1, 5000]),
+        *series("TWO", [1, 50]),
         *series("NONE", [None] * 4),
     ]
     spot = [
@@ -78,6 +80,7 @@ def awkward_dir(tmp_path_factory) -> str:
         "X_20260516/b.ZIP": zipped(report(solution(region="NEW"), solution("2026/5/11 0:10:0", "NEW", "9000"))),
         "X_20260516/c.zip": b"no zip",
         "X_20260231/a.csv": b"",
+        "X_20260601/a.csv": report(solution(region="JUNE")),
         "X_20260511/deep/a.csv": b"",
         "20260511/a.csv": b"",
         "X_20260511/a.txt": b"",
@@ -100,15 +103,22 @@ def empty_dir(tmp_path_factory) -> str:
 
 def check(spark, name: str, data_dir: str) -> int:
     query, statement = QUERIES[name]
-    result = query(spark, data_dir)
-    assert not [step for step in UNSCALABLE if step in support.physical_plan(result)]
-    rows = result.toArrow()
+    with recorded(spark) as work:
+        result = query(spark, data_dir)
+        rows = result.toArrow()
+    assert work.plans and not list(filter(work.ran, UNSCALABLE))
     assert support.largest_generated_method(result) < JIT_LIMIT
     if statement:
         support.assert_same(rows, support.run_sql(data_dir, statement))
     return rows.num_rows
 
 
+def test_a_cross_join_is_noticed_behind_a_checkpoint(spark, monkeypatch):
+    monkeypatch.setitem(QUERIES, "planted", (lambda *_: checkpointed(spark.range(3).crossJoin(spark.range(3))), None))
+    with pytest.raises(AssertionError, match="BroadcastNestedLoopJoin"):
+        check(spark, "planted", "")
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_sample_market(spark, sample_dir, name):
     assert check(spark, name, sample_dir) > 0
@@ -122,5 +132,5 @@ def test_awkward_rows_without_any_broadcast(spark, configure, awkward_dir, name)
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables(spark, empty_dir, name):
-    rows_that_remain = {"validate_prices": 1, "load_audit": 1, "daily_refresh_retry": 5}
+    rows_that_remain = {"validate_prices": 1, "load_audit": 1, "daily_refresh_retry": 5, "audit_configured_regions": 31}
     assert check(spark, name, empty_dir) == rows_that_remain.get(name, 0)

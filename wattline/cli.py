@@ -5,7 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wattline import plans
@@ -14,10 +14,13 @@ from wattline.jobs.exports import export_series
 from wattline.jobs.forecast import FORECAST_DAYS, forecast_and_store
 from wattline.jobs.ingest import Backfill, dry_run, ingest
 from wattline.jobs.migrate import migrate, read_old_table
+from wattline.jobs.publish import PUBLISHED, publish
 from wattline.jobs.refresh import RETRIES, RETRY_DELAY, DailyRefresh
+from wattline.jobs.rollups import build_rollups
 from wattline.jobs.validate import SECTIONS, validate
+from wattline.operators.region_audit import audit_regions
 from wattline.runtime import build_session
-from wattline.schemas import PRICE_ANALYTICS, PRICE_FORECAST, PRICE_ROW, SPOT_PRICES
+from wattline.schemas import SPOT_PRICES
 from wattline.sources.archive import FolderArchive, TableArchive
 from wattline.sources.database import Database
 from wattline.sources.datasets import SCHEMAS, stream_dataset
@@ -28,7 +31,6 @@ from wattline.streaming.runner import Run
 Arguments = argparse.Namespace
 
 SHOWN_ROWS = 100
-PUBLISHED = {"spot_prices": PRICE_ROW, "price_analytics": PRICE_ANALYTICS, "price_forecast": PRICE_FORECAST}
 STREAMS = (
     "spot_prices",
     "daily_completeness",
@@ -115,8 +117,21 @@ def _migrate(warehouse: Warehouse, options: Arguments) -> None:
 
 
 def _publish(warehouse: Warehouse, options: Arguments) -> None:
-    """Copy a stored table to the table of the same name in a relational database."""
-    _database(options).write(warehouse[options.table].read(), options.table, PUBLISHED[options.table], options.mode)
+    """Bring the keyed tables of a relational database up to date: add new prices, replace results."""
+    publish({name: warehouse[name].read() for name in options.table or PUBLISHED}, _database(options))
+
+
+def _rollup(warehouse: Warehouse, _: Arguments) -> None:
+    """Rebuild the half-hourly, daily and monthly price bars."""
+    build_rollups(warehouse["spot_prices"].read(), warehouse)
+
+
+def _audit(warehouse: Warehouse, options: Arguments) -> None:
+    """Check each day against the configured regions by name."""
+    regions = _regions(warehouse.spark, options)
+    audit = audit_regions(warehouse["spot_prices"].read(), regions, options.start, options.end)
+    audit.days.orderBy("market_day").show(SHOWN_ROWS, truncate=False)
+    audit.findings.orderBy("market_day", "region").show(SHOWN_ROWS, truncate=False)
 
 
 def _export(warehouse: Warehouse, options: Arguments) -> None:
@@ -124,20 +139,16 @@ def _export(warehouse: Warehouse, options: Arguments) -> None:
     export_series(warehouse["spot_prices"].read(), options.target)
 
 
-def _compact(warehouse: Warehouse, _: Arguments) -> None:
-    """Merge each partition's small writes, and print the folders that no table uses any more."""
-    for name in LAYOUTS:
-        table = warehouse[name]
-        table.compact()
-        for folder in table.unused_folders():
-            print(folder)
+def _compact(warehouse: Warehouse, options: Arguments) -> None:
+    """Rewrite a table that a stream has left in many small files."""
+    table = warehouse[options.table]
+    table.overwrite(table.read())
 
 
 def _watch(warehouse: Warehouse, options: Arguments) -> None:
     """Load report files as they land in a raw archive."""
-    files = FolderArchive(warehouse.spark, options.archive).stream(options.files_per_batch)
     tables, run = (warehouse["spot_prices"], warehouse["rejected_files"]), _run(warehouse, "reports", options)
-    loading.ingest_reports(files, *tables, options.start, options.end, run).awaitTermination()
+    loading.watch_archive(FolderArchive(warehouse.spark, options.archive), *tables, options.start, options.end, run)
 
 
 def _stream(warehouse: Warehouse, options: Arguments) -> None:
@@ -177,7 +188,12 @@ def _backfill(spark: SparkSession, options: Arguments) -> Backfill:
         archive = TableArchive(spark.read.schema(SCHEMAS["report_files"]).parquet(options.archive))
     else:
         archive = FolderArchive(spark, options.archive)
-    return Backfill(archive, options.start, options.end, options.region_count)
+    region_count = _regions(spark, options).count() if options.regions else options.region_count
+    return Backfill(archive, options.start, options.end, region_count)
+
+
+def _regions(spark: SparkSession, options: Arguments) -> DataFrame:
+    return spark.read.schema(SCHEMAS["market_regions"]).parquet(options.regions)
 
 
 def _database(options: Arguments) -> Database:
@@ -203,16 +219,18 @@ def _parser() -> argparse.ArgumentParser:
         own.set_defaults(action=action)
         return own
 
-    archive = argparse.ArgumentParser(add_help=False)
+    days = argparse.ArgumentParser(add_help=False)
+    days.add_argument("--start", required=True, type=date.fromisoformat, help="the first day")
+    days.add_argument("--end", required=True, type=date.fromisoformat, help="the last day")
+    archive = argparse.ArgumentParser(add_help=False, parents=[days])
     archive.add_argument("--archive", required=True, help="the folder that holds the day folders")
-    archive.add_argument("--start", required=True, type=date.fromisoformat, help="the first folder date")
-    archive.add_argument("--end", required=True, type=date.fromisoformat, help="the last folder date")
     backfill = argparse.ArgumentParser(add_help=False, parents=[archive])
     backfill.add_argument("--packed", action="store_true", help="the archive is a Parquet table with a row per file")
-    backfill.add_argument("--region-count", type=int, default=5, help="the regions of a complete day (default 5)")
+    market = backfill.add_mutually_exclusive_group(required=True)
+    market.add_argument("--regions", help="the Parquet table of the configured regions")
+    market.add_argument("--region-count", type=int, help="their number, if there is no such table")
     pace = argparse.ArgumentParser(add_help=False)
     pace.add_argument("--every", type=_seconds, metavar="SECONDS", help="keep running; by default stop when caught up")
-    pace.add_argument("--files-per-batch", type=int, help="the most files to take in one micro-batch")
     jdbc = argparse.ArgumentParser(add_help=False)
     jdbc.add_argument("--connections", type=int, default=Database.connections, help="the most to open at once")
     jdbc.add_argument("--zoned-time", action="store_true", help="the database's timestamps carry a zone")
@@ -230,16 +248,18 @@ def _parser() -> argparse.ArgumentParser:
     migration = command("migrate", _migrate, jdbc)
     migration.add_argument("--source", required=True, help="the table's Parquet folder, or with --url its name")
     migration.add_argument("--url", help="the JDBC address of the database that holds it")
-    publish = command("publish", _publish, jdbc)
-    publish.add_argument("table", choices=PUBLISHED, help="the table to copy")
-    publish.add_argument("--url", required=True, help="the JDBC address of the database")
-    publish.add_argument("--mode", required=True, choices=["append", "overwrite"], help="what to do if it exists")
+    publication = command("publish", _publish, jdbc)
+    publication.add_argument("--table", action="append", choices=PUBLISHED, help="repeatable; by default all three")
+    publication.add_argument("--url", required=True, help="the JDBC address of the database")
+    command("rollup", _rollup)
+    command("audit", _audit, days).add_argument("--regions", required=True, help="the table of the configured regions")
     command("export", _export).add_argument("--target", required=True, help="a folder that doesn't exist yet")
-    command("compact", _compact)
+    command("compact", _compact).add_argument("table", choices=LAYOUTS, help="the table to rewrite")
     command("watch", _watch, archive, pace)
     stream = command("stream", _stream, pace)
     stream.add_argument("table", choices=STREAMS, help="the table to keep current")
     stream.add_argument("--data", required=True, help="the folder with the input tables")
+    stream.add_argument("--files-per-batch", type=int, help="the most files in a micro-batch; the feed is never cut")
 
     commands.add_parser("queries", help=_list_queries.__doc__)
     query = commands.add_parser("query", help=_query.__doc__, description=_query.__doc__)

@@ -42,6 +42,12 @@ def daily_interval_counts(prices: DataFrame) -> DataFrame:
     return daily_tallies(prices).select("market_day", "region", "row_count")
 
 
+def on_days(prices: DataFrame, start: date, end: date) -> DataFrame:
+    """The rows of the market days from ``start`` to ``end``, both included, by a filter that reaches the scan."""
+    first, last = (datetime.combine(day, time(), MARKET_ZONE) for day in (start, end))
+    return prices.where((F.col("ts") >= first) & (F.col("ts") < last + DAY))
+
+
 def day_coverage(
     prices: DataFrame, region_count: int, slots: int = SLOTS_PER_DAY, between: tuple[date, date] | None = None
 ) -> DataFrame:
@@ -49,11 +55,8 @@ def day_coverage(
 
     A loaded day has exactly ``region_count`` regions, whatever their names, each with ``slots`` rows or more.
     """
-    if between is not None:
-        first, last = (datetime.combine(day, time(), MARKET_ZONE) for day in between)
-        prices = prices.where((F.col("ts") >= first) & (F.col("ts") < last + DAY))
     return (
-        daily_interval_counts(prices)
+        daily_interval_counts(prices if between is None else on_days(prices, *between))
         .groupBy("market_day")
         .agg(
             F.count("*").alias("regions"), F.min("row_count").alias("min_rows"), F.sum("row_count").alias("total_rows")

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattline.jobs.validate import validate
 from wattline.operators import quality
+from wattline.operators.region_audit import audit_regions
 from wattline.plans import inputs
 from wattline.plans.sql_parts import LOCAL_PRICES, SPIKES, exact_mean
 from wattline.runtime import scratch_folder
+from wattline.sources.datasets import read_dataset
 
 
 def daily_interval_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +33,28 @@ GROUP BY market_day HAVING regions = (SELECT count(*) FROM market_regions) AND m
 """
 
 
+def audit_configured_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each backfill day against the configured regions by name: is it complete, and would a load skip it?"""
+    regions = read_dataset(spark, data_dir, "market_regions")
+    return audit_regions(inputs.prices(spark, data_dir), regions, *inputs.BACKFILL_DAYS).days
+
+
+AUDIT_CONFIGURED_REGIONS_SQL = f"""
+WITH {LOCAL_PRICES}, counts AS (
+    SELECT market_day, region, count(*) AS n, region IN (SELECT region FROM market_regions) AS listed
+    FROM local_prices GROUP BY market_day, region
+)
+SELECT market_day, count(*) FILTER (listed AND n >= 288) AS complete_regions,
+       count(*) FILTER (listed AND n < 288) AS short_regions,
+       (SELECT count(*) FROM market_regions) - count(*) FILTER (listed) AS absent_regions,
+       count(*) FILTER (NOT listed) AS unlisted_regions,
+       complete_regions = (SELECT count(*) FROM market_regions) AS is_complete,
+       count(n) = (SELECT count(*) FROM market_regions) AND coalesce(min(n), 0) >= 288 AS is_skipped
+FROM (SELECT DATE '2026-05-01' + range::INT AS market_day FROM range(31)) LEFT JOIN counts USING (market_day)
+GROUP BY market_day
+"""
+
+
 def null_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of missing prices in each region that has any."""
     return quality.null_prices(quality.tallies(inputs.prices(spark, data_dir).where("price IS NULL")))
