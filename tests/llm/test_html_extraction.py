@@ -43,6 +43,8 @@ def test_suffix_order_and_repeats_equal_brute_force(marked, length):
         ("<article><header><h1>A</h1><p>x</header>B<aside>y</aside><div id=comments><article>z</article>", ["A", "B"]),
         ("<form><div class='has-sidebar'><main><p>A <span class=ad>x</span>B<form>y</form></main></div>", ["A B"]),
         ("<ul><li><a href=/>x</a><li><a href=/>y</a></ul><p>See <a href=/>A</a> here<p hidden>z", ["See A here"]),
+        ("<div>x</div><div><div><h1>A</h1></div><div>Long story</div></div><div><p>y</div>", ["A", "Long story"]),
+        ("<div><h1>A</h1><p>Lead</div><div>Long story</div>", ["A", "Lead", "Long story"]),
         ("<![odd[x]]><table><tr><td>A<td>B<tr><td class=sideMenu>x</table></i></div><!-- y -->C", ["A", "B", "C"]),
     ],
 )

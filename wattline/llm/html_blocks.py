@@ -71,7 +71,8 @@ class _Text(NamedTuple):
 
 def page_blocks(html: str) -> list[Block]:
     """The visible blocks in page order. Unclosed, stray and misnested tags are taken as a browser would, roughly."""
-    texts = _Splitter().split(html)
+    splitter = _Splitter()
+    texts = splitter.split(html)
     landmarks = {text.element.landmark for text in texts if not _is_chrome(text.element)}
     landmark = next((name for name in ("article", "main") if name in landmarks), None)
 
@@ -83,7 +84,23 @@ def page_blocks(html: str) -> list[Block]:
         is_menu = linked_chars > (0.9 if element.tag == "p" else 0.5) * len(text.replace(" ", ""))
         return CHROME if is_menu and element.tag != "h1" else UNMARKED
 
-    return [Block(text.text, role_of(*text), *text.element.containers) for text in texts]
+    blocks = [Block(text.text, role_of(*text), *text.element.containers) for text in texts]
+    headlines = [block for block, text in zip(blocks, texts) if block.role == UNMARKED and text.element.tag == "h1"]
+    return _within_story(blocks, headlines[0], splitter.parents) if len(headlines) == 1 else blocks
+
+
+def _within_story(blocks: list[Block], headline: Block, parents: list[int]) -> list[Block]:
+    """Make chrome of all outside the smallest container that holds the headline and most of the other text."""
+    chars = [0] * len(parents)
+    for block in blocks:
+        chars[block.container] += len(block.text) * (block.role == UNMARKED and block is not headline)
+    for container in reversed(range(1, len(parents))):
+        chars[parents[container]] += chars[container]
+    story = headline.container
+    while story and 2 * chars[story] <= chars[0]:
+        story = parents[story]
+    end = next((container for container in range(story + 1, len(parents)) if parents[container] < story), len(parents))
+    return [block if story <= block.container < end else block._replace(role=CHROME) for block in blocks]
 
 
 def _is_chrome(element: _Element) -> bool:
@@ -92,10 +109,13 @@ def _is_chrome(element: _Element) -> bool:
 
 
 class _Splitter(HTMLParser):
-    """Keeps the stack of open elements, and ends a block at every tag that isn't inline."""
+    """Keeps the stack of open elements, and ends a block at every tag that isn't inline.
+
+    Containers are numbered as they open, the page itself being 0, and ``parents`` has the one around each.
+    """
 
     def split(self, html: str) -> list[_Text]:
-        self.open, self.open_tags, self.container_count = [_Element()], Counter(), 0
+        self.open, self.open_tags, self.parents = [_Element()], Counter(), [0]
         self.texts, self.pieces, self.linked_chars, self.block = [], [], 0, self.open[0]
         self.feed(html)
         self.close()
@@ -155,8 +175,8 @@ class _Splitter(HTMLParser):
         landmark = next((name for name in ("article", "main") if name in (tag, attributes.get("role"))), "")
         containers = parent.containers
         if tag in CONTAINER_TAGS:
-            self.container_count += 1
-            containers = (containers[-1], self.container_count)
+            containers = (containers[-1], len(self.parents))
+            self.parents.append(containers[0])
         return _Element(
             tag,
             containers,
