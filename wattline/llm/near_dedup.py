@@ -139,15 +139,17 @@ def _pivot_links(followers: DataFrame, sets: DataFrame, similarity: Similarity)
 def _tile_links(followers: DataFrame, pivot_links: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Links between members of a bucket that its pivots have not brought together.
 
-    A node's camp is the best pivot that it is linked to, or else itself. Members of one camp need no comparing.
+    A node's camp is the best pivot that it is linked to, or else itself. Members of one camp need no comparing. The
+    buckets that have the same largest camp are one pool, so a crowd is compared once and not once for each band.
     """
     camps = checkpointed(pivot_links.groupBy("doc").agg(F.max_by(F.xxhash64("pivot"), "standing").alias("camp")))
     camp = F.coalesce("camp", F.xxhash64("doc")).alias("camp")
     camped = checkpointed(followers.join(camps, "doc", "left").select("bucket", "doc", camp))
     camp_sizes = camped.groupBy("bucket", "camp").count()
-    divided = camp_sizes.groupBy("bucket").agg(F.count("*").alias("camps"), F.max_by("camp", "count").alias("main"))
-    unsettled = camped.join(checkpointed(divided.where("camps > 1")), "bucket")
-    unsettled = checkpointed(unsettled.select("bucket", "doc", (F.col("camp") == F.col("main")).alias("in_main")))
+    largest = F.max_by("camp", F.col("count") + F.col("camp") / 2.0**64).alias("pool")
+    divided = camp_sizes.groupBy("bucket").agg(F.count("*").alias("camps"), largest).where("camps > 1")
+    unsettled = camped.join(checkpointed(divided), "bucket").selectExpr("pool", "doc", "camp = pool AS in_main")
+    unsettled = checkpointed(unsettled.distinct())
     hopeful = _with_possible_partner(sets.join(unsettled, "doc", "left_semi"), similarity)
 
     def link_tile(tile: pa.Table) -> pa.Table:
@@ -159,7 +161,7 @@ def _tile_links(followers: DataFrame, pivot_links: DataFrame, sets: DataFrame, s
 
     tiles = _tiles(checkpointed(unsettled.join(hopeful, "doc")), similarity).join(sets, "doc")
     schema = f"{corpus.DOC_KEY}, pivot {corpus.DOC_KEY_TYPE}"
-    return tiles.groupBy("bucket", "low_block", "high_block").applyInArrow(link_tile, schema)
+    return tiles.groupBy("pool", "low_block", "high_block").applyInArrow(link_tile, schema)
 
 
 def _with_possible_partner(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -177,19 +179,19 @@ def _with_possible_partner(sets: DataFrame, similarity: Similarity) -> DataFrame
 
 
 def _tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Deal each bucket into blocks and pair them. Blocks of its main camp, being linked already, never meet."""
+    """Deal each pool into blocks and pair them. Blocks of its main camp, being linked already, never meet."""
 
     def blocks_for(chosen):
         load = F.sum(F.when(chosen, F.col("size") + _SHINGLES_PER_MEMBER).otherwise(0))
         return F.ceil(load / similarity.block_shingles)
 
     in_main, draw = F.col("in_main"), F.xxhash64("doc")
-    counts = members.groupBy("bucket").agg(blocks_for(~in_main).alias("outer"), blocks_for(in_main).alias("main"))
+    counts = members.groupBy("pool").agg(blocks_for(~in_main).alias("outer"), blocks_for(in_main).alias("main"))
     outer, main = F.col("outer"), F.col("main")
-    paired = members.join(checkpointed(counts.where(outer > 0)), "bucket").select(
-        "bucket",
+    paired = members.join(checkpointed(counts.where(outer > 0)), "pool").select(
+        "pool",
         "doc",
         F.when(in_main, outer + F.pmod(draw, main)).otherwise(F.pmod(draw, outer)).alias("block"),
         F.explode(F.sequence(F.lit(0), F.when(in_main, outer).otherwise(outer + main) - 1)).alias("other"),
     )
-    return paired.selectExpr("bucket", "doc", "least(block, other) low_block", "greatest(block, other) high_block")
+    return paired.selectExpr("pool", "doc", "least(block, other) low_block", "greatest(block, other) high_block")
