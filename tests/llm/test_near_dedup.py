@@ -32,7 +32,8 @@ def test_every_bin_fills_whatever_the_size_of_the_set(size):
 def test_agreeing_bins_estimate_the_similarity_at_least_as_well_as_independent_hashes(size):
     draws = np.random.default_rng(3).integers(0, 2**63, (300, size), np.uint64)
     own = size * 9 // 10
-    one, other = (sketching.sketch(side.ravel(), np.arange(301) * own, 128) for side in (draws[:, :own], draws[:, -own:]))
+    sides = draws[:, :own], draws[:, -own:]
+    one, other = (sketching.sketch(side.ravel(), np.arange(301) * own, 128) for side in sides)
     estimates = (one == other).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.8, abs=0.01)
     assert estimates.std() < 1.1 * (0.8 * 0.2 / 128) ** 0.5
@@ -47,7 +48,8 @@ def test_only_ascii_letters_are_lower_cased_and_repeats_count_once():
 def test_the_sample_equals_its_sql(spark, sample_dir):
     with duckdb.connect() as database:
         database.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
-        assert_same(queries.near_duplicates(spark, sample_dir), database.sql(queries.NEAR_DUPLICATES_SQL).to_arrow_table())
+        expected = database.sql(queries.NEAR_DUPLICATES_SQL).to_arrow_table()
+    assert_same(queries.near_duplicates(spark, sample_dir), expected)
 
 
 def test_no_link_is_lost_in_a_crowd_around_the_threshold_that_needs_many_tiles(spark, configure):
@@ -70,15 +72,15 @@ def test_odd_rows(spark):
     rows = [(1, None), (2, None), (3, ""), (4, " \n"), (5, "Two words"), (6, "two\tWORDS"), (None, text), (8, text)]
     rows += [(8, text), (9, text), (9, sentence("other")), (10, sentence("other"))]
     rows += [(11, " ".join(long)), (12, " ".join(long[:-50])), (13, " ".join(long[:30_000] + prose("tail", 30_000)))]
-    found = [(row.doc_id, row.component_id, row.kept) for row in near_duplicate_groups(documents(spark, rows)).collect()]
+    found = map(tuple, near_duplicate_groups(documents(spark, rows)).drop("n_shingles").collect())
     roots = {6: 5, 9: 8, 10: 8, 12: 11}
     expected = [(doc_id, roots.get(doc_id, doc_id), doc_id not in roots) for doc_id, _ in rows]
     assert sorted(found, key=str) == sorted(expected, key=str)
 
 
-def test_dropping_keeps_the_first_of_a_group_with_all_its_columns(spark):
+def test_dropping_keeps_the_first_of_a_group_once_with_all_its_columns(spark):
     docs = documents(spark, [(2, sentence("a", 99)), (1, sentence("a", 100)), (3, sentence("b")), (4, None)])
-    assert_same(drop_near_duplicates(docs), docs.where("doc_id != 2"))
+    assert_same(drop_near_duplicates(docs.union(docs.where("doc_id > 1"))), docs.where("doc_id != 2"))
 
 
 def test_an_empty_table(spark):

@@ -14,7 +14,7 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tiny
     rows = [(doc_id, text, "xx", ("a", "b", None)[(doc_id or 0) % 3]) for doc_id, text in texts.items()]
     docs = documents(spark, [*rows, rows[0]])
     left = Counter(row[0] for row in [*rows, rows[0]])
-    for (_, stage), gone in zip(corpus_pipeline.STAGES, [(40, 41, 42), (52,), (61,), (70,)]):
+    for (_, stage), gone in zip(corpus_pipeline.STAGES, [(40, 41, 42), (52,), (0, 61), (70,)]):
         result = stage(spark, docs, tiny_dir)
         assert result.dtypes == docs.dtypes
         docs, left = spark.createDataFrame(result.toArrow()), left - Counter(gone)

@@ -54,13 +54,17 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     a shingle is one shingle. A null text, a text without words and a row without an id are linked with nothing. Rows
     that share an id are one document with several texts and share a component. Other columns are ignored.
     """
-    groups = _groups(docs, similarity).select("doc.doc_id", "n_shingles", "component_id")
-    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return _groups(docs, similarity).select("doc.doc_id", "n_shingles", "component_id", "kept")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that ``near_duplicate_groups`` keeps, with all their columns."""
-    return corpus.without(docs, _groups(docs, similarity).where("doc.doc_id != component_id"))
+    """The rows that ``near_duplicate_groups`` keeps, with all their columns. Of rows equal in id and text one stays."""
+    verdicts = _groups(docs, similarity).groupBy("doc", "kept").count()
+    affected = checkpointed(verdicts.where("NOT kept OR count > 1"))
+    others, repeated = corpus.without(docs, affected), affected.where("kept").select("doc")
+    if repeated.isEmpty():
+        return others
+    return others.union(corpus.join_verdicts(docs, repeated, "left_semi").dropDuplicates(["doc"]).select("row.*"))
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -80,7 +84,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     links = links.union(copies.select("doc", "pivot"))
     roots = connected_components(links.selectExpr("doc.doc_id AS one", "pivot.doc_id AS other"))
     grouped = sketches.join(roots, F.col("doc.doc_id") == F.col("node"), "left")
-    return grouped.select("doc", "n_shingles", F.coalesce("root", "doc.doc_id").alias("component_id"))
+    return grouped.selectExpr("doc", "n_shingles", "coalesce(root, doc.doc_id) AS component_id", "root IS NULL AS kept")
 
 
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
