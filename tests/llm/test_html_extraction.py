@@ -45,6 +45,7 @@ def test_suffix_order_and_repeats_equal_brute_force(marked, length):
         ("<ul><li><a href=/>x</a><li><a href=/>y</a></ul><p>See <a href=/>A</a> here<p hidden>z", ["See A here"]),
         ("<div>x</div><div><div><h1>A</h1></div><div>Long story</div></div><div><p>y</div>", ["A", "Long story"]),
         ("<div><h1>A</h1><p>Lead</div><div>Long story</div>", ["A", "Lead", "Long story"]),
+        ("<form><div class='page with-sidebar'><p>A<div class=sidebar>x</div></div></form>", ["A"]),
         ("<![odd[x]]><table><tr><td>A<td>B<tr><td class=sideMenu>x</table></i></div><!-- y -->C", ["A", "B", "C"]),
     ],
 )

@@ -41,6 +41,9 @@ CHROME_OR_WRAPPER_NAMES = frozenset(
     " subscribe toolbar topbar widget".split()
 )
 
+# Classes such as ``has-sidebar`` or ``tag-cookies`` don't say what the element itself is.
+_STATE_LABELS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
+
 
 class Block(NamedTuple):
     """A text with references decoded and white space collapsed, its role, and the two containers around it."""
@@ -72,7 +75,7 @@ class _Text(NamedTuple):
 def page_blocks(html: str) -> list[Block]:
     """The visible blocks in page order. Unclosed, stray and misnested tags are taken as a browser would, roughly."""
     splitter = _Splitter()
-    texts = splitter.split(html)
+    texts = _unwrapped(splitter.split(html))
     landmarks = {text.element.landmark for text in texts if not _is_chrome(text.element)}
     landmark = next((name for name in ("article", "main") if name in landmarks), None)
 
@@ -89,6 +92,15 @@ def page_blocks(html: str) -> list[Block]:
     return _within_story(blocks, headlines[0], splitter.parents) if len(headlines) == 1 else blocks
 
 
+def _unwrapped(texts: list[_Text]) -> list[_Text]:
+    """Drop the hints that every block of a page has: they come from a wrapper, such as one form around everything."""
+    shared = frozenset.intersection(*(text.element.chrome_hints for text in texts)) if len(texts) > 1 else None
+    if not shared:
+        return texts
+    elements = (text.element._replace(chrome_hints=text.element.chrome_hints - shared) for text in texts)
+    return [text._replace(element=element) for text, element in zip(texts, elements)]
+
+
 def _within_story(blocks: list[Block], headline: Block, parents: list[int]) -> list[Block]:
     """Make chrome of all outside the smallest container that holds the headline and most of the other text."""
     chars = [0] * len(parents)
@@ -169,7 +181,7 @@ class _Splitter(HTMLParser):
     def _element(self, tag: str, attributes: dict[str, str | None]) -> _Element:
         parent, names, is_hidden = self.open[-1], {tag}, False
         if attributes and tag not in ("html", "body"):
-            labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+            labels = _STATE_LABELS.sub("", " ".join(attributes.get(name) or "" for name in ("class", "id", "role")))
             names.update(word.lower() for word in re.findall(r"[A-Z]?[a-z0-9]+|[A-Z]+", labels))
             is_hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
         landmark = next((name for name in ("article", "main") if name in (tag, attributes.get("role"))), "")
