@@ -26,6 +26,7 @@ from wattline.operators.joins import Summary, broadcast_if_small
 
 SYSTEM, ASSISTANT = "system", "assistant"
 
+_TURN_ORDER = ("place.unnumbered", "place.turn", "role", "text")
 _SECTIONS_AT_ONCE = 64
 _WINDOW = pa.schema(
     [
@@ -86,7 +87,7 @@ def format_conversations(turns: DataFrame, vocabulary: Vocabulary, budget: Budge
     gets a window of its own, marked ``over_budget``.
 
     A null text or role is empty, and rows without an id are one conversation. Turns without a number come last, ties
-    go by a hash of role and text, and a repeated row is a repeated turn. Only a conversation's first turn is retained
+    go by role and then text, and a repeated row is a repeated turn. Only a conversation's first turn is retained
     as its system turn. Other columns are ignored.
     """
     role, text = (F.make_valid_utf8(F.coalesce(name, F.lit(""))) for name in ("role", "text"))
@@ -98,7 +99,7 @@ def format_conversations(turns: DataFrame, vocabulary: Vocabulary, budget: Budge
         text.alias("text"),
     )
     routed = turns.join(broadcast_if_small(_routes(turns, budget)), ["conversation", "place"], "left")
-    entry = F.struct("place", F.coalesce("use", F.lit("new")).alias("use"), "role", "text")
+    entry = F.struct(*_TURN_ORDER, F.coalesce("use", F.lit("new")).alias("use"))
     section = F.zeroifnull("section").alias("section")
     sections = routed.groupBy("conversation", section).agg(F.sort_array(F.collect_list(entry)).alias("turns"))
 
@@ -118,10 +119,10 @@ def _routes(turns: DataFrame, budget: Budget) -> DataFrame:
     """For the turns of long conversations: each section that they go to, as ``new``, ``history`` or ``system``."""
     size = budget.section_turns
     long_ones = Summary(turns.groupBy("conversation").count().where(F.col("count") > size), ["conversation"])
-    places = long_ones.attach_to(turns, salt_by="place").groupBy("conversation", "place", "count")
-    places = places.agg(F.count("*").alias("repeats"), F.bool_or(F.col("role") == SYSTEM).alias("is_system"))
-    numbered = with_totals_before(places, "conversation", ["place"], before=F.col("repeats"))
-    is_retained = F.col("is_system") & (F.col("before") == 0)
+    places = long_ones.attach_to(turns, salt_by="place").groupBy(*turns.columns, "count")
+    places = places.agg(F.count("*").alias("repeats"))
+    numbered = with_totals_before(places, "conversation", _TURN_ORDER, before=F.col("repeats"))
+    is_retained = (F.col("role") == SYSTEM) & (F.col("before") == 0)
     history_reach = F.col("before") + F.col("repeats") + budget.history_turns
     last_reader = F.when(is_retained, F.col("count")).otherwise(history_reach)
     own = F.floor(F.col("before") / size)
