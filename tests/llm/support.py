@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from wattline.llm.corpus import SCHEMAS
 
 # Names that the operators use for their own columns.
-CLASHING_NAMES = "doc row text_hash cuts lines rest size hash node root score rank shard host place section hits".split()
+CLASHING_NAMES = "doc row cuts lines rest size hash node root score rank shard host place section hits kept".split()
 
 
 def table(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> DataFrame:
@@ -24,7 +24,7 @@ def table(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> DataFrame
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
-    """Documents from ``(doc_id, text, lang, source)`` or the first few of these, with extra columns that could clash."""
+    """Documents from ``(doc_id, text, lang, source)`` or the first few of these, and columns that could clash."""
     return with_clashing_columns(table(spark, "documents", rows))
 
 

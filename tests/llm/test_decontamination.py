@@ -18,7 +18,8 @@ def inside(passage: str) -> str:
 
 
 def test_numbers_units_and_names_become_typed_placeholders():
-    canonical = templates.canonicalise(pa.array(["If Zoë buys 1,200.5kg — “she” pays.", "if Ömer buys two pounds: he pays"]))
+    texts = ["If Zoë buys 1,200.5kg — “she” pays.", "if Ömer buys two pounds: he pays"]
+    canonical = templates.canonicalise(pa.array(texts))
     assert canonical.offsets.tolist() == [0, 7, 14]
     assert canonical.template[:7].tolist() == canonical.template[7:].tolist()
     kinds = [0, templates.NAME, 0, templates.NUMBER, templates.UNIT, 0, 0]

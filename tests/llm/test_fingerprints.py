@@ -20,7 +20,8 @@ def digest(*texts: str | None) -> list[bytes]:
 
 def test_entropy_scores_equal_their_definition():
     data = f"{'a' * 40}{sentence('text', 30)} é".encode() + bytes(range(40))
-    shares = ([count / WINDOW for count in Counter(data[at : at + WINDOW]).values()] for at in range(len(data) - WINDOW + 1))
+    windows = (data[at : at + WINDOW] for at in range(len(data) - WINDOW + 1))
+    shares = ([count / WINDOW for count in Counter(window).values()] for window in windows)
     expected = [-sum(share * math.log(share, WINDOW) for share in own) * digests.TOP_SCORE for own in shares]
     assert digests.entropy_scores(np.frombuffer(data, np.uint8)) == pytest.approx(expected, abs=1.01)
 
@@ -59,7 +60,8 @@ def test_odd_rows(spark):
     assert fingerprint_documents(documents(spark, [])).isEmpty()
 
     pairs = [(None, ""), ("", prints[2]), (prints[2], prints[5]), (prints[6], prints[7]), (prints[7], prints[6])]
-    scores = [score for (score,) in spark.createDataFrame(pairs, "a string, b string").select(likeness("a", "b")).collect()]
+    compared = spark.createDataFrame(pairs, "a string, b string").select(likeness("a", "b"))
+    scores = [score for (score,) in compared.collect()]
     assert scores[:3] == [1, 0, 0] and 0.99 < scores[3] == scores[4] < 1
 
 

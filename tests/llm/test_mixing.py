@@ -38,7 +38,8 @@ def test_the_sample_meets_its_targets_under_any_partitioning(spark, sample_dir,
     plan = queries.source_mix(spark, sample_dir)
     docs = [(row["source"], row["text"]) for row in sample_rows(sample_dir, "documents")]
     assert_follows_the_source_mix(plan.collect(), docs)
-    configure(NO_BROADCASTS | {"spark.sql.shuffle.partitions": 5, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    configure(NO_BROADCASTS)
+    configure({"spark.sql.shuffle.partitions": 5, "spark.sql.adaptive.coalescePartitions.enabled": False})
     assert_same(plan_mix(read_table(spark, sample_dir, "documents").repartition(7), queries.SOURCE_MIX), plan, 0)
 
 
