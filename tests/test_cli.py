@@ -27,7 +27,8 @@ def archive(tmp_path) -> list[str]:
 
 
 def test_the_stages_one_by_one(run, warehouse, archive, tmp_path):
-    assert "TOTAL" in run("ingest", *archive, "--region-count", "2", "--dry-run") and warehouse["spot_prices"].is_empty()
+    assert "TOTAL" in run("ingest", *archive, "--region-count", "2", "--dry-run")
+    assert warehouse["spot_prices"].is_empty()
     run("ingest", *archive, "--region-count", "2")
     run("rollup")
     assert support.rows_of(warehouse["day_bars"].read(), "open_price", "close_price") == [(5, 15)] * 2

@@ -93,7 +93,7 @@ def score_anomalies(feed: DataFrame, history: DataFrame, scores: Table, run: Run
 
 
 def _spells_touching(new: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored spells within a slot of the time that a region's new ones span. Other times are skipped in the scan."""
+    """The stored spells within a slot of the time that a region's new ones span. The scan skips other times."""
     reach = Summary(
         new.groupBy("region").agg(
             shift(F.min("start_ts"), SLOT, -1).alias("earliest"), shift(F.max("end_ts"), SLOT).alias("latest")
