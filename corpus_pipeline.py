@@ -1,7 +1,8 @@
 """Turn raw documents into a training mix in five stages, each working on all that the one before has kept.
 
 Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All but the
-last return the columns of ``documents``.
+last return the columns of ``documents``. Further columns are carried along, an empty table stays empty, and each
+operator says what becomes of null texts, null ids and repeated rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,16 @@ from wattline.llm.corpus import read_table
 from wattline.llm.queries import SOURCE_MIX
 from wattline.runtime import scratch_folder
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 4 << 20
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that are clearly in none of them.
 
     Texts that are null or have no letter go. So do all documents if none is labelled.
     """
+    _use_small_batches(spark)
     return language_id.keep_identified(docs, language_id.fit_language_model(docs))
 
 
@@ -27,12 +32,14 @@ def remove_copied_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates keep the document with the least id."""
+    """Of each group of near duplicates keep the document with the least id, and of repeated rows one."""
+    _use_small_batches(spark)
     return near_dedup.drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the table ``benchmark``."""
+    _use_small_batches(spark)
     return decontamination.decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -58,3 +65,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Send text to Python a little at a time, unless the session says otherwise. No result depends on it.
+
+    Each task holds several copies of a batch outside the heap, which with Spark's default crowd a small executor.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
