@@ -20,7 +20,10 @@ JIT_LIMIT = 8000
 
 @pytest.fixture(scope="module")
 def awkward_dir(tmp_path_factory) -> str:
-    """A made-up market with gaps, nulls, ties, off-grid times, look-alike regions and damaged input."""
+    """A made-up market with gaps, nulls, ties, off-grid times, look-alike regions and damaged input.
+
+    A region of two prices is forecast along their line for a week, so their step must be small enough to be stored.
+    """
     draw = random.Random(7)
 
     def noisy(count: int) -> list:
@@ -77,7 +80,7 @@ def awkward_dir(tmp_path_factory) -> str:
     ]
     archive = {
         "X_20260511/a.csv": report(solution(), solution(rrp="11")),
-        "X_20260516/b.ZIP": zipped(report(solution(region="NEW"), solution("2026/5/11 0:10:0", "NEW", "9000"))),
+        "X_20260516/b.ZIP": zipped(report(solution(region="NEW"), solution("2026/5/11 0:10:0", "NEW", "400"))),
         "X_20260516/c.zip": b"no zip",
         "X_20260231/a.csv": b"",
         "X_20260601/a.csv": report(solution(region="JUNE")),
