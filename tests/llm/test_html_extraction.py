@@ -13,6 +13,8 @@ from wattline.llm.html_blocks import CHROME, page_blocks
 from wattline.llm.html_extraction import Boilerplate, extract_main_text
 from wattline.llm.suffix_array import repeat_counts, suffix_array
 
+SHARD_SIZES = pytest.mark.parametrize("shard_bytes", [2 << 20, 40_000, 1], ids=["one shard", "several", "one per page"])
+
 
 def extracted(spark, rows, boilerplate: Boilerplate = Boilerplate()) -> dict:
     return by_id(extract_main_text(with_clashing_columns(table(spark, "pages", rows)), boilerplate), "text")
@@ -53,7 +55,7 @@ def test_what_markup_leaves(page, blocks):
     assert [block.text for block in page_blocks(page) if block.role != CHROME] == blocks
 
 
-@pytest.mark.parametrize("shard_bytes", [2 << 20, 40_000], ids=["one shard", "several shards"])
+@SHARD_SIZES
 def test_repeats_within_a_host_go_without_any_help_from_markup(spark, configure, shard_bytes):
     configure(NO_BROADCASTS)
     stories = {page_id: [sentence(page_id), sentence(-page_id)] for page_id in range(1, 121)}
@@ -68,11 +70,20 @@ def test_repeats_within_a_host_go_without_any_help_from_markup(spark, configure,
     assert result == {page_id: " ".join(story) for page_id, story in stories.items()}
 
 
-def test_an_article_loses_the_template_but_not_what_it_shares_with_its_near_copies(spark):
+@SHARD_SIZES
+def test_an_article_loses_the_template_but_not_what_it_shares_with_its_near_copies(spark, shard_bytes):
     stamp, story = sentence("stamp", 8), sentence("story", 80)
     rows = [(i, "http://a.example", f"<article><p>{sentence(i)}<p>{stamp}</article>") for i in range(8)]
     rows += [(i, "http://b.example", f"<article><p>{story}<p>Update {i}</article>") for i in range(10, 18)]
-    assert extracted(spark, rows) == {i: sentence(i) if i < 10 else f"{story} Update {i}" for i, _, _ in rows}
+    result = extracted(spark, rows, Boilerplate(shard_bytes=shard_bytes))
+    assert result == {i: sentence(i) if i < 10 else f"{story} Update {i}" for i, _, _ in rows}
+
+
+def test_pages_are_parsed_once(spark, tiny_dir):
+    result = queries.page_texts(spark, tiny_dir)
+    result.collect()
+    final_plan = result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert final_plan.count("MapInArrow") == 1
 
 
 def test_odd_rows(spark):

@@ -5,8 +5,9 @@ share. Blocks that these cover are boilerplate; the unique runs between them are
 republished article from a template, nor see a comment or the menu of a host's only page, so markup decides how much
 repetition a block may show: see ``html_blocks``.
 
-A large host is dealt into shards of bounded size by a hash of the page. Its template is on every shard, and the
-thresholds are shares of a shard's pages, so they mean the same for a host of any size.
+A large host is dealt into shards of bounded size by a hash of the page, and each shard has its own suffix array.
+Whole blocks are also counted over all shards of the host, so its template is found even where pages are so large that
+a shard holds only one. Thresholds are shares of the pages counted, and mean the same for a host of any size.
 """
 
 from collections.abc import Iterator
@@ -16,7 +17,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -26,11 +29,24 @@ from wattline.llm.suffix_array import repeat_counts
 from wattline.operators.joins import Summary
 
 _BYTES_PER_PAGE = 256
+_BLOCK_ENDS = 2
 _COVERED_SHARE = 0.8
 _REPEATED_TEXT_WEIGHT = 0.1
 _BLOCKS = pa.list_(pa.struct(dict.fromkeys(Block._fields, pa.int32()) | {"text": pa.string()}))
 
 
+class _Shard(NamedTuple):
+    """Some pages of a host. Those that differ only in chrome have equal ``originals``. From ``texts`` on, per block."""
+
+    host: int
+    page_offsets: np.ndarray
+    originals: np.ndarray
+    texts: pa.Array
+    keys: np.ndarray
+    roles: np.ndarray
+    containers: list[np.ndarray]
+
+
 class _Evidence(NamedTuple):
     """What is known of some blocks, an array for each fact."""
 
@@ -58,6 +74,10 @@ class Boilerplate:
     loose_share: float = 0.005
     shard_bytes: int = 2 << 20
 
+    def least_pages(self, pages: int) -> tuple[float, float]:
+        """How many of so many distinct pages must hold a text to make it a repeat, and to make it the template."""
+        return max(2, self.loose_share * pages), max(self.template_pages, self.template_share * pages)
+
 
 def host_of(url: Column | str) -> Column:
     """The lower-case host of an address, without ``www.`` and port; empty if the address is null or has none."""
@@ -78,17 +98,21 @@ def extract_main_text(pages: DataFrame, boilerplate: Boilerplate = Boilerplate()
     sharded = hosts.attach_to(pages, salt_by="html").select(
         "page_id",
         "url",
+        F.xxhash64("host").alias("host"),
         F.xxhash64("host", F.pmod(F.xxhash64("page_id", "url", "html"), "shards")).alias("shard"),
         F.make_valid_utf8("html").alias("text"),
     )
 
-    def clean_shard(shard: pa.Table) -> pa.Table:
-        texts, repeated_chars = zip(*_main_texts(shard["blocks"].combine_chunks(), boilerplate))
+    def clean_shard(shard: pa.Table, counts: pa.Table) -> pa.Table:
+        host_counts = dict(zip(counts["key"].to_pylist(), counts["pages"].to_pylist()))
+        texts, repeated_chars = zip(*_main_texts(_unpacked(shard), host_counts, boilerplate))
         return pa.table({"page_id": shard["page_id"], "url": shard["url"], "text": texts, "repeated": repeated_chars})
 
-    schema = f"page_id long, url string, shard long, blocks {from_arrow_type(_BLOCKS).simpleString()}"
+    schema = f"page_id long, url string, host long, shard long, blocks {from_arrow_type(_BLOCKS).simpleString()}"
     shards = sharded.mapInArrow(_split_pages, schema).groupBy("shard")
-    cleaned = shards.applyInArrow(clean_shard, "page_id long, url string, text string, repeated long")
+    # Counting and cleaning read the same shuffle of the shards, so each page is parsed once.
+    counted = shards.cogroup(_host_counts(shards, boilerplate.min_tokens).groupBy("shard"))
+    cleaned = counted.applyInArrow(clean_shard, "page_id long, url string, text string, repeated long")
     return cleaned.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "repeated AS repeated_chars")
 
 
@@ -98,42 +122,69 @@ def _split_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.drop_columns("text").append_column("blocks", blocks)
 
 
-def _main_texts(pages: pa.ListArray, boilerplate: Boilerplate) -> Iterator[tuple[str, int]]:
-    """Each page's text, and the characters of the repeated blocks that it lost."""
+def _host_counts(shards: GroupedData, min_tokens: int) -> DataFrame:
+    """``(key, shard, pages)``: how many distinct pages of the whole host hold each repeated block of a shard.
+
+    Every page also holds the host's own key, whose count is thus the host's size. A block on all pages of a large host
+    is joined once per shard, not once per page.
+    """
+
+    def list_blocks(table: pa.Table) -> pa.Table:
+        shard = _unpacked(table)
+        words = pc.count_substring(shard.texts, " ").to_numpy() + 1
+        counted = (shard.roles != CHROME) & (words + _BLOCK_ENDS >= min_tokens)
+        holders = np.append(shard.originals[tokens.owners_of(shard.page_offsets)[counted]], shard.originals)
+        keys = np.append(shard.keys[counted], table["host"].to_numpy())
+        is_first = np.zeros(len(keys), bool)
+        is_first[np.unique(keys, return_index=True)[1]] = True
+        names = pa.repeat(table["shard"][0], len(keys))
+        return pa.table({"shard": names, "key": keys, "original": holders, "is_first": is_first})
+
+    sightings = shards.applyInArrow(list_blocks, "shard long, key long, original long, is_first boolean")
+    counts = sightings.groupBy("key").agg(F.count_distinct("original").alias("pages"))
+    return sightings.where("is_first").select("key", "shard").join(counts.where("pages > 1"), "key")
+
+
+def _unpacked(table: pa.Table) -> _Shard:
+    pages, host = table["blocks"].combine_chunks(), table["host"][0].as_py()
     page_offsets = tokens.offsets_of(pages.value_lengths().to_numpy())
-    block_texts, *markup = pages.flatten().flatten()
-    texts, (roles, *containers) = block_texts.to_pylist(), (column.to_numpy() for column in markup)
+    texts, *markup = pages.flatten().flatten()
+    roles, *containers = (column.to_numpy() for column in markup)
+    keys = tokens.hash_strings(texts).view(np.int64) ^ host
+    contents = (keys[start:end][roles[start:end] != CHROME].tobytes() for start, end in pairwise(page_offsets))
+    originals = np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64, len(pages)).view(np.int64)
+    return _Shard(host, page_offsets, originals, texts, keys, roles, containers)
+
+
+def _main_texts(shard: _Shard, host_counts: dict[int, int], boilerplate: Boilerplate) -> Iterator[tuple[str, int]]:
+    """Each page's text, and the characters of the repeated blocks that it lost."""
+    texts = shard.texts.to_pylist()
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-    originals = _originals(texts, roles != CHROME, page_offsets)[tokens.owners_of(page_offsets)]
-    evidence = (roles, *containers, lengths, *_repetition(block_texts, originals, boilerplate))
-    for start, end in pairwise(page_offsets):
+    evidence = (shard.roles, *shard.containers, lengths, *_repetition(shard, host_counts, boilerplate))
+    for start, end in pairwise(shard.page_offsets):
         page = _Evidence(*(fact[start:end] for fact in evidence))
         kept = _kept_of_article(page) if ARTICLE in page.roles else _kept_of_unmarked(page)
         yield " ".join(compress(texts[start:end], kept)), int(page.lengths[page.is_repeated & ~kept].sum())
 
 
-def _originals(texts: list[str], is_content: np.ndarray, page_offsets: np.ndarray) -> np.ndarray:
-    """A number per page, the same for pages whose blocks are the same apart from chrome."""
-    numbers: dict[tuple, int] = {}
-    contents = (tuple(compress(texts[start:end], is_content[start:end])) for start, end in pairwise(page_offsets))
-    return np.array([numbers.setdefault(content, len(numbers)) for content in contents])
-
-
-def _repetition(texts: pa.Array, originals: np.ndarray, boilerplate: Boilerplate) -> tuple[np.ndarray, np.ndarray]:
+def _repetition(shard: _Shard, host_counts: dict[int, int], boilerplate: Boilerplate) -> tuple[np.ndarray, ...]:
     """Per block: whether repeats cover it that a few distinct pages hold, and repeats that most of them hold."""
-    if not len(texts):
+    if not len(shard.texts):
         return np.zeros(0, bool), np.zeros(0, bool)
-    words = tokens.words(texts)
+    words = tokens.words(shard.texts)
     stream = np.insert(words.codes.astype(np.int64), words.offsets[1:], -1)
     offsets = words.offsets + np.arange(len(words.offsets))
-    counts = repeat_counts(stream, originals[tokens.owners_of(offsets)], boilerplate.min_tokens)
+    distinct, numbers = np.unique(shard.originals, return_inverse=True)
+    owners = numbers[tokens.owners_of(shard.page_offsets)][tokens.owners_of(offsets)]
+    token_counts = repeat_counts(stream, owners, boilerplate.min_tokens)
+    block_counts = np.array([host_counts.get(key, 1) for key in shard.keys.tolist()])
 
-    def covered(least_pages: float) -> np.ndarray:
-        return np.add.reduceat(counts >= least_pages, offsets[:-1]) >= _COVERED_SHARE * np.diff(offsets)
+    def covered(least_in_shard: float, least_in_host: float) -> np.ndarray:
+        covered_tokens = np.add.reduceat(token_counts >= least_in_shard, offsets[:-1])
+        return (covered_tokens >= _COVERED_SHARE * np.diff(offsets)) | (block_counts >= least_in_host)
 
-    pages = originals.max() + 1
-    template_pages = max(boilerplate.template_pages, boilerplate.template_share * pages)
-    return covered(max(2, boilerplate.loose_share * pages)), covered(template_pages)
+    host_pages = host_counts.get(shard.host, 1)
+    return tuple(map(covered, boilerplate.least_pages(len(distinct)), boilerplate.least_pages(host_pages)))
 
 
 def _kept_of_article(page: _Evidence) -> np.ndarray:
