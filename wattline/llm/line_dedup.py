@@ -1,16 +1,18 @@
 """Delete the blocks of lines that a document has in common with an earlier one.
 
 Documents are paired through shared line hashes, each pair is aligned by patience diff, and aligned blocks that are
-long enough go from the document with the greater id. A line names one partner, the first document that holds it, so
-there are never more pairs than lines and the first copy of every line survives. Only hashes and lengths are shuffled
-to find the blocks.
+long enough go from the document with the greater id. A line names as partner the first document that holds it. The
+short lines of a block may each have come first elsewhere, so a short line also names the first holder of the shortest
+block that it opens. There are thus at most two pairs a line, and the first copy of every line survives. Only hashes
+and lengths are shuffled to find the blocks.
 """
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattline.llm import corpus
+from wattline.llm import corpus, tokens
 from wattline.llm.patience import common_blocks
 from wattline.runtime import checkpointed
 
@@ -49,7 +51,7 @@ def remove_copied_blocks(
 
 
 def _with_cuts(docs: DataFrame, min_block_chars: int, rare_holders: int) -> DataFrame:
-    outlines = checkpointed(_outlines(docs))
+    outlines = checkpointed(_outlines(docs).withColumn("runs", _shortest_blocks(min_block_chars)))
     partners = outlines.select(F.col("doc.doc_id").alias("partner"), F.col("hashes").alias("partner_hashes"))
     pairs = _pairs(outlines, min_block_chars, rare_holders).join(outlines, "doc").join(partners, "partner")
     spans = pairs.select("doc", "partner", F.inline(_copied_spans(min_block_chars)))
@@ -76,10 +78,29 @@ def _outlines(docs: DataFrame) -> DataFrame:
     return described.select("doc", "lines.hashes", "lines.lengths", "lines.numbers").distinct()
 
 
+def _shortest_blocks(min_block_chars: int) -> Column:
+    """For each line too short to be a block, a hash of the fewest lines from it on that are one."""
+
+    @F.arrow_udf("array<long>")
+    def shortest_blocks(hashes: pa.Array, lengths: pa.Array) -> pa.Array:
+        offsets = tokens.offsets_of(lengths.value_lengths().to_numpy())
+        chars_before = tokens.offsets_of(lengths.flatten().to_numpy())
+        ends = np.searchsorted(chars_before, chars_before[:-1] + min_block_chars)
+        ends_in_text = ends <= offsets[tokens.owners_of(offsets) + 1]
+        starts = np.flatnonzero(ends_in_text & (np.diff(chars_before) < min_block_chars))
+        runs = tokens.hash_spans(hashes.flatten().to_numpy().view(np.uint64), starts, ends[starts])
+        return tokens.long_lists(runs, np.searchsorted(starts, offsets))
+
+    return shortest_blocks("hashes", "lengths")
+
+
 def _pairs(outlines: DataFrame, min_block_chars: int, rare_holders: int) -> DataFrame:
-    held = outlines.select("doc.doc_id", F.explode(F.array_distinct("hashes")).alias("hash"))
+    """Each document with its earlier partners. A run of short lines counts as one line that fills a block."""
+    run_lengths = F.array_repeat(F.lit(min_block_chars), F.array_size("runs"))
+    clues = outlines.withColumns({"hashes": F.concat("hashes", "runs"), "lengths": F.concat("lengths", run_lengths)})
+    held = clues.select("doc.doc_id", F.explode(F.array_distinct("hashes")).alias("hash"))
     shared = held.groupBy("hash").agg(F.min("doc_id").alias("partner"), F.count("*").alias("holders"))
-    lines = outlines.select("doc", F.inline(F.arrays_zip("hashes", "lengths")).alias("hash", "length"))
+    lines = clues.select("doc", F.inline(F.arrays_zip("hashes", "lengths")).alias("hash", "length"))
     # The checkpoint parts the join from the aggregate, so that adaptive execution can split a very common line.
     named = lines.join(checkpointed(shared.where("holders > 1")), "hash").where("partner < doc.doc_id")
     evidence = named.groupBy("doc", "partner").agg(F.min("holders").alias("rarest"), F.sum("length").alias("chars"))

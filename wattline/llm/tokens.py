@@ -103,6 +103,14 @@ def hash_rows(table: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def hash_spans(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each ``hashes[start:end]`` wherever it stands, from prefix sums of a polynomial modulo 2 ** 64."""
+    inverse = np.uint64(pow(int(_MULTIPLIER), -1, 1 << 64))
+    powers, inverse_powers = (np.cumprod(np.full(len(hashes), base)) for base in (_MULTIPLIER, inverse))
+    sums = np.insert(np.cumsum(hashes * powers), 0, 0)
+    return scramble((sums[ends] - sums[starts]) * inverse_powers[starts])
+
+
 def windows(hashes: np.ndarray, offsets: np.ndarray, width: int) -> Windows:
     """Every run of ``width`` hashed tokens. A shorter text is one run, and a text without tokens has none."""
     lengths = np.diff(offsets)
