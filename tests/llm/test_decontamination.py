@@ -54,6 +54,18 @@ def test_copies_and_consistent_variants_are_found(spark, matching):
     }
 
 
+def test_a_word_for_word_passage_counts_even_if_a_slot_beside_it_is_inconsistent(spark):
+    texts = {
+        1: inside(QUESTION.format("Alice", 3, "miles", "Bob", "Alice", 3, "miles", "Femi")),
+        2: inside(QUESTION.format("Alice", 8, "miles", "Bob", "Alice", 3, "miles", "Bob")),
+    }
+    leaks = by_id(find_leaks(documents(spark, texts.items()), table(spark, "benchmark", [(40, ITEM)])))
+    assert {doc_id: (row.matched_tokens, row.reparameterised) for doc_id, row in leaks.items()} == {
+        1: (15, False),
+        2: (18, False),
+    }
+
+
 def test_odd_rows(spark, configure):
     configure(NO_BROADCASTS)
     items = [(1, None), (2, ""), (None, ITEM), (4, "Is it so?"), (4, "Is it so?"), (5, sentence("nine", 9))]

@@ -3,7 +3,8 @@
 Both sides are cut into windows of tokens twice: as templates with typed placeholders, and as plain lower-case words,
 which finds copies whose capitals differ. Windows are joined by hash. Those at one offset between document and item
 form an alignment, which counts only if its slots are filled consistently: a value that recurs in the item is replaced
-by the same value each time, and different names stay different.
+by the same value each time, and different names stay different. Windows that match word for word are aligned apart from
+those with placeholders, so an inconsistent slot can't hide the copied passage beside it.
 
 A Bloom filter of fixed size keeps most document windows from leaving their task. It decides nothing, so a benchmark of
 any size gives the same result.
@@ -84,7 +85,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
 
     last = F.least(F.col("item_at") + matching.window, "item_tokens") - 1
     fillings = F.filter(F.arrays_zip("item_slots", "slots"), lambda slot: slot["item_slots"] != 0)
-    alignments = hits.groupBy("doc", "item", "item_tokens", F.col("at") - F.col("item_at")).agg(
+    offset, has_slots = F.col("at") - F.col("item_at"), F.exists("item_slots", lambda slot: slot != 0)
+    hits = hits.withColumns({"offset": offset, "has_slots": has_slots})
+    alignments = hits.groupBy("doc", "item", "item_tokens", "offset", "has_slots").agg(
         _union(F.sequence("item_at", last)).alias("covered"), _union(fillings).alias("fillings")
     )
     changed = F.exists("fillings", lambda slot: slot["item_slots"] != slot["slots"])
