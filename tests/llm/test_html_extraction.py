@@ -100,3 +100,8 @@ def test_the_sample_gives_the_text_of_each_article(spark, sample_dir):
     expected = {i: " ".join(html.unescape(re.sub("<.*?>", " ", article)).split()) for i, article in articles.items()}
     result = by_id(queries.page_texts(spark, sample_dir))
     assert {i: (row.text, row.n_chars) for i, row in result.items()} == {i: (t, len(t)) for i, t in expected.items()}
+
+
+def test_a_page_of_very_many_unclosed_inline_tags_is_read_whole():
+    blocks = page_blocks("".join(f"<font><p>Line {number}</p>" for number in range(30_000)))
+    assert [block.text for block in blocks] == [f"Line {number}" for number in range(30_000)]

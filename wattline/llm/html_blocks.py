@@ -1,7 +1,7 @@
 """Split a page into blocks of text, each with what the page's own markup says about it."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -123,11 +123,13 @@ def _is_chrome(element: _Element) -> bool:
 class _Splitter(HTMLParser):
     """Keeps the stack of open elements, and ends a block at every tag that isn't inline.
 
-    Containers are numbered as they open, the page itself being 0, and ``parents`` has the one around each.
+    Containers are numbered as they open, the page itself being 0, and ``parents`` has the one around each. The depths of
+    the open elements are kept by tag and by kind, so that no end tag has to search a stack of unclosed ones.
     """
 
     def split(self, html: str) -> list[_Text]:
-        self.open, self.open_tags, self.parents = [_Element()], Counter(), [0]
+        self.open, self.parents = [_Element()], [0]
+        self.tag_depths, self.block_depths, self.unseen_depths = defaultdict(list), [0], [0]
         self.texts, self.pieces, self.linked_chars, self.block = [], [], 0, self.open[0]
         self.feed(html)
         self.close()
@@ -144,24 +146,22 @@ class _Splitter(HTMLParser):
                     self.handle_endtag(ended)
         if tag not in VOID_TAGS:
             self.open.append(self._element(tag, dict(attrs)))
-            self.open_tags[tag] += 1
-            if tag not in INLINE_TAGS and tag not in UNSEEN_TAGS:
-                self.block = self.open[-1]
+            for depths in self._depths_of(tag):
+                depths.append(len(self.open) - 1)
+            self.block = self.open[self.block_depths[-1]]
 
     def handle_endtag(self, tag: str) -> None:
-        if not self.open_tags[tag]:
+        if not self.tag_depths[tag]:
             return
-        if tag in INLINE_TAGS and self._innermost(lambda name: name == tag or name not in INLINE_TAGS).tag != tag:
+        depth = self.tag_depths[tag][-1]
+        if tag in INLINE_TAGS and depth < max(self.block_depths[-1], self.unseen_depths[-1]):
             return
         if tag not in INLINE_TAGS and tag not in UNSEEN_TAGS:
             self._end_block()
-        while True:
-            closed = self.open.pop().tag
-            self.open_tags[closed] -= 1
-            if closed == tag:
-                break
-        if tag not in INLINE_TAGS:
-            self.block = self._innermost(lambda name: name not in INLINE_TAGS and name not in UNSEEN_TAGS)
+        while len(self.open) > depth:
+            for depths in self._depths_of(self.open.pop().tag):
+                depths.pop()
+        self.block = self.open[self.block_depths[-1]]
 
     def handle_data(self, data: str) -> None:
         element = self.open[-1]
@@ -175,8 +175,10 @@ class _Splitter(HTMLParser):
         """Browsers read these as comments, where the base class would refuse the whole page."""
         return self.parse_bogus_comment(i, report)
 
-    def _innermost(self, is_wanted) -> _Element:
-        return next(element for element in reversed(self.open) if is_wanted(element.tag))
+    def _depths_of(self, tag: str) -> tuple[list[int], ...]:
+        if tag in INLINE_TAGS:
+            return (self.tag_depths[tag],)
+        return self.tag_depths[tag], self.unseen_depths if tag in UNSEEN_TAGS else self.block_depths
 
     def _element(self, tag: str, attributes: dict[str, str | None]) -> _Element:
         parent, names, is_hidden = self.open[-1], {tag}, False
