@@ -5,9 +5,11 @@ The model follows Wheeler, "Low-Budget Password Strength Estimation" (USENIX Sec
 """
 
 import re
+from array import array
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import chain, groupby, pairwise
-from math import comb, inf, log2
+from math import comb, log2
 from typing import NamedTuple
 
 # Passwords, placeholders and everyday words that are guessed first, the likeliest first.
@@ -78,23 +80,31 @@ class GuessModel:
         """The cheapest spelling, by dynamic programming over prefixes in time linear in the number of matches.
 
         Brute force costs the same for each character, so the best brute-force span that ends at a place either begins
-        there or lengthens the best one of the place before.
+        there or lengthens the best one of the place before. A place where no match wins takes just two numbers, which
+        keeps a pasted blob of megabytes within a task's memory.
         """
-        ending_at: list[list[Segment]] = [[] for _ in range(len(password) + 1)]
+        ending_at: dict[int, list[Segment]] = defaultdict(list)
         for match in self.matches(password):
             ending_at[match.end].append(match)
         per_character = brute_force_bits(password)
-        best, last, forced_from = [0.0] + [inf] * len(password), {}, 0
+        best, starts, winning_matches, forced_from = array("d", [0]), array("q", [0]), {}, 0
+
+        def forced(start: int, end: int) -> Segment:
+            return Segment(start, end, "brute_force", per_character * (end - start))
+
         for end in range(1, len(password) + 1):
             if best[end - 1] < best[forced_from] + per_character * (end - 1 - forced_from):
                 forced_from = end - 1
-            forced = Segment(forced_from, end, "brute_force", per_character * (end - forced_from))
-            last[end] = min([*ending_at[end], forced], key=lambda segment: best[segment.start] + segment.bits)
-            best[end] = best[last[end].start] + last[end].bits + BITS_PER_SEGMENT
+            options = [*ending_at.pop(end, ()), forced(forced_from, end)]
+            last = min(options, key=lambda segment: best[segment.start] + segment.bits)
+            best.append(best[last.start] + last.bits + BITS_PER_SEGMENT)
+            starts.append(last.start)
+            if last is not options[-1]:
+                winning_matches[end] = last
         spelling, end = [], len(password)
         while end:
-            spelling.append(last[end])
-            end = last[end].start
+            spelling.append(winning_matches.get(end) or forced(starts[end], end))
+            end = starts[end]
         return spelling[::-1]
 
     def matches(self, password: str) -> Iterator[Segment]:
