@@ -2,11 +2,14 @@
 
 Documents are paired through shared line hashes, each pair is aligned by patience diff, and aligned blocks that are
 long enough go from the document with the greater id. A line names as partner the first document that holds it. The
-short lines of a block may each have come first elsewhere, so a short line also names the first holder of the shortest
-block that it opens. There are thus at most two pairs a line, and the first copy of every line survives. Only hashes
-and lengths are shuffled to find the blocks.
+short lines of a block may each have come first elsewhere, so a short line also names the first holders of the shortest
+blocks that it opens and closes. Patience diff can't anchor on lines that repeat, so what it leaves is looked up among
+all the partner's shortest blocks. Every longer block is a union of those, and so none is missed. There are at most
+three pairs a line, and the first copy of every line survives. Only hashes and lengths are shuffled to find the blocks.
 """
 
+from itertools import chain, pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -52,7 +55,7 @@ def remove_copied_blocks(
 
 def _with_cuts(docs: DataFrame, min_block_chars: int, rare_holders: int) -> DataFrame:
     outlines = checkpointed(_outlines(docs).withColumn("runs", _shortest_blocks(min_block_chars)))
-    partners = outlines.select(F.col("doc.doc_id").alias("partner"), F.col("hashes").alias("partner_hashes"))
+    partners = outlines.selectExpr("doc.doc_id AS partner", "hashes AS partner_hashes", "runs AS partner_runs")
     pairs = _pairs(outlines, min_block_chars, rare_holders).join(outlines, "doc").join(partners, "partner")
     spans = pairs.select("doc", "partner", F.inline(_copied_spans(min_block_chars)))
     lines = spans.select("doc", "partner", F.explode(F.sequence("first", "last")).alias("line"))
@@ -79,21 +82,36 @@ def _outlines(docs: DataFrame) -> DataFrame:
 
 
 def _shortest_blocks(min_block_chars: int) -> Column:
-    """For each line too short to be a block, a hash of the fewest lines from it on that are one."""
+    """The hashes of a document's ``_block_runs``."""
 
     @F.arrow_udf("array<long>")
     def shortest_blocks(hashes: pa.Array, lengths: pa.Array) -> pa.Array:
-        offsets = tokens.offsets_of(lengths.value_lengths().to_numpy())
-        chars_before = tokens.offsets_of(lengths.flatten().to_numpy())
-        ends = np.searchsorted(chars_before, chars_before[:-1] + min_block_chars)
-        ends_in_text = ends <= offsets[tokens.owners_of(offsets) + 1]
-        starts = np.flatnonzero(ends_in_text & (np.diff(chars_before) < min_block_chars))
-        runs = tokens.hash_spans(hashes.flatten().to_numpy().view(np.uint64), starts, ends[starts])
-        return tokens.long_lists(runs, np.searchsorted(starts, offsets))
+        return _block_runs(hashes, lengths, min_block_chars)[0]
 
     return shortest_blocks("hashes", "lengths")
 
 
+def _block_runs(hashes: pa.Array, lengths: pa.Array, min_block_chars: int) -> list[pa.Array]:
+    """For each line too short to be a block, the fewest lines from it on, and up to it, that are one.
+
+    Each document has a list of their hashes, one of their starts and one of their ends, which are exclusive.
+    """
+    offsets = tokens.offsets_of(lengths.value_lengths().to_numpy())
+    chars_before = tokens.offsets_of(lengths.flatten().to_numpy())
+    owners, is_short = tokens.owners_of(offsets), np.diff(chars_before) < min_block_chars
+    end_from = np.searchsorted(chars_before, chars_before[:-1] + min_block_chars)
+    start_to = np.searchsorted(chars_before, chars_before[1:] - min_block_chars, "right") - 1
+    opening = np.flatnonzero(is_short & (end_from <= offsets[owners + 1]))
+    closing = np.flatnonzero(is_short & (start_to >= offsets[owners]))
+    closing = closing[end_from[start_to[closing]] != closing + 1]
+    starts, ends = np.append(opening, start_to[closing]), np.append(end_from[opening], closing + 1)
+    order = np.argsort(starts, kind="stable")
+    starts, ends = starts[order], ends[order]
+    runs = tokens.hash_spans(hashes.flatten().to_numpy().view(np.uint64), starts, ends)
+    first_lines, run_offsets = offsets[owners[starts]], np.searchsorted(starts, offsets)
+    return [tokens.long_lists(values, run_offsets) for values in (runs, starts - first_lines, ends - first_lines)]
+
+
 def _pairs(outlines: DataFrame, min_block_chars: int, rare_holders: int) -> DataFrame:
     """Each document with its earlier partners. A run of short lines counts as one line that fills a block."""
     run_lengths = F.array_repeat(F.lit(min_block_chars), F.array_size("runs"))
@@ -111,17 +129,27 @@ def _pairs(outlines: DataFrame, min_block_chars: int, rare_holders: int) -> Data
 def _copied_spans(min_block_chars: int) -> Column:
     """The first and last line number of each long block that a document shares with its partner."""
 
-    def spans_of(hashes: list[int], lengths: list[int], numbers: list[int], partner_hashes: list[int]) -> list[tuple]:
-        return [
-            (numbers[block[0]], numbers[block[-1]])
-            for block in common_blocks(hashes, partner_hashes)
-            if sum(lengths[block.start : block.stop]) >= min_block_chars
-        ]
+    def spans_of(*pair: list[int]) -> list[tuple]:
+        hashes, lengths, numbers, partner_hashes, partner_runs, runs, starts, ends = pair
+        aligned = common_blocks(hashes, partner_hashes)
+        blocks = [block for block in aligned if sum(lengths[block.start : block.stop]) >= min_block_chars]
+        found, held = set().union(*blocks), {*partner_hashes, *partner_runs}
+        long_lines = ((hashes[at], at, at + 1) for at, length in enumerate(lengths) if length >= min_block_chars)
+        shared = (range(start, end) for key, start, end in chain(long_lines, zip(runs, starts, ends)) if key in held)
+        blocks += [block for block in shared if not found.issuperset(block)]
+        # Blocks that also meet in the partner are one, so the blank lines between them go too.
+        openings, neighbours = {block.start for block in blocks}, set(pairwise(partner_hashes))
+        seams = openings.intersection(block.stop for block in blocks)
+        blocks += [range(at - 1, at + 1) for at in seams if (hashes[at - 1], hashes[at]) in neighbours]
+        return [(numbers[block[0]], numbers[block[-1]]) for block in blocks]
 
     @F.arrow_udf("array<struct<first: int, last: int>>")
-    def copied_spans(hashes: pa.Array, lengths: pa.Array, numbers: pa.Array, partner_hashes: pa.Array) -> pa.Array:
-        pairs = zip(hashes, lengths, numbers, partner_hashes)
+    def copied_spans(
+        hashes: pa.Array, lengths: pa.Array, numbers: pa.Array, partner_hashes: pa.Array, partner_runs: pa.Array
+    ) -> pa.Array:
+        own_runs = _block_runs(hashes, lengths, min_block_chars)
+        pairs = zip(hashes, lengths, numbers, partner_hashes, partner_runs, *own_runs)
         spans = [spans_of(*(cell.values.to_numpy().tolist() for cell in pair)) for pair in pairs]
         return pa.array(spans, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))
 
-    return copied_spans("hashes", "lengths", "numbers", "partner_hashes")
+    return copied_spans("hashes", "lengths", "numbers", "partner_hashes", "partner_runs")
