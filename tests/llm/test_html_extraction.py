@@ -1,4 +1,5 @@
 import html
+import random
 import re
 
 import numpy as np
@@ -79,6 +80,40 @@ def test_an_article_loses_the_template_but_not_what_it_shares_with_its_near_copi
     assert result == {i: sentence(i) if i < 10 else f"{story} Update {i}" for i, _, _ in rows}
 
 
+def notice(page_id: int) -> str:
+    return f"{sentence('notice', 10)} {page_id} {sentence('more notice', 10)}"
+
+
+@SHARD_SIZES
+def test_a_notice_with_a_varying_token_goes_from_the_articles_of_large_pages(spark, shard_bytes):
+    padding = f"<script>{'x' * 10_000}</script>"
+    rows = [(i, "http://a.example", f"{padding}<article><p>{sentence(i)}<p>{notice(i)}</article>") for i in range(30)]
+    assert extracted(spark, rows, Boilerplate(shard_bytes=shard_bytes)) == {i: sentence(i) for i in range(30)}
+
+
+@SHARD_SIZES
+def test_an_unmarked_notice_with_a_varying_token_goes_even_if_few_pages_hold_it(spark, shard_bytes):
+    pages = [f"<div><p>{sentence(i, 200)}</div>" + f"<div>{notice(i)}</div>" * (i < 2) for i in range(100)]
+    rows = [(i, "http://a.example", page) for i, page in enumerate(pages)]
+    assert extracted(spark, rows, Boilerplate(shard_bytes=shard_bytes)) == {i: sentence(i, 200) for i in range(100)}
+
+
+def test_no_result_depends_on_the_size_of_a_shard(spark):
+    draw, rows = random.Random(7), [(-1, "http://a.example", None), (-2, "http://a.example", "<p>x")]
+    for i in range(100):
+        notes = "".join(f"<div>{sentence([n], 12)} {i}</div>" for n in range(12) if draw.random() < 0.14 + n / 100)
+        for copy in range(draw.choice([1, 1, 3])):
+            menu = f"<nav>{sentence([draw.randrange(30)], 12)}</nav>"
+            rows.append((3 * i + copy, "http://a.example", f"{menu}<div><p>{sentence(i, 40)}</div>{notes}"))
+    pages = table(spark, "pages", rows)
+    whole, *sharded = (
+        by_id(extract_main_text(pages, Boilerplate(loose_share=0.25, shard_bytes=size)))
+        for size in (2 << 20, 40_000, 12_000, 1)
+    )
+    assert all(result == whole for result in sharded)
+    assert 0 < sum(any(sentence([n], 12) in row.text for row in whole.values()) for n in range(12)) < 12
+
+
 def test_pages_are_parsed_once(spark, tiny_dir):
     result = queries.page_texts(spark, tiny_dir)
     result.collect()

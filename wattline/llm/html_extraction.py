@@ -5,21 +5,22 @@ share. Blocks that these cover are boilerplate; the unique runs between them are
 republished article from a template, nor see a comment or the menu of a host's only page, so markup decides how much
 repetition a block may show: see ``html_blocks``.
 
-A large host is dealt into shards of bounded size by a hash of the page, and each shard has its own suffix array.
-Whole blocks are also counted over all shards of the host, so its template is found even where pages are so large that
-a shard holds only one. Thresholds are shares of the pages counted, and mean the same for a host of any size.
+A host too large for one suffix array is dealt into shards of bounded size by a hash of the page. A repeat is a union of
+windows of its least length, so the shards count the pages that hold each window, and the counts are added up by the
+window's hash. They are exact for the whole host, and no result depends on the size of a shard.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import compress, pairwise
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -29,7 +30,7 @@ from wattline.llm.suffix_array import repeat_counts
 from wattline.operators.joins import Summary
 
 _BYTES_PER_PAGE = 256
-_BLOCK_ENDS = 2
+_BLOCK_END = -1
 _COVERED_SHARE = 0.8
 _REPEATED_TEXT_WEIGHT = 0.1
 _BLOCKS = pa.list_(pa.struct(dict.fromkeys(Block._fields, pa.int32()) | {"text": pa.string()}))
@@ -42,11 +43,24 @@ class _Shard(NamedTuple):
     page_offsets: np.ndarray
     originals: np.ndarray
     texts: pa.Array
-    keys: np.ndarray
     roles: np.ndarray
     containers: list[np.ndarray]
 
 
+class _Stream(NamedTuple):
+    """A shard's tokens. A page opens with a code of its own, which no repeat can cross, and a block end.
+
+    ``owners`` gives each token's page as a place in ``originals``. ``block_offsets`` count the tokens ``in_block``.
+    """
+
+    vocabulary: pa.Array
+    codes: np.ndarray
+    originals: np.ndarray
+    owners: np.ndarray
+    in_block: np.ndarray
+    block_offsets: np.ndarray
+
+
 class _Evidence(NamedTuple):
     """What is known of some blocks, an array for each fact."""
 
@@ -103,15 +117,15 @@ def extract_main_text(pages: DataFrame, boilerplate: Boilerplate = Boilerplate()
         F.make_valid_utf8("html").alias("text"),
     )
 
-    def clean_shard(shard: pa.Table, counts: pa.Table) -> pa.Table:
-        host_counts = dict(zip(counts["key"].to_pylist(), counts["pages"].to_pylist()))
-        texts, repeated_chars = zip(*_main_texts(_unpacked(shard), host_counts, boilerplate))
+    def clean_shard(shard: pa.Table, census: pa.Table) -> pa.Table:
+        texts, repeated_chars = zip(*_main_texts(_unpacked(shard), census, boilerplate))
         return pa.table({"page_id": shard["page_id"], "url": shard["url"], "text": texts, "repeated": repeated_chars})
 
     schema = f"page_id long, url string, host long, shard long, blocks {from_arrow_type(_BLOCKS).simpleString()}"
     shards = sharded.mapInArrow(_split_pages, schema).groupBy("shard")
     # Counting and cleaning read the same shuffle of the shards, so each page is parsed once.
-    counted = shards.cogroup(_host_counts(shards, boilerplate.min_tokens).groupBy("shard"))
+    census = _census(shards)
+    counted = shards.cogroup(census.join(_host_counts(shards, census, boilerplate), "shard", "left").groupBy("shard"))
     cleaned = counted.applyInArrow(clean_shard, "page_id long, url string, text string, repeated long")
     return cleaned.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "repeated AS repeated_chars")
 
@@ -122,27 +136,88 @@ def _split_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.drop_columns("text").append_column("blocks", blocks)
 
 
-def _host_counts(shards: GroupedData, min_tokens: int) -> DataFrame:
-    """``(key, shard, pages)``: how many distinct pages of the whole host hold each repeated block of a shard.
+def _census(shards: GroupedData) -> DataFrame:
+    """Per shard: its host's numbers of distinct pages and of shards, and the originals ``spread`` to other shards."""
+
+    def list_originals(table: pa.Table) -> pa.Table:
+        originals = np.unique(_unpacked(table).originals)
+        return table.select(["host", "shard"])[: len(originals)].append_column("original", pa.array(originals))
+
+    copies, host = Window.partitionBy("host", "original"), Window.partitionBy("host")
+    originals = shards.applyInArrow(list_originals, "host long, shard long, original long").withColumns(
+        {"is_spread": F.count("*").over(copies) > 1, "is_first": F.min("shard").over(copies) == F.col("shard")}
+    )
+    sizes = originals.groupBy("host", "shard").agg(
+        F.collect_list(F.when(F.col("is_spread"), F.col("original"))).alias("spread"),
+        F.count_if("is_first").alias("pages"),
+    )
+    totals = sizes.select(
+        "shard", F.sum("pages").over(host).alias("host_pages"), F.count("*").over(host).alias("host_shards")
+    )
+    return sizes.drop("pages").join(totals, "shard")
+
+
+def _allowance(census: pa.Table, boilerplate: Boilerplate) -> tuple[int, int]:
+    """How many holders of a window each shard may pass over, and how many a repeat then still has in the host.
 
-    Every page also holds the host's own key, whose count is thus the host's size. A block on all pages of a large host
-    is joined once per shard, not once per page.
+    At least a third of a repeat's holders remain, so a host has at most thrice as many candidates as its average shard
+    has windows.
     """
+    pages, shards = census["host_pages"][0].as_py(), census["host_shards"][0].as_py()
+    least = ceil(min(boilerplate.least_pages(pages)))
+    allowance = 2 * least // (3 * shards)
+    return allowance, least - allowance * shards
 
-    def list_blocks(table: pa.Table) -> pa.Table:
-        shard = _unpacked(table)
-        words = pc.count_substring(shard.texts, " ").to_numpy() + 1
-        counted = (shard.roles != CHROME) & (words + _BLOCK_ENDS >= min_tokens)
-        holders = np.append(shard.originals[tokens.owners_of(shard.page_offsets)[counted]], shard.originals)
-        keys = np.append(shard.keys[counted], table["host"].to_numpy())
-        is_first = np.zeros(len(keys), bool)
-        is_first[np.unique(keys, return_index=True)[1]] = True
-        names = pa.repeat(table["shard"][0], len(keys))
-        return pa.table({"shard": names, "key": keys, "original": holders, "is_first": is_first})
 
-    sightings = shards.applyInArrow(list_blocks, "shard long, key long, original long, is_first boolean")
-    counts = sightings.groupBy("key").agg(F.count_distinct("original").alias("pages"))
-    return sightings.where("is_first").select("key", "shard").join(counts.where("pages > 1"), "key")
+def _candidates(shards: GroupedData, census: DataFrame, boilerplate: Boilerplate) -> DataFrame:
+    """Per host with an ``_allowance``: the windows that would be repeats if every shard had used it up.
+
+    All repeats are among them, and the many windows of unique prose never leave their shard.
+    """
+
+    def list_frequent(table: pa.Table, census: pa.Table) -> pa.Table:
+        allowance, needed = _allowance(census, boilerplate)
+        keys = pages = np.zeros(0, np.int64)
+        if allowance and census["host_shards"][0].as_py() > 1:
+            keys, pages = np.unique(_sightings(_unpacked(table), boilerplate.min_tokens)[0], return_counts=True)
+        keys, pages = keys[pages > allowance], pages[pages > allowance]
+        hosts = pa.repeat(table["host"][0], len(keys))
+        return pa.table({"host": hosts, "key": keys, "pages": pages - allowance, "needed": np.full(len(keys), needed)})
+
+    frequent = shards.cogroup(census.groupBy("shard")).applyInArrow(
+        list_frequent, "host long, key long, pages long, needed long"
+    )
+    totals = frequent.groupBy("host", "key", "needed").agg(F.sum("pages").alias("pages"))
+    return totals.where("pages >= needed").groupBy("host").agg(F.collect_list("key").alias("candidates"))
+
+
+def _host_counts(shards: GroupedData, census: DataFrame, boilerplate: Boilerplate) -> DataFrame:
+    """``(shard, keys, pages)``: how many distinct pages of a host of several shards hold each shard's shared windows.
+
+    A shard adds up the pages that only it has, and names the spread ones, so that each counts once. Where pages are
+    too large to leave an ``_allowance``, every window is a candidate.
+    """
+
+    def count_windows(table: pa.Table, census: pa.Table) -> pa.Table:
+        keys = originals = np.zeros(0, np.int64)
+        if census["host_shards"][0].as_py() > 1:
+            wanted = pc.list_flatten(census["candidates"]) if _allowance(census, boilerplate)[0] else None
+            keys, originals = _sightings(_unpacked(table), boilerplate.min_tokens, wanted)
+        is_spread = np.isin(originals, pc.list_flatten(census["spread"]).to_numpy())
+        added = pa.table([*np.unique(keys[~is_spread], return_counts=True)], ["key", "pages"])
+        named = pa.table({"key": keys[is_spread], "original": originals[is_spread]})
+        rows = pa.concat_tables([added, named], promote_options="default").combine_chunks()
+        return rows.append_column("shard", pa.repeat(table["shard"][0], len(rows)))
+
+    asked = census.join(_candidates(shards, census, boilerplate), "host", "left")
+    sightings = shards.cogroup(asked.groupBy("shard")).applyInArrow(
+        count_windows, "key long, pages long, original long, shard long"
+    )
+    pages = F.zeroifnull(F.sum("pages")) + F.count_distinct("original")
+    counts = sightings.groupBy("key").agg(pages.alias("pages"), F.collect_set("shard").alias("shards"))
+    dealt = counts.where("pages > 1").select(F.explode("shards").alias("shard"), F.struct("key", "pages").alias("held"))
+    listed = dealt.groupBy("shard").agg(F.collect_list("held").alias("held"))
+    return listed.selectExpr("shard", "held.key AS keys", "held.pages AS pages")
 
 
 def _unpacked(table: pa.Table) -> _Shard:
@@ -153,38 +228,75 @@ def _unpacked(table: pa.Table) -> _Shard:
     keys = tokens.hash_strings(texts).view(np.int64) ^ host
     contents = (keys[start:end][roles[start:end] != CHROME].tobytes() for start, end in pairwise(page_offsets))
     originals = np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64, len(pages)).view(np.int64)
-    return _Shard(host, page_offsets, originals, texts, keys, roles, containers)
+    return _Shard(host, page_offsets, originals, texts, roles, containers)
 
 
-def _main_texts(shard: _Shard, host_counts: dict[int, int], boilerplate: Boilerplate) -> Iterator[tuple[str, int]]:
+def _stream_of(shard: _Shard) -> _Stream:
+    words = tokens.words(shard.texts)
+    codes = np.insert(words.codes.astype(np.int64), words.offsets[1:], _BLOCK_END)
+    block_offsets = words.offsets + np.arange(len(words.offsets))
+    places = np.repeat(block_offsets[shard.page_offsets[:-1]], 2)
+    openings = np.full(len(places), _BLOCK_END)
+    openings[::2] -= np.arange(1, len(shard.originals) + 1)
+    codes, in_block = np.insert(codes, places, openings), np.insert(np.ones(len(codes), bool), places, False)
+    originals, numbers = np.unique(shard.originals, return_inverse=True)
+    owners = numbers[np.cumsum(codes < _BLOCK_END) - 1]
+    return _Stream(words.vocabulary, codes, originals, owners, in_block, block_offsets)
+
+
+def _windows(stream: _Stream, host: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The key and start of every run of ``width`` tokens within a page. Keys agree between the shards of a host."""
+    hashes = np.append(tokens.hash_strings(stream.vocabulary), np.uint64(1))[np.maximum(stream.codes, _BLOCK_END)]
+    pages_before = tokens.offsets_of(stream.codes < _BLOCK_END)
+    starts = np.flatnonzero(pages_before[width:] == pages_before[:-width])
+    return tokens.hash_spans(hashes, starts, starts + width).view(np.int64) ^ host, starts
+
+
+def _sightings(shard: _Shard, width: int, wanted: pa.ChunkedArray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a window's key and an original that holds it, or just those of the ``wanted`` keys."""
+    stream = _stream_of(shard)
+    keys, starts = _windows(stream, shard.host, width)
+    if wanted is not None:
+        is_wanted = pc.is_in(keys, wanted).to_numpy(zero_copy_only=False)
+        keys, starts = keys[is_wanted], starts[is_wanted]
+    keys, numbers = np.unique(keys, return_inverse=True)
+    pairs = np.sort(numbers * len(stream.originals) + stream.owners[starts])
+    numbers, owners = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(stream.originals))
+    return keys[numbers], stream.originals[owners]
+
+
+def _main_texts(shard: _Shard, census: pa.Table, boilerplate: Boilerplate) -> Iterator[tuple[str, int]]:
     """Each page's text, and the characters of the repeated blocks that it lost."""
     texts = shard.texts.to_pylist()
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-    evidence = (shard.roles, *shard.containers, lengths, *_repetition(shard, host_counts, boilerplate))
+    evidence = (shard.roles, *shard.containers, lengths, *_repetition(shard, census, boilerplate))
     for start, end in pairwise(shard.page_offsets):
         page = _Evidence(*(fact[start:end] for fact in evidence))
         kept = _kept_of_article(page) if ARTICLE in page.roles else _kept_of_unmarked(page)
         yield " ".join(compress(texts[start:end], kept)), int(page.lengths[page.is_repeated & ~kept].sum())
 
 
-def _repetition(shard: _Shard, host_counts: dict[int, int], boilerplate: Boilerplate) -> tuple[np.ndarray, ...]:
+def _repetition(shard: _Shard, census: pa.Table, boilerplate: Boilerplate) -> tuple[np.ndarray, ...]:
     """Per block: whether repeats cover it that a few distinct pages hold, and repeats that most of them hold."""
     if not len(shard.texts):
         return np.zeros(0, bool), np.zeros(0, bool)
-    words = tokens.words(shard.texts)
-    stream = np.insert(words.codes.astype(np.int64), words.offsets[1:], -1)
-    offsets = words.offsets + np.arange(len(words.offsets))
-    distinct, numbers = np.unique(shard.originals, return_inverse=True)
-    owners = numbers[tokens.owners_of(shard.page_offsets)][tokens.owners_of(offsets)]
-    token_counts = repeat_counts(stream, owners, boilerplate.min_tokens)
-    block_counts = np.array([host_counts.get(key, 1) for key in shard.keys.tolist()])
-
-    def covered(least_in_shard: float, least_in_host: float) -> np.ndarray:
-        covered_tokens = np.add.reduceat(token_counts >= least_in_shard, offsets[:-1])
-        return (covered_tokens >= _COVERED_SHARE * np.diff(offsets)) | (block_counts >= least_in_host)
-
-    host_pages = host_counts.get(shard.host, 1)
-    return tuple(map(covered, boilerplate.least_pages(len(distinct)), boilerplate.least_pages(host_pages)))
+    stream, width = _stream_of(shard), boilerplate.min_tokens
+    if census["host_shards"][0].as_py() == 1:
+        token_counts = repeat_counts(stream.codes, stream.owners, width)
+    else:
+        keys, starts = _windows(stream, shard.host, width)
+        places = pc.index_in(keys, pc.list_flatten(census["keys"]))
+        starts = starts[places.is_valid().to_numpy(zero_copy_only=False)]
+        holders = pc.list_flatten(census["pages"]).take(places.drop_null()).to_numpy()
+        token_counts = np.ones(len(stream.codes), np.int64)
+        for depth in range(width):
+            token_counts[starts + depth] = np.maximum(token_counts[starts + depth], holders)
+
+    def covered(least: float) -> np.ndarray:
+        covered_tokens = np.add.reduceat(token_counts[stream.in_block] >= least, stream.block_offsets[:-1])
+        return covered_tokens >= _COVERED_SHARE * np.diff(stream.block_offsets)
+
+    return tuple(map(covered, boilerplate.least_pages(census["host_pages"][0].as_py())))
 
 
 def _kept_of_article(page: _Evidence) -> np.ndarray:
