@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from wattline.llm import corpus, tokens
 from wattline.llm.patience import common_blocks
+from wattline.operators.joins import broadcast_if_small
 from wattline.runtime import checkpointed
 
 MIN_BLOCK_CHARS = 100
@@ -28,7 +29,8 @@ def dedup_lines(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS, rare_ho
 
     A line in at most ``rare_holders`` documents is enough to pair two of them. More common lines pair them if together
     they could fill a block, so passages and copies are found however often they repeat, while a stock phrase alone
-    pairs nothing. Blocks under ``min_block_chars`` characters stay. ``copied_from`` lists the partners' ids.
+    pairs nothing. Blocks under ``min_block_chars`` characters stay, unless one is all that its document says.
+    ``copied_from`` lists the partners' ids.
 
     Lines are compared without their outer spaces, tabs and carriage returns. Blank lines neither break a block nor
     count towards it, and go only from inside one. A null text stays null and has no lines. Repeats within a text or
@@ -58,6 +60,7 @@ def _with_cuts(docs: DataFrame, min_block_chars: int, rare_holders: int) -> Data
     partners = outlines.selectExpr("doc.doc_id AS partner", "hashes AS partner_hashes", "runs AS partner_runs")
     pairs = _pairs(outlines, min_block_chars, rare_holders).join(outlines, "doc").join(partners, "partner")
     spans = pairs.select("doc", "partner", F.inline(_copied_spans(min_block_chars)))
+    spans = spans.unionByName(_short_copies(outlines, min_block_chars))
     lines = spans.select("doc", "partner", F.explode(F.sequence("first", "last")).alias("line"))
     cuts = lines.groupBy("doc").agg(
         F.collect_set("line").alias("cuts"), F.sort_array(F.collect_set("partner")).alias("copied_from")
@@ -126,6 +129,36 @@ def _pairs(outlines: DataFrame, min_block_chars: int, rare_holders: int) -> Data
     return evidence.where(overlapping).select("doc", "partner")
 
 
+def _short_copies(outlines: DataFrame, min_block_chars: int) -> DataFrame:
+    """``(doc, partner, first, last)`` for documents too short for a block whose lines an earlier one has in a row."""
+
+    @F.arrow_udf("long")
+    def whole_run(hashes: pa.Array) -> pa.Array:
+        offsets = tokens.offsets_of(hashes.value_lengths().to_numpy())
+        runs = tokens.hash_spans(hashes.flatten().to_numpy().view(np.uint64), offsets[:-1], offsets[1:])
+        return pa.array(runs.view(np.int64))
+
+    @F.arrow_udf("array<long>")
+    def short_runs(hashes: pa.Array, lengths: pa.Array) -> pa.Array:
+        offsets = tokens.offsets_of(lengths.value_lengths().to_numpy())
+        chars_before = tokens.offsets_of(lengths.flatten().to_numpy())
+        last_ends = np.searchsorted(chars_before, chars_before[:-1] + min_block_chars) - 1
+        last_ends = np.minimum(last_ends, offsets[tokens.owners_of(offsets) + 1])
+        run_offsets = tokens.offsets_of(np.maximum(last_ends - np.arange(len(last_ends)), 0))
+        starts = tokens.owners_of(run_offsets)
+        ends = starts + np.arange(len(starts)) - run_offsets[starts] + 1
+        runs = tokens.hash_spans(hashes.flatten().to_numpy().view(np.uint64), starts, ends)
+        return tokens.long_lists(runs, run_offsets[offsets])
+
+    chars = F.aggregate("lengths", F.lit(0), lambda total, length: total + length)
+    short = outlines.where(chars.between(1, min_block_chars - 1)).withColumn("run", whole_run("hashes"))
+    short = checkpointed(short.selectExpr("doc", "run", "array_min(numbers) AS first", "array_max(numbers) AS last"))
+    held = outlines.select("doc.doc_id", F.explode(short_runs("hashes", "lengths")).alias("run"))
+    wanted = held.join(broadcast_if_small(short.select("run").distinct()), "run", "left_semi")
+    first_holders = checkpointed(wanted.groupBy("run").agg(F.min("doc_id").alias("partner")))
+    return short.join(first_holders, "run").where("partner < doc.doc_id").drop("run")
+
+
 def _copied_spans(min_block_chars: int) -> Column:
     """The first and last line number of each long block that a document shares with its partner."""
 
