@@ -66,6 +66,26 @@ def test_a_word_for_word_passage_counts_even_if_a_slot_beside_it_is_inconsistent
     }
 
 
+def test_a_question_of_mostly_numbers_is_found_with_other_values(spark):
+    # These questions are made up for the test.
+    mean, order = "What is the mean of {}, {}, {}, {}, {} and {}", "Put in rising order: " + "{} " * 12
+    items = [(1, mean.format(3, 7, 9, 12, 15, 20)), (2, order.format(*range(11), 0)), (3, sentence(3, 13) + " 5" * 9)]
+    texts = {
+        1: inside(mean.format(4, 8, 10, 13, 16, 21)),
+        2: inside(mean.format(4, 8, 10, 13, 16, "more")),
+        3: inside(order.format(*range(50, 61), 50)),
+        4: inside(order.format(*range(50, 62))),
+        5: inside(" ".join(map(str, [*range(50, 61), 50]))),
+        6: inside(f"{sentence(3, 13)}{' 6' * 8} 7"),
+    }
+    leaks = by_id(find_leaks(documents(spark, texts.items()), table(spark, "benchmark", items)))
+    assert {doc_id: (row.item_id, row.matched_tokens, row.reparameterised) for doc_id, row in leaks.items()} == {
+        1: (1, 12, True),
+        3: (2, 16, True),
+        6: (3, 18, True),
+    }
+
+
 def test_odd_rows(spark, configure):
     configure(NO_BROADCASTS)
     items = [(1, None), (2, ""), (None, ITEM), (4, "Is it so?"), (4, "Is it so?"), (5, sentence("nine", 9))]

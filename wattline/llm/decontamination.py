@@ -4,7 +4,8 @@ Both sides are cut into windows of tokens twice: as templates with typed placeho
 which finds copies whose capitals differ. Windows are joined by hash. Those at one offset between document and item
 form an alignment, which counts only if its slots are filled consistently: a value that recurs in the item is replaced
 by the same value each time, and different names stay different. Windows that match word for word are aligned apart from
-those with placeholders, so an inconsistent slot can't hide the copied passage beside it.
+those with placeholders, so an inconsistent slot can't hide the copied passage beside it. Any list of names or table of
+numbers would match a window that is mostly placeholders, so such a window opens no alignment and only extends one.
 
 A Bloom filter of fixed size keeps most document windows from leaving their task. It decides nothing, so a benchmark of
 any size gives the same result.
@@ -79,20 +80,24 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, matching: Matching = Ma
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     items = benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct()
-    item_windows = checkpointed(_windows(items, matching).toDF("item", "hash", "item_at", "item_tokens", "item_slots"))
+    last = F.least(F.col("item_at") + matching.window, "item_tokens") - 1
+    item_windows = _windows(items, matching).toDF("item", "hash", "item_at", "item_tokens", "item_slots", "telling")
+    item_windows = checkpointed(item_windows).withColumn("places", F.sequence("item_at", last))
     known = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_windows, matching))
-    hits = _windows(docs, matching, known).join(item_windows, "hash")
+    doc_windows = checkpointed(_windows(docs, matching, known))
+    hits = doc_windows.where("telling").join(item_windows.where("telling"), "hash")
 
-    last = F.least(F.col("item_at") + matching.window, "item_tokens") - 1
-    fillings = F.filter(F.arrays_zip("item_slots", "slots"), lambda slot: slot["item_slots"] != 0)
     offset, has_slots = F.col("at") - F.col("item_at"), F.exists("item_slots", lambda slot: slot != 0)
-    hits = hits.withColumns({"offset": offset, "has_slots": has_slots})
-    alignments = hits.groupBy("doc", "item", "item_tokens", "offset", "has_slots").agg(
-        _union(F.sequence("item_at", last)).alias("covered"), _union(fillings).alias("fillings")
+    alignments = checkpointed(
+        hits.withColumns({"offset": offset, "has_slots": has_slots})
+        .groupBy("doc", "item", "item_tokens", "offset", "has_slots")
+        .agg(_union(F.col("places")).alias("covered"), _union(_fillings()).alias("fillings"))
+        .where(_is_consistent(F.col("fillings")))
     )
     changed = F.exists("fillings", lambda slot: slot["item_slots"] != slot["slots"])
     pairs = (
-        alignments.where(_is_consistent(F.col("fillings")))
+        alignments.drop("has_slots")
+        .unionByName(_extensions(alignments.where("has_slots"), doc_windows, item_windows))
         .groupBy("doc", "item", "item_tokens")
         .agg(F.size(_union(F.col("covered"))).alias("matched_tokens"), F.bool_or(changed).alias("reparameterised"))
     )
@@ -101,6 +106,27 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     )
 
 
+def _extensions(alignments: DataFrame, doc_windows: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """What the windows that are mostly placeholders add to each alignment, if their slots agree with its own.
+
+    They are joined by place as well as by hash, so a table of numbers never meets every list in the benchmark.
+    """
+    expected = alignments.join(item_windows.where("NOT telling"), ["item", "item_tokens"])
+    expected = expected.withColumn("at", F.col("item_at") + F.col("offset"))
+    fillings = F.array_union(F.first("fillings"), _union(_fillings()))
+    return (
+        expected.join(doc_windows.where("NOT telling"), ["doc", "at", "hash"])
+        .groupBy("doc", "item", "item_tokens", "offset")
+        .agg(_union(F.col("places")).alias("covered"), fillings.alias("fillings"))
+        .where(_is_consistent(F.col("fillings")))
+    )
+
+
+def _fillings() -> Column:
+    """The item's and the document's value for each placeholder of a window."""
+    return F.filter(F.arrays_zip("item_slots", "slots"), lambda slot: slot["item_slots"] != 0)
+
+
 def _union(lists: Column) -> Column:
     """The distinct values of a group's lists. A group's distinct lists are bounded by the length of its item."""
     return F.array_distinct(F.flatten(F.collect_set(lists)))
@@ -128,7 +154,6 @@ def _windows(docs: DataFrame, matching: Matching, known: Broadcast | None = None
                 places = starts[:, None] + np.arange(matching.window)
                 filled = values.take(places, mode="clip") * (places < offsets[owners + 1, None])
                 lengths = np.diff(offsets)[owners]
-                # Any list of names or table of numbers would match a window that is mostly placeholders.
                 telling = 3 * np.count_nonzero(filled, axis=1) <= 2 * np.minimum(lengths, matching.window)
                 columns = {
                     "doc": batch["doc"].take(owners),
@@ -136,10 +161,11 @@ def _windows(docs: DataFrame, matching: Matching, known: Broadcast | None = None
                     "at": starts - offsets[owners],
                     "tokens": lengths,
                     "slots": tokens.long_lists(filled),
+                    "telling": telling,
                 }
-                yield pa.record_batch(columns).filter(telling)
+                yield pa.record_batch(columns)
 
-    schema = f"{corpus.DOC_KEY}, hash long, at long, tokens long, slots array<long>"
+    schema = f"{corpus.DOC_KEY}, hash long, at long, tokens long, slots array<long>, telling boolean"
     return docs.select(corpus.doc_key(), F.make_valid_utf8("text").alias("text")).mapInArrow(cut_texts, schema)
 
 
