@@ -13,10 +13,11 @@ _UNWANTED_EVENTS = "TaskStart TaskEnd JobStart StageSubmitted SQLAdaptiveExecuti
 
 @dataclass
 class Work:
-    """The plan of each query that was executed, checkpoints and writes included, and the rows read from files."""
+    """The plan of each query that was executed, checkpoints and writes included, and the rows read and shuffled."""
 
     plans: list[str] = field(default_factory=list)
     rows_read: int = 0
+    rows_shuffled: int = 0
 
     def ran(self, step: str) -> bool:
         return any(step in plan for plan in self.plans)
@@ -48,5 +49,7 @@ def recorded(spark: SparkSession) -> Iterator[Work]:
         events = [json.loads(line) for line in lines if line.startswith(b'{"Event"') and line.endswith(b"\n")]
     work.plans = [event["physicalPlanDescription"] for event in events if event["Event"].endswith("SQLExecutionStart")]
     stages = (event["Stage Info"] for event in events if event["Event"].endswith("StageCompleted"))
-    figures = (figure for stage in stages for figure in stage["Accumulables"])
+    figures = [figure for stage in stages for figure in stage["Accumulables"]]
     work.rows_read = sum(figure["Value"] for figure in figures if figure.get("Name", "").endswith("input.recordsRead"))
+    shuffled = (figure for figure in figures if figure.get("Name", "").endswith("shuffle.write.recordsWritten"))
+    work.rows_shuffled = sum(figure["Value"] for figure in shuffled)

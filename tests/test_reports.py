@@ -6,11 +6,12 @@ from collections import defaultdict
 import pytest
 
 from tests import by_hand, support
-from tests.support import HEADER, MONDAY, report, rows_of, solution, zipped
+from tests.support import HEADER, MONDAY, assert_same, report, rows_of, solution, zipped
 from wattline.jobs import exports
-from wattline.operators.reports import PRICE_FIELDS
+from wattline.operators.reports import PRICE_COLUMNS, PRICE_FIELDS, price_records
 from wattline.plans import archive
-from wattline.sources.reports import SECTION_RECORDS, UNZIPPED_BYTES, decode_records
+from wattline.sources.datasets import read_dataset
+from wattline.sources.reports import SECTION_RECORDS, UNZIPPED_BYTES, decode_records, decode_sections
 
 SOUND = report(solution())
 CASES = {
@@ -95,6 +96,14 @@ def test_extraction(spark, data_dir, bound):
     ]
 
 
+def test_the_price_columns_alone_give_the_same_records_and_faults(spark, data_dir):
+    files = read_dataset(spark, data_dir, "report_files")
+    narrow = decode_sections(files, PRICE_COLUMNS)
+    assert_same(price_records(narrow), price_records(decode_sections(files)))
+    held = {(table, name) for table, names in PRICE_COLUMNS.items() for name in names}
+    assert set(rows_of(narrow.selectExpr("table_name", "explode(header)"))) == held
+
+
 def test_header_layouts(spark, data_dir, records, bound):
     users, used = defaultdict(set), defaultdict(int)
     for path, found in records.items():

@@ -23,6 +23,7 @@ from wattline.operators.series import price_series
 from wattline.plans import archive, forecast_review, forecasting
 from wattline.plans import quality as quality_plans
 from wattline.sources.datasets import read_dataset
+from wattline.sources.storage import Folder, spooled
 from wattline.sources.warehouse import Warehouse
 
 
@@ -127,6 +128,14 @@ def test_checkpointed_rows_lie_in_the_shared_folder(spark):
     assert runtime.scratch_folder(spark, "x").startswith(runtime.shared_folder(spark))
 
 
+def test_spooled_rows_lie_in_the_shared_folder_until_their_block_ends(spark):
+    shared = Folder(spark, runtime.shared_folder(spark))
+    with pytest.raises(ZeroDivisionError), spooled(spark.range(3)) as rows:
+        assert rows_of(rows) == [(0,), (1,), (2,)] and shared.names("spool-*")
+        raise ZeroDivisionError
+    assert not shared.names("spool-*")
+
+
 def test_jobs_store_the_same_rows_when_every_scan_task_is_lost_once(spark, tiny_dir, tmp_path):
     def fail_at_first(batches):
         yield from batches

@@ -1,3 +1,4 @@
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.events import recorded
 from tests.support import NO_BROADCASTS, assert_same, at, prices, rows_of, series
-from wattline.market import HOUR, MARKET_ZONE
+from wattline.market import HOUR, MARKET_ZONE, SLOT
+from wattline.operators.joins import BROADCAST_SETTING
 from wattline.sources import tables
 from wattline.sources.storage import Folder
 from wattline.sources.tables import Table
@@ -75,6 +77,31 @@ def test_a_small_batch_meets_only_its_own_keys_of_the_stored_rows(spark, table):
     assert all("market_month=2026-05" in path for path in near.inputFiles())
 
 
+def test_a_batch_too_large_to_broadcast_meets_only_its_own_times(spark, configure, table):
+    table.append(prices(spark, series("C", range(500), MAY)))
+    configure({BROADCAST_SETTING: 1000})
+    batch = prices(spark, [(ts, region) for ts in (MAY + HOUR, MAY + 40 * HOUR) for region in "CDEFGHIJKLMNOP"])
+    assert rows_of(table.stored_near(batch), "ts", "region") == [(MAY + HOUR, "C"), (MAY + 40 * HOUR, "C")]
+    assert_same(table.absent(batch), batch.where("region != 'C'"))
+
+
+def test_an_upsert_does_not_shuffle_a_row_for_each_key_it_replaces(spark, table):
+    table.append(prices(spark, series("C", range(5000), MAY)))
+    with recorded(spark) as work:
+        table.upsert(prices(spark, series("C", [7] * 5000, MAY)))
+    assert 5000 <= work.rows_shuffled < 6000
+    assert [price for _, region, price in content(table) if region == "C"] == [7] * 5000
+
+
+def test_an_upsert_tells_apart_every_slot_and_instants_off_the_grid(spark, table):
+    epoch, tick = datetime(1970, 1, 1, tzinfo=UTC), timedelta(microseconds=1)
+    times = [epoch + slot * SLOT + off * tick for slot in range(-70, 70) for off in (-1, 0, 1)]
+    keys = [(ts, region) for ts in times for region in ("A", "A ")]
+    table.overwrite(prices(spark, [(*key, 1) for key in keys]))
+    table.upsert(prices(spark, [(*key, 2) for key in keys[::5]]), remove=prices(spark, keys[1::5]))
+    assert content(table) == [(*key, 1 if place % 5 else 2) for place, key in enumerate(keys) if place % 5 != 1]
+
+
 def test_upserts_replace_even_with_null_and_can_be_repeated(spark, table):
     april = table.read(["2026-04"]).inputFiles()
     for _ in range(2):

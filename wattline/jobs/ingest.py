@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wattline.functions.paths import folder_date, top_folder
 from wattline.operators.feed import new_keys_only
-from wattline.operators.reports import ParsedReports, parse_reports, pending_folders
+from wattline.operators.reports import PRICE_COLUMNS, ParsedReports, parse_reports, pending_folders
 from wattline.runtime import checkpointed, run_concurrently
 from wattline.sources.archive import Archive
 from wattline.sources.reports import decode_sections
@@ -41,7 +41,7 @@ class Backfill:
 
     def parse(self, folders: Sequence[str]) -> ParsedReports:
         """Read the reports of these folders, and of no others."""
-        return parse_reports(decode_sections(self.archive.reports(folders)))
+        return parse_reports(decode_sections(self.archive.reports(folders), PRICE_COLUMNS))
 
 
 class FolderLoad(NamedTuple):

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField, StructType
 
+from wattline.functions.market_time import micros
+from wattline.market import SLOT
 from wattline.runtime import checkpointed
 from wattline.schemas import PRICE_KEY
 
@@ -22,6 +24,8 @@ SALTS = 32
 _BYTES_PER_FIELD = 24
 _BYTES_PER_HASH = 64
 
+_SLOTS_PER_MASK = 64
+
 
 class Size(NamedTuple):
     """A table's number of rows, and whether it is within the broadcast limit."""
@@ -43,13 +47,19 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if measure(rows).is_small else rows.hint("merge")
 
 
-def narrow_to(large: DataFrame, rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+def narrow_to(
+    large: DataFrame, rows: DataFrame, keys: Sequence[str], row_count: int, time: str | None = None
+) -> DataFrame:
     """Drop rows of ``large`` that match none of ``rows`` before any shuffle, if ``rows`` are few enough for that.
 
-    Only hashes of the keys are broadcast, so a stray row may remain and the real join must still follow.
+    Only hashes of the keys are broadcast, so a stray row may remain and the real join must still follow. If the keys
+    are too many and ``time`` is one of them, the distinct times are tried, which don't grow with the number of regions.
     """
     if row_count * _BYTES_PER_HASH >= _broadcast_limit(rows):
-        return large
+        if time not in keys:
+            return large
+        times = checkpointed(rows.select(time).distinct())
+        return narrow_to(large, times, [time], times.count())
     hashes = rows.select(F.xxhash64(*keys).alias("_key_hash"))
     return large.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_key_hash"), "left_semi")
 
@@ -62,7 +72,29 @@ def prices_near(prices: DataFrame, rows: DataFrame) -> DataFrame:
     """
     [(first, last, count)] = rows.selectExpr("unix_micros(min(ts))", "unix_micros(max(ts))", "count(*)").collect()
     same_span = prices.where(F.col("ts").between(*(F.timestamp_micros(F.lit(bound or 0)) for bound in (first, last))))
-    return narrow_to(same_span, rows, PRICE_KEY, count)
+    return narrow_to(same_span, rows, PRICE_KEY, count, "ts")
+
+
+def keys_without(held: DataFrame, dropped: DataFrame, time: str) -> DataFrame:
+    """The distinct keys of ``held`` that ``dropped`` lacks. Both have only key columns, one being the instant ``time``.
+
+    Keys that lie whole slots apart travel as the bits of one number, so a series shuffles a row for 64 of its keys. An
+    instant off the grid is told apart by its offset.
+    """
+    others, slot = [name for name in held.columns if name != time], micros(SLOT)
+    place = F.call_function("div", F.pmod(F.unix_micros(time), _SLOTS_PER_MASK * slot), F.lit(slot))
+    bit = "shiftleft(1L, int(_place))"
+    return (
+        held.withColumn("_held", F.lit(True))
+        .unionByName(dropped.withColumn("_held", F.lit(False)))
+        .withColumn("_place", place)
+        .groupBy(*others, (F.unix_micros(time) - F.col("_place") * slot).alias("_first"))
+        .agg(F.expr(f"bit_or(if(_held, {bit}, 0)) & ~bit_or(if(_held, 0, {bit})) AS _mask"))
+        .where("_mask != 0")
+        .withColumn("_place", F.expr(f"explode(sequence(0L, {_SLOTS_PER_MASK - 1}L))"))
+        .where(f"(_mask & {bit}) != 0")
+        .select(*others, F.timestamp_micros(F.col("_first") + F.col("_place") * slot).alias(time))
+    )
 
 
 class Summary:

@@ -1,6 +1,7 @@
 """From the archive's paths and decoded sections to price rows: what to read, what it holds and what to reject."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,9 +16,12 @@ from wattline.operators.quality import day_coverage
 from wattline.runtime import checkpointed
 from wattline.schemas import PRICE_KEY, PRICE_ROW
 from wattline.sources.reports import FIRST_COLUMN
+from wattline.sources.storage import spooled
 
 PRICE_TABLE = "REGIONSOLUTION"
 PRICE_FIELDS = ("intervention", *RAW_FIELDS.values())
+# All that ``price_records`` needs of ``decode_sections``.
+PRICE_COLUMNS = {PRICE_TABLE: frozenset(map(str.upper, PRICE_FIELDS))}
 
 # From worst to mildest. The first two cost only the file; a blocking file stops the load.
 FAULTS = ("unreadable", "malformed", "blocking")
@@ -180,12 +184,12 @@ def parse_reports(sections: DataFrame) -> ParsedReports:
     A damaged file is rejected whole, good records included. Among the rest the first record by folder name, file name
     and place in the file wins. Raises ``BlockedLoadError`` if an otherwise sound file holds a value that doesn't fit.
     """
-    records, verdicts = _judged(sections)
-    if blocking := verdicts.where("status = 'blocking'").orderBy("path").first():
-        raise BlockedLoadError(f"{blocking.path}, {blocking.error}")
-    files = _numbered(verdicts.where("status = 'ok'").select("path"), F.substring_index("path", "/", 1))
-    first = first_per_key(_placed(records, files).select(*PRICE_ROW.names, *_FILE_KEY, "place"), "place")
-    return ParsedReports(verdicts, checkpointed(files.attach_to(first).select(*PRICE_ROW.names, "path")))
+    with _judged(sections) as (records, verdicts):
+        if blocking := verdicts.where("status = 'blocking'").orderBy("path").first():
+            raise BlockedLoadError(f"{blocking.path}, {blocking.error}")
+        files = _numbered(verdicts.where("status = 'ok'").select("path"), F.substring_index("path", "/", 1))
+        first = first_per_key(_placed(records, files).select(*PRICE_ROW.names, *_FILE_KEY, "place"), "place")
+        return ParsedReports(verdicts, checkpointed(files.attach_to(first).select(*PRICE_ROW.names, "path")))
 
 
 def unloaded_intervals(
@@ -196,29 +200,34 @@ def unloaded_intervals(
     Each comes with the values and ``path`` of its first record by path, the ``reason`` why a backfill from ``start`` to
     ``end`` passes that file over, and the number of ``files`` that hold it.
     """
-    records, verdicts = _judged(sections)
-    described = describe_paths(verdicts.where("status = 'ok'").select("path"), start, end).select(
-        "path",
-        F.expr("if(status = 'in_range', 'day_skipped', status) AS reason"),
-        F.col("folder").isin(list(pending)).eqNullSafe(True).alias("is_pending"),
-    )
-    files = _numbered(described, F.regexp_extract("path", "^[^/]*/?", 0))
-    firsts = (F.min_by(name, "place").alias(name) for name in (*PRICE_ROW.names, *_FILE_KEY) if name not in PRICE_KEY)
-    held = (F.count_distinct("file_no").alias("files"), F.bool_or("is_pending").alias("will_load"))
-    intervals = _placed(records, files).groupBy(*PRICE_KEY).agg(*firsts, *held)
-    unloaded = new_keys_only(checkpointed(intervals.where(~F.col("will_load"))), prices)
-    return files.attach_to(unloaded).select(*PRICE_ROW.names, "path", "reason", "files")
+    with _judged(sections) as (records, verdicts):
+        described = describe_paths(verdicts.where("status = 'ok'").select("path"), start, end).select(
+            "path",
+            F.expr("if(status = 'in_range', 'day_skipped', status) AS reason"),
+            F.col("folder").isin(list(pending)).eqNullSafe(True).alias("is_pending"),
+        )
+        files = _numbered(described, F.regexp_extract("path", "^[^/]*/?", 0))
+        carried = (name for name in (*PRICE_ROW.names, *_FILE_KEY) if name not in PRICE_KEY)
+        firsts = (F.min_by(name, "place").alias(name) for name in carried)
+        held = (F.count_distinct("file_no").alias("files"), F.bool_or("is_pending").alias("will_load"))
+        intervals = _placed(records, files).groupBy(*PRICE_KEY).agg(*firsts, *held)
+        unloaded = new_keys_only(checkpointed(intervals.where(~F.col("will_load"))), prices)
+        return files.attach_to(unloaded).select(*PRICE_ROW.names, "path", "reason", "files")
 
 
 def _file_key() -> dict[str, Column]:
     return {name: hashed("path") for name, hashed in _FILE_HASHES.items()}
 
 
-def _judged(sections: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ``price_records`` by file key, with the path only on a file's own row, and the ``file_verdicts``."""
+@contextmanager
+def _judged(sections: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The ``price_records`` by file key, with the path only on a file's own row, and the ``file_verdicts``.
+
+    The records last as long as the block.
+    """
     keyed = price_records(sections).withColumns(_file_key())
-    records = checkpointed(keyed.withColumn("path", F.when(F.isnull("record_no"), F.col("path"))))
-    return records, checkpointed(file_verdicts(records, _FILE_KEY))
+    with spooled(keyed.withColumn("path", F.when(F.isnull("record_no"), F.col("path")))) as records:
+        yield records, checkpointed(file_verdicts(records, _FILE_KEY))
 
 
 def _numbered(files: DataFrame, group: Column) -> Summary:

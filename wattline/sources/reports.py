@@ -11,7 +11,9 @@ import io
 import re
 import sys
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from functools import partial
+from itertools import chain, compress
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -37,6 +39,7 @@ SECTIONS = schema_of(
 UNZIPPED_BYTES = 4 << 20
 SECTION_RECORDS = 1000
 _BATCH_RECORDS = 5000
+_BLOCK_CHARS = 1 << 16
 
 # Only LF and CRLF end a record. A lone CR is hidden from the CSV reader as a character that UTF-8 can't produce.
 _LONE_CR = re.compile(r"\r(?!\n)")
@@ -51,14 +54,17 @@ def decode_records(files: DataFrame) -> DataFrame:
     return _map_reports(files, _record_rows, RECORDS, weigh=lambda row: 1)
 
 
-def decode_sections(files: DataFrame) -> DataFrame:
+def decode_sections(files: DataFrame, only: Mapping[str, Collection[str]] | None = None) -> DataFrame:
     """One row per header of every report, with the data ``records`` that it names.
 
     A data record belongs to the latest earlier header of its table in its file, and is dropped if there is none. A
     header with more than ``SECTION_RECORDS`` records takes several rows. Every file also gives one row without a
     table, so that none goes unnoticed; for an unreadable zip that row holds the ``error``.
+
+    ``only`` names the wanted tables, each with its wanted columns. Headers and records then hold just those, in the
+    file's order, which spares handing all the other fields to Spark.
     """
-    return _map_reports(files, _section_rows, SECTIONS, weigh=lambda row: 1 + len(row[3]))
+    return _map_reports(files, partial(_section_rows, only=only), SECTIONS, weigh=lambda row: 1 + len(row[3]))
 
 
 def _map_reports(
@@ -90,21 +96,25 @@ def _record_rows(path: str, content: bytes) -> Iterator[tuple]:
         yield path, number, fields
 
 
-def _section_rows(path: str, content: bytes) -> Iterator[tuple]:
+def _section_rows(path: str, content: bytes, only: Mapping[str, Collection[str]] | None = None) -> Iterator[tuple]:
     report, error = _open_report(path, content)
     yield path, None, None, [], error
     current: dict[str, tuple[list, list]] = {}
+    wanted: dict[str, list[bool]] = {}
     for number, fields in _numbered_records(report):
         match fields:
             case ["D", _, table, *_] if table in current:
                 header, records = current[table]
-                records.append((number, fields))
+                records.append((number, fields if only is None else [*compress(fields, wanted[table])]))
                 if len(records) == SECTION_RECORDS:
                     yield path, table, header, records, None
                     current[table] = header, []
-            case ["I", _, table, *_]:
+            case ["I", _, table, *_] if only is None or table in only:
                 if table in current:
                     yield path, table, *current[table], None
+                if only is not None:
+                    wanted[table] = [name in only[table] for name in fields]
+                    fields = [*compress(fields, wanted[table])]
                 current[table] = fields, []
     for table, section in current.items():
         yield path, table, *section, None
@@ -136,16 +146,16 @@ def _first_member(packed: zipfile.ZipFile) -> BinaryIO:
 
 
 def _numbered_records(report: BinaryIO) -> Iterator[tuple[int, list[str]]]:
-    hidden = 0
+    hidden = False
 
-    def lines() -> Iterator[str]:
+    def blocks() -> Iterator[list[str]]:
         nonlocal hidden
-        for line in io.TextIOWrapper(report, "utf-8", errors="replace", newline="\n"):
-            if "\r" in line:
-                line, count = _LONE_CR.subn(_HIDDEN_CR, line)
-                hidden += count
-            yield line
+        text = io.TextIOWrapper(report, "utf-8", errors="replace", newline="\n")
+        while lines := text.readlines(_BLOCK_CHARS):
+            if _LONE_CR.search("".join(lines)):
+                hidden, lines = True, [_LONE_CR.sub(_HIDDEN_CR, line) for line in lines]
+            yield lines
 
     csv.field_size_limit(sys.maxsize)
-    for number, fields in enumerate(filter(None, csv.reader(lines())), start=1):
+    for number, fields in enumerate(filter(None, csv.reader(chain.from_iterable(blocks()))), start=1):
         yield number, [field.replace(_HIDDEN_CR, "\r") for field in fields] if hidden else fields

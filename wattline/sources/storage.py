@@ -1,11 +1,15 @@
-"""Folder listings and small files on whichever file system Spark itself would use for a path."""
+"""Folder listings, small files and scratch rows on whichever file system Spark itself would use for a path."""
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from wattline.runtime import shared_folder
 
 
 class FileFacts(NamedTuple):
@@ -98,3 +102,18 @@ class Folder:
         # Joined in the JVM, a listing of any length costs three calls, and not as many for each entry.
         paths = self._as_sequence(self._paths_of(entries)).mkString("\0").split("\0") if entries else []
         return [path.removeprefix(f"{self.uri}/") for path in paths]
+
+
+@contextmanager
+def spooled(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` once into a new Parquet folder that lasts as long as the block.
+
+    Unlike a checkpoint, which is serialized row by row, they are compressed and read back only in the columns needed.
+    """
+    spark = rows.sparkSession
+    shared, name = Folder(spark, shared_folder(spark)), f"spool-{uuid.uuid4().hex}"
+    try:
+        rows.write.parquet(f"{shared.uri}/{name}")
+        yield spark.read.schema(rows.schema).parquet(shared.pattern(name))
+    finally:
+        shared.discard(name)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from wattline.functions.market_time import market_day, month_label
-from wattline.operators.joins import narrow_to
+from wattline.operators.joins import keys_without, narrow_to
 from wattline.runtime import cached
 from wattline.schemas import DATE, LONG, STRING, conform, extended, no_rows
 from wattline.sources.storage import Folder
@@ -121,7 +121,7 @@ class Table:
         """The stored rows that could agree with one of ``rows`` in the key columns they share. Cache ``rows`` first.
 
         Other partitions aren't opened, other times are skipped by Parquet's statistics, and if ``rows`` are few, other
-        keys are dropped in the scan. So a small batch never shuffles a large table.
+        keys are dropped in the scan. So a small batch never shuffles a large table, and a large one only its own times.
         """
         if self.is_empty():
             return self.read()
@@ -134,7 +134,7 @@ class Table:
             return self.read(partitions=())
         partitions, firsts, lasts, counts = zip(*found)
         stored = self.read(partitions).where(time.between(to_time(F.lit(min(firsts))), to_time(F.lit(max(lasts)))))
-        return narrow_to(stored, rows, [key for key in layout.keys if key in rows.columns], sum(counts))
+        return narrow_to(stored, rows, [key for key in layout.keys if key in rows.columns], sum(counts), layout.time)
 
     def absent(self, rows: DataFrame) -> DataFrame:
         """Those of the checkpointed or cached ``rows`` whose key isn't stored."""
@@ -228,8 +228,12 @@ class Table:
             displaced = self.read_staged(new).select(keys)
             displaced = displaced if remove is None else displaced.union(remove.select(keys))
             stored_keys = self.read(touched).select(self.layout.order)
+            if self.layout.time in keys and not self.layout.is_dated:
+                staying = keys_without(stored_keys, displaced, self.layout.time)
+            else:
+                staying = stored_keys.join(displaced.hint("merge"), keys, "left_anti")
             with (
-                cached(stored_keys.join(displaced.hint("merge"), keys, "left_anti")) as staying,
+                cached(staying),
                 self.staged(self.stored_near(staying).join(staying.hint("merge"), keys, "left_semi")) as kept,
             ):
                 self.publish(new, kept, replacing=touched)

@@ -11,7 +11,7 @@ from wattline.functions.market_time import market_day, market_micros, micros
 from wattline.jobs.ingest import list_rejected
 from wattline.market import DAY, SLOT, SLOTS_PER_DAY
 from wattline.operators import feed as feed_rows
-from wattline.operators.reports import parse_reports, reports_in_range
+from wattline.operators.reports import PRICE_COLUMNS, parse_reports, reports_in_range
 from wattline.runtime import cached, checkpointed, run_concurrently, with_enough_splits
 from wattline.sources.archive import FolderArchive
 from wattline.sources.reports import decode_sections
@@ -85,7 +85,7 @@ def _in_range(files: DataFrame, start: date, end: date) -> DataFrame:
 
 
 def _load_reports(files: DataFrame, prices: Table, rejected: Table) -> None:
-    parsed = parse_reports(decode_sections(with_enough_splits(files, "path")))
+    parsed = parse_reports(decode_sections(with_enough_splits(files, "path"), PRICE_COLUMNS))
     run_concurrently(
         files.sparkSession, lambda: list_rejected(parsed, rejected), lambda: prices.insert_absent(parsed.candidates)
     )
