@@ -13,7 +13,7 @@ from tests import by_hand, support
 from tests.events import recorded
 from tests.support import MONDAY, assert_same, at, prices, report, rows_of, run_sql, series, solution
 from wattline.functions.market_time import wall_time
-from wattline.jobs.analytics import build_analytics
+from wattline.jobs.analytics import analytics_rows, build_analytics
 from wattline.jobs.exports import export_series, read_series
 from wattline.jobs.forecast import forecast_and_store
 from wattline.jobs.ingest import Backfill
@@ -82,6 +82,23 @@ def test_a_first_analytics_run_makes_five_passes_over_the_prices(spark, warehous
     assert run.rows == history.count() and work.rows_read // run.rows <= 5
 
 
+def test_a_repeated_analysis_learns_anew_only_from_changed_prices(spark, warehouse):
+    history, analytics = warehouse["spot_prices"], warehouse["price_analytics"]
+    history.append(prices(spark, series("A", [None, *(n**1.5 for n in range(99))]) + series("B", [3, None]) * 2))
+    refresh = DailyRefresh(warehouse, Backfill(TableArchive(support.files(spark, {})), *BACKFILL_DAYS, 5))
+    refresh.analyse()
+    rows, files = analytics.read().toArrow(), analytics.files()
+    with recorded(spark) as work:
+        refresh.analyse()
+    assert not work.ran("grow_forest")
+    assert set(analytics.files()).isdisjoint(files)
+    assert_same(analytics.read(), rows)
+
+    history.append(prices(spark, series("A", [5000] * 20, MONDAY + DAY)))
+    refresh.analyse()
+    assert_same(analytics.read().drop("market_month"), analytics_rows(history.read()))
+
+
 def test_a_new_forecast_replaces_only_its_own_horizon(spark, warehouse):
     tables = warehouse["price_forecast"], warehouse["forecast_backtests"]
     forecast_and_store(prices(spark, series("A", [7] * 2) + series("B", [7] * 2)), *tables, run_ts=RUN_TS + DAY)

@@ -42,6 +42,26 @@ def test_an_absent_table_reads_as_empty_with_all_columns(spark, table, tmp_path)
     assert not (tmp_path / "absent").exists()
 
 
+def test_rows_are_counted_from_footers_with_nulls_and_repeats(spark, table, tmp_path):
+    table.append(prices(spark, 2 * [*series("C", [None, 1] * 250, MAY), (None, "A"), (JUNE, None)]))
+    settings = spark.conf.getAll
+    with table.staged(prices(spark, [(MAY, "UNPUBLISHED")])), recorded(spark) as work:
+        count = table.count()
+    assert count == table.read().count() == 1007
+    assert work.rows_read <= len(table.files())
+    assert spark.conf.getAll == settings
+    assert Table(spark, str(tmp_path / "absent"), PRICES).count() == 0
+
+
+def test_a_result_is_reused_until_any_writer_changes_the_table(spark, table):
+    current, other_writer = table.until_changed(content), Table(spark, table.root.uri, PRICES)
+    before = current()
+    other_writer.insert_absent(prices(spark, [(MAY, "B", 9)]))
+    assert current() is before
+    other_writer.upsert(prices(spark, [(MAY, "B", 9)]))
+    assert current() == [(APRIL, "A", 1), (MAY, "A", None), (MAY, "B", 9)]
+
+
 def test_months_turn_at_market_midnight_and_are_read_alone(table):
     assert rows_of(table.read(), "market_month", "region") == [("2026-04", "A"), ("2026-05", "A"), ("2026-05", "B")]
     assert all("market_month=2026-05" in path for path in table.read(["2026-05"]).inputFiles())

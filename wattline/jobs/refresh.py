@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattline.jobs.analytics import build_analytics
+from wattline.jobs.analytics import Norms, build_analytics, learn_norms
 from wattline.jobs.forecast import forecast_and_store
 from wattline.jobs.ingest import Backfill, ingest
 from wattline.jobs.validate import ValidationReport, validate
@@ -73,9 +73,11 @@ class DailyRefresh:
     run_ts: datetime = field(default_factory=lambda: datetime.now(UTC))
     report: ValidationReport | None = field(default=None, init=False)
     _prices_before: list[str] = field(init=False)
+    _norms: Callable[[], Norms] = field(init=False)
 
     def __post_init__(self) -> None:
         self._prices_before = self.warehouse["spot_prices"].files()
+        self._norms = self.warehouse["spot_prices"].until_changed(lambda prices: learn_norms(prices.read()))
 
     def load(self) -> None:
         """Add the pending folders to the price table."""
@@ -86,8 +88,8 @@ class DailyRefresh:
         self.report = validate(self._prices(), self.warehouse.path("validation_reports"), self.run_ts)
 
     def analyse(self) -> None:
-        """Upsert the analytics table."""
-        build_analytics(self._prices(), self.warehouse["price_analytics"])
+        """Upsert the analytics table. A retry writes every row again, but learns anew only from changed prices."""
+        build_analytics(self._prices(), self.warehouse["price_analytics"], norms=self._norms())
 
     def forecast(self) -> None:
         """Upsert the forecast and backtest tables."""

@@ -11,6 +11,7 @@ from wattline.jobs.refresh import Attempt, DailyRefresh, in_turn, run_with_retri
 from wattline.plans import inputs
 from wattline.runtime import run_concurrently
 from wattline.schemas import few_rows
+from wattline.sources.tables import Table
 
 STOP_AFTER_FOLDER = "PUBLIC_RUNS_20260530"
 
@@ -46,11 +47,12 @@ def daily_refresh_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns each attempt's outcome with the sizes of the three main tables when it ended.
     """
     refresh, rows = _refresh(spark, data_dir), []
+    tables = (refresh.warehouse[name] for name in ("spot_prices", "price_analytics", "price_forecast"))
+    counts = [table.until_changed(Table.count) for table in tables]
 
     def record(attempt: Attempt) -> None:
         refresh.record(attempt)
-        tables = (refresh.warehouse[name].read() for name in ("spot_prices", "price_analytics", "price_forecast"))
-        sizes = run_concurrently(spark, *(table.count for table in tables))
+        sizes = run_concurrently(spark, *counts)
         rows.append((attempt.task, attempt.attempt, attempt.status, *sizes))
 
     faulty = {

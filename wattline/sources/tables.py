@@ -10,9 +10,10 @@ looks at.
 
 import json
 import uuid
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +22,7 @@ from pyspark.sql.types import NumericType, StructType
 
 from wattline.functions.market_time import market_day, month_label
 from wattline.operators.joins import keys_without, narrow_to
-from wattline.runtime import cached
+from wattline.runtime import cached, counting_session
 from wattline.schemas import DATE, LONG, STRING, conform, extended, no_rows
 from wattline.sources.storage import Folder
 
@@ -105,6 +106,20 @@ class Table:
         """Whether the table has no rows."""
         return not self.files()
 
+    def count(self) -> int:
+        """The number of rows, which the executors take from the files' footers."""
+        if self.is_empty():
+            return 0
+        return Table(counting_session(self.spark), self.root.uri, self.layout).read().count()
+
+    def until_changed[T](self, compute: Callable[["Table"], T]) -> Callable[[], T]:
+        """A function that gives ``compute`` of this table, and works it out anew only after the table has changed.
+
+        A stored file is never altered and its name never reused, so the same names mean the same rows.
+        """
+        for_files = lru_cache(maxsize=1)(lambda files: compute(self))
+        return lambda: for_files(frozenset(self.files()))
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of all partitions, or of those named, with the ``folder_columns`` last."""
         return self._scan("", {"" if partitions is None else _folder(name) for name in self.files(partitions)})
