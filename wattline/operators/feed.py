price_revisions: hold a bounded number of narrow rows in each task

Symptom: on a large feed the tasks that read it ran out of memory and spilled nearly every row to disk.
Evidence: counting distinct deliveries kept all four price figures for each delivery in a hash table, before and after a shuffle; 7,068,420 rows shrank only to 6,856,552, at 117 and 134 MB a task.
Fix: copies are found by sorting narrow rows, dealt out by delivery and key over a number of tasks that grows with the feed. Prices are then aggregated per interval only.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 945 -> 639 s, shuffle 3.57 -> 3.20 GB, spill 1.59 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 49 -> 25 s, peak JVM execution memory of a task 772 -> 101 MB; at 6 GB of input CPU 3652 -> 3030 s, shuffle 22.52 -> 19.92 GB, spill 9.56 -> 0.00 GB, read 3.32 -> 3.32 GB, longest task 38 -> 26 s, peak JVM execution memory of a task 872 -> 470 MB; with hot keys, at 1 GB of input CPU 852 -> 627 s, shuffle 3.27 -> 2.88 GB, spill 1.59 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 45 -> 27 s, peak JVM execution memory of a task 772 -> 92 MB.

@@ -1,12 +1,13 @@
 """Turning raw text rows into typed price rows, and choosing among the many deliveries of one interval.
 
 Overlapping runs quote each ``(ts, region)`` again and again, and one key may hold a large share of all rows. Every
-choice among them is therefore an aggregate, which shrinks a hot key in each task before anything is shuffled.
+choice among them is therefore an aggregate, which shrinks a hot key in each task before its rows are brought together.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.functions.columns import computed_once
@@ -38,6 +39,9 @@ _FIRST_VIOLATION = f"""
 # 2^14 registers give a standard error under 1%.
 _SKETCH_BITS = 14
 
+# Sorting a quote and summing up its interval takes about 200 bytes of a task's memory.
+QUOTES_PER_TASK = 400_000
+
 
 def is_normal_run() -> Column:
     """Whether a raw row is from a normal run. The flag is text: ``0.0`` and blank don't count."""
@@ -135,12 +139,22 @@ def repeated_deliveries(feed: DataFrame) -> DataFrame:
     )
 
 
-def price_revisions(quotes: DataFrame) -> DataFrame:
-    """First against latest price of every interval that was quoted more than once."""
+def price_revisions(quotes: DataFrame, row_count: int = 0) -> DataFrame:
+    """First against latest price of every interval that was quoted more than once.
+
+    Few quotes are copies, so a distinct count would keep a set of running figures for nearly every row. Copies are
+    instead found as neighbours in a sort, for which quotes are dealt out by ``seq`` too, so that a hot key is spread.
+    Given their rough ``row_count``, no task sorts much more than ``QUOTES_PER_TASK``.
+    """
+    delivery, tasks = ("seq", *PRICE_KEY), math.ceil(row_count / QUOTES_PER_TASK)
+    if tasks > quotes.sparkSession.sparkContext.defaultParallelism:
+        quotes = quotes.repartition(tasks, *delivery)
+    is_first = F.lag("seq").over(Window.partitionBy(*delivery).orderBy("seq")).isNull()
     return (
-        quotes.groupBy(*PRICE_KEY)
+        quotes.withColumn("version", F.when(is_first, F.col("seq")))
+        .groupBy(*PRICE_KEY)
         .agg(
-            F.count_distinct("seq").alias("versions"),
+            F.count("version").alias("versions"),
             F.min_by("price", "seq").alias("first_price"),
             F.max_by("price", "seq").alias("last_price"),
             F.min("price").alias("min_price"),

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattline.operators import feed
 from wattline.plans import inputs
 from wattline.plans.sql_parts import CHECKED_FEED
+from wattline.runtime import counting_session
 from wattline.schemas import PRICE_ROW
 
 
@@ -68,7 +69,8 @@ FROM typed WHERE ts IS NOT NULL AND region IS NOT NULL GROUP BY ts, region HAVIN
 
 def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What keeping the first projection costs: each interval's first price against its latest."""
-    return feed.price_revisions(type_feed_rows(spark, data_dir))
+    row_count = inputs.feed(counting_session(spark), data_dir).count()
+    return feed.price_revisions(type_feed_rows(spark, data_dir), row_count)
 
 
 PRICE_REVISIONS_SQL = f"""
