@@ -15,11 +15,12 @@ from wattline.jobs.ingest import Backfill, ingest, load_folders
 from wattline.jobs.validate import validate
 from wattline.market import SLOT
 from wattline.operators.quality import fully_loaded_days
-from wattline.operators.reports import BlockedLoadError
+from wattline.operators.reports import BlockedLoadError, unloaded_intervals
 from wattline.plans import archive, operations, streams
 from wattline.plans.inputs import BACKFILL_DAYS
 from wattline.schemas import PRICE_ROW
 from wattline.sources.archive import FolderArchive, TableArchive
+from wattline.sources.reports import decode_sections
 from wattline.sources.warehouse import Warehouse
 
 
@@ -31,6 +32,11 @@ def run(backfill: Backfill, warehouse) -> list[tuple]:
     return ingest(backfill, warehouse["spot_prices"], warehouse["rejected_files"])
 
 
+def unloaded(spark, contents: dict[str, bytes], stored: list[tuple], pending: list[str]) -> list[tuple]:
+    sections = decode_sections(support.files(spark, contents))
+    return rows_of(unloaded_intervals(sections, support.prices(spark, stored), pending, *BACKFILL_DAYS))
+
+
 @pytest.fixture
 def sample(sample_dir) -> tuple[dict, dict, int]:
     regions = pq.read_metadata(f"{sample_dir}/market_regions.parquet").num_rows
@@ -130,6 +136,34 @@ def test_reconciling_the_sample_archive(spark, sample_dir, sample):
     assert expected and rows_of(archive.reconcile_archive(spark, sample_dir)) == expected
 
 
+@pytest.mark.parametrize("settings", [{}, support.NO_BROADCASTS])
+def test_reconciling_repeated_empty_and_damaged_records(spark, configure, settings):
+    configure(settings)
+    first = report(solution(rrp="7"), solution(rrp="1", supply="5"), solution(region="B"), solution(region="C"))
+    contents = {
+        "X_20260401/a.csv": first,
+        "X_20260401/copy.csv": first,
+        "X_20260510/a.csv": report(solution(rrp="2", supply="5"), solution(region="")),
+        "X_20260511/a.csv": report(solution(region="B")),
+        "X_20260511/damaged.csv": report(solution(), solution("never")),
+        "empty.csv": b"",
+    }
+    ts = at("2026-05-11 00:05")
+    assert unloaded(spark, contents, [(ts, "C"), (ts, "C"), (ts, None), (None, "A")], ["X_20260511"]) == [
+        (ts, "", 10, 1000, None, "X_20260510/a.csv", "day_skipped", 1),
+        (ts, "A", 7, 1000, None, "X_20260401/a.csv", "out_of_range", 3),
+    ]
+
+
+def test_reconciling_counts_files_without_their_values_and_pending_ones_as_one(spark):
+    content = report(*(solution(region=f"R{number}") for number in range(100)))
+    with recorded(spark) as work:
+        assert unloaded(spark, {f"X_20260511/{n}.csv": content for n in range(400)}, [], ["X_20260511"]) == []
+    counts = [line for plan in work.plans for line in plan.splitlines() if "count(distinct" in line]
+    assert counts and not any("min_by" in line for line in counts)
+    assert work.rows_shuffled < 100 * 400 / 2
+
+
 def test_columns_follow_a_header_that_changes_midway(spark, warehouse):
     content = report(
         solution(region="N", rrp="81.005", demand="7000.1234", supply="9000"),

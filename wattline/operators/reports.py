@@ -207,12 +207,9 @@ def unloaded_intervals(
             F.col("folder").isin(list(pending)).eqNullSafe(True).alias("is_pending"),
         )
         files = _numbered(described, F.regexp_extract("path", "^[^/]*/?", 0))
-        carried = (name for name in (*PRICE_ROW.names, *_FILE_KEY) if name not in PRICE_KEY)
-        firsts = (F.min_by(name, "place").alias(name) for name in carried)
-        held = (F.count_distinct("file_no").alias("files"), F.bool_or("is_pending").alias("will_load"))
-        intervals = _placed(records, files).groupBy(*PRICE_KEY).agg(*firsts, *held)
-        unloaded = new_keys_only(checkpointed(intervals.where(~F.col("will_load"))), prices)
-        return files.attach_to(unloaded).select(*PRICE_ROW.names, "path", "reason", "files")
+        unloaded = new_keys_only(checkpointed(_passed_over(_placed(records, files))), prices)
+        origins = Summary(files.rows.select("file_no", "path", "reason"), ["file_no"])
+        return origins.attach_to(unloaded).select(*PRICE_ROW.names, "path", "reason", "files")
 
 
 def _file_key() -> dict[str, Column]:
@@ -242,6 +239,31 @@ def _placed(records: DataFrame, files: Summary) -> DataFrame:
     return own.withColumn("place", F.shiftleft("file_no", 32) + F.col("record_no"))
 
 
+def _passed_over(placed: DataFrame) -> DataFrame:
+    """The intervals that no pending file holds: their first record, its ``file_no``, and how many ``files`` hold them.
+
+    A distinct count shuffles a row for each key and file, and then again for each key, with every other aggregate in
+    tow. So files are counted on keys alone, with the pending ones lumped together, and values are chosen apart.
+    """
+    is_skipped = ~F.col("is_pending")
+    held = placed.groupBy(*PRICE_KEY).agg(
+        F.count_distinct(F.when(is_skipped, F.col("file_no"))).alias("files"),
+        F.bool_or("is_pending").alias("will_load"),
+    )
+    counts = held.where(~F.col("will_load")).drop("will_load")
+    columns = [*PRICE_ROW.names, "file_no"]
+    firsts = (F.min_by(name, "place").alias(name) for name in columns if name not in PRICE_KEY)
+    return (
+        placed.where(is_skipped)
+        .select(*columns, "place")
+        # The counts ride along with the choice of values, which spares the two sorts of a join.
+        .unionByName(counts, allowMissingColumns=True)
+        .groupBy(*PRICE_KEY)
+        .agg(*firsts, F.max("files").alias("files"))
+        .where("files IS NOT NULL")
+    )
+
+
 def _bind(sections: DataFrame, fields: Sequence[str], unpack) -> DataFrame:
     """Look each field's position up once per section, then unpack the records and pick the fields out."""
     positions = [header_position(F.lit(field.upper())).alias(field) for field in fields]
