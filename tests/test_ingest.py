@@ -217,6 +217,18 @@ def test_complete_and_out_of_range_folders_are_not_parsed(spark, warehouse):
     assert run(backfill_of(spark, dict.fromkeys(paths, blocking), region_count=1), warehouse) == []
 
 
+def test_planning_a_load_opens_only_the_months_of_its_range(spark, configure, warehouse):
+    # Spark's default timestamps carry no statistics by which a scan could skip them.
+    configure({"spark.sql.parquet.outputTimestampType": "INT96"})
+    days = ["2026-04-30", "2026-05-01", "2026-05-31", "2026-06-01"]
+    rows = [row for day in days for row in support.series("A", [None, 1] * 144, at(day))]
+    warehouse["spot_prices"].append(support.prices(spark, [*rows, (None, "A")] * 2))
+    contents = {f"X_{day.replace('-', '')}/a.csv": report(solution()) for day in days}
+    with recorded(spark) as work:
+        assert run(backfill_of(spark, contents, region_count=1), warehouse) == []
+    assert work.rows_read == 2 * 2 * 288
+
+
 def test_a_stop_keeps_committed_folders_and_nothing_of_the_others(spark, warehouse):
     contents = {f"X_2026051{n}/a.csv": report(solution(rrp=str(n)), solution(region=f"R{n}")) for n in (1, 2, 3)}
     backfill, prices = backfill_of(spark, contents), warehouse["spot_prices"]

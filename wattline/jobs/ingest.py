@@ -60,7 +60,8 @@ def ingest(backfill: Backfill, prices: Table, rejected: Table) -> list[FolderLoa
     Damaged files are listed in ``rejected`` and skipped. A value that doesn't fit the price table raises
     ``BlockedLoadError`` before anything is written.
     """
-    loads = list(load_folders(backfill, backfill.pending(prices.read()), prices, rejected))
+    pending = backfill.pending(prices.read_covering(backfill.start, backfill.end))
+    loads = list(load_folders(backfill, pending, prices, rejected))
     log.info("Loaded %d folders with %d new rows", len(loads), sum(load.inserted for load in loads))
     return loads
 

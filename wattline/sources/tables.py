@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import date
 from functools import lru_cache
 from typing import Literal
 
@@ -124,6 +125,11 @@ class Table:
         """The rows of all partitions, or of those named, with the ``folder_columns`` last."""
         return self._scan("", {"" if partitions is None else _folder(name) for name in self.files(partitions)})
 
+    def read_covering(self, start: date, end: date) -> DataFrame:
+        """All rows of the partitions that cover the market days from ``start`` to ``end``. No other is opened."""
+        first, last = (self.layout.folder_values(F.lit(day))[0] for day in (start, end))
+        return self.read().where(F.col(self.layout.partition).between(first, last))
+
     def read_added_since(self, earlier_files: Iterable[str]) -> DataFrame:
         """The rows that appends have added since the table had these ``files``."""
         return self._scan("", set(self.files()) - set(earlier_files))
